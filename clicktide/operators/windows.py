@@ -1,0 +1,75 @@
+"""Replacements for window functions and row expansion that stay parallel when one key is huge."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from clicktide.functions.columns import ColumnOrName, as_column
+from clicktide.functions.times import period_no
+from clicktide.runtime import task_count
+
+COPIES_PER_CHUNK = 10_000
+
+
+def with_running(
+    rows: DataFrame,
+    name: str,
+    aggregate: Callable[[str], Column],
+    value: ColumnOrName,
+    *,
+    position: ColumnOrName,
+    slice_width: int,
+    by: Sequence[str] = (),
+    include_current: bool = True,
+) -> DataFrame:
+    """Add ``name``: the ``aggregate`` of ``value`` over the group's rows up to this row's ``position``.
+
+    ``aggregate`` is ``F.sum``, ``F.min`` or ``F.max``, and ``position`` a non-null integer. Rows at the same
+    position share the result, and count towards it unless ``include_current`` is false.
+
+    Each group is cut into slices of ``slice_width`` positions that run in parallel. What came before a slice
+    is handed in as one extra row, so only one subtotal per slice is ever ordered across a whole group.
+    ``rows`` is read twice.
+    """
+    sliced = rows.withColumns(
+        {
+            "_value": as_column(value),
+            "_slice": period_no(position, slice_width),
+            "_place": F.pmod(as_column(position), F.lit(slice_width)),
+        }
+    )
+    earlier_slices = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    handed_in = (
+        sliced.groupBy(*by, "_slice")
+        .agg(aggregate("_value").alias("_value"))
+        .withColumns({"_value": aggregate("_value").over(earlier_slices), "_place": F.lit(-1)})
+    )
+    so_far = (
+        Window.partitionBy(*by, "_slice")
+        .orderBy("_place")
+        .rangeBetween(Window.unboundedPreceding, 0 if include_current else -1)
+    )
+    return (
+        sliced.unionByName(handed_in, allowMissingColumns=True)
+        .withColumn(name, aggregate("_value").over(so_far))
+        .where(F.col("_place") >= 0)
+        .drop("_value", "_slice", "_place")
+    )
+
+
+def repeat_rows(rows: DataFrame, copies: str, spread_by: Sequence[str]) -> DataFrame:
+    """Repeat each row as often as its positive ``copies`` says, numbering the copies from 0 in ``copy_no``.
+
+    Large counts are split into chunks that go to different tasks. The number of tasks is fixed, because
+    Spark would size them by the bytes going in and not by the rows coming out.
+    """
+    last = F.col(copies) - 1
+    chunk_starts = F.sequence(F.lit(0), last, F.lit(COPIES_PER_CHUNK))
+    chunk = F.sequence("_chunk", F.least(F.col("_chunk") + COPIES_PER_CHUNK - 1, last))
+    return (
+        rows.withColumn("_chunk", F.explode(chunk_starts))
+        .repartition(task_count(rows.sparkSession), *spread_by, "_chunk")
+        .withColumn("copy_no", F.explode(chunk))
+        .drop("_chunk")
+    )
