@@ -1,3 +1 @@
 """Session and activity analytics for website and player events, in batch and as a stream."""
-
-__version__ = "0.1.0"

@@ -1,0 +1,258 @@
+"""The command line: one command for each job."""
+
+import json
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from dataclasses import asdict
+
+from pyspark.sql import DataFrame, SparkSession
+
+import clicktide
+from clicktide.functions.times import MINUTE, shift_back
+from clicktide.jobs import archive_upkeep, dashboards, ingest, messaging, session_export, session_upkeep
+from clicktide.operators.activity import latest_windows
+from clicktide.operators.messages import usable_events
+from clicktide.operators.sessions import SESSION_GAP, as_events
+from clicktide.operators.topic_health import offset_faults
+from clicktide.plans.catalog import all_queries
+from clicktide.runtime import build_session
+from clicktide.sinks.archive import FOLDER_COLUMNS
+from clicktide.sinks.database import Database
+from clicktide.sinks.layouts import ACTIVITY_TABLE, SESSION_TABLE, TableLayout
+from clicktide.sinks.relational import DEFAULT_WRITERS, RelationalTable
+from clicktide.sources.archive import read_archive, read_folder, recover_archive
+from clicktide.sources.serving import DEFAULT_ACTIVITY_TABLE, read_serving_table
+from clicktide.sources.tables import OUTBOX_SCHEMA, SITE_EVENT_SCHEMA
+from clicktide.sources.topics import DEFAULT_MAX_MESSAGES, START_POSITIONS, open_topic
+from clicktide.streaming.aggregates import DEFAULT_LATENESS
+from clicktide.streaming.runner import DEFAULT_PERIOD, UNTIL_DONE
+
+_TOPIC_HELP = "kafka://servers/name, or a folder"
+
+
+def _site_events(spark: SparkSession, args: Namespace) -> DataFrame:
+    return spark.read.schema(SITE_EVENT_SCHEMA).parquet(args.input)
+
+
+def _table(spark: SparkSession, args: Namespace, layout: TableLayout) -> RelationalTable:
+    database = Database.from_environment(spark, args.database)
+    return RelationalTable(database, args.table, layout, args.writers).create_if_missing()
+
+
+def _subscription(spark: SparkSession, args: Namespace) -> DataFrame:
+    return open_topic(spark, args.topic, args.max_messages).subscribe(args.checkpoints, args.start_from)
+
+
+def _archived(spark: SparkSession, args: Namespace) -> DataFrame:
+    folder_column = FOLDER_COLUMNS[args.grain]
+    if args.recover:
+        return recover_archive(spark, args.archive, folder_column=folder_column)
+    if args.folder:
+        return read_folder(spark, args.archive, args.folder, folder_column)
+    return read_archive(spark, args.archive)
+
+
+def _emit(rows: DataFrame, args: Namespace) -> None:
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        rows.show(args.rows, truncate=False)
+
+
+def _export_sessions(spark: SparkSession, args: Namespace) -> None:
+    """Build sessions from site events; write them to a dated archive and a relational table."""
+    report = session_export.export_sessions(
+        _site_events(spark, args),
+        args.archive,
+        _table(spark, args, SESSION_TABLE),
+        args.quarantine,
+        args.mode,
+        args.gap_minutes * MINUTE,
+    )
+    print(json.dumps(asdict(report)))
+
+
+def _load_sessions(spark: SparkSession, args: Namespace) -> None:
+    """Apply the next load of site events to a session table, continuing open sessions."""
+    table = session_upkeep.numbered_session_table(spark, args.sessions)
+    events = as_events(_site_events(spark, args))
+    applied = session_upkeep.load_sessions(events, table, args.load_no, args.gap_minutes * MINUTE)
+    print(f"load {args.load_no} {'applied' if applied else 'was applied before'}")
+
+
+def _refresh_dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Write the daily session figures of site events, replacing the dates they cover."""
+    events = as_events(_site_events(spark, args))
+    dashboards.refresh_session_dashboard(events, args.dashboard, args.gap_minutes * MINUTE)
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Publish outbox events to a topic as JSON messages."""
+    events = spark.read.schema(OUTBOX_SCHEMA).parquet(args.input)
+    if args.apply_delays:
+        events = events.withColumn("event_time", shift_back("event_time", "delay_seconds"))
+    messaging.publish(events, open_topic(spark, args.topic))
+
+
+def _ingest(spark: SparkSession, args: Namespace) -> None:
+    """Consume a topic: archive every event and keep window totals current in a relational table."""
+    ingest.ingest(
+        _subscription(spark, args),
+        args.archive,
+        _table(spark, args, ACTIVITY_TABLE),
+        args.checkpoints,
+        args.every,
+        grain=args.grain,
+        window_seconds=args.window_seconds,
+        lateness=args.lateness,
+    )
+
+
+def _stream_sessions(spark: SparkSession, args: Namespace) -> None:
+    """Consume a topic and keep a table of its sessions current."""
+    table = session_upkeep.timed_session_table(spark, args.sessions)
+    events = usable_events(_subscription(spark, args))
+    checkpoint, gap_seconds = f"{args.checkpoints}/sessions", args.gap_minutes * MINUTE
+    session_upkeep.start_sessions(events, table, checkpoint, args.every, gap_seconds).awaitTermination()
+
+
+def _screen_messages(spark: SparkSession, args: Namespace) -> None:
+    """Sort a topic's messages into accepted events and a quarantine with reasons."""
+    messaging.screen_messages(open_topic(spark, args.topic).read(), args.accepted, args.quarantine)
+
+
+def _backfill_totals(spark: SparkSession, args: Namespace) -> None:
+    """Recount window totals from an event archive and upsert them into the serving table."""
+    job = ingest.correct_totals if args.only_differences else ingest.backfill_totals
+    job(_archived(spark, args), _table(spark, args, ACTIVITY_TABLE), args.window_seconds)
+
+
+def _latest_windows(spark: SparkSession, args: Namespace) -> None:
+    """Show the serving table's latest windows."""
+    latest_windows(read_serving_table(spark, args.source, args.table), args.rows).show(args.rows, False)
+
+
+def _read_archive(spark: SparkSession, args: Namespace) -> None:
+    """Show the schema, some rows and the row count of an event archive or of one of its folders."""
+    archived = _archived(spark, args)
+    archived.printSchema()
+    _emit(archived, args)
+    print(f"{archived.count()} rows")
+
+
+def _audit_archive(spark: SparkSession, args: Namespace) -> None:
+    """List the runs of offsets that an event archive lacks or holds more than once."""
+    _emit(offset_faults(_archived(spark, args)), args)
+
+
+def _compact_archive(spark: SparkSession, args: Namespace) -> None:
+    """Copy an event archive to a new place in fewer files."""
+    archive_upkeep.compact(_archived(spark, args), args.target, FOLDER_COLUMNS[args.grain])
+
+
+def _deduplicate_archive(spark: SparkSession, args: Namespace) -> None:
+    """Copy an event archive to a new place with each message once."""
+    archive_upkeep.deduplicate(_archived(spark, args), args.target, args.grain)
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query over a folder of tables."""
+    _emit(all_queries()[args.name](spark, args.data_dir), args)
+
+
+def _gap_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--gap-minutes", type=int, default=SESSION_GAP // MINUTE, help="longest pause in a session")
+
+
+def _table_options(parser: ArgumentParser, default_table: str) -> None:
+    parser.add_argument("--database", required=True, help="JDBC URL of a MySQL or Derby database")
+    parser.add_argument("--table", default=default_table, help="created if missing")
+    parser.add_argument("--writers", type=int, default=DEFAULT_WRITERS, help="most connections at a time")
+
+
+def _stream_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--topic", required=True, help=_TOPIC_HELP)
+    parser.add_argument("--checkpoints", required=True, help="shared folder for the job's progress and state")
+    parser.add_argument("--start-from", choices=START_POSITIONS, default="latest", help="on the first run")
+    parser.add_argument("--max-messages", type=int, default=DEFAULT_MAX_MESSAGES, help="per Kafka micro-batch")
+    pace = parser.add_mutually_exclusive_group()
+    pace.add_argument("--every", default=DEFAULT_PERIOD, help="period between micro-batches")
+    pace.add_argument(
+        "--until-done", dest="every", action="store_const", const=UNTIL_DONE, help="stop after the backlog"
+    )
+
+
+def _grain_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--archive", required=True, help="root folder of the event archive")
+    parser.add_argument("--grain", choices=FOLDER_COLUMNS, default="day", help="period of one folder")
+
+
+def _archive_options(parser: ArgumentParser) -> None:
+    _grain_options(parser)
+    scope = parser.add_mutually_exclusive_group()
+    scope.add_argument("--folder", help="read only this folder, such as 2026-03-10")
+    scope.add_argument("--recover", action="store_true", help="read every file, whatever the commit log says")
+
+
+def _output_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", help="write all rows to this new Parquet folder instead of showing some")
+    parser.add_argument("--rows", type=int, default=20, help="how many rows to show")
+
+
+def build_parser() -> ArgumentParser:
+    """The parser of all commands. The chosen one's function is left in ``run``."""
+    parser = ArgumentParser(prog="clicktide", description=clicktide.__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(run: Callable, *option_sets: Callable[[ArgumentParser], None], **required: str) -> ArgumentParser:
+        name = run.__name__.strip("_").replace("_", "-")
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        for option, purpose in required.items():
+            added.add_argument(f"--{option.replace('_', '-')}", required=True, help=purpose)
+        for add_options in option_sets:
+            add_options(added)
+        return added
+
+    site_events, session_table = "Parquet site events", "folder of the session table"
+    export = command(
+        _export_sessions,
+        _gap_options,
+        input=site_events,
+        archive="root folder of the session archive",
+        quarantine="folder for sessions that the table refuses",
+    )
+    export.add_argument("--mode", choices=session_export.WRITE_MODES, default="append", help="overwrite to rerun")
+    _table_options(export, "sessions")
+    load = command(_load_sessions, _gap_options, input=site_events, sessions=session_table)
+    load.add_argument("--load-no", type=int, required=True, help="each number is applied once")
+    command(_refresh_dashboard, _gap_options, input=site_events, dashboard="folder of the dashboard table")
+
+    publish = command(_publish, input="Parquet outbox events", topic=_TOPIC_HELP)
+    publish.add_argument("--apply-delays", action="store_true", help="date each event back by its delay_seconds")
+    consume = command(_ingest, _stream_options, _grain_options)
+    consume.add_argument("--lateness", default=DEFAULT_LATENESS, help="how long a window waits for late events")
+    backfill = command(_backfill_totals, _archive_options)
+    backfill.add_argument("--only-differences", action="store_true", help="compare first and write less")
+    for totalling in (consume, backfill):
+        totalling.add_argument("--window-seconds", type=int, default=MINUTE, help="length of a window")
+        _table_options(totalling, DEFAULT_ACTIVITY_TABLE)
+    command(_stream_sessions, _stream_options, _gap_options, sessions=session_table)
+    command(_screen_messages, topic=_TOPIC_HELP, accepted="folder for events", quarantine="folder for failures")
+
+    latest = command(_latest_windows, source="JDBC URL, or Parquet")
+    latest.add_argument("--table", default=DEFAULT_ACTIVITY_TABLE, help="the table, if in a database")
+    latest.add_argument("--rows", type=int, default=10, help="how many rows to show")
+    command(_read_archive, _archive_options, _output_options)
+    command(_audit_archive, _archive_options, _output_options)
+    command(_compact_archive, _archive_options, target="new root folder")
+    command(_deduplicate_archive, _archive_options, target="new root folder")
+    query = command(_query, _output_options, data_dir="folder that holds the tables")
+    query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that ``arguments``, or else the process's own, name."""
+    args = build_parser().parse_args(arguments)
+    args.run(build_session(f"clicktide {args.command}"), args)

@@ -23,6 +23,10 @@ _MESSAGE_TIME = rf"\A{_DATE}T{_CLOCK}(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)\z"
 _WALL_CLOCK_LENGTH = len("yyyy-MM-ddTHH:mm:ss")
 
 
+def _wall_clock_origin() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")
+
+
 def _wall_clock_seconds(text: Column) -> Column:
     # A cast parses about five times faster than a format pattern.
     return F.unix_timestamp(text.try_cast("timestamp_ntz"))
@@ -46,8 +50,7 @@ def parse_message_time(text: ColumnOrName) -> Column:
 
 def from_wall_clock(time: ColumnOrName) -> Column:
     """Read a timestamp without time zone as UTC."""
-    origin = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", origin, time))
+    return F.timestamp_seconds((as_column(time) - _wall_clock_origin()).cast("decimal(18,6)"))
 
 
 def epoch_seconds(time: ColumnOrName) -> Column:
@@ -73,8 +76,7 @@ def utc_date(time: ColumnOrName) -> Column:
 
 def format_site_time(time: ColumnOrName) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` in UTC, without the fraction of a second."""
-    origin = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("SECOND", epoch_seconds(time), origin).cast("string")
+    return F.timestamp_add("SECOND", epoch_seconds(time), _wall_clock_origin()).cast("string")
 
 
 def format_message_time(time: ColumnOrName) -> Column:

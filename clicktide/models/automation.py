@@ -20,8 +20,8 @@ from clicktide.storage import materialize
 class Thresholds:
     """Where each signal begins."""
 
-    # high_volume: standard deviations above all users, by the logarithm of the event count.
-    volume_score: float = 4.0
+    # high_volume: the event count as a multiple of a busy visitor's, who is the 99th percentile of all users.
+    volume_ratio: float = 10.0
     # tireless: clock hours with an event per active day, kept up over some days.
     hours_per_day: float = 8.0
     min_days: int = 3
@@ -29,14 +29,15 @@ class Thresholds:
     session_seconds: int = 4 * HOUR
     # bursts: events in one minute.
     events_per_minute: int = 60
-    # clockwork: the standard deviation of the pauses over their mean, given enough pauses. People are near 1.
-    pause_variation: float = 0.1
+    # clockwork: how little the pauses between active seconds vary, given enough of them. The measure is the
+    # standard deviation of their logarithms, which a nightly break hardly moves. People are well above 1.
+    pause_variation: float = 0.4
     min_pauses: int = 30
 
 
 def rhythm_profiles(events: DataFrame, gap_seconds: int = SESSION_GAP) -> DataFrame:
     """One row per user with the measures behind the signals, summed up by minute, session and user in turn."""
-    pause = (F.col("second") - F.col("prev_second")).cast("double")
+    log_pause = F.log(F.nullif(F.col("second") - F.col("prev_second"), F.lit(0)))
 
     def enters(seconds: int) -> Column:
         return flag(~period_no("prev_second", seconds).eqNullSafe(period_no("second", seconds)))
@@ -45,12 +46,12 @@ def rhythm_profiles(events: DataFrame, gap_seconds: int = SESSION_GAP) -> DataFr
         "total_events": F.col("copies"),
         "active_hours": enters(HOUR),
         "active_days": enters(DAY),
-        "pauses": flag(pause > 0),
-        "pause_sum": pause,
-        "pause_squares": pause * pause,
+        "pauses": flag(log_pause.isNotNull()),
+        "log_sum": log_pause,
+        "log_squares": log_pause * log_pause,
     }
     sums = [F.sum(name).alias(name) for name in additive]
-    relative_variance = F.try_divide(F.col("pause_squares") * F.col("pauses"), F.pow("pause_sum", 2)) - 1
+    variance = F.try_divide("log_squares", "pauses") - F.pow(F.try_divide("log_sum", "pauses"), 2)
     return (
         linked_ticks(events, gap_seconds)
         .withColumns(additive)
@@ -68,7 +69,7 @@ def rhythm_profiles(events: DataFrame, gap_seconds: int = SESSION_GAP) -> DataFr
             "longest_session_sec",
             "peak_per_minute",
             "pauses",
-            F.sqrt(F.abs(relative_variance)).alias("pause_variation"),
+            F.sqrt(F.abs(variance)).alias("pause_variation"),
         )
     )
 
@@ -81,16 +82,16 @@ def judge_users(
     Events without a user come from many visitors, so they are not judged.
     """
     profiles = materialize(rhythm_profiles(identified(events), gap_seconds), "rhythms")
-    volume = F.log("total_events")
-    mean, deviation = profiles.agg(F.avg(volume), F.stddev_pop(volume)).first()
+    busy_visitor = profiles.agg(F.percentile_approx("total_events", 0.99)).first()[0]
+    enough_days, enough_pauses = F.col("active_days") >= limits.min_days, F.col("pauses") >= limits.min_pauses
     signals = {
-        "high_volume": F.col("volume_score") >= limits.volume_score,
-        "tireless": (F.col("hours_per_day") >= limits.hours_per_day) & (F.col("active_days") >= limits.min_days),
+        "high_volume": F.col("volume_ratio") >= limits.volume_ratio,
+        "tireless": enough_days & (F.col("hours_per_day") >= limits.hours_per_day),
         "marathon": F.col("longest_session_sec") >= limits.session_seconds,
         "bursts": F.col("peak_per_minute") >= limits.events_per_minute,
-        "clockwork": (F.col("pauses") >= limits.min_pauses) & (F.col("pause_variation") <= limits.pause_variation),
+        "clockwork": enough_pauses & (F.col("pause_variation") <= limits.pause_variation),
     }
-    return profiles.withColumn("volume_score", (volume - mean) / deviation if deviation else F.lit(0.0)).select(
+    return profiles.withColumn("volume_ratio", F.col("total_events") / F.lit(busy_visitor)).select(
         "*",
         F.concat_ws(",", *(F.when(shown, name) for name, shown in signals.items())).alias("signals"),
         ((sum(map(flag, signals.values())) >= 2) | signals["clockwork"]).alias("is_automated"),

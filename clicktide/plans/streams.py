@@ -13,8 +13,8 @@ from clicktide.jobs.messaging import publish, verify_archived
 from clicktide.jobs.session_upkeep import start_sessions, timed_session_table
 from clicktide.operators.activity import WINDOW_KEY, WINDOW_MEASURES, WINDOW_TOTALS_SCHEMA
 from clicktide.operators.messages import POSITION, decode, usable_events
-from clicktide.plans.activity import served_totals
 from clicktide.plans.inputs import midnight
+from clicktide.plans.outputs import served_totals
 from clicktide.sinks.changelog import Changelog, KeyedFiles
 from clicktide.sinks.layouts import ACTIVITY_TABLE
 from clicktide.sinks.relational import scratch_table

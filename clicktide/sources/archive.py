@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from clicktide import storage
 from clicktide.sources.tables import DECODED_EVENT_SCHEMA
@@ -26,13 +27,14 @@ def read_folder(
     spark: SparkSession, path: str, value: date | str, folder_column: str = "event_date"
 ) -> DataFrame:
     """The rows of one folder, with the stored schema and the folder's column. A missing folder has none."""
+    if not storage.list_names(spark, path):
+        return spark.createDataFrame([], DAILY_EVENT_SCHEMA)
     folder = f"{path}/{folder_column}={value}"
     if storage.exists(spark, folder) and not storage.exists(spark, f"{path}/_spark_metadata"):
         return spark.read.option("basePath", path).parquet(folder)
     # A stream's folder may hold files of failed writes, so the way in is the commit log at the root.
-    is_empty = not storage.list_names(spark, path)
-    archive = read_archive(spark, path, DAILY_EVENT_SCHEMA if is_empty else None)
-    return archive if is_empty else archive.where(archive[folder_column].cast("string") == str(value))
+    archive = read_archive(spark, path)
+    return archive.where(F.col(folder_column) == value).withColumn(folder_column, F.lit(value))
 
 
 def recover_archive(

@@ -16,6 +16,7 @@ from clicktide import storage
 from clicktide.operators.layout import number_rows
 from clicktide.sources.tables import MESSAGE_SCHEMA
 
+KAFKA_FORMAT = "kafka"
 DEFAULT_PARTITIONS = 6
 DEFAULT_MAX_MESSAGES = 500
 START_POSITIONS = ("latest", "earliest")
@@ -47,7 +48,7 @@ class KafkaTopic:
     max_messages: int = DEFAULT_MAX_MESSAGES
 
     def _messages(self, reader, **options) -> DataFrame:
-        connected = reader.format("kafka").option("kafka.bootstrap.servers", self.servers)
+        connected = reader.format(KAFKA_FORMAT).option("kafka.bootstrap.servers", self.servers)
         return connected.load(subscribe=self.name, **options).select(
             F.col("partition").alias("msg_partition"),
             F.col("offset").alias("msg_offset"),
@@ -71,7 +72,8 @@ class KafkaTopic:
     def publish(self, payloads: DataFrame) -> None:
         """Send each ``payload`` without a key, at least once, and return when the brokers hold them all."""
         options = {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", "topic": self.name}
-        payloads.select(F.col("payload").alias("value")).write.save(format="kafka", mode="append", **options)
+        records = payloads.select(F.col("payload").alias("value"))
+        records.write.format(KAFKA_FORMAT).mode("append").options(**options).save()
 
 
 @dataclass(frozen=True)

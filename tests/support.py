@@ -1,13 +1,13 @@
 """Builders of small inputs, and comparisons of results."""
 
-import inspect
+import io
 import json
 import math
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
-from types import ModuleType
 
 import duckdb
 import pyarrow as pa
@@ -96,10 +96,13 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def queries_with_sql(module: ModuleType, statements: ModuleType) -> list[tuple[Callable, str]]:
-    """The module's queries that have a statement of the same name, each with that statement."""
-    return [
-        (query, getattr(statements, name.upper()))
-        for name, query in inspect.getmembers(module, inspect.isfunction)
-        if query.__module__ == module.__name__ and hasattr(statements, name.upper())
-    ]
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def files_under(folder: Path | str) -> dict[str, int]:
+    """Each file below ``folder`` with its modification time, to show that nothing was touched."""
+    return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
