@@ -1,6 +1,7 @@
 """The command line: one command for each job."""
 
 import json
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
@@ -25,9 +26,13 @@ from clicktide.sources.serving import DEFAULT_ACTIVITY_TABLE, read_serving_table
 from clicktide.sources.tables import OUTBOX_SCHEMA, SITE_EVENT_SCHEMA
 from clicktide.sources.topics import DEFAULT_MAX_MESSAGES, START_POSITIONS, open_topic
 from clicktide.streaming.aggregates import DEFAULT_LATENESS
-from clicktide.streaming.runner import DEFAULT_PERIOD, UNTIL_DONE
+from clicktide.streaming.runner import DEFAULT_PERIOD, UNTIL_DONE, run_together
 
 _TOPIC_HELP = "kafka://servers/name, or a folder"
+_SESSION_TABLES = {
+    "load-sessions": session_upkeep.numbered_session_table,
+    "stream-sessions": session_upkeep.timed_session_table,
+}
 
 
 def _site_events(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -113,7 +118,12 @@ def _stream_sessions(spark: SparkSession, args: Namespace) -> None:
     table = session_upkeep.timed_session_table(spark, args.sessions)
     events = usable_events(_subscription(spark, args))
     checkpoint, gap_seconds = f"{args.checkpoints}/sessions", args.gap_minutes * MINUTE
-    session_upkeep.start_sessions(events, table, checkpoint, args.every, gap_seconds).awaitTermination()
+    run_together(sessions=lambda: session_upkeep.start_sessions(events, table, checkpoint, args.every, gap_seconds))
+
+
+def _compact_sessions(spark: SparkSession, args: Namespace) -> None:
+    """Snapshot a session table, so that readers and later writes skip its older changes."""
+    session_upkeep.compact_sessions(_SESSION_TABLES[args.written_by](spark, args.sessions))
 
 
 def _screen_messages(spark: SparkSession, args: Namespace) -> None:
@@ -225,7 +235,7 @@ def build_parser() -> ArgumentParser:
     export.add_argument("--mode", choices=session_export.WRITE_MODES, default="append", help="overwrite to rerun")
     _table_options(export, "sessions")
     load = command(_load_sessions, _gap_options, input=site_events, sessions=session_table)
-    load.add_argument("--load-no", type=int, required=True, help="each number is applied once")
+    load.add_argument("--load-no", type=int, required=True, help="counts from 1; each is applied once")
     command(_refresh_dashboard, _gap_options, input=site_events, dashboard="folder of the dashboard table")
 
     publish = command(_publish, input="Parquet outbox events", topic=_TOPIC_HELP)
@@ -238,6 +248,8 @@ def build_parser() -> ArgumentParser:
         totalling.add_argument("--window-seconds", type=int, default=MINUTE, help="length of a window")
         _table_options(totalling, DEFAULT_ACTIVITY_TABLE)
     command(_stream_sessions, _stream_options, _gap_options, sessions=session_table)
+    compaction = command(_compact_sessions, sessions=session_table)
+    compaction.add_argument("--written-by", choices=_SESSION_TABLES, required=True, help="the table's command")
     command(_screen_messages, topic=_TOPIC_HELP, accepted="folder for events", quarantine="folder for failures")
 
     latest = command(_latest_windows, source="JDBC URL, or Parquet")
@@ -255,4 +267,6 @@ def build_parser() -> ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that ``arguments``, or else the process's own, name."""
     args = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(clicktide.__name__).setLevel(logging.INFO)
     args.run(build_session(f"clicktide {args.command}"), args)

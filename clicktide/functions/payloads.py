@@ -7,6 +7,7 @@ from clicktide.functions.columns import ColumnOrName, as_column
 
 # The payload's fields and their types, in the order they are published.
 PAYLOAD_SCHEMA = "user_id int, event_time string, value int, event_type string"
+PAYLOAD_FIELDS = tuple(declared.split()[0] for declared in PAYLOAD_SCHEMA.split(","))
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "__end_of_payload__"
@@ -32,6 +33,12 @@ def parse_payload(payload: ColumnOrName) -> Column:
     return F.transform(F.array(parsed), first_if_marked)[0]
 
 
+def payload_keys(payload: ColumnOrName) -> Column:
+    """The distinct field names of a payload, declared or not; null unless it is one UTF-8 JSON object."""
+    names = F.array_distinct(F.json_object_keys(as_column(payload).cast("string")))
+    return F.when(parse_payload(payload).isNotNull(), names)
+
+
 def to_payload(*fields: ColumnOrName) -> Column:
     """The fields as a UTF-8 JSON object. Nulls are written out, so every message has every field."""
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).cast("binary")

@@ -1,6 +1,7 @@
 """Keep a stored session table current, from loads in time order or from events that arrive in any order.
 
 Either way only the new events and the stored sessions are read, and only the sessions that change are written.
+The table's version is the number of the last load or micro-batch in it, which makes repeating one harmless.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from clicktide.functions.times import epoch_seconds
 from clicktide.operators.session_merge import MERGEABLE_SESSION_SCHEMA, continue_sessions, session_changes
 from clicktide.operators.sessions import SESSION_GAP
 from clicktide.runtime import kept
-from clicktide.sinks.changelog import KeyedFiles
+from clicktide.sinks.changelog import NO_ENTRY, KeyedFiles
 from clicktide.streaming.runner import DEFAULT_PERIOD, start_handler
 
 
@@ -28,27 +29,33 @@ def timed_session_table(spark: SparkSession, path: str, user_type: str = "int")
 
 
 def load_sessions(events: DataFrame, table: KeyedFiles, load_no: int, gap_seconds: int = SESSION_GAP) -> bool:
-    """Apply the next load, continuing open sessions and their numbers. Return false if it was applied before."""
-    tag = f"load-{load_no}"
-    if table.has_applied(tag):
-        return False
-    table.upsert(continue_sessions(table.read(), events, load_no, gap_seconds), tag)
-    return True
+    """Apply the next load, continuing open sessions and their numbers. Return false if it was applied before.
+
+    Loads count from 1. One that would skip another is refused, since that one could never be added later.
+    """
+    expected = max(table.version(), 0) + 1
+    if not 1 <= load_no <= expected:
+        raise ValueError(f"load {load_no} is out of turn; the table is waiting for load {expected}")
+    if load_no == expected:
+        table.upsert(continue_sessions(table.read(), events, load_no, gap_seconds), load_no)
+    return load_no == expected
 
 
-def merge_events(events: DataFrame, table: KeyedFiles, tag: str, gap_seconds: int = SESSION_GAP) -> None:
-    """Fold events of any age into the table, once per ``tag``. ``table.written_by(tag)`` lists the changes.
+def merge_events(events: DataFrame, table: KeyedFiles, version: int, gap_seconds: int = SESSION_GAP) -> None:
+    """Fold events of any age into the table, unless it has reached ``version`` already.
 
-    Sessions that ended more than a gap before the earliest of the events cannot change and are not read.
+    ``table.written_by(version)`` then lists the changes. Sessions that ended more than a gap before the
+    earliest of the events cannot change and are not read.
     """
-    if table.has_applied(tag):
+    current = table.version()
+    if version <= current:
         return
 
     def apply(stored: DataFrame, new: DataFrame) -> None:
         changes = session_changes(stored.drop("change_type"), new, gap_seconds)
-        table.upsert(changes, tag, delete_if=F.col("change_type") == "delete")
+        table.upsert(changes, version, delete_if=F.col("change_type") == "delete")
 
-    if table.is_new():
+    if current == NO_ENTRY:
         apply(table.read(), events)
         return
     with kept(events.select("user_id", "event_type", "event_time")) as new:
@@ -57,6 +64,11 @@ def merge_events(events: DataFrame, table: KeyedFiles, tag: str, gap_seconds: in
             apply(table.read(F.col("session_end") >= F.timestamp_seconds(F.lit(earliest - gap_seconds))), new)
 
 
+def compact_sessions(table: KeyedFiles) -> None:
+    """Snapshot a session table in order of session end, so that the next merges open only its newest files."""
+    table.compact(order=["session_end"])
+
+
 def start_sessions(
     events: DataFrame,
     table: KeyedFiles,
@@ -67,10 +79,12 @@ def start_sessions(
     """Build sessions from a stream, in a table that belongs to this checkpoint.
 
     The table is the state. Unlike with Spark's session windows, open sessions can be read at any time, and an
-    event still finds its session however late it is.
+    event still finds its session however late it is. Run :func:`compact_sessions` now and then beside it.
     """
 
     def merge(batch: DataFrame, batch_no: int) -> None:
-        merge_events(batch, table, f"batch-{batch_no}", gap_seconds)
+        if batch_no < table.version():
+            raise RuntimeError("the session table is ahead of the checkpoint, so they do not belong together")
+        merge_events(batch, table, batch_no, gap_seconds)
 
     return start_handler(events.select("user_id", "event_type", "event_time"), merge, checkpoint, every)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.columns import flag
 from clicktide.functions.times import DAY, HOUR, MINUTE, period_no
-from clicktide.operators.sequences import linked_ticks
+from clicktide.operators.sequences import link_events
 from clicktide.operators.sessions import SESSION_GAP, identified
 from clicktide.storage import materialize
 
@@ -53,7 +53,8 @@ def rhythm_profiles(events: DataFrame, gap_seconds: int = SESSION_GAP) -> DataFr
     sums = [F.sum(name).alias(name) for name in additive]
     variance = F.try_divide("log_squares", "pauses") - F.pow(F.try_divide("log_sum", "pauses"), 2)
     return (
-        linked_ticks(events, gap_seconds)
+        link_events(events, gap_seconds)
+        .as_ticks()
         .withColumns(additive)
         .groupBy("user_id", "slot", "session_id", period_no("second", MINUTE))
         .agg(*sums, F.min("second").alias("first_sec"), F.max("second").alias("last_sec"))

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions.times import epoch_seconds
-from clicktide.operators.paths import count_transitions
-from clicktide.operators.sequences import typed_ticks, unfold_ticks
+from clicktide.operators.paths import transitions_among
+from clicktide.operators.sequences import link_typed_events
 from clicktide.operators.sessions import SESSION_GAP, slot_no
 from clicktide.storage import materialize
 
@@ -16,39 +16,29 @@ def _most_frequent() -> Column:
     return F.min_by("to_type", F.struct(-F.col("transitions"), "to_type"))
 
 
-def successions(events: DataFrame, since: datetime, gap_seconds: int = SESSION_GAP) -> DataFrame:
-    """Each typed event from ``since`` on that has a successor in its session, with that one's ``next_type``."""
-    ticks = typed_ticks(events, gap_seconds).where(F.col("slot") >= slot_no(gap_seconds, F.lit(since)))
-    return (
-        unfold_ticks(ticks)
-        .where(F.col("continues") & (F.col("prev_second") >= epoch_seconds(F.lit(since))))
-        .select(
-            "user_id",
-            (F.col("event_no") - 1).alias("event_no"),
-            F.col("prev_type").alias("event_type"),
-            F.col("event_type").alias("next_type"),
-        )
-    )
-
-
 def predict_next_events(events: DataFrame, cutoff: datetime, gap_seconds: int = SESSION_GAP) -> DataFrame:
-    """:func:`successions` from ``cutoff`` on, with the ``predicted_type`` learnt from the events before it.
+    """Each typed event from ``cutoff`` on that has a successor in its session, with ``predicted_type`` for it.
 
-    The prediction is the type's most frequent successor or, for a type not seen before, the most frequent of
-    all. The model is stored before it is joined, so Spark broadcasts it only if it really is small.
+    The prediction is the type's most frequent successor before ``cutoff`` or, for a type not seen by then, the
+    most frequent of all. ``next_type`` is the outcome. The model is stored before it is joined, so Spark
+    broadcasts it only if it really is small.
     """
-    learning = events.where(F.col("event_time") < cutoff)
-    counts = materialize(count_transitions(learning, gap_seconds).dropna(), "transitions")
-    favourites = counts.groupBy(F.col("from_type").alias("event_type")).agg(_most_frequent().alias("favourite"))
+    linked = link_typed_events(events, gap_seconds)
+    # The conditions on slots add nothing to those on seconds, except that Spark can apply them before it sorts.
+    cutoff_slot, cutoff_sec = slot_no(gap_seconds, F.lit(cutoff)), epoch_seconds(F.lit(cutoff))
+    learning = linked.as_ticks().where((F.col("slot") <= cutoff_slot) & (F.col("second") < cutoff_sec))
+    counts = materialize(transitions_among(learning).dropna(), "transitions")
+    favourites = counts.groupBy("from_type").agg(_most_frequent().alias("favourite"))
     overall = counts.groupBy("to_type").agg(F.sum("transitions").alias("transitions")).agg(_most_frequent())
     return (
-        successions(events, cutoff, gap_seconds)
-        .join(favourites, "event_type", "left")
+        linked.one_by_one()
+        .where((F.col("slot") >= cutoff_slot) & (F.col("prev_second") >= cutoff_sec) & F.col("continues"))
+        .join(favourites, F.col("prev_type") == F.col("from_type"), "left")
         .select(
             "user_id",
-            "event_no",
-            "event_type",
-            "next_type",
+            F.col("events_before").alias("event_no"),
+            F.col("prev_type").alias("event_type"),
+            F.col("event_type").alias("next_type"),
             F.coalesce("favourite", overall.scalar()).alias("predicted_type"),
         )
     )

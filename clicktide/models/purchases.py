@@ -9,26 +9,27 @@ from clicktide.functions.columns import flag
 from clicktide.functions.times import epoch_seconds
 from clicktide.models.history import prior_total
 from clicktide.models.logistic import fit_probability
-from clicktide.operators.conversion import PURCHASE, PURCHASE_FUNNEL
+from clicktide.operators.conversion import ADD_TO_CART, PURCHASE, PURCHASE_FUNNEL, first_second_of
 from clicktide.operators.sessions import SESSION_GAP, session_fragments, span_measures
 from clicktide.storage import materialize
 
 # The funnel steps that show an intention to buy.
-INTENT_TYPES = ("add_to_cart", "checkout")
+INTENT_TYPES = (ADD_TO_CART, "checkout")
 
 
 def _describe_sessions(events: DataFrame, gap_seconds: int) -> DataFrame:
-    def first_second_of(kind: str) -> Column:
-        return F.min(F.when(F.col("event_type") == kind, F.col("first_sec")))
-
-    opens_with = F.array(*(flag(first_second_of(step) == F.min("first_sec")) for step in PURCHASE_FUNNEL))
+    measures = [
+        *(first_second_of(step).alias(step) for step in PURCHASE_FUNNEL),
+        F.count_if(F.col("event_type").isin(*INTENT_TYPES)).alias("intents"),
+    ]
+    opens_with = F.array(*(flag(F.min(step) == F.min("first_sec")) for step in PURCHASE_FUNNEL))
     return (
-        session_fragments(events, gap_seconds, by=["event_type"])
+        session_fragments(events, gap_seconds, measures=measures)
         .groupBy("user_id", "session_id")
         .agg(
             *span_measures(),
-            flag(first_second_of(PURCHASE).isNotNull()).alias("purchased"),
-            F.sum(F.when(F.col("event_type").isin(*INTENT_TYPES), F.col("events"))).alias("intents"),
+            flag(F.min(PURCHASE).isNotNull()).alias("purchased"),
+            F.sum("intents").alias("intents"),
             opens_with.alias("opens_with"),
         )
         .select(

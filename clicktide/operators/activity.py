@@ -10,7 +10,7 @@ from clicktide.functions.times import DAY, HOUR, MINUTE, epoch_seconds, floor_ti
 from clicktide.operators.basics import ranked_top
 from clicktide.operators.messages import POSITION, each_message_once, not_archived, usable
 from clicktide.operators.sessions import SESSION_GAP
-from clicktide.operators.windows import with_running
+from clicktide.operators.skew import with_running
 
 WINDOW_KEY = ("window_start", "window_end", "user_id", "event_type")
 WINDOW_MEASURES = ("total_value", "event_count")
@@ -24,6 +24,8 @@ ROLLUP_GRAINS = {"hour": HOUR, "day": DAY}
 # The event that starts playback, and all events that end the playback before them.
 PLAY = "play"
 PLAYBACK_TYPES = (PLAY, "pause", "stop")
+# The event that a player sends when it stalls to load more.
+STALL = "buffer"
 
 
 def activity_measures() -> list[Column]:
@@ -164,3 +166,22 @@ def daily_playback(archived: DataFrame, max_seconds: int = SESSION_GAP) -> DataF
             total(F.when(F.col("playing") & closed, length)).alias("played_seconds"),
         )
     )
+
+
+def hourly_stalls(archived: DataFrame) -> DataFrame:
+    """For each hour: stalls per play, and the share of active users who met one, which no single user can sway."""
+    kind = F.col("event_type")
+    return (
+        each_message_once(usable(archived))
+        .groupBy(floor_time("event_time", HOUR).alias("hour_start"), "user_id")
+        .agg(F.count_if(kind == PLAY).alias("plays"), F.count_if(kind == STALL).alias("stalls"))
+        .groupBy("hour_start")
+        .agg(
+            F.count("*").alias("users"),
+            F.count_if(F.col("stalls") > 0).alias("stalled_users"),
+            F.sum("plays").alias("plays"),
+            F.sum("stalls").alias("stalls"),
+        )
+        .withColumn("stalls_per_play", F.try_divide("stalls", "plays"))
+        .withColumn("stalled_share", F.col("stalled_users") / F.col("users"))
+    )

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from clicktide.functions.columns import each_of
 from clicktide.functions.times import MINUTE, utc_date
 from clicktide.operators.basics import ranked_top
-from clicktide.operators.sessions import SESSION_GAP, fragments, is_bounce, number_sessions, session_fragments
+from clicktide.operators.sessions import (
+    SESSION_GAP,
+    count_types,
+    fragments,
+    is_bounce,
+    number_sessions,
+    typed_fragments,
+)
 
 # A sketch has 2**14 registers: at most 16 KB, with a standard error of 0.8 percent.
 SKETCH_PRECISION = 14
@@ -15,14 +22,14 @@ SKETCH_PRECISION = 14
 def user_histories(events: DataFrame, gap_seconds: int = SESSION_GAP) -> DataFrame:
     """One row per user: session count, first and last event, event count, distinct types and span."""
     return (
-        session_fragments(events, gap_seconds, by=["event_type"])
+        number_sessions(typed_fragments(events, gap_seconds), gap_seconds)
         .groupBy("user_id")
         .agg(
             F.max("session_id").alias("session_count"),
             F.timestamp_seconds(F.min("first_sec")).alias("first_event"),
             F.timestamp_seconds(F.max("last_sec")).alias("last_event"),
             F.sum("events").alias("total_events"),
-            F.count_distinct("event_type").alias("unique_event_types"),
+            count_types(),
             (F.max("last_sec") - F.min("first_sec")).alias("span_sec"),
         )
         .withColumn("is_bounce", is_bounce())

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktide.functions.columns import flag, total
-from clicktide.functions.times import epoch_seconds
+from clicktide.functions.columns import flag
+from clicktide.functions.times import DAY, epoch_seconds
 from clicktide.operators.sessions import (
     SESSION_GAP,
     number_sessions,
@@ -14,10 +14,13 @@ from clicktide.operators.sessions import (
     session_fragments,
     session_spans,
     slot_no,
+    span_measures,
 )
+from clicktide.operators.skew import join_salted
 
+ADD_TO_CART = "add_to_cart"
 PURCHASE = "purchase"
-PURCHASE_FUNNEL = ("view", "click", "add_to_cart", "checkout", PURCHASE)
+PURCHASE_FUNNEL = ("view", "click", ADD_TO_CART, "checkout", PURCHASE)
 
 
 def daily_conversion(events: DataFrame, goal: str = PURCHASE, gap_seconds: int = SESSION_GAP) -> DataFrame:
@@ -89,47 +92,88 @@ def funnel(
     )
 
 
+def first_second_of(kind: str) -> Column:
+    """The aggregate that gives the epoch second of the first event of this type, null if there is none."""
+    return F.min(F.when(F.col("event_type") == kind, epoch_seconds("event_time")))
+
+
 def first_purchases(events: DataFrame, goal: str = PURCHASE, gap_seconds: int = SESSION_GAP) -> DataFrame:
     """For each user with a ``goal`` event, the time, sessions and events that it took to get to the first.
 
-    Fragments count the events of all earlier slots. Only those in the slot of the purchase itself are looked
-    up again, by user and slot.
+    One pass over the events finds that moment, and a second one counts the events before it.
     """
-    is_goal = F.col("event_type").eqNullSafe(goal).alias("is_goal")
-    goal_sec = F.min(F.when(F.col("is_goal"), F.col("first_sec")))
-    goal_slot = F.min(F.when(F.col("is_goal"), F.col("slot")))
-    buyers = (
-        session_fragments(events, gap_seconds, by=[is_goal])
-        .withColumn("goal_slot", goal_slot.over(Window.partitionBy("user_id")))
-        .where(F.col("slot") <= F.col("goal_slot"))
-        .groupBy("user_id", "goal_slot")
+    users = (
+        session_fragments(events, gap_seconds, measures=[first_second_of(goal).alias("goal_sec")])
+        .groupBy("user_id")
         .agg(
-            F.min("first_sec").alias("first_sec"),
-            goal_sec.alias("goal_sec"),
-            F.max("session_id").alias("purchase_session"),
-            total(F.when(F.col("slot") < F.col("goal_slot"), F.col("events"))).alias("in_earlier_slots"),
+            F.timestamp_seconds(F.min("first_sec")).alias("first_event"),
+            F.timestamp_seconds(F.min("goal_sec")).alias("first_purchase"),
+            (F.min("goal_sec") - F.min("first_sec")).alias("seconds_to_purchase"),
+            F.min_by("session_id", "goal_sec").alias("purchase_session"),
+            F.sum("events").alias("events"),
         )
     )
-    seconds = events.groupBy(
-        F.col("user_id").alias("_user"),
-        slot_no(gap_seconds).alias("slot"),
-        epoch_seconds("event_time").alias("second"),
-    ).agg(F.count("*").alias("events"))
-    just_before = (
-        (F.col("slot") == F.col("goal_slot"))
-        & F.col("_user").eqNullSafe(F.col("user_id"))
-        & (F.col("second") < F.col("goal_sec"))
+    return (
+        join_salted(events.select("user_id", "event_time"), users, "user_id", weight="events")
+        .where(F.col("first_purchase").isNotNull())
+        .groupBy(*users.drop("events").columns)
+        .agg(F.count_if(F.col("event_time") < F.col("first_purchase")).alias("events_before"))
     )
+
+
+def abandoned_carts(events: DataFrame, recovery_seconds: int = DAY, gap_seconds: int = SESSION_GAP) -> DataFrame:
+    """Each date's sessions that fill a cart, those of them that end without a purchase, and those won back.
+
+    A cart is won back if its user buys in a later session, at most ``recovery_seconds`` after leaving it.
+    """
+    measures = [first_second_of(ADD_TO_CART).alias("cart_sec"), first_second_of(PURCHASE).alias("goal_sec")]
+    # Spark would evaluate a frame that looks ahead anew for each row, so the order is turned round instead.
+    later = Window.partitionBy("user_id").orderBy(F.desc("session_id")).rowsBetween(Window.unboundedPreceding, -1)
+    abandoned = F.col("goal_sec").isNull()
+    won_back = abandoned & (F.col("next_goal_sec") - F.col("last_sec") <= recovery_seconds)
     return (
-        buyers.join(seconds, just_before, "left")
-        .groupBy(*buyers.columns)
-        .agg(total("events").alias("in_same_slot"))
-        .select(
-            "user_id",
-            F.timestamp_seconds("first_sec").alias("first_event"),
-            F.timestamp_seconds("goal_sec").alias("first_purchase"),
-            (F.col("goal_sec") - F.col("first_sec")).alias("seconds_to_purchase"),
-            "purchase_session",
-            (F.col("in_earlier_slots") + F.col("in_same_slot")).alias("events_before"),
+        session_fragments(events, gap_seconds, measures=measures)
+        .groupBy("user_id", "session_id")
+        .agg(
+            F.timestamp_seconds(F.min("first_sec")).alias("session_start"),
+            F.max("last_sec").alias("last_sec"),
+            F.min("cart_sec").alias("cart_sec"),
+            F.min("goal_sec").alias("goal_sec"),
+        )
+        .withColumn("next_goal_sec", F.min("goal_sec").over(later))
+        .where(F.col("cart_sec").isNotNull())
+        .groupBy(session_date())
+        .agg(
+            F.count("*").alias("cart_sessions"),
+            F.count_if(abandoned).alias("abandoned"),
+            F.count_if(won_back).alias("won_back"),
+        )
+        .withColumn("abandonment_rate", F.col("abandoned") / F.col("cart_sessions"))
+        .withColumn("win_back_rate", F.try_divide("won_back", "abandoned"))
+    )
+
+
+def outcomes_by_entry(events: DataFrame, goal: str = PURCHASE, gap_seconds: int = SESSION_GAP) -> DataFrame:
+    """For each type that sessions begin with: how many do, how long they last, and how often they bounce or buy.
+
+    Events without a type are skipped, and of several types in the first second the least one counts.
+    """
+    typed = F.col("event_type").isNotNull()
+    entry = F.min(F.when(typed, F.struct("first_sec", "event_type")))
+    return (
+        session_fragments(events, gap_seconds, by=["event_type"])
+        .groupBy("user_id", "session_id")
+        .agg(
+            *span_measures(),
+            entry["event_type"].alias("entry_type"),
+            flag(F.min("event_type") == F.max("event_type")).alias("is_bounce"),
+            F.max(flag(F.col("event_type") == goal)).alias("converted"),
+        )
+        .groupBy("entry_type")
+        .agg(
+            F.count("*").alias("sessions"),
+            F.avg("session_duration_sec").alias("avg_duration_sec"),
+            F.avg("is_bounce").alias("bounce_rate"),
+            F.avg("converted").alias("conversion_rate"),
         )
     )

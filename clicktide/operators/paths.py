@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.columns import total
 from clicktide.operators.conversion import PURCHASE
-from clicktide.operators.sequences import typed_ticks
+from clicktide.operators.sequences import link_typed_events
 from clicktide.operators.sessions import SESSION_GAP
 from clicktide.storage import materialize
 
@@ -22,8 +22,15 @@ def _move(source: Column, target: Column, count: Column) -> Column:
 def count_transitions(events: DataFrame, gap_seconds: int = SESSION_GAP) -> DataFrame:
     """How often each type directly follows each other within a session, skipping events without a type.
 
-    A null ``from_type`` is the start of a session and a null ``to_type`` its end. Ends need no look ahead:
-    they are the arrivals at a type minus the departures from it.
+    A null ``from_type`` is the start of a session and a null ``to_type`` its end.
+    """
+    return transitions_among(link_typed_events(events, gap_seconds).as_ticks())
+
+
+def transitions_among(ticks: DataFrame) -> DataFrame:
+    """:func:`count_transitions` for typed events that are linked already.
+
+    The ends of sessions need no look ahead: they are the arrivals at a type minus the departures from it.
     """
     source, target, outside = F.col("from_type"), F.col("to_type"), F.lit(None).cast("string")
     arrivals = F.col("arrivals")
@@ -34,8 +41,7 @@ def count_transitions(events: DataFrame, gap_seconds: int = SESSION_GAP) -> Data
         _move(source, outside, -arrivals),
     )
     return (
-        typed_ticks(events, gap_seconds)
-        .groupBy(
+        ticks.groupBy(
             F.when(F.col("continues"), F.col("prev_type")).alias("from_type"),
             F.col("event_type").alias("to_type"),
         )

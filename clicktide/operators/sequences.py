@@ -1,22 +1,56 @@
 """Each event in relation to the user's event before it.
 
-Events are ordered by time, then by type. Equal events are first folded into one *tick* with a count, and ticks
-are ordered within one user's slot only, so no sort sees more than a slot's seconds times the event types.
-Each slot is opened by one extra row, made from the session fragments, that stands for the user's history.
+Events are ordered by time, then by type, and only within one user's slot. Each slot is opened by one extra row,
+made from the session fragments, that stands for the user's history. So the events are shuffled once, and a busy
+user is spread over as many tasks as they have slots.
+
+A single slot can still be flooded, by a retry loop for instance. There, equal events are first folded into one
+*tick* with a count, of which a slot has no more than its seconds times the event types.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.functions.columns import flag
-from clicktide.functions.times import MINUTE, epoch_seconds, period_no
+from clicktide.functions.times import MINUTE, epoch_seconds
 from clicktide.operators.sessions import SESSION_GAP, session_fragments, slot_no
-from clicktide.operators.windows import repeat_rows
+from clicktide.operators.skew import is_hot, join_salted, repeat_rows
+from clicktide.storage import materialize
 
 
-def _slot_openers(pieces: DataFrame, order: list[str]) -> DataFrame:
-    """One row per user and slot that poses as the last tick before it, and counts all earlier events."""
-    history = Window.partitionBy("user_id").orderBy(*order)
+class LinkedEvents(NamedTuple):
+    """Events with ``user_id``, ``slot``, ``second`` and ``event_type``, each placed in its user's history.
+
+    ``session_id`` and ``events_before`` say where it lies. ``prev_second`` is the time of the event before it,
+    and ``continues`` whether that one is in the same session.
+    """
+
+    ordinary: DataFrame
+    flooded: DataFrame
+
+    def as_ticks(self) -> DataFrame:
+        """Rows that each stand for ``copies`` equal events and describe the first of them. Good for counting."""
+        return self.ordinary.unionByName(self.flooded)
+
+    def one_by_one(self) -> DataFrame:
+        """One row per event."""
+        first_copy = F.col("copy_no") == 0
+        per_copy = {
+            "events_before": F.col("events_before") + F.col("copy_no"),
+            "continues": F.col("continues") | ~first_copy,
+            "prev_second": F.when(first_copy, F.col("prev_second")).otherwise(F.col("second")),
+        }
+        if "prev_type" in self.flooded.columns:
+            per_copy["prev_type"] = F.when(first_copy, F.col("prev_type")).otherwise(F.col("event_type"))
+        unfolded = repeat_rows(self.flooded, "copies", spread_by=["user_id", "second"]).withColumns(per_copy)
+        return self.ordinary.unionByName(unfolded.drop("copy_no")).drop("copies")
+
+
+def _slot_openers(pieces: DataFrame) -> DataFrame:
+    """One row per user and slot that poses as the last event before it, and counts all earlier events."""
+    history = Window.partitionBy("user_id").orderBy("slot", "last_sec", "event_type")
     so_far = history.rowsBetween(Window.unboundedPreceding, 0)
     return (
         pieces.select(
@@ -28,18 +62,14 @@ def _slot_openers(pieces: DataFrame, order: list[str]) -> DataFrame:
             (F.sum("events").over(so_far) - F.col("events")).alias("copies"),
             F.lag("session_id").over(history).eqNullSafe(F.col("session_id")).alias("same_session"),
             F.lag("slot").over(history).eqNullSafe(F.col("slot")).alias("same_slot"),
+            F.sum("events").over(Window.partitionBy("user_id", "slot")).alias("slot_events"),
         )
         .where(~F.col("same_slot"))
         .drop("same_slot")
     )
 
 
-def _link_ticks(events: DataFrame, openers: DataFrame, gap_seconds: int) -> DataFrame:
-    ticks = (
-        events.groupBy("user_id", epoch_seconds("event_time").alias("second"), "event_type")
-        .agg(F.count("*").alias("copies"))
-        .withColumn("slot", period_no("second", gap_seconds))
-    )
+def _link_ticks(ticks: DataFrame, openers: DataFrame) -> DataFrame:
     in_slot = Window.partitionBy("user_id", "slot").orderBy("second", "event_type")
     so_far = in_slot.rowsBetween(Window.unboundedPreceding, 0)
     return (
@@ -54,42 +84,34 @@ def _link_ticks(events: DataFrame, openers: DataFrame, gap_seconds: int) -> Data
             }
         )
         .where(F.col("same_session").isNull())
-        .drop("same_session")
+        .drop("same_session", "slot_events")
     )
 
 
-def linked_ticks(events: DataFrame, gap_seconds: int = SESSION_GAP) -> DataFrame:
-    """One row per user, ``second`` and type, standing for ``copies`` equal events.
+def _link(events: DataFrame, pieces: DataFrame, gap_seconds: int) -> LinkedEvents:
+    openers = materialize(_slot_openers(pieces), "slots")
+    flooded = is_hot(openers, ["user_id", "slot"], "slot_events")
+    placed = events.select(
+        "user_id", slot_no(gap_seconds).alias("slot"), epoch_seconds("event_time").alias("second"), "event_type"
+    )
+    folded = placed.where(flooded).groupBy(*placed.columns).agg(F.count("*").alias("copies"))
+    return LinkedEvents(
+        _link_ticks(placed.where(~flooded).withColumn("copies", F.lit(1)), openers.where(~flooded)),
+        _link_ticks(folded, openers.where(flooded)),
+    )
+
 
-    ``session_id`` and ``events_before`` place it in the user's history. ``prev_second`` is the time of the
-    tick before it, and ``continues`` says whether that one is in the same session.
-    """
+def link_events(events: DataFrame, gap_seconds: int = SESSION_GAP) -> LinkedEvents:
+    """Link all events to the ones before them. ``events`` is read now, and again for the result."""
     pieces = session_fragments(events, gap_seconds).withColumn("event_type", F.lit(None).cast("string"))
-    return _link_ticks(events, _slot_openers(pieces, ["first_sec"]), gap_seconds).drop("prev_type")
+    return LinkedEvents(*(part.drop("prev_type") for part in _link(events, pieces, gap_seconds)))
 
 
-def typed_ticks(events: DataFrame, gap_seconds: int = SESSION_GAP) -> DataFrame:
-    """As :func:`linked_ticks`, plus ``prev_type``. Events without a type only hold their session together."""
+def link_typed_events(events: DataFrame, gap_seconds: int = SESSION_GAP) -> LinkedEvents:
+    """As :func:`link_events`, plus ``prev_type``. Events without a type only hold their session together."""
     typed = F.col("event_type").isNotNull()
-    pieces = session_fragments(events, gap_seconds, by=["event_type"]).where(typed)
-    return _link_ticks(events.where(typed), _slot_openers(pieces, ["last_sec", "event_type"]), gap_seconds)
-
-
-def unfold_ticks(ticks: DataFrame) -> DataFrame:
-    """One row per event, numbered from 1 per user in ``event_no``. Later copies follow the first one."""
-    first_copy = F.col("copy_no") == 0
-    per_event = {
-        "event_no": F.col("events_before") + F.col("copy_no") + 1,
-        "continues": F.col("continues") | ~first_copy,
-        "prev_second": F.when(first_copy, F.col("prev_second")).otherwise(F.col("second")),
-    }
-    if "prev_type" in ticks.columns:
-        per_event["prev_type"] = F.when(first_copy, F.col("prev_type")).otherwise(F.col("event_type"))
-    return (
-        repeat_rows(ticks, "copies", spread_by=["user_id", "second"])
-        .withColumns(per_event)
-        .drop("copies", "copy_no", "events_before")
-    )
+    pieces = session_fragments(events, gap_seconds, by=["event_type"])
+    return _link(events.where(typed), pieces.where(typed), gap_seconds)
 
 
 def label_events(events: DataFrame, gap_seconds: int = SESSION_GAP) -> DataFrame:
@@ -97,7 +119,8 @@ def label_events(events: DataFrame, gap_seconds: int = SESSION_GAP) -> DataFrame
 
     Times are epoch seconds. Of several events in a session's first second, only one is flagged.
     """
-    return unfold_ticks(linked_ticks(events, gap_seconds)).select(
+    linked = link_events(events, gap_seconds).one_by_one()
+    return linked.select(
         "user_id",
         "event_type",
         F.col("second").alias("event_time"),
@@ -109,14 +132,10 @@ def label_events(events: DataFrame, gap_seconds: int = SESSION_GAP) -> DataFrame
 
 
 def with_session_count(events: DataFrame, gap_seconds: int = SESSION_GAP) -> DataFrame:
-    """Add to every event its user's number of sessions, earlier and later ones alike.
-
-    The count is repeated for each of the user's slots and joined on both, which spreads a busy user.
-    """
-    counts = session_fragments(events, gap_seconds).select(
-        F.col("user_id").alias("_user"),
-        F.col("slot").alias("_slot"),
-        F.max("session_id").over(Window.partitionBy("user_id")).alias("session_count"),
+    """Add to every event its user's number of sessions, earlier and later ones alike."""
+    counts = (
+        session_fragments(events, gap_seconds)
+        .groupBy("user_id")
+        .agg(F.max("session_id").alias("session_count"), F.sum("events").alias("_events"))
     )
-    same_slot = (slot_no(gap_seconds) == F.col("_slot")) & F.col("user_id").eqNullSafe(F.col("_user"))
-    return events.join(counts, same_slot, "left").drop("_user", "_slot")
+    return join_salted(events, counts, "user_id", weight="_events")

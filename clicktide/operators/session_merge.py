@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.functions.times import epoch_seconds
-from clicktide.operators.sessions import SESSION_GAP, fragments, is_bounce, number_sessions, span_measures
+from clicktide.operators.sessions import (
+    SESSION_GAP,
+    is_bounce,
+    list_types,
+    number_sessions,
+    span_measures,
+    typed_fragments,
+)
 
 MERGEABLE_SESSION_SCHEMA = (
     "session_start timestamp, session_end timestamp, total_events bigint, unique_event_types bigint, "
@@ -18,10 +25,8 @@ MERGEABLE_SESSION_SCHEMA = (
 
 def _merge(stored: DataFrame, events: DataFrame, gap_seconds: int) -> DataFrame:
     """Sessions of both inputs. ``absorbed`` lists the stored rows in each; ``changed`` marks new events."""
-    fresh = (
-        fragments(events, gap_seconds, by=["event_type"])
-        .withColumn("event_types", F.array("event_type"))
-        .drop("slot", "event_type")
+    fresh = typed_fragments(events, gap_seconds).select(
+        "user_id", "first_sec", "last_sec", "events", list_types().alias("event_types")
     )
     old = stored.select(
         "user_id",

@@ -10,10 +10,12 @@ from clicktide.functions.times import HOUR, MINUTE, epoch_seconds, period_no
 from clicktide.operators.quantiles import estimate_percentiles
 from clicktide.operators.sessions import (
     BOUNCE_RULES,
+    count_types,
     is_bounce,
     number_sessions,
     session_date,
-    session_fragments,
+    span_measures,
+    typed_fragments,
 )
 
 
@@ -102,35 +104,33 @@ def hourly_concurrency(sessions: DataFrame) -> DataFrame:
     )
 
 
-def _join_pieces(pieces: DataFrame, keys: Sequence[str], least_type: str, greatest_type: str) -> DataFrame:
-    return pieces.groupBy("user_id", "session_id", *keys).agg(
-        F.min("first_sec").alias("first_sec"),
-        F.max("last_sec").alias("last_sec"),
-        F.sum("events").alias("events"),
-        F.min(least_type).alias("least_type"),
-        F.max(greatest_type).alias("greatest_type"),
-    )
-
-
 def compare_gaps(events: DataFrame, gap_minutes: Sequence[int] = (5, 15, 30, 60, 120)) -> DataFrame:
     """Session count, single-type bounces and session lengths under each of several timeouts.
 
     Events are read once. Sessions of the shortest timeout are the pieces of those of all longer ones.
     """
-    finest = session_fragments(events, min(gap_minutes) * MINUTE, by=["event_type"])
-    pieces = _join_pieces(finest, [], "event_type", "event_type").withColumn(
-        "gap_minutes", each_of(sorted(set(gap_minutes)))
+    shortest = min(gap_minutes) * MINUTE
+    pieces = (
+        number_sessions(typed_fragments(events, shortest), shortest)
+        .groupBy("user_id", "session_id", "rare_type")
+        .agg(
+            F.min("first_sec").alias("first_sec"),
+            F.max("last_sec").alias("last_sec"),
+            F.sum("events").alias("events"),
+            F.bit_or("type_bits").alias("type_bits"),
+        )
+        .withColumn("gap_minutes", each_of(sorted(set(gap_minutes))))
     )
-    numbered = number_sessions(pieces, F.col("gap_minutes") * MINUTE, by=["gap_minutes"])
-    duration = F.col("last_sec") - F.col("first_sec")
     return (
-        _join_pieces(numbered, ["gap_minutes"], "least_type", "greatest_type")
+        number_sessions(pieces, F.col("gap_minutes") * MINUTE, by=["gap_minutes"])
+        .groupBy("user_id", "gap_minutes", "session_id")
+        .agg(*span_measures(), count_types())
         .groupBy("gap_minutes")
         .agg(
             F.count("*").alias("sessions"),
-            F.count_if(F.col("least_type") == F.col("greatest_type")).alias("bounces"),
-            F.avg("events").alias("avg_events"),
-            F.avg(duration).alias("avg_duration_sec"),
-            F.max(duration).alias("max_duration_sec"),
+            F.sum(is_bounce()).alias("bounces"),
+            F.avg("total_events").alias("avg_events"),
+            F.avg("session_duration_sec").alias("avg_duration_sec"),
+            F.max("session_duration_sec").alias("max_duration_sec"),
         )
     )

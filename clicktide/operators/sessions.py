@@ -32,6 +32,11 @@ SESSION_GAP = 30 * MINUTE
 # Each bounce rule and the session measure that must be 1 under it.
 BOUNCE_RULES = {"single_type": "unique_event_types", "single_event": "total_events"}
 
+# The usual types of site and player events. The lists only affect speed; see typed_fragments.
+SITE_TYPES = ("view", "click", "scroll", "search", "add_to_cart", "checkout", "purchase", "signup", "error")
+PLAYER_TYPES = ("play", "pause", "seek", "buffer", "stop")
+_TYPE_BITS = {kind: 1 << number for number, kind in enumerate(SITE_TYPES + PLAYER_TYPES)}
+
 
 def as_events(
     rows: DataFrame,
@@ -74,21 +79,42 @@ def slot_no(slot_seconds: int, time: ColumnOrName = "event_time") -> Column:
 
 
 def fragments(
-    events: DataFrame,
-    slot_seconds: int,
-    by: Sequence[ColumnOrName] = (),
-    sums: Mapping[str, ColumnOrName] | None = None,
+    events: DataFrame, slot_seconds: int, by: Sequence[ColumnOrName] = (), measures: Sequence[Column] = ()
 ) -> DataFrame:
-    """One row per user, ``slot`` and value of ``by``: ``first_sec``, ``last_sec``, ``events`` and ``sums``."""
+    """One row per user, ``slot`` and value of ``by``: ``first_sec``, ``last_sec``, ``events`` and ``measures``."""
     second = epoch_seconds("event_time")
     return events.groupBy("user_id", slot_no(slot_seconds).alias("slot"), *by).agg(
-        F.min(second).alias("first_sec"),
-        F.max(second).alias("last_sec"),
-        F.count("*").alias("events"),
-        *(F.sum(column).alias(name) for name, column in (sums or {}).items()),
+        F.min(second).alias("first_sec"), F.max(second).alias("last_sec"), F.count("*").alias("events"), *measures
+    )
+
+
+def typed_fragments(events: DataFrame, slot_seconds: int, measures: Sequence[Column] = ()) -> DataFrame:
+    """Fragments that also know their event types, for :func:`count_types` and :func:`list_types`.
+
+    The usual types share one fragment, in which each sets one of the ``type_bits``. Any other type gets a
+    fragment of its own under ``rare_type``.
+    """
+    bits = F.map_from_arrays(F.lit(list(_TYPE_BITS)), F.lit(list(_TYPE_BITS.values())))
+    return fragments(
+        events.withColumn("type_bit", F.try_element_at(bits, "event_type")),
+        slot_seconds,
+        by=[F.when(F.col("type_bit").isNull(), F.col("event_type")).alias("rare_type")],
+        measures=[F.bit_or("type_bit").alias("type_bits"), *measures],
     )
 
 
+def count_types() -> Column:
+    """The aggregate that gives the number of distinct non-null types in typed fragments."""
+    usual = F.coalesce(F.bit_count(F.bit_or("type_bits")), F.lit(0))
+    return (usual + F.count_distinct("rare_type")).alias("unique_event_types")
+
+
+def list_types() -> Column:
+    """The types of one typed fragment, in an array that also holds nulls."""
+    usual = (F.when(F.col("type_bits").bitwiseAND(bit) != 0, kind) for kind, bit in _TYPE_BITS.items())
+    return F.array(*usual, "rare_type")
+
+
 def number_sessions(pieces: DataFrame, gap_seconds: int | Column, by: Sequence[str] = ()) -> DataFrame:
     """Add ``session_id``, from 1 per user and ``by``, to pieces that each lie within one session.
 
@@ -104,10 +130,14 @@ def session_fragments(
     events: DataFrame,
     gap_seconds: int = SESSION_GAP,
     by: Sequence[ColumnOrName] = (),
-    sums: Mapping[str, ColumnOrName] | None = None,
+    measures: Sequence[Column] = (),
 ) -> DataFrame:
     """Fragments with their ``session_id``. Grouping them by user and anything else needs no new shuffle."""
-    return number_sessions(fragments(events, gap_seconds, by, sums), gap_seconds)
+    return number_sessions(fragments(events, gap_seconds, by, measures), gap_seconds)
+
+
+def _summed(sums: Mapping[str, ColumnOrName]) -> list[Column]:
+    return [F.sum(column).alias(name) for name, column in sums.items()]
 
 
 def span_measures() -> list[Column]:
@@ -131,10 +161,11 @@ def session_spans(
     events: DataFrame, gap_seconds: int = SESSION_GAP, sums: Mapping[str, ColumnOrName] | None = None
 ) -> DataFrame:
     """Sessions without their event types, which is cheaper where only times and counts matter."""
+    sums = sums or {}
     return (
-        session_fragments(events, gap_seconds, sums=sums)
+        session_fragments(events, gap_seconds, measures=_summed(sums))
         .groupBy("user_id", "session_id")
-        .agg(*span_measures(), *(F.sum(name).alias(name) for name in sums or {}))
+        .agg(*span_measures(), *(F.sum(name).alias(name) for name in sums))
     )
 
 
@@ -150,13 +181,9 @@ def build_sessions(
     """
     sums = sums or {}
     return (
-        session_fragments(events, gap_seconds, by=["event_type"], sums=sums)
+        number_sessions(typed_fragments(events, gap_seconds, _summed(sums)), gap_seconds)
         .groupBy("user_id", "session_id")
-        .agg(
-            *span_measures(),
-            F.count_distinct("event_type").alias("unique_event_types"),
-            *(F.sum(name).alias(name) for name in sums),
-        )
+        .agg(*span_measures(), count_types(), *(F.sum(name).alias(name) for name in sums))
         .select(
             "user_id",
             "session_id",
@@ -176,7 +203,11 @@ def session_date() -> Column:
     return utc_date("session_start").alias("session_date")
 
 
+def session_key() -> Column:
+    """The key ``user-number-date`` under which outputs store a session. A null user is skipped."""
+    return F.concat_ws("-", "user_id", "session_id", "session_date").alias("session_key")
+
+
 def with_session_key(sessions: DataFrame) -> DataFrame:
-    """Add ``session_date`` and the key ``user-number-date`` that outputs store. A null user is skipped."""
-    key = F.concat_ws("-", "user_id", "session_id", "session_date")
-    return sessions.select("*", session_date()).withColumn("session_key", key)
+    """Add ``session_date`` and ``session_key``."""
+    return sessions.select("*", session_date()).select("*", session_key())

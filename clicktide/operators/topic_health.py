@@ -6,11 +6,12 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktide.functions.columns import flag, total
+from clicktide.functions.columns import evaluated_once, flag, total
+from clicktide.functions.payloads import PAYLOAD_FIELDS, payload_keys
 from clicktide.functions.times import HOUR, MINUTE, epoch_seconds, floor_time, period_no, utc_date
 from clicktide.operators.messages import POSITION, payload_bytes
 from clicktide.operators.quantiles import estimate_percentiles
-from clicktide.operators.windows import with_running
+from clicktide.operators.skew import with_running
 from clicktide.storage import materialize
 
 OFFSETS_PER_BLOCK = 65_536
@@ -48,6 +49,41 @@ def lateness_percentiles(events: DataFrame, percentiles: Sequence[int] = (50, 90
     return estimate_percentiles(lateness, "arrival_date", "lateness_sec", percentiles, count_as="messages")
 
 
+def field_usage(messages: DataFrame) -> DataFrame:
+    """Each field name that payloads have, how often, since and until when, and whether decoding knows it.
+
+    Decoding ignores unknown fields in silence, so this is where a renamed or a new one shows up.
+    """
+    return (
+        messages.select("broker_time", evaluated_once(payload_keys("payload")).alias("fields"))
+        .select("broker_time", F.explode("fields").alias("field"))
+        .groupBy("field")
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("broker_time").alias("first_seen"),
+            F.max("broker_time").alias("last_seen"),
+        )
+        .withColumn("is_declared", F.col("field").isin(*PAYLOAD_FIELDS))
+    )
+
+
+def daily_retries(events: DataFrame) -> DataFrame:
+    """For each event date, the messages that only repeat another one's event, and the value that they add."""
+    retries = F.col("count") - 1
+    return (
+        events.groupBy("user_id", "event_type", "event_time", "value")
+        .count()
+        .groupBy(utc_date("event_time").alias("event_date"))
+        .agg(
+            F.sum("count").alias("messages"),
+            F.sum(retries).alias("retries"),
+            F.max("count").alias("most_copies"),
+            total(retries * F.col("value")).alias("excess_value"),
+        )
+        .withColumn("retry_share", F.col("retries") / F.col("messages"))
+    )
+
+
 def compare_watermarks(
     events: DataFrame,
     window_seconds: Sequence[int] = (60, 300),

@@ -84,3 +84,13 @@ SELECT window_start, window_end, user_id, event_type,
             ELSE 'updated' END AS merge_action
 FROM compared c
 """
+
+PLAYBACK_STALLS = f"""
+WITH {ARCHIVED}
+SELECT {instant("floor(t / 3600) * 3600")} AS hour_start, count(DISTINCT user_id) AS users,
+       count(DISTINCT user_id) FILTER (event_type = 'buffer') AS stalled_users,
+       count(*) FILTER (event_type = 'play') AS plays, count(*) FILTER (event_type = 'buffer') AS stalls,
+       stalls / nullif(plays, 0) AS stalls_per_play, stalled_users / users AS stalled_share
+FROM usable_archived
+GROUP BY 1
+"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktide.jobs.dashboards import refresh_user_sketches
-from clicktide.operators import audience, conversion, paths
+from clicktide.operators import anomalies, audience, conversion, paths
 from clicktide.plans.inputs import site_events, visitor_events
 from clicktide.storage import work_folder
 
@@ -34,6 +34,11 @@ def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.weekly_retention(visitor_events(spark, data_dir))
 
 
+def traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's visitors against those of the same hour in the week before, to find outages and surges."""
+    return anomalies.traffic_anomalies(site_events(spark, data_dir))
+
+
 def conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily share of sessions with a purchase, for new and for returning visitors."""
     return conversion.daily_conversion(site_events(spark, data_dir))
@@ -44,6 +49,16 @@ def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion.funnel(site_events(spark, data_dir))
 
 
+def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily share of filled carts that are left behind, and of those that are won back within a day."""
+    return conversion.abandoned_carts(visitor_events(spark, data_dir))
+
+
+def session_entry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long sessions last and how often they bounce or buy, by the event type that they begin with."""
+    return conversion.outcomes_by_entry(site_events(spark, data_dir))
+
+
 def time_to_first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time, sessions and events that each buyer needed for their first purchase."""
     return conversion.first_purchases(visitor_events(spark, data_dir))

@@ -1,6 +1,6 @@
 """The queries about users and conversion in DuckDB SQL."""
 
-from clicktide.plans.inputs_sql import SITE, SITE_SESSIONS, VISITOR_SESSIONS, instant
+from clicktide.plans.inputs_sql import SITE, SITE_SESSIONS, VISITOR_SESSIONS, instant, seconds
 
 USER_ACTIVITY_ROLLUP = f"""
 WITH {SITE_SESSIONS}
@@ -117,3 +117,56 @@ SELECT from_type, to_type, count(*) AS transitions, count(*) / sum(count(*)) OVE
 FROM moves
 GROUP BY from_type, to_type
 """
+
+TRAFFIC_ANOMALIES = f"""
+WITH {SITE},
+counted AS (SELECT floor(t / 3600) AS hour_no, count(*) AS events, count(DISTINCT user_id) AS users FROM site GROUP BY 1),
+hours AS (
+    SELECT hour_no, coalesce(events, 0) AS events, coalesce(users, 0) AS users
+    FROM (SELECT day_no * 24 + unnest(range(24)) AS hour_no FROM (SELECT DISTINCT floor(t / 86400) AS day_no FROM site))
+    LEFT JOIN counted USING (hour_no)
+),
+baselines AS (
+    SELECT hour_no + 24 * days AS hour_no, median(users) AS usual_users
+    FROM (SELECT *, unnest(range(1, 8)) AS days FROM hours)
+    GROUP BY 1
+    HAVING count(*) >= 3
+)
+SELECT {instant("hour_no * 3600")} AS hour_start, events, users, usual_users,
+       2 * (sqrt(users) - sqrt(usual_users)) AS score,
+       CASE WHEN score >= 4 THEN 'spike' WHEN score <= -4 THEN 'dip' END AS finding
+FROM hours LEFT JOIN baselines USING (hour_no)
+"""
+
+CART_ABANDONMENT = f"""
+WITH {VISITOR_SESSIONS},
+carts AS (
+    SELECT session_date, purchases = 0 AS is_abandoned,
+           is_abandoned AND EXISTS (
+               FROM visitors v
+               WHERE v.user_id = s.user_id AND v.event_type = 'purchase'
+                     AND v.t - {seconds("s.session_end")} BETWEEN 1 AND 86400
+           ) AS is_won_back
+    FROM sessions s SEMI JOIN (FROM sessions_events WHERE event_type = 'add_to_cart') USING (user_id, session_id)
+)
+SELECT session_date, count(*) AS cart_sessions, count(*) FILTER (is_abandoned) AS abandoned,
+       count(*) FILTER (is_won_back) AS won_back, abandoned / cart_sessions AS abandonment_rate,
+       won_back / nullif(abandoned, 0) AS win_back_rate
+FROM carts
+GROUP BY session_date
+"""
+
+SESSION_ENTRY_OUTCOMES = f"""
+WITH {SITE_SESSIONS},
+entries AS (
+    SELECT first(event_type ORDER BY t, event_type) FILTER (event_type IS NOT NULL) AS entry_type,
+           max(t) - min(t) AS duration, CAST(count(DISTINCT event_type) = 1 AS INT) AS is_bounce,
+           CAST(count(*) FILTER (event_type = 'purchase') > 0 AS INT) AS converted
+    FROM sessions_events
+    GROUP BY user_id, session_id
+)
+SELECT entry_type, count(*) AS sessions, avg(duration) AS avg_duration_sec, avg(is_bounce) AS bounce_rate,
+       avg(converted) AS conversion_rate
+FROM entries
+GROUP BY entry_type
+"""

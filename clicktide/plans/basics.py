@@ -11,7 +11,7 @@ from clicktide.operators.basics import ask_sql, count_and_preview, map_column
 from clicktide.operators.messages import POSITION
 from clicktide.operators.sequences import label_events
 from clicktide.operators.sessions import SESSION_GAP, as_events
-from clicktide.operators.windows import with_running
+from clicktide.operators.skew import with_running
 from clicktide.plans.inputs import site_events
 from clicktide.runtime import kept, task_count
 from clicktide.sources.rows import integers

@@ -7,22 +7,29 @@ from clicktide.functions.columns import evaluated_once
 from clicktide.functions.payloads import parse_payload
 from clicktide.jobs.messaging import QUARANTINED_MESSAGE_SCHEMA, publish, screen_messages
 from clicktide.operators import topic_health
-from clicktide.operators.messages import POSITION, decode, payload_bytes, with_shifted_time
+from clicktide.operators.messages import POSITION, decode, each_message_once, payload_bytes, with_shifted_time
 from clicktide.plans.inputs import topic_events
 from clicktide.sources.archive import read_archive
 from clicktide.sources.tables import read_table
-from clicktide.sources.topics import FolderTopic
+from clicktide.sources.topics import scratch_topic
 from clicktide.storage import work_folder
 
 
 def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the outbox to a new topic of six partitions. Returns its messages, as text and by field."""
-    topic = FolderTopic(spark, work_folder(spark, "topic"))
+    topic = scratch_topic(spark)
     publish(read_table(spark, data_dir, "outbox_events"), topic)
     messages = topic.read().withColumn("fields", evaluated_once(parse_payload("payload")))
     return messages.select(*POSITION, F.col("payload").cast("string"), "fields.*")
 
 
+def sink_kafka(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refill a topic from the archive, each message once, as after losing the brokers. Returns its events."""
+    topic = scratch_topic(spark)
+    publish(each_message_once(read_table(spark, data_dir, "event_archive")), topic)
+    return decode(topic.read()).select("user_id", "event_type", "value", "event_time")
+
+
 def fn_shift_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each outbox event moved back by its delay, and whether that puts it in another minute."""
     return with_shifted_time(read_table(spark, data_dir, "outbox_events"), "delay_seconds")
@@ -46,6 +53,16 @@ def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_health.hourly_load(read_table(spark, data_dir, "topic_messages"))
 
 
+def payload_field_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The field names that senders use and when, to notice a change of the payload schema."""
+    return topic_health.field_usage(read_table(spark, data_dir, "topic_messages"))
+
+
+def message_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far senders' retries inflate each date's event count and value total."""
+    return topic_health.daily_retries(topic_events(spark, data_dir))
+
+
 def approx_lateness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date's estimated percentiles of how long events take to reach the topic."""
     return topic_health.lateness_percentiles(topic_events(spark, data_dir))

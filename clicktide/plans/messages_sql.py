@@ -1,6 +1,6 @@
 """The message queries in DuckDB SQL."""
 
-from clicktide.plans.inputs_sql import DECODED, instant, seconds, utc
+from clicktide.plans.inputs_sql import ARCHIVED, DECODED, instant, seconds, utc
 
 FN_SHIFT_TIME = f"""
 SELECT *, event_time - to_seconds(coalesce(delay_seconds, 0)) AS shifted_time,
@@ -66,3 +66,22 @@ SELECT window_seconds, delay_seconds, count(t) AS late_messages,
 FROM settings LEFT JOIN fronts ON (floor(t / window_seconds) + 1) * window_seconds + delay_seconds <= front
 GROUP BY window_seconds, delay_seconds
 """
+
+SINK_KAFKA = f"WITH {ARCHIVED} SELECT user_id, event_type, value, {instant('t')} AS event_time FROM archived"
+
+PAYLOAD_FIELD_USAGE = f"""
+WITH {DECODED}
+SELECT field, count(*) AS messages, min(broker_time) AS first_seen, max(broker_time) AS last_seen,
+       field IN ('user_id', 'event_time', 'value', 'event_type') AS is_declared
+FROM (SELECT broker_time, unnest(list_distinct(json_keys(object))) AS field FROM decoded)
+GROUP BY field
+"""
+
+MESSAGE_RETRIES = f"""
+WITH {DECODED}
+SELECT CAST({instant("t")} AS DATE) AS event_date, count(*) AS messages, count(*) FILTER (copy_no > 1) AS retries,
+       max(copy_no) AS most_copies, CAST(coalesce(sum(value) FILTER (copy_no > 1), 0) AS BIGINT) AS excess_value,
+       retries / messages AS retry_share
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id, event_type, t, value) AS copy_no FROM usable)
+GROUP BY 1
+"""

@@ -6,7 +6,7 @@ from clicktide.jobs.dashboards import refresh_session_dashboard
 from clicktide.jobs.session_export import keyed_sessions
 from clicktide.operators import session_reports
 from clicktide.operators.messages import each_message_once
-from clicktide.operators.quality import check_site_events
+from clicktide.operators.quality import check_site_events, check_stored_sessions
 from clicktide.operators.sequences import label_events, with_session_count
 from clicktide.operators.sessions import as_events, build_sessions, session_spans, with_session_key
 from clicktide.plans.inputs import site_events
@@ -19,6 +19,11 @@ def site_event_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_site_events(read_table(spark, data_dir, "site_events"))
 
 
+def session_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored sessions are incomplete, contradict themselves or were cut off at the end of a load."""
+    return check_stored_sessions(read_table(spark, data_dir, "session_store"))
+
+
 def sessionize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every site event with the pause before it and the number of its session."""
     return label_events(site_events(spark, data_dir))

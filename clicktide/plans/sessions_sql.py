@@ -107,3 +107,27 @@ SELECT session_date, count(*) AS sessions, count(DISTINCT [user_id]) AS users,
 FROM sessions
 GROUP BY ALL
 """
+
+SESSION_TABLE_AUDIT = f"""
+WITH timed AS (
+    SELECT *, {seconds("session_start")} AS first_sec, {seconds("session_end")} AS last_sec FROM session_store
+),
+judged AS (
+    SELECT session_id IS NULL OR first_sec IS NULL OR last_sec IS NULL OR total_events IS NULL
+               OR unique_event_types IS NULL OR session_duration_sec IS NULL OR is_bounce IS NULL
+               OR session_date IS NULL AS incomplete,
+           session_duration_sec <> last_sec - first_sec AS wrong_duration,
+           is_bounce <> CAST(unique_event_types = 1 AS INT) AS wrong_bounce,
+           session_date <> CAST({instant("first_sec")} AS DATE) AS wrong_date,
+           session_key <> concat_ws('-', user_id, session_id, session_date) AS wrong_key,
+           first_sec - max(greatest(first_sec, last_sec)) OVER (
+               PARTITION BY user_id ORDER BY first_sec NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+           ) <= 1800 AS cut_off
+    FROM timed
+)
+SELECT check_name, failing_rows, (SELECT count(*) FROM session_store) AS total_rows
+FROM (
+    UNPIVOT (SELECT CAST(coalesce(count_if(COLUMNS(*)), 0) AS BIGINT) FROM judged)
+    ON COLUMNS(*) INTO NAME check_name VALUE failing_rows
+)
+"""

@@ -15,24 +15,19 @@ from clicktide.operators.activity import WINDOW_KEY, WINDOW_MEASURES, WINDOW_TOT
 from clicktide.operators.messages import POSITION, decode, usable_events
 from clicktide.plans.inputs import midnight
 from clicktide.plans.outputs import served_totals
+from clicktide.runtime import session_settings
 from clicktide.sinks.changelog import Changelog, KeyedFiles
 from clicktide.sinks.layouts import ACTIVITY_TABLE
 from clicktide.sinks.relational import scratch_table
 from clicktide.sources.archive import DAILY_EVENT_SCHEMA, read_archive
 from clicktide.sources.tables import read_table, stream_table
-from clicktide.sources.topics import DEFAULT_MAX_MESSAGES, START_POSITIONS, FolderTopic
+from clicktide.sources.topics import DEFAULT_MAX_MESSAGES, START_POSITIONS, FolderTopic, scratch_topic
 from clicktide.storage import work_folder
 from clicktide.streaming import aggregates
 from clicktide.streaming.aggregates import NEVER_LATE, live_window_totals
+from clicktide.streaming.progress import PROGRESS_SCHEMA, recent_batches
 from clicktide.streaming.replay import Replay, replay_by_day, replay_capped
-from clicktide.streaming.runner import (
-    UNTIL_DONE,
-    log_batches,
-    run_together,
-    start_archive,
-    start_handler,
-    start_upserts,
-)
+from clicktide.streaming.runner import UNTIL_DONE, run_together, start_archive, start_handler, start_upserts
 
 # When the totals job is stopped and resumed, and when the two new subscribers join.
 RESTART_TIME = midnight("2026-03-26")
@@ -62,8 +57,8 @@ def _final_table(totals: DataFrame, schema: str, keys: Sequence[str]) -> DataFra
 def _all_batches(stream: DataFrame, schema: str) -> DataFrame:
     folder = work_folder(stream.sparkSession, "changelog")
     log = Changelog(stream.sparkSession, f"{folder}/log", schema)
-    start_handler(stream, log_batches(log), f"{folder}/checkpoint", UNTIL_DONE).awaitTermination()
-    return log.read()
+    start_handler(stream, log.append, f"{folder}/checkpoint", UNTIL_DONE).awaitTermination()
+    return log.read().withColumnRenamed("entry_no", "batch_no")
 
 
 def _offset_ranges(positions: DataFrame, *by: str) -> DataFrame:
@@ -88,7 +83,7 @@ def publish_consume_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the outbox, consume the topic and verify the archive against it. Returns the serving table."""
     folder = work_folder(spark, "end-to-end")
     archive, checkpoints = f"{folder}/archive", f"{folder}/checkpoints"
-    topic = FolderTopic(spark, f"{folder}/topic")
+    topic = scratch_topic(spark)
     publish(read_table(spark, data_dir, "outbox_events"), topic)
     with scratch_table(spark, ACTIVITY_TABLE) as table:
         ingest(topic.subscribe(checkpoints, "earliest"), archive, table, checkpoints, UNTIL_DONE)
@@ -96,6 +91,24 @@ def publish_consume_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
         return served_totals(table)
 
 
+def streaming_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the consumer day by day, then add the late events from its archive. Returns the hourly serving table."""
+    folder = work_folder(spark, "consumer")
+    archive, messages = f"{folder}/archive", _day_by_day(spark, data_dir).stream
+    with scratch_table(spark, ACTIVITY_TABLE) as table:
+        ingest(messages, archive, table, f"{folder}/checkpoints", UNTIL_DONE, window_seconds=HOUR)
+        correct_totals(read_archive(spark, archive, DAILY_EVENT_SCHEMA), table, HOUR)
+        return served_totals(table)
+
+
+def source_kafka(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscribe to a topic that holds the published outbox. Returns the events that the subscriber receives."""
+    topic = scratch_topic(spark)
+    publish(read_table(spark, data_dir, "outbox_events"), topic)
+    events = decode(topic.subscribe(work_folder(spark, "subscription"), "earliest"))
+    return _all_batches(events, aggregates.EVENT_SCHEMA).drop("batch_no")
+
+
 def stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run archive and totals side by side on files. Returns each date's archived and totalled events."""
     folder = work_folder(spark, "fanout")
@@ -158,13 +171,13 @@ def stream_start_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     def subscribe(start_from: str) -> StreamingQuery:
         checkpoints = f"{folder}/{start_from}/checkpoints"
         positions = topic.subscribe(checkpoints, start_from).select(*POSITION)
-        return start_handler(positions, log_batches(logs[start_from]), f"{checkpoints}/log", UNTIL_DONE)
+        return start_handler(positions, logs[start_from].append, f"{checkpoints}/log", UNTIL_DONE)
 
     messages = read_table(spark, data_dir, "topic_messages")
     is_early = F.col("broker_time") < SUBSCRIPTION_TIME
     for arrivals in (messages.where(is_early), messages.where(~is_early)):
         topic.deliver(arrivals)
-        run_together(lambda: subscribe("latest"), lambda: subscribe("earliest"))
+        run_together(latest=lambda: subscribe("latest"), earliest=lambda: subscribe("earliest"))
     latest, earliest = (log.read().withColumn("start_from", F.lit(start)) for start, log in logs.items())
     return _offset_ranges(latest.union(earliest), "start_from")
 
@@ -174,21 +187,21 @@ def stream_rate_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     positions = read_table(spark, data_dir, "topic_messages").select(*POSITION)
     cap = max(DEFAULT_MAX_MESSAGES, math.ceil(positions.count() / BACKLOG_BATCHES))
     replay = replay_capped(positions, f"{work_folder(spark, 'replay')}/batches", cap)
-    return _all_batches(replay.stream, f"{_POSITION_SCHEMA}, batch_no bigint")
+    return _all_batches(replay.stream, _POSITION_SCHEMA)
 
 
 def foreach_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let a handler keep a receipt for each daily micro-batch: its messages and offsets per partition."""
     folder = work_folder(spark, "receipts")
-    schema = "batch_no bigint, msg_partition int, messages bigint, first_offset bigint, last_offset bigint"
+    schema = "msg_partition int, messages bigint, first_offset bigint, last_offset bigint"
     log = Changelog(spark, f"{folder}/log", schema)
 
     def keep_receipt(batch: DataFrame, batch_no: int) -> None:
-        log_batches(log)(_offset_ranges(batch), batch_no)
+        log.append(_offset_ranges(batch), batch_no)
 
     positions = _day_by_day(spark, data_dir).stream.select(*POSITION)
     start_handler(positions, keep_receipt, f"{folder}/checkpoint", UNTIL_DONE).awaitTermination()
-    return log.read()
+    return log.read().select(F.col("entry_no").alias("batch_no"), "*").drop("entry_no")
 
 
 def stream_tumbling_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,12 +216,25 @@ def stream_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     return _final_table(totals, WINDOW_TOTALS_SCHEMA, WINDOW_KEY)
 
 
+def stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each daily micro-batch of the totals job: its input, watermark, state and time, to size and watch the job."""
+    folder = work_folder(spark, "progress")
+    replay = _day_by_day(spark, data_dir)
+    table = KeyedFiles(spark, f"{folder}/table", WINDOW_TOTALS_SCHEMA, WINDOW_KEY)
+    # Spark must remember every day's batch and the closing one, with room for its reports of being idle.
+    with session_settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": str(len(replay.labels) + 10)}):
+        totals = live_window_totals(usable_events(replay.stream))
+        query = start_upserts(totals, table, f"{folder}/checkpoint", UNTIL_DONE)
+        query.awaitTermination()
+    return spark.createDataFrame(recent_batches(query), PROGRESS_SCHEMA)
+
+
 def stream_update_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changelog of one-minute totals fed day by day: the keys each day touched, with their totals so far."""
     replay = _day_by_day(spark, data_dir)
     totals = live_window_totals(usable_events(replay.stream), lateness=NEVER_LATE)
     batch_date = replay.label_of(F.col("batch_no")).cast("date").alias("batch_date")
-    changelog = _all_batches(totals, f"{WINDOW_TOTALS_SCHEMA}, batch_no bigint")
+    changelog = _all_batches(totals, WINDOW_TOTALS_SCHEMA)
     return changelog.select(batch_date, *WINDOW_KEY, *WINDOW_MEASURES)
 
 
@@ -241,7 +267,7 @@ def stream_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of the messages, fed day by day, each delivered once however often it was sent."""
     events = aggregates.first_sightings(usable_events(_day_by_day(spark, data_dir).stream))
-    return _all_batches(events, aggregates.DISTINCT_EVENT_SCHEMA)
+    return _all_batches(events, aggregates.EVENT_SCHEMA).drop("batch_no")
 
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ removed, so a write is all or nothing on object stores too, and costs only as mu
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,79 +14,73 @@ from pyspark.sql.types import StructType
 
 from clicktide import storage
 
-
-class _Entry(NamedTuple):
-    number: int
-    attempt: str
-    tag: str
-
-    @classmethod
-    def parse(cls, name: str) -> "_Entry":
-        number, attempt, tag = name.split("-", 2)
-        return cls(int(number), attempt, tag)
-
-    @property
-    def name(self) -> str:
-        return f"{self.number:010d}-{self.attempt}-{self.tag}"
+NO_ENTRY = -1
 
 
 @dataclass(frozen=True)
 class Changelog:
-    """Sets of rows in the order they were written, by one writer at a time."""
+    """Sets of rows under rising numbers, such as those of micro-batches, from one writer at a time."""
 
     spark: SparkSession
     path: str
     schema: str
 
-    def _entries(self) -> list[_Entry]:
-        committed = map(_Entry.parse, storage.list_names(self.spark, f"{self.path}/commits"))
-        return sorted({entry.tag or entry.attempt: entry for entry in committed}.values())
+    def _entries(self) -> dict[int, str]:
+        """The folder name of each number. Of several attempts at one number, any finished one will do."""
+        names = storage.list_names(self.spark, f"{self.path}/commits")
+        return {int(name.partition("-")[0]): name for name in names}
 
-    def tags(self) -> set[str]:
-        """The tags of all finished writes."""
-        return {entry.tag for entry in self._entries()}
+    def numbers(self) -> list[int]:
+        """The numbers of the finished writes, in order."""
+        return sorted(self._entries())
 
-    def entry_count(self) -> int:
-        """The number of finished writes that readers see."""
-        return len(self._entries())
+    def last_number(self) -> int:
+        """The number of the latest finished write, or ``NO_ENTRY``."""
+        return max(self._entries(), default=NO_ENTRY)
 
-    def append(self, rows: DataFrame, tag: str = "") -> None:
-        """Add rows. They take the place of an earlier write with the same ``tag``, such as a replayed batch."""
-        number = max((entry.number for entry in self._entries()), default=-1) + 1
-        entry = _Entry(number, uuid.uuid4().hex, tag)
+    def append(self, rows: DataFrame, number: int) -> None:
+        """Store ``rows`` as entry ``number``. Storing them again, as a replayed batch does, adds nothing."""
+        if number < 0:
+            raise ValueError("entries are numbered from 0")
+        name = f"{number:010d}-{uuid.uuid4().hex}"
         stored = rows.to(StructType.fromDDL(self.schema)).withColumn("entry_no", F.lit(number).cast("long"))
-        stored.write.parquet(f"{self.path}/entries/{entry.name}")
-        storage.touch(self.spark, f"{self.path}/commits/{entry.name}")
+        stored.write.parquet(f"{self.path}/entries/{name}")
+        storage.touch(self.spark, f"{self.path}/commits/{name}")
 
-    def read(self, tag: str | None = None, numbered: bool = False) -> DataFrame:
-        """The rows of all finished writes, or of the one with ``tag``; if ``numbered``, with its ``entry_no``."""
-        folders = [f"{self.path}/entries/{entry.name}" for entry in self._entries() if tag in (None, entry.tag)]
-        rows = self.spark.read.schema(f"{self.schema}, entry_no bigint").parquet(*folders)
-        return rows if numbered else rows.drop("entry_no")
+    def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
+        """The rows of all finished writes, or of those with these ``numbers``, each with its ``entry_no``."""
+        entries = self._entries()
+        wanted = entries.keys() if numbers is None else entries.keys() & numbers
+        folders = (f"{self.path}/entries/{entries[number]}" for number in wanted)
+        return self.spark.read.schema(f"{self.schema}, entry_no bigint").parquet(*folders)
 
 
 class KeyedFiles:
-    """A table with one row per key, kept as a changelog in which each key's last row wins."""
+    """A table with one row per key: its latest snapshot, overlaid with the changes written since."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
         self.keys = tuple(keys)
-        self.log = Changelog(spark, path, f"{schema}, is_deleted boolean")
+        self.changes = Changelog(spark, f"{path}/changes", f"{schema}, is_deleted boolean")
+        self.snapshots = Changelog(spark, f"{path}/snapshots", schema)
 
-    def upsert(self, rows: DataFrame, tag: str = "", delete_if: Column | None = None) -> None:
-        """Insert or replace rows, which must differ in their keys. Those that meet ``delete_if`` are removed."""
-        self.log.append(rows.withColumn("is_deleted", F.lit(False) if delete_if is None else delete_if), tag)
+    def version(self) -> int:
+        """The number of the latest finished upsert, or ``NO_ENTRY``."""
+        return max(self.changes.last_number(), self.snapshots.last_number())
 
-    def has_applied(self, tag: str) -> bool:
-        """Whether an upsert with this tag has finished."""
-        return tag in self.log.tags()
+    def upsert(self, rows: DataFrame, version: int | None = None, delete_if: Column | None = None) -> None:
+        """Insert or replace rows, which must differ in their keys. Those that meet ``delete_if`` are removed.
 
-    def is_new(self) -> bool:
-        """Whether no upsert has finished yet."""
-        return self.log.entry_count() == 0
+        ``version`` numbers the upsert. It must be higher than the table's, and is the next number by default.
+        """
+        current = self.version()
+        if version is not None and version <= current:
+            raise ValueError(f"the table is at version {current}, so it cannot become version {version}")
+        marked = rows.withColumn("is_deleted", F.lit(False) if delete_if is None else delete_if)
+        self.changes.append(marked, current + 1 if version is None else version)
 
-    def written_by(self, tag: str) -> DataFrame:
-        """The rows that the upsert with this tag inserted, replaced or removed."""
-        return self.log.read(tag).drop("is_deleted")
+    def written_by(self, version: int) -> DataFrame:
+        """The rows that one upsert inserted, replaced or removed."""
+        return self.changes.read([version]).drop("entry_no", "is_deleted")
 
     def read(self, matching: Column | None = None) -> DataFrame:
         """The current rows.
@@ -95,10 +88,27 @@ class KeyedFiles:
         ``matching`` filters the files before keys are resolved, so it can skip most of them. It must stay true
         for a key once it was, as a lower bound on a growing measure does.
         """
-        versions = self.log.read(numbered=True)
+        return self._as_of(self.version(), matching)
+
+    def compact(self, order: Sequence[str] = ()) -> None:
+        """Store the current rows as a snapshot, so that readers need nothing older. A writer may be running.
+
+        Files are sorted by ``order``, which lets a filter on those columns skip most of them. Older snapshots
+        and changes are left for the operator to expire.
+        """
+        version = self.version()
+        if version > self.snapshots.last_number():
+            self.snapshots.append(self._as_of(version).sort(*order, *self.keys), version)
+
+    def _as_of(self, version: int, matching: Column | None = None) -> DataFrame:
+        base = [number for number in self.snapshots.numbers() if number <= version][-1:]
+        later = [number for number in self.changes.numbers() if max(base, default=NO_ENTRY) < number <= version]
+        rows = self.changes.read(later)
+        if base:
+            rows = rows.unionByName(self.snapshots.read(base).withColumn("is_deleted", F.lit(False)))
         if matching is not None:
-            versions = versions.where(matching)
-        if self.log.entry_count() > 1:
+            rows = rows.where(matching)
+        if len(base + later) > 1:
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("entry_no")))
-            versions = versions.withColumn("_age", age).where(F.col("_age") == 1)
-        return versions.where(~F.col("is_deleted")).drop("entry_no", "is_deleted", "_age")
+            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
+        return rows.where(~F.col("is_deleted")).drop("entry_no", "is_deleted", "_age")

@@ -43,7 +43,7 @@ class RelationalTable:
         """The table's rows at the time the result is used. Filters and projections run in the database."""
         dialect = self.database.dialect
         shares = [dialect.share_of_rows(self.layout, reader, self.writers) for reader in range(self.writers)]
-        properties = {**self.database.properties, "fetchsize": str(ROWS_PER_REQUEST)}
+        properties = {**self.database.options, "fetchsize": str(ROWS_PER_REQUEST)}
         rows = self.database.spark.read.jdbc(
             self.database.url, self._quoted, predicates=shares, properties=properties
         )
@@ -67,7 +67,9 @@ class RelationalTable:
         So repeating an upsert changes nothing.
         """
         with self._staged(rows, self.layout.data_fields) as staging:
-            self.database.execute(*self.database.dialect.upsert(self._quoted, staging, self.layout))
+            # A stream also runs batches without input, only to close windows. Those need not lock the table.
+            if self.database.number(f"SELECT COUNT(*) FROM {staging}"):
+                self.database.execute(*self.database.dialect.upsert(self._quoted, staging, self.layout))
 
     @contextmanager
     def _staged(self, rows: DataFrame, fields: Sequence[Field]) -> Iterator[str]:
@@ -81,7 +83,7 @@ class RelationalTable:
         staging = self.database.dialect.quote(f"clicktide_staging_{uuid.uuid4().hex}")
         self.database.execute(self.database.dialect.create_staging(staging, self.layout, fields))
         try:
-            properties = {**self.database.properties, "batchsize": str(ROWS_PER_REQUEST)}
+            properties = {**self.database.options, "batchsize": str(ROWS_PER_REQUEST)}
             checked.write.jdbc(self.database.url, staging, mode="append", properties=properties)
             yield staging
         finally:

@@ -5,6 +5,7 @@ not care which they get.
 """
 
 import time
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -14,9 +15,11 @@ from pyspark.sql.types import StructType
 
 from clicktide import storage
 from clicktide.operators.layout import number_rows
+from clicktide.runtime import task_count
 from clicktide.sources.tables import MESSAGE_SCHEMA
 
 KAFKA_FORMAT = "kafka"
+BROKERS_SETTING = "spark.clicktide.kafka.servers"
 DEFAULT_PARTITIONS = 6
 DEFAULT_MAX_MESSAGES = 500
 START_POSITIONS = ("latest", "earliest")
@@ -40,16 +43,17 @@ def _start_mark(
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic, read in micro-batches of at most ``max_messages``. Needs Spark's Kafka package."""
+    """A Kafka topic, read in micro-batches of at most ``max_messages``, if set. Needs Spark's Kafka package."""
 
     spark: SparkSession
     servers: str
     name: str
-    max_messages: int = DEFAULT_MAX_MESSAGES
+    max_messages: int | None = DEFAULT_MAX_MESSAGES
 
     def _messages(self, reader, **options) -> DataFrame:
         connected = reader.format(KAFKA_FORMAT).option("kafka.bootstrap.servers", self.servers)
-        return connected.load(subscribe=self.name, **options).select(
+        # Otherwise there is one task per partition, however large the cluster or the partition's backlog.
+        return connected.load(subscribe=self.name, minPartitions=task_count(self.spark), **options).select(
             F.col("partition").alias("msg_partition"),
             F.col("offset").alias("msg_offset"),
             F.col("timestamp").alias("broker_time"),
@@ -64,10 +68,12 @@ class KafkaTopic:
         """A stream of messages. ``start_from`` only matters the first time ``checkpoints`` is used."""
         since = _start_mark(self.spark, checkpoints, start_from, lambda: time.time_ns() // 1_000_000)
         if since:
-            start = {"startingTimestamp": since, "startingOffsetsByTimestampStrategy": "latest"}
+            options = {"startingTimestamp": since, "startingOffsetsByTimestampStrategy": "latest"}
         else:
-            start = {"startingOffsets": "earliest"}
-        return self._messages(self.spark.readStream, maxOffsetsPerTrigger=self.max_messages, **start)
+            options = {"startingOffsets": "earliest"}
+        if self.max_messages is not None:
+            options["maxOffsetsPerTrigger"] = self.max_messages
+        return self._messages(self.spark.readStream, **options)
 
     def publish(self, payloads: DataFrame) -> None:
         """Send each ``payload`` without a key, at least once, and return when the brokers hold them all."""
@@ -134,3 +140,14 @@ def open_topic(spark: SparkSession, address: str, max_messages: int = DEFAULT_MA
     if not servers or not name:
         raise ValueError(f"{address!r} is not of the form kafka://servers/name")
     return KafkaTopic(spark, servers, name, max_messages)
+
+
+def scratch_topic(spark: SparkSession) -> Topic:
+    """A new, empty topic: on the Kafka brokers that the session names, else in a working folder.
+
+    Brokers must create a topic when it is first written to, and expire it themselves.
+    """
+    servers = spark.conf.get(BROKERS_SETTING, None)
+    if servers:
+        return KafkaTopic(spark, servers, f"clicktide-{uuid.uuid4().hex}", max_messages=None)
+    return FolderTopic(spark, storage.work_folder(spark, "topic"))

@@ -26,7 +26,7 @@ USER_TOTALS_SCHEMA = (
     "user_id int, event_count bigint, total_value bigint, first_event timestamp, last_event timestamp, "
     "last_event_type string"
 )
-DISTINCT_EVENT_SCHEMA = "user_id int, event_type string, event_time timestamp, value int"
+EVENT_SCHEMA = "user_id int, event_type string, event_time timestamp, value int"
 
 
 def _watermarked(events: DataFrame, lateness: str | None) -> DataFrame:

@@ -4,18 +4,20 @@ Wherever a stream is started, ``every`` is the period between micro-batches. ``U
 what is waiting and then stops, which suits backfills and scheduled runs.
 """
 
+import logging
 from collections.abc import Callable
 from contextlib import ExitStack
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clicktide import storage
 from clicktide.runtime import session_settings, task_count
 from clicktide.sinks.archive import FOLDER_COLUMNS, with_event_folder
-from clicktide.sinks.changelog import Changelog
+from clicktide.streaming.progress import latest_batch
+
+log = logging.getLogger(__name__)
 
 DEFAULT_PERIOD = "10 seconds"
 UNTIL_DONE = None
@@ -86,21 +88,21 @@ def start_upserts(
     return start_handler(totals, lambda changed, _: output.upsert(changed), checkpoint, every)
 
 
-def log_batches(log: Changelog) -> BatchHandler:
-    """A handler that stores each micro-batch once, with its ``batch_no`` if the log has that column."""
-
-    def store(rows: DataFrame, batch_no: int) -> None:
-        log.append(rows.withColumn("batch_no", F.lit(batch_no)), tag=f"batch-{batch_no}")
-
-    return store
+def run_together(**starters: Callable[[], StreamingQuery]) -> None:
+    """Start streams side by side and wait until all have ended. If one fails, stop the rest and raise.
 
-
-def run_together(*starters: Callable[[], StreamingQuery]) -> None:
-    """Start streams side by side and wait until all have ended. If one fails, stop the rest and raise."""
+    Meanwhile each stream's latest micro-batch is logged under the name that its starter was passed by.
+    """
     with ExitStack() as cleanup:
-        running = []
-        for start in starters:
-            running.append(start())
-            cleanup.callback(running[-1].stop)
+        running, logged = {}, {}
+        for name, start in starters.items():
+            running[name] = start()
+            cleanup.callback(running[name].stop)
         while running:
-            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+            for name, query in list(running.items()):
+                if query.awaitTermination(_POLL_SECONDS):
+                    del running[name]
+                batch = latest_batch(query) if log.isEnabledFor(logging.INFO) else None
+                if batch and batch != logged.get(name):
+                    log.info("%s: %s", name, batch)
+                    logged[name] = batch

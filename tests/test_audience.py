@@ -1,10 +1,11 @@
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import pairwise
+from statistics import fmean
 
 import pytest
 
-from clicktide.operators import audience, conversion, paths
+from clicktide.operators import anomalies, audience, conversion, paths
 from clicktide.plans.audience import conversion_likelihood
 from clicktide.plans.audience_sql import EVENT_TRANSITIONS
 from tests import brute_force
@@ -121,3 +122,37 @@ def test_the_sample_likelihoods_solve_their_equations(spark):
         onward = sum(share * chance[target] for source, target, _, share in moves if source == kind)
         assert likelihood == pytest.approx(1 if kind == "purchase" else onward, abs=1e-12)
         assert count == sum(transitions for source, _, transitions, _ in moves if source == kind)
+
+
+def test_abandoned_carts_match_brute_force(events):
+    days = defaultdict(Counter)
+    for session in (s for s in SESSIONS if "add_to_cart" in s.types):
+        waits = [t - session.end for user, kind, t in ROWS if (user, kind) == (session.user, "purchase")]
+        left = "purchase" not in session.types
+        days[at(session.start).date()].update(carts=1, left=left, won=left and any(0 < w <= DAY for w in waits))
+    assert 0 < sum(day["won"] for day in days.values()) < sum(day["left"] for day in days.values())
+    expected = [
+        (day, n["carts"], n["left"], n["won"], n["left"] / n["carts"], n["won"] / n["left"] if n["left"] else None)
+        for day, n in days.items()
+    ]
+    assert_rows(conversion.abandoned_carts(events), expected)
+
+
+def test_outcomes_by_entry_match_brute_force(events):
+    outcomes = defaultdict(list)
+    for s in SESSIONS:
+        outcomes[next(iter(s.types), None)].append((s.end - s.start, s.is_bounce, "purchase" in s.types))
+    expected = [(kind, len(rows), *map(fmean, zip(*rows))) for kind, rows in outcomes.items()]
+    assert_rows(conversion.outcomes_by_entry(events), expected)
+
+
+def test_an_outage_and_a_surge_are_anomalies_and_one_busy_client_is_not(spark):
+    users = {(day, hour): 30 for day in range(5) for hour in (9, 10, 11)} | {(4, 9): 0, (4, 10): 90}
+    rows = [(f"u{n}", "view", day * DAY + hour * 3600) for (day, hour), count in users.items() for n in range(count)]
+    rows += [("crawler", "view", 4 * DAY + 11 * 3600)] * 500 + [("stray", "view", -20_000 * DAY)]
+    hours = anomalies.traffic_anomalies(make_events(spark, rows))
+    assert_rows(
+        hours.where("finding IS NOT NULL").select("hour_start", "users", "usual_users", "finding"),
+        [(at(4 * DAY + 9 * 3600), 0, 30.0, "dip"), (at(4 * DAY + 10 * 3600), 90, 30.0, "spike")],
+    )
+    assert_rows(hours.groupBy(hours["score"].isNull()).count(), [(True, 4 * 24), (False, 2 * 24)])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clicktide.operators.basics import ask_sql, count_and_preview, map_column
 from clicktide.operators.layout import number_rows, writer_profile
-from clicktide.operators.windows import with_running
+from clicktide.operators.skew import with_running
 from clicktide.plans import basics, basics_sql
 from clicktide.plans.archives import layout_partition_profile
 from clicktide.sources.rows import from_tuples, integers

@@ -1,3 +1,5 @@
+import shutil
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -14,14 +16,14 @@ def rows(spark):
     return lambda *values: spark.createDataFrame(list(values), SCHEMA)
 
 
-def test_a_new_log_is_empty_and_a_repeated_tag_counts_once(spark, rows, tmp_path):
+def test_a_new_log_is_empty_and_a_repeated_number_counts_once(spark, rows, tmp_path):
     log = Changelog(spark, str(tmp_path), SCHEMA)
     assert_rows(log.read(), [])
-    log.append(rows(("a", 1)), "batch-0")
-    log.append(rows(("b", 2)), "batch-1")
-    log.append(rows(("b", 2)), "batch-1")
-    assert_rows(log.read(), [("a", 1), ("b", 2)])
-    assert_rows(log.read("batch-0"), [("a", 1)])
+    log.append(rows(("a", 1)), 0)
+    log.append(rows(("b", 2)), 1)
+    log.append(rows(("b", 2)), 1)
+    assert_rows(log.read(), [("a", 1, 0), ("b", 2, 1)])
+    assert_rows(log.read([0, 7]), [("a", 1, 0)])
 
 
 def test_the_last_row_of_a_key_wins_and_a_removed_key_can_return(spark, rows, tmp_path):
@@ -38,11 +40,33 @@ def test_a_failed_write_is_invisible(spark, rows, tmp_path):
     table.upsert(rows(("a", 1)))
     amount = F.when(F.col("name") == "b", F.raise_error("lost")).otherwise(F.col("amount"))
     with pytest.raises(PySparkException, match="lost"):
-        table.upsert(rows(("a", 5), ("b", 5)).withColumn("amount", amount), "second")
-    assert not table.has_applied("second")
+        table.upsert(rows(("a", 5), ("b", 5)).withColumn("amount", amount))
+    assert table.version() == 0
     assert_rows(table.read(), [("a", 1)])
 
 
+def test_versions_only_rise(spark, rows, tmp_path):
+    table = KeyedFiles(spark, str(tmp_path), SCHEMA, ["name"])
+    table.upsert(rows(("a", 1)), version=5)
+    with pytest.raises(ValueError, match="is at version 5"):
+        table.upsert(rows(("a", 2)), version=5)
+    table.upsert(rows(("a", 3)))
+    assert table.version() == 6
+
+
+def test_after_a_snapshot_older_changes_can_be_expired(spark, rows, tmp_path):
+    table = KeyedFiles(spark, str(tmp_path), SCHEMA, ["name"])
+    table.compact()
+    table.upsert(rows(("a", 1), ("b", 2), (None, 3), ("d", 4)))
+    table.upsert(rows(("a", 0), ("b", 5)), delete_if=F.col("amount") == 0)
+    table.compact(order=["amount"])
+    shutil.rmtree(tmp_path / "changes")
+    assert_rows(table.read(), [("b", 5), (None, 3), ("d", 4)])
+    table.upsert(rows((None, 6), ("d", 0)), delete_if=F.col("amount") == 0)
+    assert table.version() == 2
+    assert_rows(table.read(), [("b", 5), (None, 6)])
+
+
 def test_fanout_computes_once_and_releases_the_result(spark):
     evaluations = spark.sparkContext.accumulator(0)
     counted = spark.range(10).select(F.udf(lambda number: evaluations.add(1) or number, "long")("id"))

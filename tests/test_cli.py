@@ -45,6 +45,7 @@ def test_the_session_commands(spark, run, database, data_dir, tmp_path):
 
     printed = [run("load-sessions", input=events, sessions=tmp_path / "loads", load_no=1) for _ in range(2)]
     assert printed == ["load 1 applied\n", "load 1 was applied before\n"]
+    run("compact-sessions", sessions=tmp_path / "loads", written_by="load-sessions")
     assert numbered_session_table(spark, f"{tmp_path}/loads").read().count() == counts[30]
 
     run("refresh-dashboard", input=events, dashboard=tmp_path / "dashboard", gap_minutes=60)

@@ -13,7 +13,8 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
-from clicktide.sources.topics import FolderTopic, KafkaTopic, open_topic
+from clicktide.runtime import session_settings
+from clicktide.sources.topics import BROKERS_SETTING, FolderTopic, KafkaTopic, open_topic, scratch_topic
 from clicktide.streaming.runner import start_handler
 from tests.support import at, rows_of
 
@@ -94,10 +95,18 @@ def test_addresses_name_a_kafka_topic_or_a_folder(spark, topic):
         open_topic(spark, f"kafka://{SERVERS}")
 
 
-def test_records_become_messages(topic):
+def test_a_scratch_topic_is_on_the_brokers_that_the_session_names(spark, topic, tmp_path):
+    assert isinstance(scratch_topic(spark), FolderTopic)
+    with session_settings(spark, {BROKERS_SETTING: SERVERS}):
+        first, second = scratch_topic(spark), scratch_topic(spark)
+    assert first.servers == SERVERS and first.name != second.name
+    assert "maxoffsetspertrigger" not in options_of(first.subscribe(str(tmp_path)), tmp_path / "output")
+
+
+def test_records_become_messages_and_partitions_are_split_among_the_tasks(topic):
     ((partition, offset, arrival, options),) = rows_of(topic.read())
     assert (partition, offset, arrival) == (3, 2**33, at(0))
-    assert json.loads(options) == {"kafka.bootstrap.servers": SERVERS, "subscribe": "plays"}
+    assert json.loads(options) == {"kafka.bootstrap.servers": SERVERS, "subscribe": "plays", "minpartitions": "8"}
 
 
 def test_a_subscription_is_capped_and_pins_its_start(topic, tmp_path):

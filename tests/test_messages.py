@@ -100,3 +100,17 @@ def test_watermark_comparison_matches_brute_force(spark):
         expected.append((window, delay, late, late / len(rows)))
     events = spark.createDataFrame([(at(a), at(t)) for a, t in rows], "broker_time timestamp, event_time timestamp")
     assert_rows(topic_health.compare_watermarks(events, (60, 300), (0, 130)), expected)
+
+
+def test_field_usage_counts_the_names_of_whole_objects_once(spark):
+    # These payloads are made up, and the last three are broken on purpose.
+    early = make_messages(spark, [b'{"value": null, "value": 1, "app": {"user_id": 1}}', b"{}"])
+    late = make_messages(spark, [b'{"Value": 1, "app": 2}', b'{"cut": 1', b'{"more": 1} x', None], day=1)
+    expected = [("value", 1, at(0), at(0), True), ("app", 2, at(0), at(86_400), False)]
+    assert_rows(topic_health.field_usage(early.union(late)), [*expected, ("Value", 1, at(86_400), at(86_400), False)])
+
+
+def test_retries_are_the_copies_beyond_the_first(spark):
+    bodies = [payload(0, value=2**31 - 1)] * 3 + [payload(0, value=None)] * 2 + [payload(1), payload(86_400)]
+    expected = [(at(0).date(), 6, 3, 3, 2**32 - 2, 0.5), (at(86_400).date(), 1, 0, 1, 0, 0.0)]
+    assert_rows(topic_health.daily_retries(decode(make_messages(spark, bodies))), expected)

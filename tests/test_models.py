@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clicktide.models.automation import judge_users, without_automated
 from clicktide.models.history import history_features
 from clicktide.models.logistic import fit_probability
-from clicktide.models.next_event import predict_next_events, successions
+from clicktide.models.next_event import predict_next_events
 from clicktide.models.purchases import predict_purchases
 from clicktide.models.returns import predict_returns
 from clicktide.models.segments import segment_users
@@ -107,7 +107,7 @@ def test_successions_match_brute_force(spark):
             if second >= since:
                 expected.append((session.user, number, kind, following))
         numbers[session.user] += len(typed)
-    assert_rows(successions(make_events(spark, ROWS), at(since)), expected)
+    assert_rows(predict_next_events(make_events(spark, ROWS), at(since)).drop("predicted_type"), expected)
 
 
 def test_next_event_prediction_learns_from_the_past_only(spark):

@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from clicktide.operators.sequences import label_events, linked_ticks
+from clicktide.operators.sequences import label_events, link_events
 from clicktide.operators.sessions import build_sessions, session_fragments
+from clicktide.operators.skew import join_salted
 from clicktide.plans import activity, audience, basics, behaviour, messages, sessions
 from clicktide.plans.inputs import topic_events
+from clicktide.runtime import session_settings
 from tests.support import plan_of, tables_at
 
 LAZY_QUERIES = [
@@ -68,7 +70,7 @@ def flood(spark, rows: int, seconds: int):
 def test_what_is_ordered_per_user_does_not_grow_with_their_events(spark):
     events = flood(spark, 1_000_000, seconds=86_400)
     assert session_fragments(events, by=["event_type"]).count() == 48
-    assert linked_ticks(events).groupBy("user_id", "slot").count().agg(F.max("count")).first()[0] == 1800
+    assert link_events(events).as_ticks().groupBy("user_id", "slot").count().agg(F.max("count")).first()[0] == 1800
     assert build_sessions(events).select("total_events").collect() == [(1_000_000,)]
 
 
@@ -78,3 +80,21 @@ def test_a_million_copies_of_one_event_are_labelled_by_many_tasks(spark):
     _, rows, starts = zip(*tasks)
     assert (sum(rows), sum(starts)) == (1_000_000, 1)
     assert max(rows) < 250_000
+
+
+def test_labelling_shuffles_ordinary_events_once(spark):
+    events = flood(spark, 10_000, seconds=100).withColumn("user_id", F.unix_seconds("event_time"))
+    assert plan_of(label_events(events)).count("Exchange") == 1
+
+
+def test_a_salted_join_spreads_a_hot_key_and_loses_no_row(spark):
+    rows = spark.range(0, 300_000, 1, 32).select(F.when(F.col("id") % 3 > 0, F.col("id") % 5000).alias("key"), "id")
+    facts = rows.groupBy("key").agg(F.count("*").alias("weight"), F.min("id").alias("first_id"))
+    without_help = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, without_help):
+        joined = join_salted(rows, facts, "key", "weight")
+        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("first_id"), F.count_if(F.isnull("key"))).collect()
+    _, matched, hot = zip(*tasks)
+    assert joined.columns == ["key", "id", "first_id"]
+    assert (sum(matched), sum(hot)) == (300_000, 100_000)
+    assert max(hot) < 30_000

@@ -6,7 +6,13 @@ from pyspark.errors import PySparkException
 
 from clicktide.jobs.dashboards import refresh_session_dashboard
 from clicktide.jobs.session_export import ExportReport, export_sessions
-from clicktide.jobs.session_upkeep import load_sessions, merge_events, numbered_session_table, timed_session_table
+from clicktide.jobs.session_upkeep import (
+    compact_sessions,
+    load_sessions,
+    merge_events,
+    numbered_session_table,
+    timed_session_table,
+)
 from clicktide.sinks.layouts import SESSION_TABLE
 from clicktide.sinks.relational import RelationalTable
 from clicktide.sources.archive import read_archive
@@ -101,14 +107,20 @@ def test_a_load_with_events_from_before_the_last_session_fails_and_stores_nothin
     assert_rows(table.read().select("user_id", "session_id"), [("a", 1), ("a", 2)])
 
 
+@pytest.mark.parametrize("load_no", [0, 2])
+def test_a_load_out_of_turn_is_refused(spark, tmp_path, load_no):
+    with pytest.raises(ValueError, match="waiting for load 1"):
+        load_sessions(make_events(spark, []), numbered_session_table(spark, str(tmp_path)), load_no)
+
+
 def test_late_events_extend_move_and_bridge_sessions(spark, tmp_path):
     table = timed_session_table(spark, str(tmp_path), "string")
     old = [("grows", "x", 100), ("moves", "x", 100), ("joins", "x", 100), ("joins", "x", 3700), ("idle", "x", 0)]
     new = [("grows", "y", 1900), ("moves", "x", 50), ("joins", "x", 1900), ("fresh", "x", 70)]
-    merge_events(make_events(spark, old), table, "old")
-    merge_events(make_events(spark, new), table, "new")
+    merge_events(make_events(spark, old), table, 0)
+    merge_events(make_events(spark, new), table, 1)
     assert_rows(
-        table.written_by("new").select("user_id", "change_type", "session_start", "session_end", "total_events"),
+        table.written_by(1).select("user_id", "change_type", "session_start", "session_end", "total_events"),
         [
             ("grows", "update", at(100), at(1900), 2),
             ("moves", "insert", at(50), at(100), 2),
@@ -126,6 +138,8 @@ def test_merging_in_parts_equals_a_full_recount(spark, tmp_path, disorder):
     rows = sorted(brute_force.random_events(seed=6), key=lambda row: row[2] + chance.uniform(0, disorder))
     table = timed_session_table(spark, str(tmp_path), "string")
     for start in (0, 500, 500, 1000):
-        merge_events(make_events(spark, rows[start : start + 500]), table, f"from-{start}")
+        merge_events(make_events(spark, rows[start : start + 500]), table, version=start)
+        if start == 500:
+            compact_sessions(table)
     expected = [(s.user, *s.measures) for s in brute_force.sessions(rows)]
     assert_rows(table.read().drop("event_types", "change_type"), expected)

@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicktide.operators import session_reports
-from clicktide.operators.quality import check_site_events
-from clicktide.operators.sequences import label_events, with_session_count
+from clicktide.operators.quality import check_site_events, check_stored_sessions
+from clicktide.operators.sequences import label_events, link_typed_events, with_session_count
 from clicktide.operators.sessions import as_events, build_sessions, session_spans, with_session_key
 from clicktide.sources.rows import from_tuples
-from clicktide.sources.tables import SITE_EVENT_SCHEMA
+from clicktide.sources.tables import SESSION_SCHEMA, SITE_EVENT_SCHEMA
 from tests import brute_force
 from tests.support import ORIGIN, assert_rows, assert_same, at, make_events
 
@@ -97,6 +97,19 @@ def test_labels_match_brute_force(events, gap):
     assert_rows(label_events(events, gap), expected)
 
 
+def test_flooded_slots_are_linked_like_the_others(spark):
+    floods = [(user, kind, second) for user, kind, second in ROWS[:8] for _ in range(200)]
+    linked, expected, seen = link_typed_events(make_events(spark, ROWS + floods)), [], defaultdict(list)
+    for session in brute_force.sessions(ROWS + floods):
+        past = seen[session.user]
+        for index, kind in enumerate(session.types):
+            expected.append((session.user, session.number, len(past), kind, past[-1] if past else None, index > 0))
+            past.append(kind)
+    assert not linked.ordinary.isEmpty() and not linked.flooded.where("copies > 200").isEmpty()
+    columns = ["user_id", "session_id", "events_before", "event_type", "prev_type", "continues"]
+    assert_rows(linked.one_by_one().select(columns), expected)
+
+
 def test_every_event_gets_its_users_session_count(events):
     counts = Counter(session.user for session in SESSIONS)
     assert_rows(with_session_count(events), [(user, kind, at(t), counts[user]) for user, kind, t in ROWS])
@@ -159,3 +172,19 @@ def test_quality_checks_count_every_copy(spark):
     failing |= {"unreadable_time": 1, "repeated_row": 2}
     report = check_site_events(spark.createDataFrame(rows, SITE_EVENT_SCHEMA))
     assert_rows(report, [(name, count, 5) for name, count in failing.items()])
+
+
+def test_stored_sessions_are_checked_one_by_one_and_against_their_neighbours(spark):
+    day = date(2026, 3, 2)
+    rows = [
+        ("a-1-2026-03-02", "a", 1, at(80_000), at(86_399), 5, 2, 6399, 0, day),
+        ("a-1-2026-03-03", "a", 1, at(88_199), at(88_199), 1, 1, 0, 1, date(2026, 3, 3)),
+        ("a-2-2026-03-03", "a", 2, at(90_000), at(90_000), 1, 1, 0, 1, date(2026, 3, 3)),
+        ("1-2026-03-02", None, 1, at(0), at(10), 2, 1, 9, 0, day),
+        ("2-2026-03-02", None, 7, at(0), None, 1, None, 0, 1, day),
+        ("b-1-2026-03-02", "b", 1, at(-1), at(0), 2, 2, 1, 0, day),
+        ("b", "b", None, None, at(0), None, None, None, None, None),
+    ]
+    failing = {"incomplete": 2, "wrong_duration": 1, "wrong_bounce": 1, "wrong_date": 1, "wrong_key": 1, "cut_off": 2}
+    report = check_stored_sessions(spark.createDataFrame(rows, SESSION_SCHEMA))
+    assert_rows(report, [(name, count, len(rows)) for name, count in failing.items()])

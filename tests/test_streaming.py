@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from clicktide.jobs.ingest import correct_totals, ingest
 from clicktide.jobs.session_upkeep import start_sessions, timed_session_table
+from clicktide.operators.activity import WINDOW_KEY, WINDOW_TOTALS_SCHEMA
 from clicktide.operators.messages import usable_events
-from clicktide.plans.streams import stream_rate_limit
+from clicktide.plans.streams import stream_progress, stream_rate_limit
+from clicktide.plans.streams_sql import STREAM_WATERMARK
 from clicktide.sinks.changelog import Changelog, KeyedFiles
 from clicktide.sinks.layouts import ACTIVITY_TABLE
 from clicktide.sinks.relational import RelationalTable
@@ -16,8 +18,8 @@ from clicktide.sources.tables import MESSAGE_SCHEMA, read_table
 from clicktide.sources.topics import FolderTopic
 from clicktide.streaming import aggregates
 from clicktide.streaming.replay import replay_by_day, replay_capped
-from clicktide.streaming.runner import UNTIL_DONE, log_batches, start_handler, start_upserts
-from tests.support import assert_rows, assert_same, at, make_messages, payload, rows_of, tables_at
+from clicktide.streaming.runner import UNTIL_DONE, start_handler, start_upserts
+from tests.support import assert_rows, assert_same, at, make_messages, payload, rows_of, run_sql, tables_at
 
 DAY = 86_400
 
@@ -97,6 +99,16 @@ def test_the_consumer_resumes_survives_a_replay_and_is_corrected_from_its_archiv
     assert_rows(counts(), [(at(0), 2), (at(60), 2)])
 
 
+def test_the_consumer_logs_the_batches_of_both_outputs(spark, feed, tmp_path, caplog):
+    caplog.set_level("INFO", "clicktide")
+    totals = KeyedFiles(spark, f"{tmp_path}/totals", WINDOW_TOTALS_SCHEMA, WINDOW_KEY)
+    feed.send(payload(10), payload(200), None)
+    ingest(feed.messages(), f"{tmp_path}/archive", totals, str(feed.checkpoints), UNTIL_DONE)
+    latest = dict(record.args for record in caplog.records if record.name.startswith("clicktide"))
+    assert (latest["archive"].input_rows, latest["archive"].watermark) == (3, None)
+    assert (latest["totals"].watermark, latest["totals"].released_keys, latest["totals"].state_keys) == (at(170), 1, 1)
+
+
 def test_both_outputs_stop_when_one_fails(spark, feed, tmp_path):
     class Unreachable:
         def upsert(self, rows):
@@ -119,11 +131,11 @@ def test_the_starting_position_only_applies_to_the_first_run(feed, start_from, f
 
 
 def test_retries_are_recognised_across_restarts_and_replays(spark, feed, tmp_path):
-    log = Changelog(spark, f"{tmp_path}/log", aggregates.DISTINCT_EVENT_SCHEMA)
+    log = Changelog(spark, f"{tmp_path}/log", aggregates.EVENT_SCHEMA)
 
     def run():
         events = aggregates.first_sightings(feed.events())
-        start_handler(events, log_batches(log), feed.checkpoint, UNTIL_DONE).awaitTermination()
+        start_handler(events, log.append, feed.checkpoint, UNTIL_DONE).awaitTermination()
 
     respelled = b'{"event_type":"play","event_time":"2026-03-02T01:00:00+01:00","user_id":1,"try":2}'
     feed.send(payload(0, value=None), payload(0, value=None), payload(DAY))
@@ -158,6 +170,8 @@ def test_open_sessions_continue_across_restarts_and_replays(spark, feed, tmp_pat
     run()
     feed.forget_commits_from(1)
     assert_rows(run(), [(at(0), at(3600), 3, 0), (at(5401), at(5401), 1, 1)])
+    with pytest.raises(StreamingQueryException, match="do not belong together"):
+        start_sessions(feed.events(), table, f"{tmp_path}/other-checkpoint", UNTIL_DONE).awaitTermination()
 
 
 def test_a_replay_keeps_days_apart_however_many_files_they_have(spark, tmp_path):
@@ -191,3 +205,13 @@ def test_the_sample_backlog_is_worked_off_under_the_cap(spark, scale, cap):
     assert_same(delivered.drop("batch_no"), positions)
     assert_capped_in_order(rows_of(delivered), cap)
     assert delivered.agg(F.max("batch_no")).first()[0] < 10
+
+
+def test_progress_accounts_for_every_message_and_every_key(spark):
+    batches = stream_progress(spark, tables_at("sf0.001")).toArrow().sort_by("batch_no").to_pylist()
+    messages = read_table(spark, tables_at("sf0.001"), "topic_messages").count()
+    keys = run_sql(STREAM_WATERMARK, tables_at("sf0.001")).num_rows
+    assert [batch["batch_no"] for batch in batches] == list(range(len(batches)))
+    assert sum(batch["input_rows"] for batch in batches) == messages
+    assert sum(batch["released_keys"] for batch in batches) + batches[-1]["state_keys"] >= keys
+    assert max(batch["state_keys"] for batch in batches) < keys / 2
