@@ -10,10 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clicktide.functions.times import epoch_seconds
 from clicktide.operators.session_merge import MERGEABLE_SESSION_SCHEMA, continue_sessions, session_changes
-from clicktide.operators.sessions import SESSION_GAP
+from clicktide.operators.sessions import SESSION_GAP, session_date
 from clicktide.runtime import kept
 from clicktide.sinks.changelog import NO_ENTRY, KeyedFiles
-from clicktide.streaming.runner import DEFAULT_PERIOD, start_handler
+from clicktide.streaming.aggregates import DEFAULT_LATENESS, closed_sessions
+from clicktide.streaming.runner import DEFAULT_PERIOD, start_appends, start_handler
 
 
 def numbered_session_table(spark: SparkSession, path: str, user_type: str = "string") -> KeyedFiles:
@@ -37,7 +38,7 @@ def load_sessions(events: DataFrame, table: KeyedFiles, load_no: int, gap_second
     if not 1 <= load_no <= expected:
         raise ValueError(f"load {load_no} is out of turn; the table is waiting for load {expected}")
     if load_no == expected:
-        table.upsert(continue_sessions(table.read(), events, load_no, gap_seconds), load_no)
+        table.upsert(continue_sessions(table.last_rows(), events, load_no, gap_seconds), load_no)
     return load_no == expected
 
 
@@ -45,7 +46,7 @@ def merge_events(events: DataFrame, table: KeyedFiles, version: int, gap_seconds
     """Fold events of any age into the table, unless it has reached ``version`` already.
 
     ``table.written_by(version)`` then lists the changes. Sessions that ended more than a gap before the
-    earliest of the events cannot change and are not read.
+    earliest of the events cannot change and are not read, and those of other users are not shuffled.
     """
     current = table.version()
     if version <= current:
@@ -61,7 +62,9 @@ def merge_events(events: DataFrame, table: KeyedFiles, version: int, gap_seconds
     with kept(events.select("user_id", "event_type", "event_time")) as new:
         earliest = new.agg(F.min(epoch_seconds("event_time"))).first()[0]
         if earliest is not None:
-            apply(table.read(F.col("session_end") >= F.timestamp_seconds(F.lit(earliest - gap_seconds))), new)
+            recent = table.read(F.col("session_end") >= F.timestamp_seconds(F.lit(earliest - gap_seconds)))
+            users = new.select(F.col("user_id").alias("_user")).distinct()
+            apply(recent.join(users, F.col("user_id").eqNullSafe(F.col("_user")), "left_semi"), new)
 
 
 def compact_sessions(table: KeyedFiles) -> None:
@@ -78,8 +81,9 @@ def start_sessions(
 ) -> StreamingQuery:
     """Build sessions from a stream, in a table that belongs to this checkpoint.
 
-    The table is the state. Unlike with Spark's session windows, open sessions can be read at any time, and an
-    event still finds its session however late it is. Run :func:`compact_sessions` now and then beside it.
+    The table is the state, so open sessions can be read at any time, and an event still finds its session
+    however late it is. The price is a look at the table's recent files in every micro-batch; run
+    :func:`compact_sessions` now and then to keep those few. :func:`start_closed_sessions` is the cheaper way.
     """
 
     def merge(batch: DataFrame, batch_no: int) -> None:
@@ -88,3 +92,16 @@ def start_sessions(
         merge_events(batch, table, batch_no, gap_seconds)
 
     return start_handler(events.select("user_id", "event_type", "event_time"), merge, checkpoint, every)
+
+
+def start_closed_sessions(
+    events: DataFrame,
+    archive: str,
+    checkpoint: str,
+    every: str | None = DEFAULT_PERIOD,
+    gap_seconds: int = SESSION_GAP,
+    lateness: str = DEFAULT_LATENESS,
+) -> StreamingQuery:
+    """Append each session of a stream to a dated archive, once, when it is over. Open ones are Spark's state."""
+    sessions = closed_sessions(events, gap_seconds, lateness).select("*", session_date())
+    return start_appends(sessions, archive, checkpoint, every, folder_columns=["session_date"])

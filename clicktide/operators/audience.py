@@ -14,6 +14,7 @@ from clicktide.operators.sessions import (
     number_sessions,
     typed_fragments,
 )
+from clicktide.storage import materialize
 
 # A sketch has 2**14 registers: at most 16 KB, with a standard error of 0.8 percent.
 SKETCH_PRECISION = 14
@@ -40,17 +41,18 @@ def busiest_users(events: DataFrame, count: int = 20, gap_seconds: int = SESSION
     """The ``count`` users with the most events, with their share of all events, sessions and busiest minute."""
     if gap_seconds < MINUTE:
         raise ValueError("the gap must be at least a minute, because events are counted by the minute")
-    users = (
+    users = materialize(
         number_sessions(fragments(events, MINUTE), gap_seconds)
         .groupBy("user_id")
         .agg(
             F.sum("events").alias("total_events"),
             F.max("session_id").alias("sessions"),
             F.max("events").alias("peak_per_minute"),
-        )
+        ),
+        "users",
     )
     order = [F.desc("total_events"), F.asc_nulls_first("user_id")]
-    share = F.col("total_events") / events.agg(F.count("*")).scalar()
+    share = F.col("total_events") / users.agg(F.sum("total_events")).scalar()
     return ranked_top(users, order, count, "user_rank").select(
         "user_rank", "user_id", "total_events", share.alias("share"), "sessions", "peak_per_minute"
     )

@@ -73,6 +73,11 @@ def validate(messages: DataFrame) -> DataFrame:
     return decode(messages, "broker_time", evidence.alias("payload"), reason.alias("reason"))
 
 
+def rejected(checked: DataFrame) -> DataFrame:
+    """The messages that :func:`validate` found fault with, as they were received, and the ``reason``."""
+    return checked.where(F.col("reason").isNotNull()).select(*POSITION, "broker_time", "payload", "reason")
+
+
 def encode(events: DataFrame) -> DataFrame:
     """One binary ``payload`` per event, with its user, time in whole UTC seconds, value and type."""
     time = format_message_time("event_time").alias("event_time")

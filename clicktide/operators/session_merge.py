@@ -76,19 +76,14 @@ def session_changes(stored: DataFrame, events: DataFrame, gap_seconds: int = SES
 
 
 def continue_sessions(
-    stored: DataFrame, events: DataFrame, load_no: int, gap_seconds: int = SESSION_GAP
+    latest: DataFrame, events: DataFrame, load_no: int, gap_seconds: int = SESSION_GAP
 ) -> DataFrame:
-    """The sessions that a load extends or begins, numbered on from each user's last ``stored`` session.
+    """The sessions that a load extends or begins, numbered on from each user's ``latest`` stored session.
 
-    ``stored`` also has ``session_id``, ``first_load`` and ``last_load``. An event from before that last
-    session would renumber history, so it fails the load; :func:`session_changes` takes such events.
+    ``latest`` also has ``session_id``, ``first_load`` and ``last_load``. An event from before that session
+    would renumber history, so it fails the load; :func:`session_changes` takes such events.
     """
     user = Window.partitionBy("user_id")
-    latest = (
-        stored.withColumn("_recency", F.row_number().over(user.orderBy(F.desc("session_id"))))
-        .where(F.col("_recency") == 1)
-        .drop("_recency")
-    )
     continued = F.get("absorbed", 0)
     out_of_order = F.col("session_start") < F.max(continued["session_start"]).over(user)
     numbers_taken = F.coalesce(F.max(continued["session_id"]).over(user) - 1, F.lit(0))
@@ -103,5 +98,5 @@ def continue_sessions(
             }
         )
         .where("changed")
-        .select(*stored.columns)
+        .select(*latest.columns)
     )

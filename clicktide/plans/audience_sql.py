@@ -120,7 +120,9 @@ GROUP BY from_type, to_type
 
 TRAFFIC_ANOMALIES = f"""
 WITH {SITE},
-counted AS (SELECT floor(t / 3600) AS hour_no, count(*) AS events, count(DISTINCT user_id) AS users FROM site GROUP BY 1),
+counted AS (
+    SELECT floor(t / 3600) AS hour_no, count(*) AS events, count(DISTINCT user_id) AS users FROM site GROUP BY 1
+),
 hours AS (
     SELECT hour_no, coalesce(events, 0) AS events, coalesce(users, 0) AS users
     FROM (SELECT day_no * 24 + unnest(range(24)) AS hour_no FROM (SELECT DISTINCT floor(t / 86400) AS day_no FROM site))

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,11 +35,24 @@ QUERY_MODULES = (
 )
 
 
+def _queries_of(module: ModuleType) -> dict[str, Query]:
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: query for name, query in functions if query.__module__ == module.__name__ and name[0] != "_"}
+
+
+def _purpose(documented: ModuleType | Query) -> str:
+    return inspect.getdoc(documented).splitlines()[0]
+
+
 def all_queries() -> dict[str, Query]:
     """Every public function of the query modules, under its own name."""
-    return {
-        name: query
-        for module in QUERY_MODULES
-        for name, query in inspect.getmembers(module, inspect.isfunction)
-        if query.__module__ == module.__name__ and not name.startswith("_")
-    }
+    return {name: query for module in QUERY_MODULES for name, query in _queries_of(module).items()}
+
+
+def describe_queries() -> str:
+    """The name and purpose of every query, grouped by subject."""
+    lines = []
+    for module in QUERY_MODULES:
+        lines += ["", _purpose(module)]
+        lines += [f"  {name}: {_purpose(query)}" for name, query in _queries_of(module).items()]
+    return "\n".join(lines).strip()

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clicktide.functions.times import HOUR, utc_date
 from clicktide.jobs.ingest import correct_totals, ingest
 from clicktide.jobs.messaging import publish, verify_archived
-from clicktide.jobs.session_upkeep import start_sessions, timed_session_table
+from clicktide.jobs.session_upkeep import start_closed_sessions, start_sessions, timed_session_table
 from clicktide.operators.activity import WINDOW_KEY, WINDOW_MEASURES, WINDOW_TOTALS_SCHEMA
 from clicktide.operators.messages import POSITION, decode, usable_events
 from clicktide.plans.inputs import midnight
@@ -91,7 +91,7 @@ def publish_consume_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
         return served_totals(table)
 
 
-def streaming_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the consumer day by day, then add the late events from its archive. Returns the hourly serving table."""
     folder = work_folder(spark, "consumer")
     archive, messages = f"{folder}/archive", _day_by_day(spark, data_dir).stream
@@ -277,3 +277,11 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     events = usable_events(_backlog(spark, data_dir))
     start_sessions(events, table, f"{folder}/checkpoint", UNTIL_DONE).awaitTermination()
     return table.read().drop("event_types", "change_type")
+
+
+def stream_closed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive each session of the message stream once it is over, keeping only open ones as state."""
+    folder = work_folder(spark, "closed-sessions")
+    events = usable_events(_backlog(spark, data_dir))
+    start_closed_sessions(events, f"{folder}/archive", f"{folder}/checkpoint", UNTIL_DONE).awaitTermination()
+    return read_archive(spark, f"{folder}/archive", f"{aggregates.CLOSED_SESSION_SCHEMA}, session_date date")

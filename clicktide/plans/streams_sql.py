@@ -33,7 +33,7 @@ WITH sent AS (
 {totals_of("sent")}
 """
 
-STREAMING_PIPELINE = f"WITH {DECODED} {totals_of('usable', 3600)}"
+STREAM_INGEST_CORRECTED = f"WITH {DECODED} {totals_of('usable', 3600)}"
 
 SOURCE_KAFKA = f"SELECT user_id, event_type, {instant(seconds('event_time'))} AS event_time, value FROM outbox_events"
 
@@ -121,3 +121,10 @@ STREAM_SESSIONS = f"""
 WITH {DECODED}, {sessions_of("usable")}
 SELECT * EXCLUDE (session_id, session_date, session_key, purchases) FROM sessions
 """
+
+STREAM_CLOSED_SESSIONS = f"""
+WITH {DECODED}, {sessions_of("usable")}
+SELECT * EXCLUDE (session_id, session_key, purchases)
+FROM sessions
+WHERE {seconds("session_end")} + 1800 + 30 <= (SELECT max(t) FROM usable)
+"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.times import format_time_label, utc_date
+from clicktide.functions.times import DAY, HOUR, MINUTE, format_time_label, utc_date
 
 # Each grain of an event archive and the column that names its folders.
 FOLDER_COLUMNS = {
@@ -12,6 +12,7 @@ FOLDER_COLUMNS = {
     "minute": "event_minute",
     "second": "event_date_time",
 }
+FOLDER_SECONDS = {"day": DAY, "hour": HOUR, "minute": MINUTE, "second": 1}
 _LABELS = {"hour": "yyyy-MM-dd HH", "minute": "yyyy-MM-dd HH-mm", "second": "yyyy-MM-dd HH-mm-ss"}
 
 

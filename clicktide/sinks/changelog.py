@@ -55,6 +55,11 @@ class Changelog:
         return self.spark.read.schema(f"{self.schema}, entry_no bigint").parquet(*folders)
 
 
+def _first_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+
+
 class KeyedFiles:
     """A table with one row per key: its latest snapshot, overlaid with the changes written since."""
 
@@ -88,7 +93,16 @@ class KeyedFiles:
         ``matching`` filters the files before keys are resolved, so it can skip most of them. It must stay true
         for a key once it was, as a lower bound on a growing measure does.
         """
-        return self._as_of(self.version(), matching)
+        return self._resolve(self.version(), matching)
+
+    def last_rows(self) -> DataFrame:
+        """Of the rows that differ only in the last key column, the greatest. The table must remove no rows.
+
+        Unlike a filter on :meth:`read`, this discards the other rows before the shuffle.
+        """
+        *group, last_key = self.keys
+        versions, _ = self._versions(self.version())
+        return _first_rows(versions, group, [F.desc(last_key), F.desc("entry_no")]).drop("entry_no", "is_deleted")
 
     def compact(self, order: Sequence[str] = ()) -> None:
         """Store the current rows as a snapshot, so that readers need nothing older. A writer may be running.
@@ -98,17 +112,21 @@ class KeyedFiles:
         """
         version = self.version()
         if version > self.snapshots.last_number():
-            self.snapshots.append(self._as_of(version).sort(*order, *self.keys), version)
+            self.snapshots.append(self._resolve(version).sort(*order, *self.keys), version)
 
-    def _as_of(self, version: int, matching: Column | None = None) -> DataFrame:
+    def _versions(self, version: int) -> tuple[DataFrame, int]:
+        """The rows of the writes that make up ``version``, and the number of those writes."""
         base = [number for number in self.snapshots.numbers() if number <= version][-1:]
         later = [number for number in self.changes.numbers() if max(base, default=NO_ENTRY) < number <= version]
         rows = self.changes.read(later)
         if base:
             rows = rows.unionByName(self.snapshots.read(base).withColumn("is_deleted", F.lit(False)))
+        return rows, len(base + later)
+
+    def _resolve(self, version: int, matching: Column | None = None) -> DataFrame:
+        rows, writes = self._versions(version)
         if matching is not None:
             rows = rows.where(matching)
-        if len(base + later) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("entry_no")))
-            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
-        return rows.where(~F.col("is_deleted")).drop("entry_no", "is_deleted", "_age")
+        if writes > 1:
+            rows = _first_rows(rows, self.keys, [F.desc("entry_no")])
+        return rows.where(~F.col("is_deleted")).drop("entry_no", "is_deleted")

@@ -1,4 +1,4 @@
-"""Running aggregates over a stream of usable events. Each emits the keys that a micro-batch changed.
+"""Running aggregates over a stream of usable events. Most emit the keys that a micro-batch changed.
 
 All are Spark aggregations, which are combined within each task before the shuffle, so a user or a retried
 message with a third of the traffic does not flood one state partition.
@@ -10,10 +10,11 @@ released and further events for it are dropped. With ``NEVER_LATE`` nothing is d
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.times import MINUTE
+from clicktide.functions.times import MINUTE, epoch_seconds
 from clicktide.operators.activity import activity_measures, flatten_window, window_totals
 from clicktide.operators.audience import SKETCH_PRECISION
 from clicktide.operators.messages import POSITION
+from clicktide.operators.sessions import SESSION_GAP, is_bounce
 
 DEFAULT_LATENESS = "30 seconds"
 NEVER_LATE = None
@@ -26,6 +27,10 @@ USER_TOTALS_SCHEMA = (
     "user_id int, event_count bigint, total_value bigint, first_event timestamp, last_event timestamp, "
     "last_event_type string"
 )
+CLOSED_SESSION_SCHEMA = (
+    "user_id int, session_start timestamp, session_end timestamp, total_events bigint, unique_event_types bigint, "
+    "session_duration_sec bigint, is_bounce int"
+)
 EVENT_SCHEMA = "user_id int, event_type string, event_time timestamp, value int"
 
 
@@ -88,3 +93,23 @@ def first_sightings(events: DataFrame, lateness: str | None = NEVER_LATE) -> Dat
         .where("is_new")
         .drop("is_new")
     )
+
+
+def closed_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """Each session with its metrics, emitted once the stream is a gap and ``lateness`` past its last event.
+
+    An event that is later still cannot join the session any more: it starts one of its own, or is dropped.
+    """
+    return (
+        _watermarked(events, lateness)
+        .groupBy("user_id", F.session_window("event_time", f"{gap_seconds} seconds"))
+        .agg(
+            F.min("event_time").alias("session_start"),
+            F.max("event_time").alias("session_end"),
+            F.count("*").alias("total_events"),
+            F.size(F.collect_set("event_type")).cast("long").alias("unique_event_types"),
+        )
+        .drop("session_window")
+        .withColumn("session_duration_sec", epoch_seconds("session_end") - epoch_seconds("session_start"))
+        .withColumn("is_bounce", is_bounce())
+    )

@@ -5,7 +5,7 @@ what is waiting and then stops, which suits backfills and scheduled runs.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from typing import Protocol
 
@@ -31,6 +31,8 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Unlike other aggregations, session windows are only combined before the shuffle if this is set.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 # On a mounted folder, Spark's usual checkpoint writer starts shell commands for each file that it renames.
 _MOUNTED_DEFAULTS = {
@@ -61,12 +63,19 @@ def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def start_appends(
+    rows: DataFrame, path: str, checkpoint: str, every: str | None = DEFAULT_PERIOD, folder_columns: Sequence[str] = ()
+) -> StreamingQuery:
+    """Append a stream's rows to Parquet. A commit log beside the files shows readers each row exactly once."""
+    writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*folder_columns)
+    return _start(rows.sparkSession, writer, checkpoint, every)
+
+
 def start_archive(
     events: DataFrame, path: str, checkpoint: str, every: str | None = DEFAULT_PERIOD, grain: str = "day"
 ) -> StreamingQuery:
-    """Append every event, however late or faulty, to time folders. Readers see each exactly once."""
-    writer = with_event_folder(events, grain).writeStream.format("parquet").option("path", path)
-    return _start(events.sparkSession, writer.partitionBy(FOLDER_COLUMNS[grain]), checkpoint, every)
+    """Append every event, however late or faulty, to the folder of its time."""
+    return start_appends(with_event_folder(events, grain), path, checkpoint, every, [FOLDER_COLUMNS[grain]])
 
 
 def start_handler(

@@ -45,6 +45,14 @@ def test_a_failed_write_is_invisible(spark, rows, tmp_path):
     assert_rows(table.read(), [("a", 1)])
 
 
+def test_the_last_rows_are_the_newest_versions_of_the_greatest_keys(spark, tmp_path):
+    schema = "name string, number int, amount bigint"
+    table = KeyedFiles(spark, str(tmp_path), schema, ["name", "number"])
+    table.upsert(spark.createDataFrame([("a", 1, 1), ("a", 2, 2), (None, 1, 3)], schema))
+    table.upsert(spark.createDataFrame([("a", 2, 4), (None, 0, 5)], schema))
+    assert_rows(table.last_rows(), [("a", 2, 4), (None, 1, 3)])
+
+
 def test_versions_only_rise(spark, rows, tmp_path):
     table = KeyedFiles(spark, str(tmp_path), SCHEMA, ["name"])
     table.upsert(rows(("a", 1)), version=5)

@@ -5,6 +5,7 @@ import pytest
 from clicktide import cli
 from clicktide.jobs.session_upkeep import numbered_session_table, timed_session_table
 from clicktide.plans import sessions_sql, streams_sql
+from clicktide.plans.catalog import all_queries
 from clicktide.sources.serving import read_serving_table
 from tests.support import assert_same, rows_of, run_sql, tables_at
 
@@ -48,7 +49,8 @@ def test_the_session_commands(spark, run, database, data_dir, tmp_path):
     run("compact-sessions", sessions=tmp_path / "loads", written_by="load-sessions")
     assert numbered_session_table(spark, f"{tmp_path}/loads").read().count() == counts[30]
 
-    run("refresh-dashboard", input=events, dashboard=tmp_path / "dashboard", gap_minutes=60)
+    run("refresh-dashboard", input=events, dashboard=tmp_path / "dashboard", gap_minutes=60, sketches=tmp_path / "hll")
+    assert "users_sketch" in spark.read.parquet(f"{tmp_path}/hll").columns
     assert spark.read.parquet(f"{tmp_path}/dashboard").groupBy().sum("sessions").first()[0] == counts[60]
 
 
@@ -75,9 +77,34 @@ def test_the_topic_and_archive_commands(spark, run, database, data_dir, tmp_path
     run("stream-sessions", sessions=tmp_path / "sessions", **stream)
     sessions = timed_session_table(spark, f"{tmp_path}/sessions").read()
     assert sessions.groupBy().sum("total_events").first()[0] == usable
+    run("archive-sessions", archive=tmp_path / "closed", **stream)
+    closed = spark.read.parquet(f"{tmp_path}/closed").drop("session_date")
+    assert not closed.isEmpty() and closed.exceptAll(sessions.select(closed.columns)).isEmpty()
 
 
 def test_a_query_is_shown_or_written(spark, run, data_dir, tmp_path):
     assert "click_count" in run("query", "count_filtered", data_dir=data_dir)
     run("query", "session_bounce", data_dir=data_dir, output=tmp_path / "result")
     assert_same(spark.read.parquet(f"{tmp_path}/result"), run_sql(sessions_sql.SESSION_BOUNCE, data_dir))
+
+
+def test_too_many_faulty_events_fail_the_check(run, data_dir):
+    events = f"{data_dir}/site_events.parquet"
+    expected = {name: failing for name, failing, _ in rows_of(run_sql(sessions_sql.SITE_EVENT_QUALITY, data_dir))}
+    assert json.loads(run("check-events", input=events)) == expected
+    with pytest.raises(SystemExit, match="too many rows fail null_user"):
+        run("check-events", input=events, tolerate=0)
+
+
+def test_a_folder_shorter_than_a_window_is_not_backfilled(run):
+    with pytest.raises(SystemExit, match="only part of some windows"):
+        run("backfill-totals", archive="a", database="d", grain="second", folder="2026-03-02 10-00-00")
+
+
+@pytest.mark.parametrize("name", [command.run.__name__.replace("_", "-") for command in cli.COMMANDS])
+def test_every_command_explains_itself(name, capsys):
+    with pytest.raises(SystemExit, match="0"):
+        cli.main([name, "--help"])
+    shown = capsys.readouterr().out
+    assert shown.startswith(f"usage: clicktide {name}")
+    assert name != "query" or all(f"  {query}: " in shown for query in all_queries())

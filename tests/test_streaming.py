@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from clicktide.jobs.ingest import correct_totals, ingest
-from clicktide.jobs.session_upkeep import start_sessions, timed_session_table
+from clicktide.jobs.session_upkeep import start_closed_sessions, start_sessions, timed_session_table
 from clicktide.operators.activity import WINDOW_KEY, WINDOW_TOTALS_SCHEMA
 from clicktide.operators.messages import usable_events
 from clicktide.plans.streams import stream_progress, stream_rate_limit
@@ -109,6 +109,17 @@ def test_the_consumer_logs_the_batches_of_both_outputs(spark, feed, tmp_path, ca
     assert (latest["totals"].watermark, latest["totals"].released_keys, latest["totals"].state_keys) == (at(170), 1, 1)
 
 
+def test_the_consumer_quarantines_each_unusable_message_once(spark, feed, tmp_path):
+    totals = KeyedFiles(spark, f"{tmp_path}/totals", WINDOW_TOTALS_SCHEMA, WINDOW_KEY)
+    quarantine = f"{tmp_path}/quarantine"
+    # These payloads are made up, and broken on purpose.
+    for broken in (b"\xff", b"{}"):
+        feed.send(payload(0), broken)
+        ingest(feed.messages(), f"{tmp_path}/archive", totals, str(feed.checkpoints), UNTIL_DONE, quarantine=quarantine)
+    kept = read_archive(spark, quarantine).select("msg_offset", "payload", "reason")
+    assert_rows(kept, [(1, b"\xff", "malformed"), (3, b"{}", "bad_user")])
+
+
 def test_both_outputs_stop_when_one_fails(spark, feed, tmp_path):
     class Unreachable:
         def upsert(self, rows):
@@ -174,6 +185,21 @@ def test_open_sessions_continue_across_restarts_and_replays(spark, feed, tmp_pat
         start_sessions(feed.events(), table, f"{tmp_path}/other-checkpoint", UNTIL_DONE).awaitTermination()
 
 
+def test_a_session_is_archived_once_when_it_is_over(spark, feed, tmp_path):
+    def run():
+        query = start_closed_sessions(feed.events(), f"{tmp_path}/sessions", feed.checkpoint, UNTIL_DONE)
+        query.awaitTermination()
+        return read_archive(spark, f"{tmp_path}/sessions", aggregates.CLOSED_SESSION_SCHEMA).drop("session_date")
+
+    feed.send(payload(0), payload(0), payload(1829, user=2))
+    assert_rows(run(), [])
+    feed.send(payload(1800, kind="pause"), payload(3601), payload(3659, user=3))
+    closed = [(1, at(0), at(1800), 3, 2, 1800, 0), (2, at(1829), at(1829), 1, 1, 0, 1)]
+    assert_rows(run(), closed)
+    feed.forget_commits_from(3)
+    assert_rows(run(), closed)
+
+
 def test_a_replay_keeps_days_apart_however_many_files_they_have(spark, tmp_path):
     days = [0] + [1] * 40 + [30] * 3
     rows = [(0, offset, at(day * DAY + offset), None) for offset, day in enumerate(days)]
