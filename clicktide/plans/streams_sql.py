@@ -123,7 +123,7 @@ SELECT * EXCLUDE (session_id, session_date, session_key, purchases) FROM session
 """
 
 STREAM_CLOSED_SESSIONS = f"""
-WITH {DECODED}, {sessions_of("usable")}
+WITH {DECODED}, {sessions_of("(FROM usable WHERE t + 1800 > 0)")}
 SELECT * EXCLUDE (session_id, session_key, purchases)
 FROM sessions
 WHERE {seconds("session_end")} + 1800 + 30 <= (SELECT max(t) FROM usable)

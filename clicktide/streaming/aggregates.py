@@ -7,11 +7,13 @@ message with a third of the traffic does not flood one state partition.
 released and further events for it are dropped. With ``NEVER_LATE`` nothing is dropped and nothing released.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions.times import MINUTE, epoch_seconds
-from clicktide.operators.activity import activity_measures, flatten_window, window_totals
+from clicktide.operators.activity import activity_measures, flatten_window
 from clicktide.operators.audience import SKETCH_PRECISION
 from clicktide.operators.messages import POSITION
 from clicktide.operators.sessions import SESSION_GAP, is_bounce
@@ -38,11 +40,24 @@ def _watermarked(events: DataFrame, lateness: str | None) -> DataFrame:
     return events if lateness is NEVER_LATE else events.withWatermark("event_time", lateness)
 
 
+def _per_window(
+    events: DataFrame, window: Column, keys: Sequence[str], measures: Sequence[Column], lateness: str | None
+) -> DataFrame:
+    windowed = _watermarked(events, lateness).select("*", window)
+    # Spark's watermark starts at 1970, so it would close older windows before the first event is seen. They close
+    # just after 1970 instead. The metadata is how Spark knows which key to compare with the watermark.
+    closes_at = F.greatest("window.end", F.timestamp_seconds(F.lit(1)))
+    keyed = windowed.withColumns({"closes_at": closes_at, "window": F.struct("window.start", "window.end")})
+    keyed = keyed.withMetadata("closes_at", windowed.schema["window"].metadata)
+    return flatten_window(keyed.groupBy("closes_at", "window", *keys).agg(*measures).drop("closes_at"))
+
+
 def live_window_totals(
     events: DataFrame, window_seconds: int = MINUTE, lateness: str | None = DEFAULT_LATENESS
 ) -> DataFrame:
     """Value sum and event count per user, type and tumbling window."""
-    return window_totals(_watermarked(events, lateness), window_seconds)
+    window = F.window("event_time", f"{window_seconds} seconds")
+    return _per_window(events, window, ["user_id", "event_type"], activity_measures(), lateness)
 
 
 def live_sliding_totals(
@@ -52,21 +67,15 @@ def live_sliding_totals(
     lateness: str | None = DEFAULT_LATENESS,
 ) -> DataFrame:
     """Site-wide value sum and event count per type, in windows of ``length`` that start every ``step``."""
-    window = F.window("event_time", length, step)
-    return flatten_window(_watermarked(events, lateness).groupBy(window, "event_type").agg(*activity_measures()))
+    return _per_window(events, F.window("event_time", length, step), ["event_type"], activity_measures(), lateness)
 
 
 def live_hourly_users(events: DataFrame, lateness: str | None = DEFAULT_LATENESS) -> DataFrame:
     """Events and estimated distinct users per hour and type. The state of each is one sketch of fixed size."""
-    return (
-        _watermarked(events, lateness)
-        .groupBy(F.window("event_time", "1 hour"), "event_type")
-        .agg(
-            F.count("*").alias("event_count"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_PRECISION)).alias("users"),
-        )
-        .select(F.col("window.start").alias("hour_start"), "event_type", "event_count", "users")
-    )
+    users = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_PRECISION))
+    measures = [F.count("*").alias("event_count"), users.alias("users")]
+    hours = _per_window(events, F.window("event_time", "1 hour"), ["event_type"], measures, lateness)
+    return hours.withColumnRenamed("window_start", "hour_start").drop("window_end")
 
 
 def live_user_totals(events: DataFrame) -> DataFrame:
@@ -99,6 +108,7 @@ def closed_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP, lateness:
     """Each session with its metrics, emitted once the stream is a gap and ``lateness`` past its last event.
 
     An event that is later still cannot join the session any more: it starts one of its own, or is dropped.
+    Spark's watermark starts at 1970, so events from a gap or more before then are always dropped.
     """
     return (
         _watermarked(events, lateness)

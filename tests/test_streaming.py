@@ -19,7 +19,7 @@ from clicktide.sources.topics import FolderTopic
 from clicktide.streaming import aggregates
 from clicktide.streaming.replay import replay_by_day, replay_capped
 from clicktide.streaming.runner import UNTIL_DONE, start_handler, start_upserts
-from tests.support import assert_rows, assert_same, at, make_messages, payload, rows_of, run_sql, tables_at
+from tests.support import ORIGIN, assert_rows, assert_same, at, make_messages, payload, rows_of, run_sql, tables_at
 
 DAY = 86_400
 
@@ -74,6 +74,14 @@ def test_late_events_count_until_their_window_closes_and_its_state_is_released(s
     assert_rows(state.select("key.window.start"), [(second,)])
 
 
+def test_nothing_is_late_in_the_first_batch_however_old(feed):
+    epoch = -ORIGIN.timestamp()
+    feed.send(payload(epoch - 1), payload(epoch - 90), payload(epoch))
+    totals = aggregates.live_sliding_totals(feed.events(), "2 minutes").select("window_start", "event_count")
+    counts = {-180: 1, -120: 2, -60: 2, 0: 1}
+    assert batches_of(totals, feed.checkpoint)[0] == [(at(epoch + start), count) for start, count in counts.items()]
+
+
 def test_the_consumer_resumes_survives_a_replay_and_is_corrected_from_its_archive(spark, database, feed, tmp_path):
     table = RelationalTable(database, "totals", ACTIVITY_TABLE).create_if_missing()
 
