@@ -3,40 +3,74 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clicktide.functions.columns import ColumnOrName, as_column
+from clicktide.functions.columns import ColumnOrName, all_of, as_column
 
 # The payload's fields and their types, in the order they are published.
-PAYLOAD_SCHEMA = "user_id int, event_time string, value int, event_type string"
-PAYLOAD_FIELDS = tuple(declared.split()[0] for declared in PAYLOAD_SCHEMA.split(","))
+PAYLOAD_FIELDS = {"user_id": "int", "event_time": "string", "value": "int", "event_type": "string"}
+PAYLOAD_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in PAYLOAD_FIELDS.items())
+
+# A plain payload has just those fields in that order. Its integers have at most nine digits, and its texts are
+# free of quotes, commas, braces and escapes.
+_PLAIN_VALUES = {"int": r"-?(?:0|[1-9]\d{0,8})", "string": r'"[\w :+-]*"'}
+_PLAIN_MEMBERS = ", ?".join(f'"{name}": ?{_PLAIN_VALUES[kind]}' for name, kind in PAYLOAD_FIELDS.items())
+_PLAIN_PAYLOAD = rf"\A\{{{_PLAIN_MEMBERS}\}}\z"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "__end_of_payload__"
 
 
-def parse_payload(payload: ColumnOrName) -> Column:
-    """The payload's fields as a struct, or null unless the bytes are exactly one UTF-8 JSON object.
+def _cut_plain(text: Column) -> Column:
+    """The fields of a plain payload, found by counting its delimiters."""
 
-    A missing field, or one of the wrong type, is null and spares the others.
+    def value(number: int, kind: str) -> Column:
+        end = (",", number) if number < len(PAYLOAD_FIELDS) else ("}", 1)
+        so_far = F.substring_index(text, *end)
+        if kind == "int":
+            return F.substring_index(so_far, ":", -1).try_cast("int")
+        return F.substring_index(F.substring_index(so_far, '"', -2), '"', 1)
+
+    numbered = enumerate(PAYLOAD_FIELDS.items(), start=1)
+    return F.struct(*(value(number, kind).alias(name) for number, (name, kind) in numbered))
+
+
+def _parse_any(text: Column) -> Column:
+    """The fields of any payload, by the JSON parser.
 
     ``from_json`` alone stops after the first value, and returns the same empty struct for ``{}`` and for
     garbage. So the payload is parsed as the first element of an array whose second element is a mark: the
     parser reaches the mark only if everything before it was one well-formed value.
     """
-    text = F.try_validate_utf8(as_column(payload).cast("string"))
-    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
+    framed = F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(f',{{"{_END_MARK}":true}}]'))
     parsed = F.from_json(framed, f"array<struct<{PAYLOAD_SCHEMA}, {_END_MARK} boolean>>", _STRICT_JSON)
 
     def first_if_marked(values: Column) -> Column:
-        return F.when((F.size(values) == 2) & F.get(values, 1)[_END_MARK], values[0].dropFields(_END_MARK))
+        fields, marked = F.get(values, 0), (F.size(values) == 2) & F.get(values, 1)[_END_MARK]
+        # A text that breaks off only makes its field null, so payloads with a null field get a second look.
+        intact = all_of(fields[name].isNotNull() for name in PAYLOAD_FIELDS) | F.json_object_keys(text).isNotNull()
+        return F.when(marked & intact, fields.dropFields(_END_MARK))
 
-    # Passing the result through a lambda names it, so that the three uses share one parse.
+    # Passing the result through a lambda names it, so that all its uses share one parse.
     return F.transform(F.array(parsed), first_if_marked)[0]
 
 
+def parse_payload(payload: ColumnOrName) -> Column:
+    """The payload's fields as a struct, or null unless the bytes are exactly one UTF-8 JSON object.
+
+    A missing field, or one of the wrong type, is null and spares the others.
+
+    Setting up a JSON parser for each row is the largest cost of consuming a topic, so plain payloads, which is
+    what publishers send as a rule, do without one. The result is the same either way.
+    """
+    text = as_column(payload).cast("string")
+    return F.when(text.rlike(_PLAIN_PAYLOAD), _cut_plain(text)).otherwise(_parse_any(text))
+
+
 def payload_keys(payload: ColumnOrName) -> Column:
     """The distinct field names of a payload, declared or not; null unless it is one UTF-8 JSON object."""
-    names = F.array_distinct(F.json_object_keys(as_column(payload).cast("string")))
-    return F.when(parse_payload(payload).isNotNull(), names)
+    text = as_column(payload).cast("string")
+    return F.when(text.rlike(_PLAIN_PAYLOAD), F.lit(list(PAYLOAD_FIELDS))).when(
+        _parse_any(text).isNotNull(), F.array_distinct(F.json_object_keys(text))
+    )
 
 
 def to_payload(*fields: ColumnOrName) -> Column:

@@ -6,6 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and connectors are left to ``spark-submit``."""
@@ -19,8 +21,17 @@ def is_single_process(spark: SparkSession) -> bool:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Tasks for a shuffle that Spark cannot resize while it runs: the configured number, else one per core."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+    """Tasks for a shuffle that Spark cannot resize while it runs: the configured number, else one per core.
+
+    A cluster that grows on demand may have next to no cores yet, so there it is at least Spark's default.
+    """
+    configured = spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None)
+    if configured:
+        return int(configured)
+    cores = spark.sparkContext.defaultParallelism
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING)))
+    return cores
 
 
 @contextmanager

@@ -5,7 +5,7 @@ removed, so a write is all or nothing on object stores too, and costs only as mu
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 from clicktide import storage
 
 NO_ENTRY = -1
+# Markers are kept on shelves of this many numbers, so that a stream which has run for months lists only a few.
+ENTRIES_PER_SHELF = 500
 
 
 @dataclass(frozen=True)
@@ -25,33 +27,46 @@ class Changelog:
     path: str
     schema: str
 
-    def _entries(self) -> dict[int, str]:
-        """The folder name of each number. Of several attempts at one number, any finished one will do."""
-        names = storage.list_names(self.spark, f"{self.path}/commits")
+    def _shelves(self) -> list[int]:
+        return sorted(map(int, storage.list_names(self.spark, f"{self.path}/commits")))
+
+    def _entries(self, shelves: Iterable[int]) -> dict[int, str]:
+        """The folder name of each finished write on these shelves, by its number."""
+        names = (name for shelf in shelves for name in storage.list_names(self.spark, f"{self.path}/commits/{shelf}"))
         return {int(name.partition("-")[0]): name for name in names}
 
-    def numbers(self) -> list[int]:
-        """The numbers of the finished writes, in order."""
-        return sorted(self._entries())
+    def numbers(self, after: int = NO_ENTRY) -> list[int]:
+        """The numbers of the finished writes that came ``after`` one, in order."""
+        shelves = (shelf for shelf in self._shelves() if shelf >= after // ENTRIES_PER_SHELF)
+        return sorted(number for number in self._entries(shelves) if number > after)
 
     def last_number(self) -> int:
         """The number of the latest finished write, or ``NO_ENTRY``."""
-        return max(self._entries(), default=NO_ENTRY)
+        for shelf in reversed(self._shelves()):
+            if entries := self._entries([shelf]):
+                return max(entries)
+        return NO_ENTRY
+
+    def append(self, rows: DataFrame, number: int) -> bool:
+        """Store ``rows`` as entry ``number``, and return whether they were the first to finish under it.
 
-    def append(self, rows: DataFrame, number: int) -> None:
-        """Store ``rows`` as entry ``number``. Storing them again, as a replayed batch does, adds nothing."""
+        Later ones, such as those of a replayed batch, are still computed but add nothing.
+        """
         if number < 0:
             raise ValueError("entries are numbered from 0")
-        name = f"{number:010d}-{uuid.uuid4().hex}"
+        name, shelf = f"{number:010d}-{uuid.uuid4().hex}", number // ENTRIES_PER_SHELF
         stored = rows.to(StructType.fromDDL(self.schema)).withColumn("entry_no", F.lit(number).cast("long"))
         stored.write.parquet(f"{self.path}/entries/{name}")
-        storage.touch(self.spark, f"{self.path}/commits/{name}")
+        is_first = number not in self._entries([shelf])
+        if is_first:
+            storage.touch(self.spark, f"{self.path}/commits/{shelf}/{name}")
+        return is_first
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of all finished writes, or of those with these ``numbers``, each with its ``entry_no``."""
-        entries = self._entries()
-        wanted = entries.keys() if numbers is None else entries.keys() & numbers
-        folders = (f"{self.path}/entries/{entries[number]}" for number in wanted)
+        wanted = self.numbers() if numbers is None else numbers
+        entries = self._entries({number // ENTRIES_PER_SHELF for number in wanted})
+        folders = (f"{self.path}/entries/{entries[number]}" for number in entries.keys() & wanted)
         return self.spark.read.schema(f"{self.schema}, entry_no bigint").parquet(*folders)
 
 
@@ -81,7 +96,8 @@ class KeyedFiles:
         if version is not None and version <= current:
             raise ValueError(f"the table is at version {current}, so it cannot become version {version}")
         marked = rows.withColumn("is_deleted", F.lit(False) if delete_if is None else delete_if)
-        self.changes.append(marked, current + 1 if version is None else version)
+        if not self.changes.append(marked, current + 1 if version is None else version):
+            raise RuntimeError("another writer changed the table during this upsert, which was therefore not applied")
 
     def written_by(self, version: int) -> DataFrame:
         """The rows that one upsert inserted, replaced or removed."""
@@ -117,7 +133,7 @@ class KeyedFiles:
     def _versions(self, version: int) -> tuple[DataFrame, int]:
         """The rows of the writes that make up ``version``, and the number of those writes."""
         base = [number for number in self.snapshots.numbers() if number <= version][-1:]
-        later = [number for number in self.changes.numbers() if max(base, default=NO_ENTRY) < number <= version]
+        later = [number for number in self.changes.numbers(after=max(base, default=NO_ENTRY)) if number <= version]
         rows = self.changes.read(later)
         if base:
             rows = rows.unionByName(self.snapshots.read(base).withColumn("is_deleted", F.lit(False)))

@@ -15,7 +15,6 @@ from pyspark.sql.types import StructType
 
 from clicktide import storage
 from clicktide.operators.layout import number_rows
-from clicktide.runtime import task_count
 from clicktide.sources.tables import MESSAGE_SCHEMA
 
 KAFKA_FORMAT = "kafka"
@@ -23,6 +22,9 @@ BROKERS_SETTING = "spark.clicktide.kafka.servers"
 DEFAULT_PARTITIONS = 6
 DEFAULT_MAX_MESSAGES = 500
 START_POSITIONS = ("latest", "earliest")
+# A Kafka partition's backlog is split into tasks of this size. A busy partition thus gets many tasks, while a
+# small micro-batch keeps to a few and leaves only a few files in the archive.
+MESSAGES_PER_TASK = 200_000
 
 
 def _start_mark(
@@ -52,8 +54,7 @@ class KafkaTopic:
 
     def _messages(self, reader, **options) -> DataFrame:
         connected = reader.format(KAFKA_FORMAT).option("kafka.bootstrap.servers", self.servers)
-        # Otherwise there is one task per partition, however large the cluster or the partition's backlog.
-        return connected.load(subscribe=self.name, minPartitions=task_count(self.spark), **options).select(
+        return connected.load(subscribe=self.name, maxRecordsPerPartition=MESSAGES_PER_TASK, **options).select(
             F.col("partition").alias("msg_partition"),
             F.col("offset").alias("msg_offset"),
             F.col("timestamp").alias("broker_time"),

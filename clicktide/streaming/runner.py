@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clicktide import storage
-from clicktide.runtime import session_settings, task_count
+from clicktide.runtime import SHUFFLE_PARTITIONS_SETTING, session_settings, task_count
 from clicktide.sinks.archive import FOLDER_COLUMNS, with_event_folder
 from clicktide.streaming.progress import latest_batch
 
@@ -23,7 +23,7 @@ DEFAULT_PERIOD = "10 seconds"
 UNTIL_DONE = None
 _POLL_SECONDS = 0.2
 
-BatchHandler = Callable[[DataFrame, int], None]
+BatchHandler = Callable[[DataFrame, int], object]
 
 # State lives on the executors' disks and only its changes are uploaded, so it may outgrow their memory.
 _STATE_DEFAULTS = {
@@ -54,7 +54,7 @@ class KeyedOutput(Protocol):
 
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     """Start a stream. It keeps a copy of the settings, among which those of the session come first."""
-    defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(task_count(spark))}
+    defaults = {**_STATE_DEFAULTS, SHUFFLE_PARTITIONS_SETTING: str(task_count(spark))}
     if storage.is_mounted(spark, checkpoint):
         defaults |= _MOUNTED_DEFAULTS
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

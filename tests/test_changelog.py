@@ -1,10 +1,12 @@
 import shutil
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from clicktide.sinks.changelog import Changelog, KeyedFiles
+from clicktide import storage
+from clicktide.sinks.changelog import ENTRIES_PER_SHELF, Changelog, KeyedFiles
 from clicktide.sinks.fanout import deliver
 from tests.support import assert_rows
 
@@ -20,8 +22,7 @@ def test_a_new_log_is_empty_and_a_repeated_number_counts_once(spark, rows, tmp_p
     log = Changelog(spark, str(tmp_path), SCHEMA)
     assert_rows(log.read(), [])
     log.append(rows(("a", 1)), 0)
-    log.append(rows(("b", 2)), 1)
-    log.append(rows(("b", 2)), 1)
+    assert [log.append(rows(("b", amount)), 1) for amount in (2, 3)] == [True, False]
     assert_rows(log.read(), [("a", 1, 0), ("b", 2, 1)])
     assert_rows(log.read([0, 7]), [("a", 1, 0)])
 
@@ -62,6 +63,28 @@ def test_versions_only_rise(spark, rows, tmp_path):
     assert table.version() == 6
 
 
+def test_an_upsert_that_another_writer_overtakes_fails_instead_of_vanishing(spark, rows, tmp_path, monkeypatch):
+    slow, fast = (KeyedFiles(spark, str(tmp_path), SCHEMA, ["name"]) for _ in range(2))
+    seen_at_start = slow.version()
+    monkeypatch.setattr(slow, "version", lambda: seen_at_start)
+    fast.upsert(rows(("a", 1)))
+    with pytest.raises(RuntimeError, match="another writer"):
+        slow.upsert(rows(("b", 2)))
+    assert_rows(fast.read(), [("a", 1)])
+
+
+def test_markers_from_before_the_snapshot_are_not_listed_again(spark, rows, tmp_path, monkeypatch):
+    table = KeyedFiles(spark, str(tmp_path), SCHEMA, ["name"])
+    for shelf in (0, 2, 10):
+        table.upsert(rows((f"shelf {shelf}", 1)), version=(shelf + 1) * ENTRIES_PER_SHELF - 1)
+    table.compact()
+    list_names = Mock(wraps=storage.list_names)
+    monkeypatch.setattr(storage, "list_names", list_names)
+    table.upsert(rows(("shelf 0", 2)))
+    assert_rows(table.read(), [("shelf 0", 2), ("shelf 2", 1), ("shelf 10", 1)])
+    assert {call.args[1].rpartition("/")[2] for call in list_names.call_args_list} == {"commits", "10", "11"}
+
+
 def test_after_a_snapshot_older_changes_can_be_expired(spark, rows, tmp_path):
     table = KeyedFiles(spark, str(tmp_path), SCHEMA, ["name"])
     table.compact()

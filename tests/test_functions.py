@@ -1,4 +1,6 @@
+import json
 from datetime import date, datetime, timezone
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -122,3 +124,33 @@ def test_an_unfit_field_is_null_and_spares_the_others(spark):
     texts = [(f'{{"user_id": {user}, "value": 2, "Value": 3}}'.encode(),) for user in users]
     fields = spark.createDataFrame(texts, "payload binary").select(parse_payload("payload").alias("fields"))
     assert_rows(fields.select("fields.user_id", "fields.value"), [(user, 2) for user in users.values()])
+
+
+def fields_by_python(text: str) -> dict | None:
+    try:
+        fields = json.loads(text)
+    except ValueError:
+        return None
+
+    def integer(name: str) -> int | None:
+        value = fields.get(name)
+        return value if type(value) is int and -(2**31) <= value < 2**31 else None
+
+    time, kind = fields.get("event_time"), fields.get("event_type")
+    return {"user_id": integer("user_id"), "event_time": time, "value": integer("value"), "event_type": kind}
+
+
+def test_plain_payloads_and_all_their_near_misses_read_as_json_does(spark, any_ansi_mode):
+    # Both are made up, and are corrupted on purpose by inserting, replacing or removing one character.
+    plain = [
+        '{"user_id": 987654321, "event_time": "2026-03-02T09:30:00+05:30", "value": -1, "event_type": "play"}',
+        '{"user_id":0,"event_time":"","value":214748364,"event_type":"value: 7"}',
+    ]
+    texts = {
+        text[:place] + character + text[place + replaced :]
+        for text in plain
+        for place, replaced, character in product(range(len(text) + 1), (0, 1), ["", *'07-+.e:,"{}\\ \né٣'])
+    }
+    cases = {text.encode(): fields_by_python(text) for text in texts}
+    parsed = spark.createDataFrame(zip(cases), "payload binary").select("payload", parse_payload("payload"))
+    assert {bytes(given): fields and fields.asDict() for given, fields in parsed.collect()} == cases

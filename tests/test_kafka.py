@@ -103,10 +103,11 @@ def test_a_scratch_topic_is_on_the_brokers_that_the_session_names(spark, topic,
     assert "maxoffsetspertrigger" not in options_of(first.subscribe(str(tmp_path)), tmp_path / "output")
 
 
-def test_records_become_messages_and_partitions_are_split_among_the_tasks(topic):
+def test_records_become_messages_and_long_partitions_are_split_by_size(topic):
     ((partition, offset, arrival, options),) = rows_of(topic.read())
     assert (partition, offset, arrival) == (3, 2**33, at(0))
-    assert json.loads(options) == {"kafka.bootstrap.servers": SERVERS, "subscribe": "plays", "minpartitions": "8"}
+    expected = {"kafka.bootstrap.servers": SERVERS, "subscribe": "plays", "maxrecordsperpartition": "200000"}
+    assert json.loads(options) == expected
 
 
 def test_a_subscription_is_capped_and_pins_its_start(topic, tmp_path):

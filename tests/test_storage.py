@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from clicktide import storage
-from clicktide.runtime import is_single_process, session_settings
+from clicktide.runtime import is_single_process, session_settings, task_count
 from clicktide.sinks.database import embedded_database
 from tests.support import assert_rows
 
@@ -32,6 +32,15 @@ def test_a_cluster_cannot_use_an_embedded_database():
         pass
 
 
+@pytest.mark.parametrize(
+    "settings, expected",
+    [({}, 2), ({"spark.dynamicAllocation.enabled": "true"}, 200), ({"spark.sql.shuffle.partitions": "7"}, 7)],
+)
+def test_a_cluster_that_grows_on_demand_is_not_sized_by_its_first_cores(settings, expected):
+    conf = SimpleNamespace(get=lambda key, default="200": settings.get(key, default))
+    assert task_count(SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(defaultParallelism=2))) == expected
+
+
 def test_materialized_rows_lie_in_the_shared_folder(spark):
     stored = storage.materialize(spark.range(3), "numbers")
     assert all(storage.shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())

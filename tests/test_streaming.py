@@ -10,6 +10,7 @@ from clicktide.operators.activity import WINDOW_KEY, WINDOW_TOTALS_SCHEMA
 from clicktide.operators.messages import usable_events
 from clicktide.plans.streams import stream_progress, stream_rate_limit
 from clicktide.plans.streams_sql import STREAM_WATERMARK
+from clicktide.runtime import session_settings
 from clicktide.sinks.changelog import Changelog, KeyedFiles
 from clicktide.sinks.layouts import ACTIVITY_TABLE
 from clicktide.sinks.relational import RelationalTable
@@ -216,20 +217,31 @@ def test_a_replay_keeps_days_apart_however_many_files_they_have(spark, tmp_path)
     assert list(map(len, batches_of(replay.stream, tmp_path / "checkpoint"))) == [1, 40, 3]
 
 
+def test_a_replayed_day_is_shared_among_tasks_although_one_task_stored_it(spark, tmp_path):
+    messages = spark.range(0, 80_000, 1, 1).withColumn("broker_time", F.lit(at(0)))
+    stream = replay_by_day(messages, f"{tmp_path}/days").stream
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": "8"}):
+        (tasks,) = batches_of(stream.select(F.spark_partition_id()), tmp_path / "checkpoint")
+    assert len(tasks) == 80_000 and max(Counter(tasks).values()) <= 20_000
+
+
 def assert_capped_in_order(delivered: list[tuple], cap: int) -> None:
     sizes = Counter(batch_no for *_, batch_no in delivered)
     assert sorted(sizes) == list(range(len(sizes))) and max(sizes.values()) <= cap
     assert sorted(delivered) == sorted(delivered, key=lambda row: (row[0], row[2], row[1]))
 
 
-def test_a_capped_replay_copes_with_holes_and_uneven_partitions(spark, tmp_path):
-    positions = [(0, n * n * 5000) for n in range(40)] + [(7, 3)] + [(2, -n) for n in range(11)]
+@pytest.mark.parametrize("lone_messages", [1, 30], ids=["few partitions", "more partitions than the cap"])
+def test_a_capped_replay_copes_with_holes_and_uneven_partitions(spark, tmp_path, lone_messages):
+    positions = [(0, n * n * 5000) for n in range(40)] + [(2, -n) for n in range(11)]
+    positions += [(7 + n, 3) for n in range(lone_messages)]
     messages = spark.createDataFrame(positions, "msg_partition int, msg_offset bigint")
     batches = batches_of(replay_capped(messages, f"{tmp_path}/replay", 12).stream, tmp_path / "checkpoint")
     assert sorted(row for batch in batches for row in batch) == sorted(positions)
     assert_capped_in_order([(*row, number) for number, batch in enumerate(batches) for row in batch], 12)
-    with pytest.raises(ValueError, match="one message per partition"):
-        replay_capped(messages, f"{tmp_path}/other", 2)
+    assert len(batches) <= 7
+    with pytest.raises(ValueError, match="at least one message"):
+        replay_capped(messages, f"{tmp_path}/other", 0)
 
 
 @pytest.mark.parametrize("scale, cap", [("sf0.001", 500), ("sf0.01", 1500)])
