@@ -5,7 +5,7 @@ from argparse import ArgumentParser
 from collections.abc import Sequence
 
 import clicktide
-from clicktide.cli import activity, archives, queries, sessions
+from clicktide.cli import activity, archives, models, queries, sessions
 from clicktide.runtime import build_session
 
 COMMANDS = (
@@ -20,11 +20,17 @@ COMMANDS = (
     activity.ingest,
     activity.screen_messages,
     activity.backfill_totals,
+    activity.compact_totals,
     activity.latest_windows,
     archives.read_archive,
     archives.audit_archive,
     archives.compact_archive,
     archives.deduplicate_archive,
+    archives.catch_up_archive,
+    models.predict,
+    models.score_predictions,
+    models.segment_users,
+    models.find_automated_users,
     queries.query,
 )
 

@@ -25,13 +25,18 @@ from clicktide.sinks.layouts import ACTIVITY_TABLE
 from clicktide.sources.serving import DEFAULT_ACTIVITY_TABLE, read_serving_table
 from clicktide.sources.tables import OUTBOX_SCHEMA
 from clicktide.sources.topics import open_topic
+from clicktide.streaming.runner import KeyedOutput
 
 TOTALS = (
-    *table_options(DEFAULT_ACTIVITY_TABLE),
+    *table_options(DEFAULT_ACTIVITY_TABLE, instead=Option("--totals", "keep the totals in this folder, as Parquet")),
     Option("--window-seconds", "length of a window", type=int, default=MINUTE),
 )
 
 
+def _open_totals(spark: SparkSession, args: Namespace) -> KeyedOutput:
+    return consumer.totals_in_files(spark, args.totals) if args.totals else open_table(spark, args, ACTIVITY_TABLE)
+
+
 @command(
     required("--input", "Parquet outbox events"),
     TOPIC,
@@ -47,11 +52,11 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 
 @command(*SUBSCRIPTION, *ARCHIVE, *TOTALS, LATENESS, Option("--quarantine", "also keep unusable messages here"))
 def ingest(spark: SparkSession, args: Namespace) -> None:
-    """Consume a topic: archive every event and keep window totals current in a relational table."""
+    """Consume a topic: archive every event and keep a table of window totals current."""
     consumer.ingest(
         subscribe(spark, args),
         args.archive,
-        open_table(spark, args, ACTIVITY_TABLE),
+        _open_totals(spark, args),
         args.checkpoints,
         args.every,
         grain=args.grain,
@@ -73,7 +78,13 @@ def backfill_totals(spark: SparkSession, args: Namespace) -> None:
     if args.folder and FOLDER_SECONDS[args.grain] % args.window_seconds:
         raise SystemExit("the folder holds only part of some windows, whose stored totals would be lost")
     job = consumer.correct_totals if args.only_differences else consumer.backfill_totals
-    job(read_archived(spark, args), open_table(spark, args, ACTIVITY_TABLE), args.window_seconds)
+    job(read_archived(spark, args), _open_totals(spark, args), args.window_seconds)
+
+
+@command(required("--totals", "folder of the totals"))
+def compact_totals(spark: SparkSession, args: Namespace) -> None:
+    """Snapshot window totals that are kept in a folder, so that readers skip their older changes."""
+    consumer.totals_in_files(spark, args.totals).compact()
 
 
 @command(

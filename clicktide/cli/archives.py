@@ -5,10 +5,11 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from clicktide.cli.declaring import command, required
-from clicktide.cli.shared import ARCHIVE_INPUT, OUTPUT, emit, read_archived
+from clicktide.cli.shared import ARCHIVE, ARCHIVE_INPUT, OUTPUT, TOPIC, emit, read_archived
 from clicktide.jobs import archive_upkeep
 from clicktide.operators.topic_health import offset_faults
 from clicktide.sinks.archive import FOLDER_COLUMNS
+from clicktide.sources.topics import open_topic
 
 TARGET = required("--target", "root folder of the new archive, which must not exist yet")
 
@@ -38,3 +39,10 @@ def compact_archive(spark: SparkSession, args: Namespace) -> None:
 def deduplicate_archive(spark: SparkSession, args: Namespace) -> None:
     """Copy an event archive to a new place with each message once."""
     archive_upkeep.deduplicate(read_archived(spark, args), args.target, args.grain)
+
+
+@command(TOPIC, *ARCHIVE)
+def catch_up_archive(spark: SparkSession, args: Namespace) -> None:
+    """Add the messages of a topic that a compacted or repaired archive lacks."""
+    added = archive_upkeep.catch_up(open_topic(spark, args.topic).read(), args.archive, args.grain)
+    print(f"{added.count()} events added")

@@ -23,14 +23,15 @@ class Option:
 
 
 class OneOf:
-    """Options that exclude each other."""
+    """Options that exclude each other. If one is ``needed``, they cannot all be left out."""
 
-    def __init__(self, *options: Option):
+    def __init__(self, *options: Option, needed: bool = False):
         self.options = options
+        self.needed = needed
 
     def add_to(self, parser) -> None:
         """Make ``parser`` accept any one of them."""
-        group = parser.add_mutually_exclusive_group()
+        group = parser.add_mutually_exclusive_group(required=self.needed)
         for option in self.options:
             option.add_to(group)
 

@@ -4,21 +4,27 @@ import json
 from argparse import Namespace
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from clicktide.cli.declaring import Option, command, required
-from clicktide.cli.shared import LATENESS, SUBSCRIPTION, open_table, subscribe, table_options
-from clicktide.functions.times import MINUTE
+from clicktide.cli.declaring import Option, command, required, switch
+from clicktide.cli.shared import (
+    GAP,
+    LATENESS,
+    SITE_INPUT,
+    SUBSCRIPTION,
+    gap_seconds,
+    open_table,
+    read_site_events,
+    read_site_rows,
+    subscribe,
+    table_options,
+)
 from clicktide.jobs import dashboards, session_export, session_upkeep
 from clicktide.operators.messages import usable_events
 from clicktide.operators.quality import check_site_events
-from clicktide.operators.sessions import SESSION_GAP, as_events
 from clicktide.sinks.layouts import SESSION_TABLE
-from clicktide.sources.tables import SITE_EVENT_SCHEMA
 from clicktide.streaming.runner import run_together
 
-INPUT = required("--input", "Parquet site events")
-GAP = Option("--gap-minutes", "longest pause in a session", type=int, default=SESSION_GAP // MINUTE)
 SESSION_ARCHIVE = required("--archive", "root folder of the session archive")
 SESSION_FILES = required("--sessions", "folder of the session table")
 
@@ -28,14 +34,10 @@ _TABLES_BY_COMMAND = {
 }
 
 
-def _site_events(spark: SparkSession, args: Namespace) -> DataFrame:
-    return spark.read.schema(SITE_EVENT_SCHEMA).parquet(args.input)
-
-
-@command(INPUT, Option("--tolerate", "the largest share of rows that may fail one check", type=float, default=0.05))
+@command(SITE_INPUT, Option("--tolerate", "largest share of rows that may fail one check", type=float, default=0.05))
 def check_events(spark: SparkSession, args: Namespace) -> None:
     """Count the site events that fail each check, and exit with an error if too many do."""
-    checks = check_site_events(_site_events(spark, args)).collect()
+    checks = check_site_events(read_site_rows(spark, args)).collect()
     print(json.dumps({check.check_name: check.failing_rows for check in checks}))
     failed = [check.check_name for check in checks if check.failing_rows > args.tolerate * check.total_rows]
     if failed:
@@ -43,7 +45,7 @@ def check_events(spark: SparkSession, args: Namespace) -> None:
 
 
 @command(
-    INPUT,
+    SITE_INPUT,
     SESSION_ARCHIVE,
     required("--quarantine", "folder for sessions that the table refuses"),
     *table_options("sessions"),
@@ -52,18 +54,17 @@ def check_events(spark: SparkSession, args: Namespace) -> None:
 )
 def export_sessions(spark: SparkSession, args: Namespace) -> None:
     """Build sessions from site events; write them to a dated archive and a relational table."""
-    raw, table = _site_events(spark, args), open_table(spark, args, SESSION_TABLE)
-    gap_seconds = args.gap_minutes * MINUTE
-    report = session_export.export_sessions(raw, args.archive, table, args.quarantine, args.mode, gap_seconds)
+    raw, table = read_site_rows(spark, args), open_table(spark, args, SESSION_TABLE)
+    report = session_export.export_sessions(raw, args.archive, table, args.quarantine, args.mode, gap_seconds(args))
     print(json.dumps(asdict(report)))
 
 
-@command(INPUT, SESSION_FILES, required("--load-no", "counts from 1; each is applied once", type=int), GAP)
+@command(SITE_INPUT, SESSION_FILES, required("--load-no", "counts from 1; each is applied once", type=int), GAP)
 def load_sessions(spark: SparkSession, args: Namespace) -> None:
     """Apply the next load of site events to a session table, continuing open sessions."""
     table = session_upkeep.numbered_session_table(spark, args.sessions)
-    events = as_events(_site_events(spark, args))
-    applied = session_upkeep.load_sessions(events, table, args.load_no, args.gap_minutes * MINUTE)
+    events = read_site_events(spark, args)
+    applied = session_upkeep.load_sessions(events, table, args.load_no, gap_seconds(args))
     print(f"load {args.load_no} {'applied' if applied else 'was applied before'}")
 
 
@@ -72,18 +73,18 @@ def stream_sessions(spark: SparkSession, args: Namespace) -> None:
     """Consume a topic and keep a table of its sessions current, with open sessions and late events."""
     table = session_upkeep.timed_session_table(spark, args.sessions)
     events = usable_events(subscribe(spark, args))
-    checkpoint, gap_seconds = f"{args.checkpoints}/sessions", args.gap_minutes * MINUTE
-    run_together(sessions=lambda: session_upkeep.start_sessions(events, table, checkpoint, args.every, gap_seconds))
+    checkpoint, gap = f"{args.checkpoints}/sessions", gap_seconds(args)
+    run_together(sessions=lambda: session_upkeep.start_sessions(events, table, checkpoint, args.every, gap))
 
 
 @command(*SUBSCRIPTION, SESSION_ARCHIVE, GAP, LATENESS)
 def archive_sessions(spark: SparkSession, args: Namespace) -> None:
     """Consume a topic and append each of its sessions to a dated archive when it is over."""
     events = usable_events(subscribe(spark, args))
-    checkpoint, gap_seconds = f"{args.checkpoints}/closed-sessions", args.gap_minutes * MINUTE
+    checkpoint, gap = f"{args.checkpoints}/closed-sessions", gap_seconds(args)
     run_together(
         sessions=lambda: session_upkeep.start_closed_sessions(
-            events, args.archive, checkpoint, args.every, gap_seconds, args.lateness
+            events, args.archive, checkpoint, args.every, gap, args.lateness
         )
     )
 
@@ -95,14 +96,15 @@ def compact_sessions(spark: SparkSession, args: Namespace) -> None:
 
 
 @command(
-    INPUT,
+    SITE_INPUT,
     required("--dashboard", "folder of the dashboard table"),
+    switch("--only-people", "leave the sessions of automated users out of the dashboard"),
     Option("--sketches", "also keep each date's sketch of users in this folder"),
     GAP,
 )
 def refresh_dashboard(spark: SparkSession, args: Namespace) -> None:
     """Write the daily session figures of site events, replacing the dates they cover."""
-    events = as_events(_site_events(spark, args))
-    dashboards.refresh_session_dashboard(events, args.dashboard, args.gap_minutes * MINUTE)
+    events = read_site_events(spark, args)
+    dashboards.refresh_session_dashboard(events, args.dashboard, gap_seconds(args), args.only_people)
     if args.sketches:
         dashboards.refresh_user_sketches(events, args.sketches)

@@ -5,15 +5,37 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktide.cli.declaring import OneOf, Option, required, switch
+from clicktide.functions.times import MINUTE
+from clicktide.operators.sessions import SESSION_GAP, as_events
 from clicktide.sinks.archive import FOLDER_COLUMNS
 from clicktide.sinks.database import Database
 from clicktide.sinks.layouts import TableLayout
 from clicktide.sinks.relational import DEFAULT_WRITERS, RelationalTable
 from clicktide.sources.archive import read_archive, read_folder, recover_archive
+from clicktide.sources.tables import SITE_EVENT_SCHEMA
 from clicktide.sources.topics import DEFAULT_MAX_MESSAGES, START_POSITIONS, open_topic
 from clicktide.streaming.aggregates import DEFAULT_LATENESS
 from clicktide.streaming.runner import DEFAULT_PERIOD, UNTIL_DONE
 
+SITE_INPUT = required("--input", "Parquet site events")
+GAP = Option("--gap-minutes", "longest pause in a session", type=int, default=SESSION_GAP // MINUTE)
+
+
+def read_site_rows(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The rows that the ``SITE_INPUT`` option names, as they are stored."""
+    return spark.read.schema(SITE_EVENT_SCHEMA).parquet(args.input)
+
+
+def read_site_events(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Those of the rows that have a readable time, as events."""
+    return as_events(read_site_rows(spark, args))
+
+
+def gap_seconds(args: Namespace) -> int:
+    """The ``GAP`` option in seconds."""
+    return args.gap_minutes * MINUTE
+
+
 TOPIC = required("--topic", "kafka://servers/name, or a folder")
 LATENESS = Option("--lateness", "how long to wait for late events", default=DEFAULT_LATENESS)
 
@@ -57,11 +79,12 @@ def read_archived(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_archive(spark, args.archive)
 
 
-def table_options(default_table: str) -> tuple[Option, ...]:
-    """The options of a relational table to write to."""
+def table_options(default_table: str, instead: Option | None = None) -> tuple[Option | OneOf, ...]:
+    """The options of a relational table to write to, and of another output that may be named ``instead``."""
+    database = Option("--database", "JDBC URL of a MySQL or Derby database", required=instead is None)
     return (
-        required("--database", "JDBC URL of a MySQL or Derby database"),
-        Option("--table", "its table, created if missing", default=default_table),
+        database if instead is None else OneOf(database, instead, needed=True),
+        Option("--table", "the table in the database, created if missing", default=default_table),
         Option("--writers", "most connections at a time", type=int, default=DEFAULT_WRITERS),
     )
 

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide import storage
-from clicktide.operators.messages import POSITION
+from clicktide.operators.messages import POSITION, decode, not_archived
 from clicktide.sinks.archive import append_events
+from clicktide.sources.archive import has_commit_log, read_archive
+from clicktide.sources.tables import DECODED_EVENT_SCHEMA
 
 ROWS_PER_FILE = 1_000_000
 
@@ -79,3 +81,18 @@ def deduplicate(archived: DataFrame, target: str, grain: str = "day") -> None:
     """Write each archived message once to ``target``, with the number of ``copies`` that were found."""
     _require_new(archived, target)
     append_events(archived.groupBy(*archived.columns).agg(F.count("*").alias("copies")), target, grain)
+
+
+def catch_up(messages: DataFrame, archive: str, grain: str = "day") -> DataFrame:
+    """Add the events of the messages that an archive lacks, and return them. A second run adds nothing.
+
+    This fills the holes that an audit finds, as far as the topic still has those messages, and brings a compacted
+    or repaired archive up to date.
+    """
+    spark = messages.sparkSession
+    if has_commit_log(spark, archive):
+        raise ValueError(f"a stream writes {archive}, so readers would not see added files; compact it first")
+    archived = read_archive(spark, archive, DECODED_EVENT_SCHEMA)
+    missing = storage.materialize(not_archived(decode(messages), archived), "missing")
+    append_events(missing, archive, grain)
+    return missing

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from clicktide.models.automation import judge_users, without_automated
 from clicktide.operators.audience import daily_user_sketches
 from clicktide.operators.session_reports import daily_summary
 from clicktide.operators.sessions import SESSION_GAP, build_sessions, identified
@@ -13,9 +14,17 @@ def _refresh(rows: DataFrame, path: str, date_column: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def refresh_session_dashboard(events: DataFrame, path: str, gap_seconds: int = SESSION_GAP) -> DataFrame:
-    """Store each date's session, user, bounce and duration figures, and return the whole table."""
-    return _refresh(daily_summary(build_sessions(events, gap_seconds)), path, "session_date")
+def refresh_session_dashboard(
+    events: DataFrame, path: str, gap_seconds: int = SESSION_GAP, only_people: bool = False
+) -> DataFrame:
+    """Store each date's session, user, bounce and duration figures, and return the whole table.
+
+    With ``only_people``, the sessions of users who look automated are left out.
+    """
+    sessions = build_sessions(events, gap_seconds)
+    if only_people:
+        sessions = without_automated(sessions, judge_users(events, gap_seconds=gap_seconds))
+    return _refresh(daily_summary(sessions), path, "session_date")
 
 
 def refresh_user_sketches(events: DataFrame, path: str) -> DataFrame:

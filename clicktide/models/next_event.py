@@ -9,6 +9,7 @@ from clicktide.functions.times import epoch_seconds
 from clicktide.operators.paths import transitions_among
 from clicktide.operators.sequences import link_typed_events
 from clicktide.operators.sessions import SESSION_GAP, slot_no
+from clicktide.operators.skew import join_salted
 from clicktide.storage import materialize
 
 
@@ -21,24 +22,27 @@ def predict_next_events(events: DataFrame, cutoff: datetime, gap_seconds: int =
 
     The prediction is the type's most frequent successor before ``cutoff`` or, for a type not seen by then, the
     most frequent of all. ``next_type`` is the outcome. The model is stored before it is joined, so Spark
-    broadcasts it only if it really is small.
+    broadcasts it only if it really is small. Otherwise the events of frequent types are spread over many tasks.
     """
     linked = link_typed_events(events, gap_seconds)
     # The conditions on slots add nothing to those on seconds, except that Spark can apply them before it sorts.
     cutoff_slot, cutoff_sec = slot_no(gap_seconds, F.lit(cutoff)), epoch_seconds(F.lit(cutoff))
     learning = linked.as_ticks().where((F.col("slot") <= cutoff_slot) & (F.col("second") < cutoff_sec))
     counts = materialize(transitions_among(learning).dropna(), "transitions")
-    favourites = counts.groupBy("from_type").agg(_most_frequent().alias("favourite"))
+    favourites = counts.groupBy(F.col("from_type").alias("event_type")).agg(
+        _most_frequent().alias("favourite"), F.sum("transitions").alias("transitions")
+    )
     overall = counts.groupBy("to_type").agg(F.sum("transitions").alias("transitions")).agg(_most_frequent())
-    return (
+    steps = (
         linked.one_by_one()
         .where((F.col("slot") >= cutoff_slot) & (F.col("prev_second") >= cutoff_sec) & F.col("continues"))
-        .join(favourites, F.col("prev_type") == F.col("from_type"), "left")
         .select(
             "user_id",
             F.col("events_before").alias("event_no"),
             F.col("prev_type").alias("event_type"),
             F.col("event_type").alias("next_type"),
-            F.coalesce("favourite", overall.scalar()).alias("predicted_type"),
         )
     )
+    return join_salted(steps, favourites, "event_type", weight="transitions").select(
+        *steps.columns, F.coalesce("favourite", overall.scalar()).alias("predicted_type")
+    )

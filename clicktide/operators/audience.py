@@ -1,4 +1,4 @@
-"""Figures about users: their histories, the busiest ones, and how many are active or come back."""
+"""Figures about users: their histories, the busiest ones, and how many are active."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -104,17 +104,3 @@ def estimate_active_users(sketches: DataFrame, days: int = 7) -> DataFrame:
         .where(F.col("total_events").isNotNull())
         .withColumn("weekly_users", F.greatest("weekly_users", "daily_users"))
     )
-
-
-def weekly_retention(events: DataFrame) -> DataFrame:
-    """For the users first seen in each week, how many are active in each later one. Weeks start on Monday."""
-    monday = F.next_day(F.date_sub(utc_date("event_time"), 7), "Monday")
-    return (
-        events.select("user_id", monday.alias("week"))
-        .distinct()
-        .withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
-        .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_no"))
-        .agg(F.count("*").alias("active_users"))
-        .withColumn("cohort_size", F.max("active_users").over(Window.partitionBy("cohort_week")))
-        .withColumn("retention", F.col("active_users") / F.col("cohort_size"))
-    )

@@ -1,6 +1,6 @@
 """The archive and table queries in DuckDB SQL."""
 
-from clicktide.plans.inputs_sql import ARCHIVED, STORED_SESSIONS, totals_of, utc
+from clicktide.plans.inputs_sql import ARCHIVED, DECODED, STORED_SESSIONS, instant, totals_of, utc
 
 _ROWS = f"(SELECT * REPLACE ({utc('event_time')} AS event_time) FROM event_archive)"
 
@@ -35,6 +35,17 @@ WINDOW copies_of AS (PARTITION BY msg_partition, msg_offset)
 QUALIFY row_number() OVER copies_of = 1
 """
 
+ARCHIVE_CATCH_UP = f"""
+WITH {DECODED}
+SELECT *, CAST(event_time AS DATE) AS event_date
+FROM (
+    SELECT DISTINCT user_id, event_type, value, event_time, msg_partition, msg_offset FROM {_ROWS}
+    UNION ALL
+    SELECT user_id, event_type, value, {instant("t")}, msg_partition, msg_offset
+    FROM decoded ANTI JOIN event_archive USING (msg_partition, msg_offset)
+)
+"""
+
 SINK_PARQUET = f"WITH {STORED_SESSIONS} SELECT * FROM stored_sessions"
 
 SINK_JDBC_APPEND = SINK_PARQUET

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktide.jobs.dashboards import refresh_user_sketches
-from clicktide.operators import anomalies, audience, conversion, paths
+from clicktide.operators import anomalies, audience, conversion, paths, retention
+from clicktide.operators.sessions import session_spans
 from clicktide.plans.inputs import site_events, visitor_events
 from clicktide.storage import work_folder
 
@@ -31,7 +32,17 @@ def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each week's new users that is active in each later week."""
-    return audience.weekly_retention(visitor_events(spark, data_dir))
+    return retention.weekly_retention(visitor_events(spark, data_dir))
+
+
+def user_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's new, retained, revived and lapsed users, which explain why the audience grew or shrank."""
+    return retention.weekly_lifecycle(visitor_events(spark, data_dir))
+
+
+def session_return_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely a visitor is back within each number of days after a session, to tell when one is lost."""
+    return retention.return_curve(session_spans(visitor_events(spark, data_dir)))
 
 
 def traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

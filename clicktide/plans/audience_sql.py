@@ -51,6 +51,37 @@ FROM weeks JOIN members USING (user_id) JOIN sizes USING (cohort_week)
 GROUP BY cohort_week, monday, cohort_size
 """
 
+USER_LIFECYCLE = f"""
+WITH {SITE},
+weeks AS (SELECT DISTINCT user_id, CAST(date_trunc('week', {instant("t")}) AS DATE) AS week FROM visitors),
+counts AS (
+    SELECT week, count(*) AS active_users, count(*) FILTER (week = first_week) AS new_users,
+           count(*) FILTER (EXISTS (FROM weeks e WHERE e.user_id = w.user_id AND e.week = w.week - 7)) AS retained_users
+    FROM (SELECT *, min(week) OVER (PARTITION BY user_id) AS first_week FROM weeks) w
+    GROUP BY week
+)
+SELECT c.*, c.active_users - c.new_users - c.retained_users AS revived_users,
+       coalesce(before.active_users, 0) - c.retained_users AS lapsed_users
+FROM counts c LEFT JOIN counts before ON before.week = c.week - 7
+"""
+
+SESSION_RETURN_CURVE = f"""
+WITH {VISITOR_SESSIONS},
+spans AS (
+    SELECT max(t) AS left_at, lead(min(t)) OVER (PARTITION BY user_id ORDER BY session_id) AS back_at
+    FROM sessions_events
+    GROUP BY user_id, session_id
+),
+days AS (
+    SELECT (coalesce(back_at, (SELECT max(t) FROM visitors)) - left_at) // 86400 AS days_away, count(*) AS ended,
+           count(back_at) AS returns
+    FROM spans
+    GROUP BY 1
+),
+exposed AS (SELECT days_away, CAST(sum(ended) OVER (ORDER BY days_away DESC) AS BIGINT) AS absences, returns FROM days)
+SELECT *, 1 - product(1 - returns / absences) OVER (ORDER BY days_away) AS returned_share FROM exposed
+"""
+
 CONVERSION_RATES = f"""
 WITH {SITE_SESSIONS}
 SELECT session_date, CASE WHEN session_id = 1 THEN 'new' ELSE 'returning' END AS visitor_kind,

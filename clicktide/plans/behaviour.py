@@ -1,16 +1,18 @@
 """Queries that model the behaviour of site visitors."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clicktide.models.automation import judge_users, without_automated
+from clicktide.jobs.dashboards import refresh_session_dashboard
+from clicktide.models.automation import judge_users
+from clicktide.models.evaluation import scorecard
 from clicktide.models.history import history_features
 from clicktide.models.next_event import predict_next_events
 from clicktide.models.purchases import predict_purchases
 from clicktide.models.returns import predict_returns
 from clicktide.models.segments import segment_users
-from clicktide.operators.session_reports import daily_summary
-from clicktide.operators.sessions import build_sessions
 from clicktide.plans.inputs import midnight, site_events, visitor_events
+from clicktide.storage import work_folder
 
 # The predictions learn from the events before this moment and are made for those from it on.
 CUTOFF = midnight("2026-03-23")
@@ -31,6 +33,17 @@ def predict_session_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_purchases(visitor_events(spark, data_dir), CUTOFF)
 
 
+def prediction_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the return and the purchase predictions did after the cutoff, to know whether to trust them."""
+
+    def outcomes(predictions: DataFrame, name: str) -> DataFrame:
+        return predictions.select(F.lit(name).alias("predicted"), "probability", F.col(name).alias("outcome"))
+
+    returns = outcomes(predict_user_return(spark, data_dir), "returned")
+    purchases = outcomes(predict_session_purchase(spark, data_dir), "purchased")
+    return scorecard(returns.union(purchases), "outcome", by=["predicted"])
+
+
 def predict_next_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted and the actual successor of each event after the cutoff."""
     return predict_next_events(visitor_events(spark, data_dir), CUTOFF)
@@ -48,5 +61,4 @@ def detect_automated_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def human_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily session and bounce figures without the sessions of automated users."""
-    events = site_events(spark, data_dir)
-    return daily_summary(without_automated(build_sessions(events), judge_users(events)))
+    return refresh_session_dashboard(site_events(spark, data_dir), work_folder(spark, "dashboard"), only_people=True)

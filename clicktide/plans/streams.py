@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clicktide.functions.times import HOUR, utc_date
-from clicktide.jobs.ingest import correct_totals, ingest
+from clicktide.jobs.ingest import correct_totals, ingest, totals_in_files
 from clicktide.jobs.messaging import publish, verify_archived
 from clicktide.jobs.session_upkeep import start_closed_sessions, start_sessions, timed_session_table
 from clicktide.operators.activity import WINDOW_KEY, WINDOW_MEASURES, WINDOW_TOTALS_SCHEMA
@@ -112,7 +112,7 @@ def source_kafka(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run archive and totals side by side on files. Returns each date's archived and totalled events."""
     folder = work_folder(spark, "fanout")
-    totals = KeyedFiles(spark, f"{folder}/totals", WINDOW_TOTALS_SCHEMA, WINDOW_KEY)
+    totals = totals_in_files(spark, f"{folder}/totals")
     ingest(_backlog(spark, data_dir), f"{folder}/archive", totals, f"{folder}/checkpoints", UNTIL_DONE)
     archived = read_archive(spark, f"{folder}/archive", DAILY_EVENT_SCHEMA)
     both = archived.select("event_date", F.lit(1).alias("archived"), F.lit(0).alias("totalled")).union(
@@ -220,7 +220,7 @@ def stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each daily micro-batch of the totals job: its input, watermark, state and time, to size and watch the job."""
     folder = work_folder(spark, "progress")
     replay = _day_by_day(spark, data_dir)
-    table = KeyedFiles(spark, f"{folder}/table", WINDOW_TOTALS_SCHEMA, WINDOW_KEY)
+    table = totals_in_files(spark, f"{folder}/table")
     # Spark must remember every day's batch and the closing one, with room for its reports of being idle.
     with session_settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": str(len(replay.labels) + 10)}):
         totals = live_window_totals(usable_events(replay.stream))
@@ -241,7 +241,7 @@ def stream_update_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the consumer day by day, then correct its totals from its archive. Returns the corrected windows."""
     folder = work_folder(spark, "correction")
-    totals = KeyedFiles(spark, f"{folder}/totals", WINDOW_TOTALS_SCHEMA, WINDOW_KEY)
+    totals = totals_in_files(spark, f"{folder}/totals")
     ingest(_day_by_day(spark, data_dir).stream, f"{folder}/archive", totals, f"{folder}/checkpoints", UNTIL_DONE)
     return correct_totals(read_archive(spark, f"{folder}/archive", DAILY_EVENT_SCHEMA), totals)
 

@@ -15,6 +15,11 @@ def _reader(spark: SparkSession, schema: str | None) -> DataFrameReader:
     return spark.read.schema(schema) if schema else spark.read
 
 
+def has_commit_log(spark: SparkSession, path: str) -> bool:
+    """Whether a stream writes this archive, so that readers only see the files that the stream has recorded."""
+    return storage.exists(spark, f"{path}/_spark_metadata")
+
+
 def read_archive(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """All rows of an archive. If a stream wrote it, only the files in its commit log count.
 
@@ -30,7 +35,7 @@ def read_folder(
     if not storage.list_names(spark, path):
         return spark.createDataFrame([], DAILY_EVENT_SCHEMA)
     folder = f"{path}/{folder_column}={value}"
-    if storage.exists(spark, folder) and not storage.exists(spark, f"{path}/_spark_metadata"):
+    if storage.exists(spark, folder) and not has_commit_log(spark, path):
         return spark.read.option("basePath", path).parquet(folder)
     # A stream's folder may hold files of failed writes, so the way in is the commit log at the root.
     archive = read_archive(spark, path)

@@ -4,7 +4,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from clicktide.jobs.archive_upkeep import compact, count_files, deduplicate, describe_folders
+from clicktide.jobs.archive_upkeep import catch_up, compact, count_files, deduplicate, describe_folders
 from clicktide.operators.messages import decode
 from clicktide.sinks.archive import FOLDER_COLUMNS, append_events
 from clicktide.sources.archive import DAILY_EVENT_SCHEMA, read_archive, read_folder, recover_archive
@@ -98,3 +98,18 @@ def test_a_failed_compaction_leaves_the_archive_as_it_was(spark, events, tmp_pat
     with pytest.raises(FileExistsError):
         compact(old, f"{tmp_path}/old")
     assert files_under(tmp_path / "old") == stored
+
+
+def test_catching_up_fills_holes_once_and_changes_no_stored_file(spark, tmp_path):
+    messages = make_messages(spark, [payload(0), payload(0), None, payload(90_000), payload(5)])
+    append_events(decode(messages).where("msg_offset IN (0, 3)"), str(tmp_path))
+    stored = {path: time for path, time in files_under(tmp_path).items() if path.endswith(".parquet")}
+    assert_rows(catch_up(messages, str(tmp_path)).select("msg_offset"), [(1,), (2,), (4,)])
+    assert catch_up(messages, str(tmp_path)).isEmpty()
+    assert_same(read_archive(spark, str(tmp_path)).drop("event_date"), decode(messages))
+    assert stored.items() <= files_under(tmp_path).items()
+
+
+def test_a_streams_archive_is_not_caught_up_behind_its_commit_log(spark, crashed_archive):
+    with pytest.raises(ValueError, match="a stream writes"):
+        catch_up(make_messages(spark, [None], first_offset=2), str(crashed_archive))

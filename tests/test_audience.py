@@ -5,7 +5,8 @@ from statistics import fmean
 
 import pytest
 
-from clicktide.operators import anomalies, audience, conversion, paths
+from clicktide.operators import anomalies, audience, conversion, paths, retention
+from clicktide.operators.sessions import session_spans
 from clicktide.plans.audience import conversion_likelihood
 from clicktide.plans.audience_sql import EVENT_TRANSITIONS
 from tests import brute_force
@@ -54,11 +55,26 @@ def test_retention_weeks_start_on_monday(spark):
     rows = [("a", "x", -1), ("a", "x", 0), ("b", "x", -7 * DAY), ("b", "x", 14 * DAY), ("c", "x", 7 * DAY - 1)]
     earlier, later = date(2026, 2, 23), date(2026, 3, 2)
     assert_rows(
-        audience.weekly_retention(make_events(spark, rows)),
+        retention.weekly_retention(make_events(spark, rows)),
         [(earlier, 0, 2, 2, 1.0), (earlier, 1, 1, 2, 0.5), (earlier, 3, 1, 2, 0.5), (later, 0, 1, 1, 1.0)],
     )
 
 
+def test_lifecycle_follows_users_across_a_silent_week(spark):
+    weeks = {"steady": [0, 0, 1, 3, 4], "once": [0], "": [1, 4], "late": [3]}
+    rows = [(user, None, week * 7 * DAY) for user, numbers in weeks.items() for week in numbers]
+    counts = {0: (2, 2, 0, 0, 0), 1: (2, 1, 1, 0, 1), 3: (2, 1, 0, 1, 0), 4: (2, 0, 1, 1, 1)}
+    expected = [(at(week * 7 * DAY).date(), *users) for week, users in counts.items()]
+    assert_rows(retention.weekly_lifecycle(make_events(spark, rows)), expected)
+
+
+def test_the_return_curve_counts_an_open_absence_only_while_it_was_watched(spark):
+    visits = {"quick": [0, DAY - 1], "slow": [0, 0, 3 * DAY], "recent": [2 * DAY]}
+    events = make_events(spark, [(user, "view", second) for user, seconds in visits.items() for second in seconds])
+    expected = [(0, 5, 1, 0.2), (1, 3, 0, 0.2), (2, 2, 0, 0.2), (3, 1, 1, 1.0)]
+    assert_rows(retention.return_curve(session_spans(events)), expected)
+
+
 def depth_of(session: brute_force.Session) -> int:
     reached = session.start
     for depth, step in enumerate(conversion.PURCHASE_FUNNEL):

@@ -3,8 +3,9 @@ import json
 import pytest
 
 from clicktide import cli
+from clicktide.jobs.ingest import totals_in_files
 from clicktide.jobs.session_upkeep import numbered_session_table, timed_session_table
-from clicktide.plans import sessions_sql, streams_sql
+from clicktide.plans import behaviour_sql, sessions_sql, streams_sql
 from clicktide.plans.catalog import all_queries
 from clicktide.sources.serving import read_serving_table
 from tests.support import assert_same, rows_of, run_sql, tables_at
@@ -82,6 +83,53 @@ def test_the_topic_and_archive_commands(spark, run, database, data_dir, tmp_path
     assert not closed.isEmpty() and closed.exceptAll(sessions.select(closed.columns)).isEmpty()
 
 
+def test_the_consumer_can_do_without_a_database(spark, run, data_dir, tmp_path):
+    topic, archive, totals = (str(tmp_path / name) for name in ("topic", "archive", "totals"))
+    stream = {"topic": topic, "checkpoints": tmp_path / "checkpoints", "start_from": "earliest", "until_done": True}
+    outbox = f"{data_dir}/outbox_events.parquet"
+    run("publish", input=outbox, topic=topic)
+    with pytest.raises(SystemExit, match="2"):
+        run("ingest", archive=archive, **stream)
+    run("ingest", archive=archive, totals=totals, **stream)
+    run("compact-totals", totals=totals)
+    run("backfill-totals", archive=archive, totals=totals, only_differences=True)
+    assert_same(totals_in_files(spark, totals).read(), run_sql(streams_sql.PUBLISH_CONSUME_ROUNDTRIP, data_dir))
+
+    run("compact-archive", archive=archive, target=tmp_path / "compact")
+    run("publish", input=outbox, topic=topic)
+    printed = [run("catch-up-archive", topic=topic, archive=tmp_path / "compact") for _ in range(2)]
+    assert printed == [f"{spark.read.parquet(outbox).count()} events added\n", "0 events added\n"]
+
+
+def test_the_model_commands(spark, run, data_dir, tmp_path):
+    events = f"{data_dir}/site_events.parquet"
+
+    def output_of(*words, **options):
+        run(*words, output=tmp_path / words[-1], **options)
+        return spark.read.parquet(str(tmp_path / words[-1]))
+
+    statements = {
+        "returns": behaviour_sql.RETURN_OUTCOMES,
+        "purchases": behaviour_sql.PURCHASE_OUTCOMES,
+        "next-events": behaviour_sql.NEXT_EVENT_OUTCOMES,
+    }
+    outcomes = {what: run_sql(sql, data_dir) for what, sql in statements.items()}
+    for what, expected in outcomes.items():
+        predictions = output_of("predict", what, input=events, cutoff="2026-03-23")
+        assert_same(predictions.select(expected.column_names), expected)
+    score = output_of("score-predictions", predictions=tmp_path / "returns", outcome="returned").first()
+    assert score.predictions == outcomes["returns"].num_rows
+    assert output_of("segment-users", input=events, segments=3).select("segment").distinct().count() == 3
+
+    (automated,) = output_of("find-automated-users", input=events).collect()
+    run("refresh-dashboard", input=events, dashboard=tmp_path / "all")
+    run("refresh-dashboard", input=events, dashboard=tmp_path / "people", only_people=True)
+    everyone, people = (
+        spark.read.parquet(f"{tmp_path}/{name}").groupBy().sum("total_events").first()[0] for name in ("all", "people")
+    )
+    assert everyone - people == automated.total_events
+
+
 def test_a_query_is_shown_or_written(spark, run, data_dir, tmp_path):
     assert "click_count" in run("query", "count_filtered", data_dir=data_dir)
     run("query", "session_bounce", data_dir=data_dir, output=tmp_path / "result")

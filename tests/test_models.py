@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicktide.models.automation import judge_users, without_automated
+from clicktide.models.evaluation import scorecard
 from clicktide.models.history import history_features
 from clicktide.models.logistic import fit_probability
 from clicktide.models.next_event import predict_next_events
@@ -99,6 +100,28 @@ def test_purchase_prediction_beats_the_prior_share_without_seeing_the_future(spa
     assert_same(blind.select(columns), result.where(F.col("session_start") <= now).select(columns))
 
 
+@pytest.mark.parametrize(
+    "rows, expected",
+    [
+        ([(0.0, 0), (0.5, 0), (0.5, 1), (1.0, 1), (None, 1), (0.9, None)], (4, 0.5, 0.5, 0.125, 0.25, 0.875)),
+        ([(0.25, 1), (0.25, 1)], (2, 1.0, 0.25, 0.5625, 0.0, None)),
+        ([], (0, None, None, None, None, None)),
+    ],
+)
+def test_a_scorecard_halves_ties_and_needs_both_outcomes_to_rank(spark, rows, expected):
+    assert_rows(scorecard(spark.createDataFrame(rows, "probability double, bought int"), "bought"), [expected])
+
+
+def test_the_sample_scorecard_matches_a_calculation_over_all_rows(spark, data_dir):
+    scores = {row.predicted: row for row in behaviour.prediction_scorecard(spark, data_dir).collect()}
+    queries = {"returned": behaviour.predict_user_return, "purchased": behaviour.predict_session_purchase}
+    for outcome, query in queries.items():
+        table, score = query(spark, data_dir).toArrow().to_pandas(), scores[outcome]
+        assert score.predictions == len(table)
+        assert score.squared_error == pytest.approx(((table.probability - table[outcome]) ** 2).mean())
+        assert score.auc == pytest.approx(area_under_curve(table[outcome], table.probability), abs=0.001)
+
+
 def test_successions_match_brute_force(spark):
     since, numbers, expected = 1_000_123, Counter(), []
     for session in brute_force.sessions(ROWS):

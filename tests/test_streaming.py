@@ -4,9 +4,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from clicktide.jobs.ingest import correct_totals, ingest
+from clicktide.jobs.ingest import correct_totals, ingest, totals_in_files
 from clicktide.jobs.session_upkeep import start_closed_sessions, start_sessions, timed_session_table
-from clicktide.operators.activity import WINDOW_KEY, WINDOW_TOTALS_SCHEMA
 from clicktide.operators.messages import usable_events
 from clicktide.plans.streams import stream_progress, stream_rate_limit
 from clicktide.plans.streams_sql import STREAM_WATERMARK
@@ -110,7 +109,7 @@ def test_the_consumer_resumes_survives_a_replay_and_is_corrected_from_its_archiv
 
 def test_the_consumer_logs_the_batches_of_both_outputs(spark, feed, tmp_path, caplog):
     caplog.set_level("INFO", "clicktide")
-    totals = KeyedFiles(spark, f"{tmp_path}/totals", WINDOW_TOTALS_SCHEMA, WINDOW_KEY)
+    totals = totals_in_files(spark, f"{tmp_path}/totals")
     feed.send(payload(10), payload(200), None)
     ingest(feed.messages(), f"{tmp_path}/archive", totals, str(feed.checkpoints), UNTIL_DONE)
     latest = dict(record.args for record in caplog.records if record.name.startswith("clicktide"))
@@ -119,7 +118,7 @@ def test_the_consumer_logs_the_batches_of_both_outputs(spark, feed, tmp_path, ca
 
 
 def test_the_consumer_quarantines_each_unusable_message_once(spark, feed, tmp_path):
-    totals = KeyedFiles(spark, f"{tmp_path}/totals", WINDOW_TOTALS_SCHEMA, WINDOW_KEY)
+    totals = totals_in_files(spark, f"{tmp_path}/totals")
     quarantine = f"{tmp_path}/quarantine"
     # These payloads are made up, and broken on purpose.
     for broken in (b"\xff", b"{}"):
