@@ -32,6 +32,7 @@ COMMANDS = (
     models.segment_users,
     models.find_automated_users,
     queries.query,
+    queries.sql,
 )
 
 

@@ -1,4 +1,4 @@
-"""The command that runs the ready-made queries."""
+"""The commands that answer questions: the ready-made queries, and any SQL."""
 
 from argparse import Namespace
 
@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from clicktide.cli.declaring import Option, command, required
 from clicktide.cli.shared import OUTPUT, emit
+from clicktide.operators.basics import ask_sql
 from clicktide.plans.catalog import all_queries, describe_queries
 
 
@@ -18,3 +19,13 @@ from clicktide.plans.catalog import all_queries, describe_queries
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a folder of tables. Its help lists them all."""
     emit(all_queries()[args.name](spark, args.data_dir), args)
+
+
+@command(
+    Option("statement", "the question in Spark SQL"),
+    required("--view", "a Parquet table to ask; may be repeated", nargs=2, metavar=("NAME", "PATH"), action="append"),
+    *OUTPUT,
+)
+def sql(spark: SparkSession, args: Namespace) -> None:
+    """Answer SQL over archives and other Parquet tables."""
+    emit(ask_sql(args.statement, {name: spark.read.parquet(path) for name, path in args.view}), args)

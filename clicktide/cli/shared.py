@@ -13,7 +13,7 @@ from clicktide.sinks.layouts import TableLayout
 from clicktide.sinks.relational import DEFAULT_WRITERS, RelationalTable
 from clicktide.sources.archive import read_archive, read_folder, recover_archive
 from clicktide.sources.tables import SITE_EVENT_SCHEMA
-from clicktide.sources.topics import DEFAULT_MAX_MESSAGES, START_POSITIONS, open_topic
+from clicktide.sources.topics import DEFAULT_MAX_MESSAGES, KAFKA_COLUMNS, START_POSITIONS, open_topic
 from clicktide.streaming.aggregates import DEFAULT_LATENESS
 from clicktide.streaming.runner import DEFAULT_PERIOD, UNTIL_DONE
 
@@ -70,13 +70,15 @@ ARCHIVE_INPUT = (
 
 
 def read_archived(spark: SparkSession, args: Namespace) -> DataFrame:
-    """The events that the ``ARCHIVE_INPUT`` options describe."""
+    """The events that the ``ARCHIVE_INPUT`` options describe. Their positions may be stored under Kafka's names."""
     folder_column = FOLDER_COLUMNS[args.grain]
     if args.recover:
-        return recover_archive(spark, args.archive, folder_column=folder_column)
-    if args.folder:
-        return read_folder(spark, args.archive, args.folder, folder_column)
-    return read_archive(spark, args.archive)
+        archived = recover_archive(spark, args.archive, folder_column=folder_column)
+    elif args.folder:
+        archived = read_folder(spark, args.archive, args.folder, folder_column)
+    else:
+        archived = read_archive(spark, args.archive)
+    return archived.withColumnsRenamed({name: KAFKA_COLUMNS[name] for name in ("partition", "offset")})
 
 
 def table_options(default_table: str, instead: Option | None = None) -> tuple[Option | OneOf, ...]:

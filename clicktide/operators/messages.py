@@ -16,6 +16,7 @@ from clicktide.functions.times import (
 
 # What identifies a message in its topic.
 POSITION = ("msg_partition", "msg_offset")
+POSITION_SCHEMA = "msg_partition int, msg_offset bigint"
 
 # The longest event type that the serving table stores, in characters.
 MAX_TYPE_LENGTH = 50
@@ -99,4 +100,4 @@ def each_message_once(archived: DataFrame) -> DataFrame:
 
 def not_archived(events: DataFrame, archived: DataFrame) -> DataFrame:
     """The events whose position is nowhere in the archive."""
-    return events.join(archived.select(*POSITION).distinct(), list(POSITION), "left_anti")
+    return events.join(archived.select(*POSITION).distinct(), list(POSITION), "left_anti").select(*events.columns)

@@ -4,6 +4,7 @@ The work of a shuffle is thought of as ten equal *lanes* per task. A key is *hot
 so there are always fewer hot keys than lanes, however large the table is.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -54,6 +55,11 @@ def join_salted(rows: DataFrame, facts: DataFrame, key: str, weight: str) -> Dat
     return joined.drop("_dealt_to", "_key", "_lanes", "_lane")
 
 
+def balanced_width(positions: int) -> int:
+    """The width at which this many consecutive positions make as many slices as each slice has positions."""
+    return math.isqrt(positions) + 1
+
+
 def with_running(
     rows: DataFrame,
     name: str,

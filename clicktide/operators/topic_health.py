@@ -11,11 +11,9 @@ from clicktide.functions.payloads import PAYLOAD_FIELDS, payload_keys
 from clicktide.functions.times import HOUR, MINUTE, epoch_seconds, floor_time, period_no, utc_date
 from clicktide.operators.messages import POSITION, payload_bytes
 from clicktide.operators.quantiles import estimate_percentiles
-from clicktide.operators.skew import with_running
+from clicktide.operators.skew import balanced_width, with_running
 from clicktide.storage import materialize
 
-OFFSETS_PER_BLOCK = 65_536
-
 
 def hourly_load(messages: DataFrame) -> DataFrame:
     """Messages, bytes, offset range, busiest ten seconds and share of the hour for each partition and hour."""
@@ -149,15 +147,17 @@ def _findings(runs: DataFrame, report_run: Column, report_hole: Column) -> DataF
     return runs.select("msg_partition", F.inline(F.array_compact(found)))
 
 
-def offset_faults(archived: DataFrame, offsets_per_block: int = OFFSETS_PER_BLOCK) -> DataFrame:
+def offset_faults(archived: DataFrame, offsets_per_block: int | None = None) -> DataFrame:
     """The longest runs of offsets that are ``missing`` from an archive or ``repeated`` in it.
 
     Blocks of offsets are checked in parallel. Only the first and the last run of each block can be affected
-    by its neighbours, so only those two are compared across the whole partition.
+    by its neighbours, so only those two are compared across the whole partition. By default the blocks grow with
+    the root of the archive's size, which keeps both steps to about a million rows per task at a trillion events.
     """
+    width = offsets_per_block or balanced_width(archived.count())
 
     def block(offset: str) -> Column:
-        return period_no(offset, offsets_per_block)
+        return period_no(offset, width)
 
     offsets = (
         archived.groupBy(*POSITION)

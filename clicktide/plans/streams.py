@@ -12,7 +12,7 @@ from clicktide.jobs.ingest import correct_totals, ingest, totals_in_files
 from clicktide.jobs.messaging import publish, verify_archived
 from clicktide.jobs.session_upkeep import start_closed_sessions, start_sessions, timed_session_table
 from clicktide.operators.activity import WINDOW_KEY, WINDOW_MEASURES, WINDOW_TOTALS_SCHEMA
-from clicktide.operators.messages import POSITION, decode, usable_events
+from clicktide.operators.messages import POSITION, POSITION_SCHEMA, decode, usable_events
 from clicktide.plans.inputs import midnight
 from clicktide.plans.outputs import served_totals
 from clicktide.runtime import session_settings
@@ -36,8 +36,6 @@ SUBSCRIPTION_TIME = midnight("2026-03-27")
 # A backlog that is too large for the default cap is worked off in about this many micro-batches.
 BACKLOG_BATCHES = 8
 
-_POSITION_SCHEMA = "msg_partition int, msg_offset bigint"
-
 
 def _backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "topic_messages")
@@ -166,7 +164,7 @@ def stream_start_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = work_folder(spark, "subscribers")
     topic = FolderTopic(spark, f"{folder}/topic")
-    logs = {start: Changelog(spark, f"{folder}/{start}/log", _POSITION_SCHEMA) for start in START_POSITIONS}
+    logs = {start: Changelog(spark, f"{folder}/{start}/log", POSITION_SCHEMA) for start in START_POSITIONS}
 
     def subscribe(start_from: str) -> StreamingQuery:
         checkpoints = f"{folder}/{start_from}/checkpoints"
@@ -187,7 +185,7 @@ def stream_rate_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     positions = read_table(spark, data_dir, "topic_messages").select(*POSITION)
     cap = max(DEFAULT_MAX_MESSAGES, math.ceil(positions.count() / BACKLOG_BATCHES))
     replay = replay_capped(positions, f"{work_folder(spark, 'replay')}/batches", cap)
-    return _all_batches(replay.stream, _POSITION_SCHEMA)
+    return _all_batches(replay.stream, POSITION_SCHEMA)
 
 
 def foreach_batch(spark: SparkSession, data_dir: str) -> DataFrame:

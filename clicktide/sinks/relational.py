@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktide.runtime import is_single_process
 from clicktide.sinks.database import Database, embedded_database
 from clicktide.sinks.layouts import Field, TableLayout
 
@@ -94,6 +95,8 @@ class RelationalTable:
 def scratch_table(spark: SparkSession, layout: TableLayout) -> Iterator[RelationalTable]:
     """A new, empty table for the block: in the database that the session names, else in an embedded one."""
     url = spark.conf.get(DATABASE_SETTING, None)
+    if not url and not is_single_process(spark):
+        raise RuntimeError(f"set {DATABASE_SETTING} to a database that every executor can reach")
     with nullcontext(Database.from_environment(spark, url)) if url else embedded_database(spark) as database:
         table = RelationalTable(database, f"clicktide_scratch_{uuid.uuid4().hex}", layout).create_if_missing()
         try:

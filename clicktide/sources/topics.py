@@ -18,6 +18,8 @@ from clicktide.operators.layout import number_rows
 from clicktide.sources.tables import MESSAGE_SCHEMA
 
 KAFKA_FORMAT = "kafka"
+# Kafka's names for the parts of a message, and this library's.
+KAFKA_COLUMNS = {"partition": "msg_partition", "offset": "msg_offset", "timestamp": "broker_time", "value": "payload"}
 BROKERS_SETTING = "spark.clicktide.kafka.servers"
 DEFAULT_PARTITIONS = 6
 DEFAULT_MAX_MESSAGES = 500
@@ -54,12 +56,8 @@ class KafkaTopic:
 
     def _messages(self, reader, **options) -> DataFrame:
         connected = reader.format(KAFKA_FORMAT).option("kafka.bootstrap.servers", self.servers)
-        return connected.load(subscribe=self.name, maxRecordsPerPartition=MESSAGES_PER_TASK, **options).select(
-            F.col("partition").alias("msg_partition"),
-            F.col("offset").alias("msg_offset"),
-            F.col("timestamp").alias("broker_time"),
-            F.col("value").alias("payload"),
-        )
+        records = connected.load(subscribe=self.name, maxRecordsPerPartition=MESSAGES_PER_TASK, **options)
+        return records.select(*KAFKA_COLUMNS).withColumnsRenamed(KAFKA_COLUMNS)
 
     def read(self) -> DataFrame:
         """All messages that the topic retains."""

@@ -7,8 +7,9 @@ from clicktide.sinks.database import embedded_database
 @pytest.fixture(scope="session")
 def spark():
     # A zone with a fractional offset and a clock change in March shows up any reliance on UTC sessions.
+    # Each task has two attempts, so that tests can lose one.
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.driver.memory", "4g")

@@ -5,10 +5,12 @@ import pytest
 from clicktide import cli
 from clicktide.jobs.ingest import totals_in_files
 from clicktide.jobs.session_upkeep import numbered_session_table, timed_session_table
+from clicktide.operators.messages import decode
 from clicktide.plans import behaviour_sql, sessions_sql, streams_sql
 from clicktide.plans.catalog import all_queries
+from clicktide.sinks.archive import append_events
 from clicktide.sources.serving import read_serving_table
-from tests.support import assert_same, rows_of, run_sql, tables_at
+from tests.support import assert_same, make_messages, payload, rows_of, run_sql, tables_at
 
 
 @pytest.fixture
@@ -136,6 +138,22 @@ def test_a_query_is_shown_or_written(spark, run, data_dir, tmp_path):
     assert_same(spark.read.parquet(f"{tmp_path}/result"), run_sql(sessions_sql.SESSION_BOUNCE, data_dir))
 
 
+def test_sql_is_answered_over_named_views(spark, run, data_dir, tmp_path):
+    statement = "SELECT event_type, count(*) AS cnt FROM event_archive GROUP BY event_type"
+    run("sql", statement, "--view", "event_archive", f"{data_dir}/event_archive.parquet", output=tmp_path / "answer")
+    assert_same(spark.read.parquet(f"{tmp_path}/answer"), run_sql(statement, data_dir))
+
+
+def test_an_archive_by_second_with_kafkas_column_names_is_audited_and_compacted(spark, run, tmp_path):
+    events = decode(make_messages(spark, map(payload, range(3)))).where("msg_offset != 1")
+    renamed = events.withColumnsRenamed({"msg_partition": "partition", "msg_offset": "offset"})
+    append_events(renamed, f"{tmp_path}/old", "second")
+    run("audit-archive", archive=tmp_path / "old", grain="second", output=tmp_path / "faults")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/faults")) == [(0, 1, 1, "missing", 0)]
+    run("compact-archive", archive=tmp_path / "old", grain="second", target=tmp_path / "new")
+    assert_same(spark.read.parquet(f"{tmp_path}/new"), events)
+
+
 def test_too_many_faulty_events_fail_the_check(run, data_dir):
     events = f"{data_dir}/site_events.parquet"
     expected = {name: failing for name, failing, _ in rows_of(run_sql(sessions_sql.SITE_EVENT_QUALITY, data_dir))}

@@ -5,6 +5,8 @@ import pytest
 from clicktide import storage
 from clicktide.runtime import is_single_process, session_settings, task_count
 from clicktide.sinks.database import embedded_database
+from clicktide.sinks.layouts import SESSION_TABLE
+from clicktide.sinks.relational import DATABASE_SETTING, scratch_table
 from tests.support import assert_rows
 
 
@@ -30,6 +32,8 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_a_cluster_cannot_use_an_embedded_database():
     with pytest.raises(RuntimeError, match="cannot reach an embedded database"), embedded_database(session_on("yarn")):
         pass
+    with pytest.raises(RuntimeError, match=DATABASE_SETTING), scratch_table(session_on("yarn"), SESSION_TABLE):
+        pass
 
 
 @pytest.mark.parametrize(
