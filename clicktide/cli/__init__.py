@@ -22,6 +22,7 @@ COMMANDS = (
     activity.backfill_totals,
     activity.compact_totals,
     activity.latest_windows,
+    activity.audit_totals,
     archives.read_archive,
     archives.audit_archive,
     archives.compact_archive,

@@ -9,8 +9,10 @@ from clicktide.cli.shared import (
     ARCHIVE,
     ARCHIVE_INPUT,
     LATENESS,
+    OUTPUT,
     SUBSCRIPTION,
     TOPIC,
+    emit,
     open_table,
     read_archived,
     subscribe,
@@ -22,14 +24,19 @@ from clicktide.jobs import messaging
 from clicktide.operators import activity
 from clicktide.sinks.archive import FOLDER_SECONDS
 from clicktide.sinks.layouts import ACTIVITY_TABLE
-from clicktide.sources.serving import DEFAULT_ACTIVITY_TABLE, read_serving_table
+from clicktide.sources.serving import DEFAULT_ACTIVITY_TABLE, read_latest_windows, read_serving_table
 from clicktide.sources.tables import OUTBOX_SCHEMA
 from clicktide.sources.topics import open_topic
 from clicktide.streaming.runner import KeyedOutput
 
+WINDOW = Option("--window-seconds", "length of a window", type=int, default=MINUTE)
+SERVING_TABLE = (
+    required("--source", "JDBC URL of the serving table's database, or a Parquet copy of the table"),
+    Option("--table", "the table, if in a database", default=DEFAULT_ACTIVITY_TABLE),
+)
 TOTALS = (
     *table_options(DEFAULT_ACTIVITY_TABLE, instead=Option("--totals", "keep the totals in this folder, as Parquet")),
-    Option("--window-seconds", "length of a window", type=int, default=MINUTE),
+    WINDOW,
 )
 
 
@@ -87,12 +94,15 @@ def compact_totals(spark: SparkSession, args: Namespace) -> None:
     consumer.totals_in_files(spark, args.totals).compact()
 
 
-@command(
-    required("--source", "JDBC URL, or Parquet"),
-    Option("--table", "the table, if in a database", default=DEFAULT_ACTIVITY_TABLE),
-    Option("--rows", "how many rows to show", type=int, default=10),
-)
+@command(*SERVING_TABLE, Option("--rows", "how many rows to show", type=int, default=10))
 def latest_windows(spark: SparkSession, args: Namespace) -> None:
     """Show the serving table's latest windows."""
-    totals = read_serving_table(spark, args.source, args.table)
-    activity.latest_windows(totals, args.rows).show(args.rows, truncate=False)
+    read_latest_windows(spark, args.source, args.table, args.rows).show(args.rows, truncate=False)
+
+
+@command(*ARCHIVE_INPUT, *SERVING_TABLE, WINDOW, *OUTPUT)
+def audit_totals(spark: SparkSession, args: Namespace) -> None:
+    """Compare the serving table with a recount from an event archive, date by date."""
+    counted = activity.recount(read_archived(spark, args), args.window_seconds)
+    audit = activity.daily_audit(counted, read_serving_table(spark, args.source, args.table))
+    emit(audit.orderBy("window_date", ascending=False), args)

@@ -1,11 +1,15 @@
-"""Read back what a query's job has written."""
+"""Read back what a query's job or stream has written."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.operators.activity import WINDOW_KEY, WINDOW_MEASURES
+from clicktide.sinks.changelog import Changelog, KeyedFiles
 from clicktide.sinks.relational import RelationalTable
-from clicktide.storage import materialize
+from clicktide.storage import materialize, work_folder
+from clicktide.streaming.runner import UNTIL_DONE, start_handler, start_upserts
 
 
 def served_totals(table: RelationalTable, started_as: DataFrame | None = None) -> DataFrame:
@@ -18,3 +22,19 @@ def served_totals(table: RelationalTable, started_as: DataFrame | None = None) -
     served = materialize(table.read().select(*WINDOW_KEY, *WINDOW_MEASURES, "id"), "served")
     earlier_ids = started_as.select("id", F.col("id").alias("stored_id"))
     return served.join(earlier_ids, "id", "left").drop("id")
+
+
+def final_table(totals: DataFrame, schema: str, keys: Sequence[str]) -> DataFrame:
+    """Run a live aggregate until its input is done, and return the last row of each key."""
+    folder = work_folder(totals.sparkSession, "live-table")
+    table = KeyedFiles(totals.sparkSession, f"{folder}/table", schema, keys)
+    start_upserts(totals, table, f"{folder}/checkpoint", UNTIL_DONE).awaitTermination()
+    return table.read()
+
+
+def all_batches(stream: DataFrame, schema: str) -> DataFrame:
+    """Run a stream until its input is done, and return every row that it emitted, with its ``batch_no``."""
+    folder = work_folder(stream.sparkSession, "changelog")
+    log = Changelog(stream.sparkSession, f"{folder}/log", schema)
+    start_handler(stream, log.append, f"{folder}/checkpoint", UNTIL_DONE).awaitTermination()
+    return log.read().withColumnRenamed("entry_no", "batch_no")

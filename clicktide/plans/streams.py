@@ -1,7 +1,6 @@
 """Queries that run a stream over the stored messages until it is done, and return what it wrote."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +13,9 @@ from clicktide.jobs.session_upkeep import start_closed_sessions, start_sessions,
 from clicktide.operators.activity import WINDOW_KEY, WINDOW_MEASURES, WINDOW_TOTALS_SCHEMA
 from clicktide.operators.messages import POSITION, POSITION_SCHEMA, decode, usable_events
 from clicktide.plans.inputs import midnight
-from clicktide.plans.outputs import served_totals
+from clicktide.plans.outputs import all_batches, final_table, served_totals
 from clicktide.runtime import session_settings
-from clicktide.sinks.changelog import Changelog, KeyedFiles
+from clicktide.sinks.changelog import Changelog
 from clicktide.sinks.layouts import ACTIVITY_TABLE
 from clicktide.sinks.relational import scratch_table
 from clicktide.sources.archive import DAILY_EVENT_SCHEMA, read_archive
@@ -45,20 +44,6 @@ def _day_by_day(spark: SparkSession, data_dir: str) -> Replay:
     return replay_by_day(read_table(spark, data_dir, "topic_messages"), f"{work_folder(spark, 'replay')}/days")
 
 
-def _final_table(totals: DataFrame, schema: str, keys: Sequence[str]) -> DataFrame:
-    folder = work_folder(totals.sparkSession, "live-table")
-    table = KeyedFiles(totals.sparkSession, f"{folder}/table", schema, keys)
-    start_upserts(totals, table, f"{folder}/checkpoint", UNTIL_DONE).awaitTermination()
-    return table.read()
-
-
-def _all_batches(stream: DataFrame, schema: str) -> DataFrame:
-    folder = work_folder(stream.sparkSession, "changelog")
-    log = Changelog(stream.sparkSession, f"{folder}/log", schema)
-    start_handler(stream, log.append, f"{folder}/checkpoint", UNTIL_DONE).awaitTermination()
-    return log.read().withColumnRenamed("entry_no", "batch_no")
-
-
 def _offset_ranges(positions: DataFrame, *by: str) -> DataFrame:
     return positions.groupBy(*by, "msg_partition").agg(
         F.count("*").alias("messages"),
@@ -99,14 +84,6 @@ def stream_ingest_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
         return served_totals(table)
 
 
-def source_kafka(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subscribe to a topic that holds the published outbox. Returns the events that the subscriber receives."""
-    topic = scratch_topic(spark)
-    publish(read_table(spark, data_dir, "outbox_events"), topic)
-    events = decode(topic.subscribe(work_folder(spark, "subscription"), "earliest"))
-    return _all_batches(events, aggregates.EVENT_SCHEMA).drop("batch_no")
-
-
 def stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run archive and totals side by side on files. Returns each date's archived and totalled events."""
     folder = work_folder(spark, "fanout")
@@ -185,7 +162,7 @@ def stream_rate_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     positions = read_table(spark, data_dir, "topic_messages").select(*POSITION)
     cap = max(DEFAULT_MAX_MESSAGES, math.ceil(positions.count() / BACKLOG_BATCHES))
     replay = replay_capped(positions, f"{work_folder(spark, 'replay')}/batches", cap)
-    return _all_batches(replay.stream, POSITION_SCHEMA)
+    return all_batches(replay.stream, POSITION_SCHEMA)
 
 
 def foreach_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,13 +182,13 @@ def foreach_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_tumbling_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live totals per user and type in windows of an hour."""
     totals = live_window_totals(usable_events(_backlog(spark, data_dir)), HOUR)
-    return _final_table(totals, WINDOW_TOTALS_SCHEMA, WINDOW_KEY)
+    return final_table(totals, WINDOW_TOTALS_SCHEMA, WINDOW_KEY)
 
 
 def stream_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live one-minute totals, fed day by day, which drop the messages whose window has closed."""
     totals = live_window_totals(usable_events(_day_by_day(spark, data_dir).stream))
-    return _final_table(totals, WINDOW_TOTALS_SCHEMA, WINDOW_KEY)
+    return final_table(totals, WINDOW_TOTALS_SCHEMA, WINDOW_KEY)
 
 
 def stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,7 +209,7 @@ def stream_update_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = _day_by_day(spark, data_dir)
     totals = live_window_totals(usable_events(replay.stream), lateness=NEVER_LATE)
     batch_date = replay.label_of(F.col("batch_no")).cast("date").alias("batch_date")
-    changelog = _all_batches(totals, WINDOW_TOTALS_SCHEMA)
+    changelog = all_batches(totals, WINDOW_TOTALS_SCHEMA)
     return changelog.select(batch_date, *WINDOW_KEY, *WINDOW_MEASURES)
 
 
@@ -247,25 +224,25 @@ def stream_late_correction(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sliding_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live site-wide totals per type over five minutes, moving on every minute."""
     totals = aggregates.live_sliding_totals(usable_events(_backlog(spark, data_dir)))
-    return _final_table(totals, aggregates.SLIDING_TOTALS_SCHEMA, ["window_start", "event_type"])
+    return final_table(totals, aggregates.SLIDING_TOTALS_SCHEMA, ["window_start", "event_type"])
 
 
 def stream_approx_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live event counts and estimated distinct users per hour and type."""
     totals = aggregates.live_hourly_users(usable_events(_backlog(spark, data_dir)))
-    return _final_table(totals, aggregates.HOURLY_USERS_SCHEMA, ["hour_start", "event_type"])
+    return final_table(totals, aggregates.HOURLY_USERS_SCHEMA, ["hour_start", "event_type"])
 
 
 def stream_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live table, fed day by day, of each user's lifetime totals and latest action."""
     totals = aggregates.live_user_totals(usable_events(_day_by_day(spark, data_dir).stream))
-    return _final_table(totals, aggregates.USER_TOTALS_SCHEMA, ["user_id"])
+    return final_table(totals, aggregates.USER_TOTALS_SCHEMA, ["user_id"])
 
 
 def stream_dedup_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of the messages, fed day by day, each delivered once however often it was sent."""
     events = aggregates.first_sightings(usable_events(_day_by_day(spark, data_dir).stream))
-    return _all_batches(events, aggregates.EVENT_SCHEMA).drop("batch_no")
+    return all_batches(events, aggregates.EVENT_SCHEMA).drop("batch_no")
 
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

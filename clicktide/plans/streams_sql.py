@@ -35,8 +35,6 @@ WITH sent AS (
 
 STREAM_INGEST_CORRECTED = f"WITH {DECODED} {totals_of('usable', 3600)}"
 
-SOURCE_KAFKA = f"SELECT user_id, event_type, {instant(seconds('event_time'))} AS event_time, value FROM outbox_events"
-
 STREAM_FANOUT = f"""
 WITH {DECODED}
 SELECT CAST({instant("decoded.t")} AS DATE) AS event_date, count(*) AS archived_events,

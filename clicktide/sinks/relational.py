@@ -5,7 +5,7 @@ the database. A task that is run twice, after a lost executor, only leaves copie
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
@@ -40,15 +40,20 @@ class RelationalTable:
             self.database.execute(self.database.dialect.create_table(self._quoted, self.layout))
         return self
 
+    def _read(self, source: str, shares: list[str] | None = None) -> DataFrame:
+        properties = {**self.database.options, "fetchsize": str(ROWS_PER_REQUEST)}
+        rows = self.database.spark.read.jdbc(self.database.url, source, predicates=shares, properties=properties)
+        return rows.select(*(field.name for field in self.layout.fields))
+
     def read(self) -> DataFrame:
         """The table's rows at the time the result is used. Filters and projections run in the database."""
         dialect = self.database.dialect
         shares = [dialect.share_of_rows(self.layout, reader, self.writers) for reader in range(self.writers)]
-        properties = {**self.database.options, "fetchsize": str(ROWS_PER_REQUEST)}
-        rows = self.database.spark.read.jdbc(
-            self.database.url, self._quoted, predicates=shares, properties=properties
-        )
-        return rows.select(*(field.name for field in self.layout.fields))
+        return self._read(self._quoted, shares)
+
+    def first_rows(self, order: Mapping[str, str], count: int) -> DataFrame:
+        """The ``count`` rows that come first in ``order``. The database picks them; Spark would fetch all rows."""
+        return self._read(f"({self.database.dialect.first_rows(self._quoted, order, count)}) picked")
 
     def append(self, rows: DataFrame) -> None:
         """Insert rows, or none if a key is taken. Rows that bring their own ``id`` and audit times keep them."""

@@ -2,18 +2,32 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clicktide.operators.activity import latest_windows
 from clicktide.sinks.database import Database
 from clicktide.sinks.layouts import ACTIVITY_TABLE
 from clicktide.sinks.relational import RelationalTable
 
 DEFAULT_ACTIVITY_TABLE = "activity_totals"
 _COLUMNS = ("id", *(field.name for field in ACTIVITY_TABLE.data_fields), "created_at", "updated_at")
+_LATEST_FIRST = {"window_start": "DESC", "id": "ASC"}
+
+
+def _in_database(spark: SparkSession, location: str, table: str) -> RelationalTable | None:
+    if not location.startswith("jdbc:"):
+        return None
+    return RelationalTable(Database.from_environment(spark, location), table, ACTIVITY_TABLE)
 
 
 def read_serving_table(spark: SparkSession, location: str, table: str = DEFAULT_ACTIVITY_TABLE) -> DataFrame:
     """The serving table's rows. ``location`` is the JDBC URL of the database with ``table``, or Parquet."""
-    if location.startswith("jdbc:"):
-        rows = RelationalTable(Database.from_environment(spark, location), table, ACTIVITY_TABLE).read()
-    else:
-        rows = spark.read.parquet(location)
-    return rows.select(*_COLUMNS)
+    relational = _in_database(spark, location, table)
+    return (relational.read() if relational else spark.read.parquet(location)).select(*_COLUMNS)
+
+
+def read_latest_windows(
+    spark: SparkSession, location: str, table: str = DEFAULT_ACTIVITY_TABLE, count: int = 10
+) -> DataFrame:
+    """The serving table's ``count`` latest rows, numbered. A database sends only those."""
+    relational = _in_database(spark, location, table)
+    rows = relational.first_rows(_LATEST_FIRST, count) if relational else spark.read.parquet(location)
+    return latest_windows(rows.select(*_COLUMNS), count)

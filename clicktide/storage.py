@@ -42,14 +42,13 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def stamp_files(spark: SparkSession, folder: str, epoch_millis: int) -> None:
-    """Set the modification time of every file in ``folder``; fail on stores that ignore the request."""
+def stamp_files(spark: SparkSession, folder: str, epoch_millis: int) -> bool:
+    """Set the modification time of every file in ``folder``. Return false on stores that ignore the request."""
     file_system, location = _locate(spark, folder)
     files = [status.getPath() for status in file_system.listStatus(location)]
     for file in files:
         file_system.setTimes(file, epoch_millis, -1)
-    if files and file_system.getFileStatus(files[0]).getModificationTime() != epoch_millis:
-        raise OSError(f"the file system of {folder} does not keep modification times")
+    return not files or file_system.getFileStatus(files[0]).getModificationTime() == epoch_millis
 
 
 def is_mounted(spark: SparkSession, path: str) -> bool:

@@ -74,6 +74,9 @@ def test_the_topic_and_archive_commands(spark, run, database, data_dir, tmp_path
     assert run("read-archive", archive=tmp_path / "distinct").endswith(f"\n{sent} rows\n")
     assert "missing" not in run("audit-archive", archive=archive)
     assert "|3  " in run("latest-windows", source=database.url, rows=3)
+    run("audit-totals", archive=archive, source=database.url, output=tmp_path / "audit")
+    findings = spark.read.parquet(f"{tmp_path}/audit").groupBy().sum()
+    assert rows_of(findings) == [(expected.num_rows, 0, 0, 0, 0)]
 
     run("screen-messages", topic=topic, accepted=tmp_path / "accepted", quarantine=tmp_path / "failed")
     assert spark.read.parquet(f"{tmp_path}/failed").count() == sent - usable

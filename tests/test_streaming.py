@@ -208,7 +208,10 @@ def test_a_session_is_archived_once_when_it_is_over(spark, feed, tmp_path):
     assert_rows(run(), closed)
 
 
-def test_a_replay_keeps_days_apart_however_many_files_they_have(spark, tmp_path):
+@pytest.mark.parametrize("store", ["file system", "object store"])
+def test_a_replay_keeps_days_apart_however_many_files_they_have(spark, tmp_path, monkeypatch, store):
+    if store == "object store":
+        monkeypatch.setattr("clicktide.storage.stamp_files", lambda *_: False)
     days = [0] + [1] * 40 + [30] * 3
     rows = [(0, offset, at(day * DAY + offset), None) for offset, day in enumerate(days)]
     replay = replay_by_day(spark.createDataFrame(rows, MESSAGE_SCHEMA).repartition(5), f"{tmp_path}/days")
