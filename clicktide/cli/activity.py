@@ -25,7 +25,7 @@ from clicktide.operators import activity
 from clicktide.sinks.archive import FOLDER_SECONDS
 from clicktide.sinks.layouts import ACTIVITY_TABLE
 from clicktide.sources.serving import DEFAULT_ACTIVITY_TABLE, read_latest_windows, read_serving_table
-from clicktide.sources.tables import OUTBOX_SCHEMA
+from clicktide.sources.tables import OUTBOX_SCHEMA, read_checked
 from clicktide.sources.topics import open_topic
 from clicktide.streaming.runner import KeyedOutput
 
@@ -51,7 +51,7 @@ def _open_totals(spark: SparkSession, args: Namespace) -> KeyedOutput:
 )
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish outbox events to a topic as JSON messages."""
-    events = spark.read.schema(OUTBOX_SCHEMA).parquet(args.input)
+    events = read_checked(spark, args.input, OUTBOX_SCHEMA)
     if args.apply_delays:
         events = events.withColumn("event_time", shift_back("event_time", "delay_seconds"))
     messaging.publish(events, open_topic(spark, args.topic))
@@ -85,7 +85,8 @@ def backfill_totals(spark: SparkSession, args: Namespace) -> None:
     if args.folder and FOLDER_SECONDS[args.grain] % args.window_seconds:
         raise SystemExit("the folder holds only part of some windows, whose stored totals would be lost")
     job = consumer.correct_totals if args.only_differences else consumer.backfill_totals
-    job(read_archived(spark, args), _open_totals(spark, args), args.window_seconds)
+    upserted = job(read_archived(spark, args), _open_totals(spark, args), args.window_seconds)
+    print(f"{upserted.count()} totals upserted")
 
 
 @command(required("--totals", "folder of the totals"))

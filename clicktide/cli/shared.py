@@ -12,7 +12,7 @@ from clicktide.sinks.database import Database
 from clicktide.sinks.layouts import TableLayout
 from clicktide.sinks.relational import DEFAULT_WRITERS, RelationalTable
 from clicktide.sources.archive import read_archive, read_folder, recover_archive
-from clicktide.sources.tables import SITE_EVENT_SCHEMA
+from clicktide.sources.tables import SITE_EVENT_SCHEMA, read_checked
 from clicktide.sources.topics import DEFAULT_MAX_MESSAGES, KAFKA_COLUMNS, START_POSITIONS, open_topic
 from clicktide.streaming.aggregates import DEFAULT_LATENESS
 from clicktide.streaming.runner import DEFAULT_PERIOD, UNTIL_DONE
@@ -23,7 +23,7 @@ GAP = Option("--gap-minutes", "longest pause in a session", type=int, default=SE
 
 def read_site_rows(spark: SparkSession, args: Namespace) -> DataFrame:
     """The rows that the ``SITE_INPUT`` option names, as they are stored."""
-    return spark.read.schema(SITE_EVENT_SCHEMA).parquet(args.input)
+    return read_checked(spark, args.input, SITE_EVENT_SCHEMA)
 
 
 def read_site_events(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -80,7 +80,8 @@ def compact(
 def deduplicate(archived: DataFrame, target: str, grain: str = "day") -> None:
     """Write each archived message once to ``target``, with the number of ``copies`` that were found."""
     _require_new(archived, target)
-    append_events(archived.groupBy(*archived.columns).agg(F.count("*").alias("copies")), target, grain)
+    event_columns = archived.drop("copies").columns
+    append_events(archived.groupBy(*event_columns).agg(F.count("*").alias("copies")), target, grain)
 
 
 def catch_up(messages: DataFrame, archive: str, grain: str = "day") -> DataFrame:

@@ -29,6 +29,15 @@ SCHEMAS = {
 }
 
 
+def read_checked(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read Parquet with a declared schema. A column that it lacks is an error, where Spark would read nulls."""
+    rows = spark.read.schema(schema).parquet(path)
+    missing = set(rows.columns) - {name.lower() for name in spark.read.parquet(path).columns}
+    if missing:
+        raise ValueError(f"{path} lacks the columns {sorted(missing)}")
+    return rows
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema, or with the one in its files if none is declared."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read

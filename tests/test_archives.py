@@ -74,6 +74,8 @@ def test_an_archive_with_a_damaged_log_is_recovered_and_repaired(spark, crashed_
     assert_rows(describe_folders(recovered), [(MONDAY, 3, 2, at(0), at(1))])
     deduplicate(recovered, f"{tmp_path}/repaired")
     assert_rows(read_archive(spark, f"{tmp_path}/repaired").select("msg_offset", "copies"), [(0, 1), (1, 2)])
+    deduplicate(read_archive(spark, f"{tmp_path}/repaired"), f"{tmp_path}/again")
+    assert_rows(read_archive(spark, f"{tmp_path}/again").select("msg_offset", "copies"), [(0, 1), (1, 1)])
     assert files_under(crashed_archive) == stored
 
 

@@ -1,6 +1,7 @@
 import json
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from clicktide import cli
 from clicktide.jobs.ingest import totals_in_files
@@ -165,6 +166,14 @@ def test_too_many_faulty_events_fail_the_check(run, data_dir):
         run("check-events", input=events, tolerate=0)
 
 
+def test_the_wrong_input_is_an_error_and_not_an_empty_result(run, data_dir, tmp_path):
+    with pytest.raises(ValueError, match=r"lacks the columns \['event_time', 'event_type'\]"):
+        run("refresh-dashboard", input=f"{data_dir}/session_store.parquet", dashboard=tmp_path / "dashboard")
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        run("screen-messages", topic=tmp_path / "mistyped", accepted=tmp_path / "a", quarantine=tmp_path / "q")
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_folder_shorter_than_a_window_is_not_backfilled(run):
     with pytest.raises(SystemExit, match="only part of some windows"):
         run("backfill-totals", archive="a", database="d", grain="second", folder="2026-03-02 10-00-00")
