@@ -46,11 +46,12 @@ def predict_returns(
     """For each user seen before ``cutoff``: the ``probability`` of a visit within the horizon, and the outcome.
 
     The model learns from the same question asked one horizon earlier, whose answers are all in by ``cutoff``.
-    Its features look back a fixed time, so they mean the same at both dates.
+    Its counts look back a fixed time, so they mean the same at both dates.
     """
     users = materialize(_snapshots(events, cutoff, horizon_seconds, gap_seconds), "user-snapshots")
     absent_days = F.least("absent_sec", F.lit(MAX_ABSENCE * horizon_seconds)) / DAY
-    features = [F.log1p("latest_sessions"), F.log1p("earlier_sessions"), F.log1p(absent_days)]
+    came_once = flag(F.col("past_sessions") == 1)
+    features = [F.log1p("latest_sessions"), F.log1p("earlier_sessions"), F.log1p(absent_days), came_once]
     probability = fit_probability(users.where(F.col("as_of") == -1), features, "returned")
     return users.where(F.col("as_of") == 0).select(
         "user_id", "past_sessions", "returned", probability.alias("probability")

@@ -1,18 +1,21 @@
 """The paths that visitors take through a session, seen as a Markov chain over event types."""
 
+from collections.abc import Mapping
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktide.functions.columns import total
+from clicktide.functions.columns import all_of, total
 from clicktide.operators.conversion import PURCHASE
 from clicktide.operators.sequences import link_typed_events
 from clicktide.operators.sessions import SESSION_GAP
 from clicktide.storage import materialize
 
-# Chains up to this many distinct transitions are solved as one matrix. Larger ones are iterated on Spark.
-MAX_DIRECT_TRANSITIONS = 5_000
+# The most types whose equations are solved as one matrix.
+MAX_CORE_TYPES = 500
 TOLERANCE = 1e-10
+_STATE_SCHEMA = "event_type string, total_events bigint, likelihood double, undecided double"
 
 
 def _move(source: Column, target: Column, count: Column) -> Column:
@@ -59,50 +62,66 @@ def with_shares(transitions: DataFrame) -> DataFrame:
     return transitions.withColumn("share", F.col("transitions") / leaving)
 
 
-def goal_likelihoods(
-    transitions: DataFrame, goal: str = PURCHASE, max_direct_transitions: int = MAX_DIRECT_TRANSITIONS
-) -> DataFrame:
-    """For each type, its event count and the chance that the chain gets from it to ``goal`` before it ends."""
-    chain = materialize(with_shares(transitions.where(F.col("from_type").isNotNull())), "chain")
-    if chain.count() <= max_direct_transitions:
-        return _solve_directly(chain, goal)
-    return _solve_by_iteration(chain, goal)
-
-
-def _solve_directly(chain: DataFrame, goal: str) -> DataFrame:
-    moves = chain.collect()
-    index = {kind: number for number, kind in enumerate(sorted({move.from_type for move in moves}))}
-    counts = [0] * len(index)
-    equations = np.identity(len(index))
-    for move in moves:
-        counts[index[move.from_type]] += move.transitions
-        if move.from_type != goal and move.to_type is not None:
-            equations[index[move.from_type], index[move.to_type]] -= move.share
-    chances = np.linalg.solve(equations, [float(kind == goal) for kind in index]).clip(0, 1)
-    return chain.sparkSession.createDataFrame(
-        list(zip(index, counts, chances.tolist())), "event_type string, total_events bigint, likelihood double"
+class _Core:
+    """The equations among the most frequent types, which are few enough to be solved at once."""
+
+    def __init__(self, types: DataFrame, steps: DataFrame, max_types: int):
+        self.spark = types.sparkSession
+        self.counts = dict(types.orderBy(F.desc("total_events"), "event_type").take(max_types))
+        self.equations = np.identity(len(self.counts))
+        inner = steps.where(self.holds("from_type", "to_type"))
+        for source, target, share in inner.select(self._index("from_type"), self._index("to_type"), "share").collect():
+            self.equations[source, target] -= share
+
+    def _index(self, column: str) -> Column:
+        return F.array_position(F.lit(list(self.counts)).cast("array<string>"), F.col(column)) - 1
+
+    def holds(self, *columns: str) -> Column:
+        """Whether the types in all these columns belong to the core."""
+        return all_of(self._index(column) >= 0 for column in columns)
+
+    def solve(self, known: Mapping[str, tuple[float, float]]) -> DataFrame:
+        """Each core type's ``likelihood`` and ``undecided``, given the parts of both that need no step in the core."""
+        constants = np.array([known.get(kind, (0, 0)) for kind in self.counts]).reshape(-1, 2)
+        solutions = np.linalg.solve(self.equations, constants).clip(0, 1).tolist()
+        rows = [(*counted, *solution) for counted, solution in zip(self.counts.items(), solutions)]
+        return self.spark.createDataFrame(rows, _STATE_SCHEMA)
+
+
+def _step(types: DataFrame, steps: DataFrame, state: DataFrame, at_goal: Column) -> DataFrame:
+    """Give each type the mean of the ``state`` at the ends of its ``steps``."""
+    ahead = steps.join(state, F.col("to_type") == F.col("event_type")).drop("event_type", "total_events")
+    return (
+        types.join(ahead, F.col("event_type") == F.col("from_type"), "left")
+        .groupBy("event_type", "total_events")
+        .agg(
+            (at_goal + total(F.col("share") * F.col("likelihood"))).alias("likelihood"),
+            total(F.col("share") * F.col("undecided")).alias("undecided"),
+        )
     )
 
 
-def _solve_by_iteration(chain: DataFrame, goal: str) -> DataFrame:
-    """Follow the chain one step per pass. ``undecided``, the chance of still being under way, is the error."""
+def goal_likelihoods(transitions: DataFrame, goal: str = PURCHASE, max_core_types: int = MAX_CORE_TYPES) -> DataFrame:
+    """For each type, its event count and the chance that the chain gets from it to ``goal`` before it ends.
+
+    The *core* of frequent types is solved exactly, however long its loops keep a visitor. If there are more types,
+    passes on Spark follow the steps to and from the rare ones until ``undecided``, the chance of a path with still
+    more such steps, is negligible. Rare types are seldom visited, so that takes few passes.
+    """
+    source, target = F.col("from_type"), F.col("to_type")
+    chain = materialize(transitions.where(source.isNotNull()), "chain")
+    types = chain.groupBy(source.alias("event_type")).agg(F.sum("transitions").alias("total_events"))
     # Staying on a type only delays the outcome, so leaving those moves out changes nothing but the speed.
-    onward = chain.where(~F.col("from_type").eqNullSafe(F.col("to_type")) & (F.col("from_type") != goal))
-    steps = materialize(with_shares(onward).select("from_type", "to_type", "share"), "steps")
-    at_goal = (F.col("event_type") == goal).cast("double")
-    types = chain.groupBy(F.col("from_type").alias("event_type")).agg(
-        F.sum("transitions").alias("total_events")
-    )
+    steps = with_shares(chain.where(~source.eqNullSafe(target) & (source != goal))).where(target.isNotNull())
+    core = _Core(types, steps, max_core_types)
+    if len(core.counts) < max_core_types:
+        return core.solve({goal: (1, 0)}).drop("undecided")
+
+    rare_steps = materialize(steps.where(~core.holds("from_type", "to_type")), "steps")
+    at_goal, in_core = (F.col("event_type") == goal).cast("double"), core.holds("event_type")
     state = types.withColumns({"likelihood": at_goal, "undecided": 1 - at_goal})
     while not state.where(F.col("undecided") > TOLERANCE).isEmpty():
-        ahead = steps.join(state, F.col("to_type") == F.col("event_type")).drop("event_type", "total_events")
-        state = materialize(
-            types.join(ahead, F.col("event_type") == F.col("from_type"), "left")
-            .groupBy("event_type", "total_events")
-            .agg(
-                (at_goal + total(F.col("share") * F.col("likelihood"))).alias("likelihood"),
-                total(F.col("share") * F.col("undecided")).alias("undecided"),
-            ),
-            "likelihoods",
-        )
+        stepped = materialize(_step(types, rare_steps, state, at_goal), "likelihoods")
+        known = {row.event_type: (row.likelihood, row.undecided) for row in stepped.where(in_core).collect()}
+        state = stepped.where(~in_core).unionByName(core.solve(known))
     return state.drop("undecided")

@@ -118,14 +118,22 @@ def test_events_without_a_type_hold_a_session_together(spark):
     assert_rows(paths.count_transitions(make_events(spark, rows)), [(None, "x", 1), ("x", "y", 1), ("y", None, 1)])
 
 
-@pytest.mark.parametrize("max_direct", [100, 0], ids=["as one matrix", "by iteration"])
-def test_likelihoods_of_a_chain_with_loops_and_a_dead_end(spark, max_direct):
+@pytest.mark.parametrize("core_types", [100, 2, 0], ids=["as one matrix", "mixed", "by iteration"])
+def test_likelihoods_of_a_chain_with_loops_and_a_dead_end(spark, core_types):
     moves = [(None, "view", 9), ("view", "view", 900), ("view", "cart", 5), ("view", "error", 95)]
     moves += [("cart", "purchase", 9), ("cart", "view", 1), ("error", None, 4), ("purchase", "view", 3)]
     chain = spark.createDataFrame(moves, "from_type string, to_type string, transitions bigint")
     cart = 0.9 / (1 - 0.1 * 0.05)
     expected = [("view", 1000, 0.05 * cart), ("cart", 10, cart), ("error", 4, 0.0), ("purchase", 3, 1.0)]
-    assert_rows(paths.goal_likelihoods(chain, max_direct_transitions=max_direct), expected)
+    assert_rows(paths.goal_likelihoods(chain, max_core_types=core_types), expected)
+
+
+def test_likelihoods_settle_although_a_machine_loops_for_ages_among_many_rare_types(spark):
+    moves = [("ping", "pong", 10**6), ("pong", "ping", 10**6 - 400), ("pong", None, 100), ("purchase", None, 300)]
+    moves += [move for n in range(300) for move in (("pong", f"rare-{n}", 1), (f"rare-{n}", "purchase", 1))]
+    chain = spark.createDataFrame(moves, "from_type string, to_type string, transitions bigint")
+    expected = [("ping", 10**6, 0.75), ("pong", 10**6, 0.75), ("purchase", 300, 1.0)]
+    assert_rows(paths.goal_likelihoods(chain, max_core_types=2), expected + [(f"rare-{n}", 1, 1.0) for n in range(300)])
 
 
 def test_the_sample_likelihoods_solve_their_equations(spark):

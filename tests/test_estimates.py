@@ -1,11 +1,19 @@
-"""The estimating queries stay within their error bounds on the sample tables."""
+"""The estimating queries stay within their error bounds, on awkward rows and on the sample tables."""
 
 from collections import defaultdict
 from itertools import groupby
 
+from clicktide.operators.messages import usable_events
+from clicktide.operators.session_reports import duration_percentiles
+from clicktide.operators.sessions import session_spans
+from clicktide.operators.topic_health import lateness_percentiles
 from clicktide.plans import audience, audience_sql, messages, messages_sql, sessions, sessions_sql, streams
+from clicktide.plans.outputs import final_table
 from clicktide.plans.streams_sql import EXACT_HOURLY_USERS
-from tests.support import rows_of, run_sql, tables_at
+from clicktide.streaming.aggregates import HOURLY_USERS_SCHEMA, live_hourly_users
+from clicktide.streaming.replay import replay_by_day
+from tests import brute_force
+from tests.support import assert_rows, at, make_events, make_messages, payload, rows_of, run_sql, tables_at
 
 
 def assert_near(estimate: int, exact: int) -> None:
@@ -27,6 +35,27 @@ def assert_percentiles(estimates, observations, percentiles):
             assert 100 * sum(value <= pick for value in values[group]) >= (percentile - 1) * size
 
 
+def test_percentiles_of_sessions_with_ties_copies_and_null_users(spark):
+    rows = brute_force.random_events(seed=5)
+    lengths = [(at(session.start).date(), session.end - session.start) for session in brute_force.sessions(rows)]
+    assert_percentiles(rows_of(duration_percentiles(session_spans(make_events(spark, rows)))), lengths, (50, 90, 99))
+
+
+def test_percentiles_of_early_ancient_and_repeated_messages(spark):
+    delays = [-180] * 60 + list(range(38)) + [2**31 + 5] * 2
+    messages = make_messages(spark, [None, payload(-7, user=None), *(payload(-delay) for delay in delays)])
+    estimates = rows_of(lateness_percentiles(usable_events(messages, "broker_time")))
+    assert_percentiles(estimates, [(at(0).date(), delay) for delay in delays], (50, 90, 95, 99))
+
+
+def test_live_users_count_once_across_batches(spark, tmp_path):
+    first = make_messages(spark, [payload(0, user=0), payload(1, user=-(2**31)), payload(2, user=None), None])
+    second = make_messages(spark, [payload(3599, user=0)] * 3 + [payload(5, kind=""), payload(3600)], day=1)
+    users = live_hourly_users(usable_events(replay_by_day(first.union(second), f"{tmp_path}/days").stream))
+    expected = [(at(0), "play", 5, 2), (at(0), "", 1, 1), (at(3600), "play", 1, 1)]
+    assert_rows(final_table(users, HOURLY_USERS_SCHEMA, ["hour_start", "event_type"]), expected)
+
+
 def test_session_length_percentiles(spark):
     for data_dir in map(tables_at, ("sf0.001", "sf0.1")):
         lengths = run_sql(sessions_sql.SESSION_EXPORT, data_dir).select(["session_date", "session_duration_sec"])

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from clicktide.functions.times import WEEK
 from clicktide.models.automation import judge_users, without_automated
 from clicktide.models.evaluation import scorecard
 from clicktide.models.history import history_features
@@ -82,6 +83,45 @@ def test_logistic_regression_without_both_outcomes(spark, outcomes, chance):
     assert_rows(spark.range(1).select(fit_probability(examples, [F.col("signal")], "outcome")), [(chance,)])
 
 
+def regulars_and_passers_by() -> list[tuple]:
+    """Four weeks in which regulars come often and mostly buy, others seldom do either, and the awkward users too."""
+    chance, rows = random.Random(6), list(ROWS)
+    for number in range(300):
+        visits, keenness = (12, 0.7) if number % 3 == 0 else (2, 0.05)
+        for _ in range(visits):
+            start, buys = chance.randrange(4 * WEEK), chance.random() < keenness
+            rows += [(f"u{number}", "view", start), (f"u{number}", "purchase" if buys else None, start + 60)]
+    return rows
+
+
+def assert_informative(table, outcome: str) -> None:
+    assert area_under_curve(table[outcome], table.probability) > 0.7
+    assert ((table.probability - table[outcome]) ** 2).mean() < table[outcome].var(ddof=0)
+
+
+def test_returns_match_brute_force_and_are_foreseen_in_the_held_out_week(spark):
+    rows, cutoff = regulars_and_passers_by(), 3 * WEEK
+    rows += [("edge", None, cutoff - 1), ("edge", None, cutoff), ("gone", "", -(10**9)), ("gone", "", cutoff + WEEK)]
+    past = Counter(session.user for session in brute_force.sessions(rows) if session.start < cutoff)
+    back = {user for user, _, second in rows if cutoff <= second < cutoff + WEEK}
+    result = predict_returns(make_events(spark, rows), at(cutoff)).toArrow()
+    assert_rows(result.drop("probability"), [(user, count, int(user in back)) for user, count in past.items()])
+    assert_informative(result.to_pandas(), "returned")
+
+
+def test_purchases_match_brute_force_and_are_foreseen_in_the_held_out_sessions(spark):
+    rows, cutoff = regulars_and_passers_by(), 3 * WEEK
+    earlier, expected = defaultdict(list), []
+    for session in brute_force.sessions(rows):
+        past, bought = earlier[session.user], int("purchase" in session.types)
+        if session.start >= cutoff:
+            expected.append((session.user, at(session.start), sum(past) / max(len(past), 1), bought))
+        past.append(bought)
+    result = predict_purchases(make_events(spark, rows), at(cutoff)).toArrow()
+    assert_rows(result.drop("probability"), expected)
+    assert_informative(result.to_pandas(), "purchased")
+
+
 def test_return_prediction_beats_the_session_count_without_seeing_the_future(spark, data_dir):
     result = behaviour.predict_user_return(spark, data_dir).toArrow()
     assert_exact_part(result, behaviour_sql.RETURN_OUTCOMES, data_dir)
