@@ -5,22 +5,21 @@ from argparse import ArgumentParser
 from collections.abc import Sequence
 
 import clicktide
-from clicktide.cli import activity, archives, models, queries, sessions
+from clicktide.cli import activity, archives, models, queries, sessions, tables
 from clicktide.runtime import build_session
 
 COMMANDS = (
     sessions.check_events,
     sessions.export_sessions,
     sessions.load_sessions,
+    sessions.serve_sessions,
     sessions.stream_sessions,
     sessions.archive_sessions,
-    sessions.compact_sessions,
     sessions.refresh_dashboard,
     activity.publish,
     activity.ingest,
     activity.screen_messages,
     activity.backfill_totals,
-    activity.compact_totals,
     activity.latest_windows,
     activity.audit_totals,
     archives.read_archive,
@@ -28,6 +27,8 @@ COMMANDS = (
     archives.compact_archive,
     archives.deduplicate_archive,
     archives.catch_up_archive,
+    tables.read_table,
+    tables.compact_table,
     models.predict,
     models.score_predictions,
     models.segment_users,

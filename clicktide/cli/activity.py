@@ -89,12 +89,6 @@ def backfill_totals(spark: SparkSession, args: Namespace) -> None:
     print(f"{upserted.count()} totals upserted")
 
 
-@command(required("--totals", "folder of the totals"))
-def compact_totals(spark: SparkSession, args: Namespace) -> None:
-    """Snapshot window totals that are kept in a folder, so that readers skip their older changes."""
-    consumer.totals_in_files(spark, args.totals).compact()
-
-
 @command(*SERVING_TABLE, Option("--rows", "how many rows to show", type=int, default=10))
 def latest_windows(spark: SparkSession, args: Namespace) -> None:
     """Show the serving table's latest windows."""

@@ -4,7 +4,7 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from clicktide.cli.declaring import command, required
+from clicktide.cli.declaring import Option, command, required
 from clicktide.cli.shared import ARCHIVE, ARCHIVE_INPUT, OUTPUT, TOPIC, emit, read_archived
 from clicktide.jobs import archive_upkeep
 from clicktide.operators.topic_health import offset_faults
@@ -29,10 +29,14 @@ def audit_archive(spark: SparkSession, args: Namespace) -> None:
     emit(offset_faults(read_archived(spark, args)), args)
 
 
-@command(*ARCHIVE_INPUT, TARGET)
+@command(
+    *ARCHIVE_INPUT,
+    TARGET,
+    Option("--rows-per-file", "size of the new files", type=int, default=archive_upkeep.ROWS_PER_FILE),
+)
 def compact_archive(spark: SparkSession, args: Namespace) -> None:
     """Copy an event archive to a new place in fewer files."""
-    archive_upkeep.compact(read_archived(spark, args), args.target, FOLDER_COLUMNS[args.grain])
+    archive_upkeep.compact(read_archived(spark, args), args.target, FOLDER_COLUMNS[args.grain], args.rows_per_file)
 
 
 @command(*ARCHIVE_INPUT, TARGET)

@@ -27,11 +27,10 @@ from clicktide.streaming.runner import run_together
 
 SESSION_ARCHIVE = required("--archive", "root folder of the session archive")
 SESSION_FILES = required("--sessions", "folder of the session table")
-
-_TABLES_BY_COMMAND = {
-    "load-sessions": session_upkeep.numbered_session_table,
-    "stream-sessions": session_upkeep.timed_session_table,
-}
+SESSION_TABLE_OUTPUT = (
+    *table_options("sessions"),
+    required("--quarantine", "folder for sessions that the table refuses"),
+)
 
 
 @command(SITE_INPUT, Option("--tolerate", "largest share of rows that may fail one check", type=float, default=0.05))
@@ -47,8 +46,7 @@ def check_events(spark: SparkSession, args: Namespace) -> None:
 @command(
     SITE_INPUT,
     SESSION_ARCHIVE,
-    required("--quarantine", "folder for sessions that the table refuses"),
-    *table_options("sessions"),
+    *SESSION_TABLE_OUTPUT,
     Option("--mode", "append new input, or overwrite to rerun", choices=session_export.WRITE_MODES, default="append"),
     GAP,
 )
@@ -68,6 +66,13 @@ def load_sessions(spark: SparkSession, args: Namespace) -> None:
     print(f"load {args.load_no} {'applied' if applied else 'was applied before'}")
 
 
+@command(SESSION_FILES, Option("--since-load", "the first load to pass on", type=int, default=1), *SESSION_TABLE_OUTPUT)
+def serve_sessions(spark: SparkSession, args: Namespace) -> None:
+    """Merge the sessions that recent loads began or continued into a relational table."""
+    table, served = session_upkeep.numbered_session_table(spark, args.sessions), open_table(spark, args, SESSION_TABLE)
+    print(f"{session_upkeep.serve_loads(table, args.since_load, served, args.quarantine)} sessions refused")
+
+
 @command(*SUBSCRIPTION, SESSION_FILES, GAP)
 def stream_sessions(spark: SparkSession, args: Namespace) -> None:
     """Consume a topic and keep a table of its sessions current, with open sessions and late events."""
@@ -89,12 +94,6 @@ def archive_sessions(spark: SparkSession, args: Namespace) -> None:
     )
 
 
-@command(SESSION_FILES, required("--written-by", "the command that keeps the table", choices=_TABLES_BY_COMMAND))
-def compact_sessions(spark: SparkSession, args: Namespace) -> None:
-    """Snapshot a session table, so that readers and later writes skip its older changes."""
-    session_upkeep.compact_sessions(_TABLES_BY_COMMAND[args.written_by](spark, args.sessions))
-
-
 @command(
     SITE_INPUT,
     required("--dashboard", "folder of the dashboard table"),

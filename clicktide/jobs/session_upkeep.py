@@ -2,6 +2,7 @@
 
 Either way only the new events and the stored sessions are read, and only the sessions that change are written.
 The table's version is the number of the last load or micro-batch in it, which makes repeating one harmless.
+Each kind of table has a folder name of its own, so that none can be opened with the keys of another.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clicktide.functions.times import epoch_seconds
+from clicktide.jobs.session_export import upsert_sessions
 from clicktide.operators.session_merge import MERGEABLE_SESSION_SCHEMA, continue_sessions, session_changes
-from clicktide.operators.sessions import SESSION_GAP, session_date
+from clicktide.operators.sessions import SESSION_GAP, session_date, with_session_key
 from clicktide.runtime import kept
 from clicktide.sinks.changelog import NO_ENTRY, KeyedFiles
+from clicktide.sinks.relational import RelationalTable
 from clicktide.streaming.aggregates import DEFAULT_LATENESS, closed_sessions
 from clicktide.streaming.runner import DEFAULT_PERIOD, start_appends, start_handler
 
@@ -20,13 +23,13 @@ from clicktide.streaming.runner import DEFAULT_PERIOD, start_appends, start_hand
 def numbered_session_table(spark: SparkSession, path: str, user_type: str = "string") -> KeyedFiles:
     """The table for :func:`load_sessions`, keyed by user and session number."""
     schema = f"user_id {user_type}, session_id bigint, {MERGEABLE_SESSION_SCHEMA}, first_load int, last_load int"
-    return KeyedFiles(spark, path, schema, ["user_id", "session_id"])
+    return KeyedFiles(spark, f"{path}/sessions-by-number", schema, ["user_id", "session_id"], order=["last_load"])
 
 
 def timed_session_table(spark: SparkSession, path: str, user_type: str = "int") -> KeyedFiles:
     """The table for :func:`merge_events`, keyed by user and session start, with each row's last change."""
     schema = f"user_id {user_type}, {MERGEABLE_SESSION_SCHEMA}, change_type string"
-    return KeyedFiles(spark, path, schema, ["user_id", "session_start"])
+    return KeyedFiles(spark, f"{path}/sessions-by-start", schema, ["user_id", "session_start"], order=["session_end"])
 
 
 def load_sessions(events: DataFrame, table: KeyedFiles, load_no: int, gap_seconds: int = SESSION_GAP) -> bool:
@@ -42,6 +45,16 @@ def load_sessions(events: DataFrame, table: KeyedFiles, load_no: int, gap_second
     return load_no == expected
 
 
+def serve_loads(table: KeyedFiles, since_load: int, served: RelationalTable, quarantine: str) -> int:
+    """Merge the sessions that changed from a load on into a relational table, and return how many it refused.
+
+    A continued session keeps its number and start, and so its key: the longer row replaces the shorter one.
+    """
+    changed = table.read(F.col("last_load") >= since_load).drop("event_types", "first_load", "last_load")
+    with kept(with_session_key(changed)) as sessions:
+        return upsert_sessions(sessions, served, quarantine)
+
+
 def merge_events(events: DataFrame, table: KeyedFiles, version: int, gap_seconds: int = SESSION_GAP) -> None:
     """Fold events of any age into the table, unless it has reached ``version`` already.
 
@@ -67,11 +80,6 @@ def merge_events(events: DataFrame, table: KeyedFiles, version: int, gap_seconds
             apply(recent.join(users, F.col("user_id").eqNullSafe(F.col("_user")), "left_semi"), new)
 
 
-def compact_sessions(table: KeyedFiles) -> None:
-    """Snapshot a session table in order of session end, so that the next merges open only its newest files."""
-    table.compact(order=["session_end"])
-
-
 def start_sessions(
     events: DataFrame,
     table: KeyedFiles,
@@ -82,8 +90,8 @@ def start_sessions(
     """Build sessions from a stream, in a table that belongs to this checkpoint.
 
     The table is the state, so open sessions can be read at any time, and an event still finds its session
-    however late it is. The price is a look at the table's recent files in every micro-batch; run
-    :func:`compact_sessions` now and then to keep those few. :func:`start_closed_sessions` is the cheaper way.
+    however late it is. The price is a look at the table's recent files in every micro-batch; compact
+    the table now and then to keep those few. :func:`start_closed_sessions` is the cheaper way.
     """
 
     def merge(batch: DataFrame, batch_no: int) -> None:

@@ -76,10 +76,13 @@ def _first_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column]) ->
 
 
 class KeyedFiles:
-    """A table with one row per key: its latest snapshot, overlaid with the changes written since."""
+    """A table with one row per key: its latest snapshot, overlaid with the changes written since.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        self.keys = tuple(keys)
+    Snapshots are sorted by ``order`` and then by key, which lets a filter on those columns skip most files.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], order: Sequence[str] = ()):
+        self.keys, self.order = tuple(keys), tuple(order)
         self.changes = Changelog(spark, f"{path}/changes", f"{schema}, is_deleted boolean")
         self.snapshots = Changelog(spark, f"{path}/snapshots", schema)
 
@@ -120,15 +123,14 @@ class KeyedFiles:
         versions, _ = self._versions(self.version())
         return _first_rows(versions, group, [F.desc(last_key), F.desc("entry_no")]).drop("entry_no", "is_deleted")
 
-    def compact(self, order: Sequence[str] = ()) -> None:
+    def compact(self) -> None:
         """Store the current rows as a snapshot, so that readers need nothing older. A writer may be running.
 
-        Files are sorted by ``order``, which lets a filter on those columns skip most of them. Older snapshots
-        and changes are left for the operator to expire.
+        Older snapshots and changes are left for the operator to expire.
         """
         version = self.version()
         if version > self.snapshots.last_number():
-            self.snapshots.append(self._resolve(version).sort(*order, *self.keys), version)
+            self.snapshots.append(self._resolve(version).sort(*self.order, *self.keys), version)
 
     def _versions(self, version: int) -> tuple[DataFrame, int]:
         """The rows of the writes that make up ``version``, and the number of those writes."""

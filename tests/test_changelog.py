@@ -86,11 +86,11 @@ def test_markers_from_before_the_snapshot_are_not_listed_again(spark, rows, tmp_
 
 
 def test_after_a_snapshot_older_changes_can_be_expired(spark, rows, tmp_path):
-    table = KeyedFiles(spark, str(tmp_path), SCHEMA, ["name"])
+    table = KeyedFiles(spark, str(tmp_path), SCHEMA, ["name"], order=["amount"])
     table.compact()
     table.upsert(rows(("a", 1), ("b", 2), (None, 3), ("d", 4)))
     table.upsert(rows(("a", 0), ("b", 5)), delete_if=F.col("amount") == 0)
-    table.compact(order=["amount"])
+    table.compact()
     shutil.rmtree(tmp_path / "changes")
     assert_rows(table.read(), [("b", 5), (None, 3), ("d", 4)])
     table.upsert(rows((None, 6), ("d", 0)), delete_if=F.col("amount") == 0)

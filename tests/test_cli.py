@@ -4,14 +4,14 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from clicktide import cli
-from clicktide.jobs.ingest import totals_in_files
 from clicktide.jobs.session_upkeep import numbered_session_table, timed_session_table
 from clicktide.operators.messages import decode
 from clicktide.plans import behaviour_sql, sessions_sql, streams_sql
 from clicktide.plans.catalog import all_queries
 from clicktide.sinks.archive import append_events
 from clicktide.sources.serving import read_serving_table
-from tests.support import assert_same, make_messages, payload, rows_of, run_sql, tables_at
+from clicktide.sources.tables import SITE_EVENT_SCHEMA
+from tests.support import assert_same, at, make_messages, payload, rows_of, run_sql, tables_at
 
 
 @pytest.fixture
@@ -50,8 +50,13 @@ def test_the_session_commands(spark, run, database, data_dir, tmp_path):
 
     printed = [run("load-sessions", input=events, sessions=tmp_path / "loads", load_no=1) for _ in range(2)]
     assert printed == ["load 1 applied\n", "load 1 was applied before\n"]
-    run("compact-sessions", sessions=tmp_path / "loads", written_by="load-sessions")
+    with pytest.raises(SystemExit, match="no table has been written"):
+        run("compact-table", folder=tmp_path / "loads", written_by="stream-sessions")
+    run("compact-table", folder=tmp_path / "loads", written_by="load-sessions")
     assert numbered_session_table(spark, f"{tmp_path}/loads").read().count() == counts[30]
+    served = {"database": database.url, "table": "loaded", "quarantine": tmp_path / "too-long"}
+    refused = int(run("serve-sessions", sessions=tmp_path / "loads", **served).split()[0])
+    assert database.number('SELECT COUNT(*) FROM "loaded"') == counts[30] - refused
 
     run("refresh-dashboard", input=events, dashboard=tmp_path / "dashboard", gap_minutes=60, sketches=tmp_path / "hll")
     assert "users_sketch" in spark.read.parquet(f"{tmp_path}/hll").columns
@@ -97,9 +102,10 @@ def test_the_consumer_can_do_without_a_database(spark, run, data_dir, tmp_path):
     with pytest.raises(SystemExit, match="2"):
         run("ingest", archive=archive, **stream)
     run("ingest", archive=archive, totals=totals, **stream)
-    run("compact-totals", totals=totals)
+    run("compact-table", folder=totals, written_by="ingest")
     run("backfill-totals", archive=archive, totals=totals, only_differences=True)
-    assert_same(totals_in_files(spark, totals).read(), run_sql(streams_sql.PUBLISH_CONSUME_ROUNDTRIP, data_dir))
+    run("read-table", folder=totals, written_by="ingest", output=tmp_path / "current")
+    assert_same(spark.read.parquet(f"{tmp_path}/current"), run_sql(streams_sql.PUBLISH_CONSUME_ROUNDTRIP, data_dir))
 
     run("compact-archive", archive=archive, target=tmp_path / "compact")
     run("publish", input=outbox, topic=topic)
@@ -127,13 +133,15 @@ def test_the_model_commands(spark, run, data_dir, tmp_path):
     assert score.predictions == outcomes["returns"].num_rows
     assert output_of("segment-users", input=events, segments=3).select("segment").distinct().count() == 3
 
-    (automated,) = output_of("find-automated-users", input=events).collect()
-    run("refresh-dashboard", input=events, dashboard=tmp_path / "all")
-    run("refresh-dashboard", input=events, dashboard=tmp_path / "people", only_people=True)
-    everyone, people = (
-        spark.read.parquet(f"{tmp_path}/{name}").groupBy().sum("total_events").first()[0] for name in ("all", "people")
-    )
-    assert everyone - people == automated.total_events
+
+def test_an_automated_user_is_listed_and_can_be_left_out_of_the_dashboard(spark, run, tmp_path):
+    visits = [("monitor", 300 * number) for number in range(40)] + [("ann", 0), ("ann", 7), (None, 9)]
+    rows = [(user, "view", f"{at(second):%Y-%m-%d %H:%M:%S}") for user, second in visits]
+    spark.createDataFrame(rows, SITE_EVENT_SCHEMA).write.parquet(f"{tmp_path}/events")
+    run("find-automated-users", input=tmp_path / "events", output=tmp_path / "found")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/found").select("user_id", "signals")) == [("monitor", "clockwork")]
+    run("refresh-dashboard", input=tmp_path / "events", dashboard=tmp_path / "people", only_people=True)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/people").select("sessions", "total_events")) == [(2, 3)]
 
 
 def test_a_query_is_shown_or_written(spark, run, data_dir, tmp_path):

@@ -7,10 +7,10 @@ from pyspark.errors import PySparkException
 from clicktide.jobs.dashboards import refresh_session_dashboard
 from clicktide.jobs.session_export import ExportReport, export_sessions
 from clicktide.jobs.session_upkeep import (
-    compact_sessions,
     load_sessions,
     merge_events,
     numbered_session_table,
+    serve_loads,
     timed_session_table,
 )
 from clicktide.sinks.layouts import SESSION_TABLE
@@ -99,6 +99,21 @@ def test_loads_that_cut_through_sessions_equal_one_run(spark, tmp_path):
     assert_rows(table.read().drop("event_types", "first_load", "last_load"), expected)
 
 
+def test_a_session_that_goes_on_past_midnight_replaces_its_served_row(spark, table, tmp_path):
+    loaded = numbered_session_table(spark, f"{tmp_path}/loads")
+    monday = [("a", "view", 86_399), (None, "view", 0), (LONG_USER, "view", 0)]
+    tuesday = [("a", "click", 86_400), ("a", "view", 99_000)]
+    refused = []
+    for load_no, rows in enumerate((monday, tuesday), start=1):
+        load_sessions(make_events(spark, rows), loaded, load_no)
+        refused.append(serve_loads(loaded, load_no, table, f"{tmp_path}/quarantine"))
+    expected = [("a-1-2026-03-02", 2, 0), ("a-2-2026-03-03", 1, 1), ("1-2026-03-02", 1, 1)]
+    assert refused == [1, 0]
+    assert_rows(table.read().select("session_key", "total_events", "is_bounce"), expected)
+    serve_loads(loaded, 1, table, f"{tmp_path}/quarantine")
+    assert_rows(table.read().select("session_key", "total_events", "is_bounce"), expected)
+
+
 def test_a_load_with_events_from_before_the_last_session_fails_and_stores_nothing(spark, tmp_path):
     table = numbered_session_table(spark, str(tmp_path))
     load_sessions(make_events(spark, [("a", "x", 0), ("a", "x", 9000)]), table, 1)
@@ -140,6 +155,6 @@ def test_merging_in_parts_equals_a_full_recount(spark, tmp_path, disorder):
     for start in (0, 500, 500, 1000):
         merge_events(make_events(spark, rows[start : start + 500]), table, version=start)
         if start == 500:
-            compact_sessions(table)
+            table.compact()
     expected = [(s.user, *s.measures) for s in brute_force.sessions(rows)]
     assert_rows(table.read().drop("event_types", "change_type"), expected)
