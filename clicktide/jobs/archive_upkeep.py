@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clicktide import storage
 from clicktide.operators.messages import POSITION, decode, not_archived
+from clicktide.runtime import small_table
 from clicktide.sinks.archive import append_events
 from clicktide.sources.archive import has_commit_log, read_archive
 from clicktide.sources.tables import DECODED_EVENT_SCHEMA
@@ -60,7 +61,7 @@ def compact(
         file_total += files
 
     spark = archived.sparkSession
-    plan = spark.createDataFrame(shares, "_folder string, _first_file int, _files int")
+    plan = small_table(spark, shares, "_folder string, _first_file int, _files int")
     place = F.hash("_metadata.file_path") + F.col("_metadata.row_index")
     file_no = F.col("_first_file") + F.pmod("_place", "_files").cast("int")
     (

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.runtime import kept
+from clicktide.storage import materialize
 
 
 def map_column(rows: DataFrame, column: str, transform: Callable[[Column], Column], name: str) -> DataFrame:
@@ -36,9 +37,8 @@ def count_and_preview(rows: DataFrame, count_as: str, preview_rows: int = 5) ->
     """Any ``preview_rows`` rows, each with the full count. ``rows`` is computed once and then released."""
     with kept(rows):
         count = rows.count()
-        preview = rows.take(preview_rows)
-    shown = rows.sparkSession.createDataFrame(preview, rows.schema)
-    return shown.withColumn(count_as, F.lit(count).cast("long"))
+        preview = materialize(rows.limit(preview_rows), "preview")
+    return preview.withColumn(count_as, F.lit(count).cast("long"))
 
 
 def ranked_top(rows: DataFrame, order: Sequence[Column], count: int, rank_as: str) -> DataFrame:

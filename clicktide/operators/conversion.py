@@ -12,9 +12,9 @@ from clicktide.operators.sessions import (
     number_sessions,
     session_date,
     session_fragments,
+    session_slots,
     session_spans,
     slot_no,
-    span_measures,
 )
 from clicktide.operators.skew import join_salted
 
@@ -158,16 +158,21 @@ def outcomes_by_entry(events: DataFrame, goal: str = PURCHASE, gap_seconds: int
 
     Events without a type are skipped, and of several types in the first second the least one counts.
     """
-    typed = F.col("event_type").isNotNull()
-    entry = F.min(F.when(typed, F.struct("first_sec", "event_type")))
+    kind = F.col("event_type")
+    measures = [
+        F.min(F.when(kind.isNotNull(), F.struct("first_sec", "event_type"))).alias("entry"),
+        F.min(kind).alias("least_type"),
+        F.max(kind).alias("greatest_type"),
+        F.max(flag(kind == goal)).alias("converted"),
+    ]
     return (
-        session_fragments(events, gap_seconds, by=["event_type"])
+        session_slots(events, gap_seconds, measures)
         .groupBy("user_id", "session_id")
         .agg(
-            *span_measures(),
-            entry["event_type"].alias("entry_type"),
-            flag(F.min("event_type") == F.max("event_type")).alias("is_bounce"),
-            F.max(flag(F.col("event_type") == goal)).alias("converted"),
+            (F.max("last_sec") - F.min("first_sec")).alias("session_duration_sec"),
+            F.min("entry")["event_type"].alias("entry_type"),
+            flag(F.min("least_type") == F.max("greatest_type")).alias("is_bounce"),
+            F.max("converted").alias("converted"),
         )
         .groupBy("entry_type")
         .agg(

@@ -10,6 +10,7 @@ from clicktide.functions.columns import all_of, total
 from clicktide.operators.conversion import PURCHASE
 from clicktide.operators.sequences import link_typed_events
 from clicktide.operators.sessions import SESSION_GAP
+from clicktide.runtime import small_table
 from clicktide.storage import materialize
 
 # The most types whose equations are solved as one matrix.
@@ -85,7 +86,7 @@ class _Core:
         constants = np.array([known.get(kind, (0, 0)) for kind in self.counts]).reshape(-1, 2)
         solutions = np.linalg.solve(self.equations, constants).clip(0, 1).tolist()
         rows = [(*counted, *solution) for counted, solution in zip(self.counts.items(), solutions)]
-        return self.spark.createDataFrame(rows, _STATE_SCHEMA)
+        return small_table(self.spark, rows, _STATE_SCHEMA)
 
 
 def _step(types: DataFrame, steps: DataFrame, state: DataFrame, at_goal: Column) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.columns import flag
 from clicktide.functions.times import MINUTE, epoch_seconds
-from clicktide.operators.sessions import SESSION_GAP, session_fragments, slot_no
+from clicktide.operators.sessions import SESSION_GAP, session_fragments, session_slots, slot_no
 from clicktide.operators.skew import is_hot, join_salted, repeat_rows
 from clicktide.storage import materialize
 
@@ -48,24 +48,18 @@ class LinkedEvents(NamedTuple):
         return self.ordinary.unionByName(unfolded.drop("copy_no")).drop("copies")
 
 
-def _slot_openers(pieces: DataFrame) -> DataFrame:
-    """One row per user and slot that poses as the last event before it, and counts all earlier events."""
-    history = Window.partitionBy("user_id").orderBy("slot", "last_sec", "event_type")
-    so_far = history.rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        pieces.select(
-            "user_id",
-            "slot",
-            "session_id",
-            F.lag("last_sec").over(history).alias("second"),
-            F.lag("event_type").over(history).alias("event_type"),
-            (F.sum("events").over(so_far) - F.col("events")).alias("copies"),
-            F.lag("session_id").over(history).eqNullSafe(F.col("session_id")).alias("same_session"),
-            F.lag("slot").over(history).eqNullSafe(F.col("slot")).alias("same_slot"),
-            F.sum("events").over(Window.partitionBy("user_id", "slot")).alias("slot_events"),
-        )
-        .where(~F.col("same_slot"))
-        .drop("same_slot")
+def _slot_openers(slots: DataFrame) -> DataFrame:
+    """For each user's slot, a row that poses as the last event before it and counts all earlier events."""
+    history = Window.partitionBy("user_id").orderBy("first_sec")
+    return slots.select(
+        "user_id",
+        "slot",
+        "session_id",
+        F.lag("last_sec").over(history).alias("second"),
+        F.lag("last_type").over(history).alias("event_type"),
+        (F.sum("events").over(history) - F.col("events")).alias("copies"),
+        F.lag("session_id").over(history).eqNullSafe(F.col("session_id")).alias("same_session"),
+        F.col("events").alias("slot_events"),
     )
 
 
@@ -88,8 +82,8 @@ def _link_ticks(ticks: DataFrame, openers: DataFrame) -> DataFrame:
     )
 
 
-def _link(events: DataFrame, pieces: DataFrame, gap_seconds: int) -> LinkedEvents:
-    openers = materialize(_slot_openers(pieces), "slots")
+def _link(events: DataFrame, slots: DataFrame, gap_seconds: int) -> LinkedEvents:
+    openers = materialize(_slot_openers(slots), "slots")
     flooded = is_hot(openers, ["user_id", "slot"], "slot_events")
     placed = events.select(
         "user_id", slot_no(gap_seconds).alias("slot"), epoch_seconds("event_time").alias("second"), "event_type"
@@ -103,15 +97,21 @@ def _link(events: DataFrame, pieces: DataFrame, gap_seconds: int) -> LinkedEvent
 
 def link_events(events: DataFrame, gap_seconds: int = SESSION_GAP) -> LinkedEvents:
     """Link all events to the ones before them. ``events`` is read now, and again for the result."""
-    pieces = session_fragments(events, gap_seconds).withColumn("event_type", F.lit(None).cast("string"))
-    return LinkedEvents(*(part.drop("prev_type") for part in _link(events, pieces, gap_seconds)))
+    slots = session_fragments(events, gap_seconds).withColumn("last_type", F.lit(None).cast("string"))
+    return LinkedEvents(*(part.drop("prev_type") for part in _link(events, slots, gap_seconds)))
 
 
 def link_typed_events(events: DataFrame, gap_seconds: int = SESSION_GAP) -> LinkedEvents:
     """As :func:`link_events`, plus ``prev_type``. Events without a type only hold their session together."""
     typed = F.col("event_type").isNotNull()
-    pieces = session_fragments(events, gap_seconds, by=["event_type"])
-    return _link(events.where(typed), pieces.where(typed), gap_seconds)
+    last_typed = F.max(F.when(typed, F.struct("last_sec", "event_type"))).alias("last")
+    typed_events = F.sum(F.when(typed, F.col("events"))).alias("events")
+    slots = (
+        session_slots(events, gap_seconds, [last_typed, typed_events])
+        .where(F.col("events") > 0)
+        .withColumns({"last_sec": F.col("last.last_sec"), "last_type": F.col("last.event_type")})
+    )
+    return _link(events.where(typed), slots, gap_seconds)
 
 
 def label_events(events: DataFrame, gap_seconds: int = SESSION_GAP) -> DataFrame:

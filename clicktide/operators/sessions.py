@@ -136,6 +136,16 @@ def session_fragments(
     return number_sessions(fragments(events, gap_seconds, by, measures), gap_seconds)
 
 
+def session_slots(events: DataFrame, gap_seconds: int, measures: Sequence[Column]) -> DataFrame:
+    """One row per user and slot: ``session_id``, bounds, and ``measures`` over the slot's fragments of each type.
+
+    This is for measures that hold text. Spark would sort all events to take those from the events directly.
+    """
+    bounds = F.min("first_sec").alias("first_sec"), F.max("last_sec").alias("last_sec")
+    slots = fragments(events, gap_seconds, by=["event_type"]).groupBy("user_id", "slot").agg(*bounds, *measures)
+    return number_sessions(slots, gap_seconds)
+
+
 def _summed(sums: Mapping[str, ColumnOrName]) -> list[Column]:
     return [F.sum(column).alias(name) for name, column in sums.items()]
 

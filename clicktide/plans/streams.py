@@ -14,7 +14,7 @@ from clicktide.operators.activity import WINDOW_KEY, WINDOW_MEASURES, WINDOW_TOT
 from clicktide.operators.messages import POSITION, POSITION_SCHEMA, decode, usable_events
 from clicktide.plans.inputs import midnight
 from clicktide.plans.outputs import all_batches, final_table, served_totals
-from clicktide.runtime import session_settings
+from clicktide.runtime import session_settings, small_table
 from clicktide.sinks.changelog import Changelog
 from clicktide.sinks.layouts import ACTIVITY_TABLE
 from clicktide.sinks.relational import scratch_table
@@ -201,7 +201,7 @@ def stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
         totals = live_window_totals(usable_events(replay.stream))
         query = start_upserts(totals, table, f"{folder}/checkpoint", UNTIL_DONE)
         query.awaitTermination()
-    return spark.createDataFrame(recent_batches(query), PROGRESS_SCHEMA)
+    return small_table(spark, recent_batches(query), PROGRESS_SCHEMA)
 
 
 def stream_update_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:

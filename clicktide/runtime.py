@@ -1,10 +1,12 @@
-"""The Spark session and its settings."""
+"""The Spark session, its settings, and rows that it holds in memory."""
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
@@ -58,3 +60,10 @@ def kept(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A table of a few tuples. They go in as Arrow, since reading a list would start a Python worker per core."""
+    declared = StructType.fromDDL(schema)
+    columns = {name: [row[index] for row in rows] for index, name in enumerate(declared.names)}
+    return spark.createDataFrame(pa.table(columns), declared)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicktide.operators.sequences import label_events, link_events
-from clicktide.operators.sessions import build_sessions, session_fragments
+from clicktide.operators.sessions import build_sessions, session_fragments, session_slots
 from clicktide.operators.skew import join_salted
 from clicktide.plans import activity, audience, basics, behaviour, messages, sessions
 from clicktide.plans.inputs import topic_events
@@ -74,6 +74,11 @@ def test_what_is_ordered_per_user_does_not_grow_with_their_events(spark):
     assert build_sessions(events).select("total_events").collect() == [(1_000_000,)]
 
 
+def test_a_user_who_keeps_inventing_types_still_has_one_row_per_slot(spark):
+    events = flood(spark, 86_400, seconds=86_400).withColumn("event_type", F.col("event_time").cast("string"))
+    assert session_slots(events, 1800, [F.max("event_type")]).count() == 48
+
+
 def test_a_million_copies_of_one_event_are_labelled_by_many_tasks(spark):
     labelled = label_events(flood(spark, 1_000_000, seconds=1))
     tasks = labelled.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("new_session")).collect()
