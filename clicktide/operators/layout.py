@@ -44,7 +44,7 @@ def writer_profile(rows: DataFrame, key: str = "user_id", writers: int = 4) -> D
 
 
 def number_rows(rows: DataFrame, name: str) -> DataFrame:
-    """Number the rows from 0 without holes, in no particular order and without sorting them.
+    """Number the rows from 0 without holes, in the order that they have. Sort them first if it matters.
 
     Each task numbers its own rows, which are stored so that a retry cannot number them differently. Only the
     tasks' row counts are then added up in order.
