@@ -22,7 +22,7 @@ from clicktide import storage
 from clicktide.llm.arrays import offsets_of, opens_run, sliced_batches
 from clicktide.llm.documents import WRITE_SETTINGS, doc_id, doc_key, text_of
 from clicktide.llm.token_format import DOCUMENT, Layout, TokenReader, TokenWriter
-from clicktide.llm.tokenizing import Encoder
+from clicktide.llm.tokenizing import BATCH_BYTES, Encoder
 from clicktide.runtime import session_settings, task_count
 
 FILE_IDS = 1 << 27
@@ -38,7 +38,7 @@ def _locate(folder_uri: str, name: str) -> tuple[FileSystem, str]:
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for batch in sliced_batches(batches, "text"):
+    for batch in sliced_batches(batches, "text", BATCH_BYTES):
         ids, counts = encoder.encode(batch["text"])
         documents = np.empty(len(batch), DOCUMENT)
         documents["doc_id"] = batch["doc_id"].fill_null(0).to_numpy()
@@ -72,7 +72,7 @@ def write_tokens(
     description = Path(tokenizer_file).read_text(encoding="utf-8")
     layout = Layout(Encoder(description, end_id, by_word).id_bits, plane_bits, chunk_ids)
     # A vocabulary has a fixed size. Each worker keeps its copy between tasks, and with it the remembered words.
-    encoding = spark.sparkContext.broadcast((description, end_id, by_word, {}))
+    encoding = spark.sparkContext.broadcast((description, end_id, by_word, []))
     storage.make_folder(spark, folder)
     folder_uri = storage.as_uri(spark, folder)
 

@@ -5,13 +5,18 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from clicktide.llm.arrays import offsets_of
+from clicktide.llm.arrays import as_lists, offsets_of
 from clicktide.llm.words import Words
 
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_500_000
+# Each batch of texts is compared with all remembered words, so batches should be about this large.
+BATCH_BYTES = 4 << 20
 
+_REMEMBERED_BATCHES = 1000
+_REMEMBERED_SCHEMA = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.uint32())})
 # Unknown words are encoded many to a call, with this word between them to tell where each one's ids end.
 _DIVIDER = "\x00"
 _WORDS_PER_CALL = 256
@@ -26,14 +31,14 @@ class Encoder:
     shows otherwise.
     """
 
-    def __init__(self, description: str, end_id: int, by_word: bool = False, remembered: dict | None = None):
+    def __init__(self, description: str, end_id: int, by_word: bool = False, remembered: list | None = None):
         # Spark runs a task on every core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(description)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id, self._by_word = end_id, by_word
-        self._remembered: dict[bytes, bytes] = {} if remembered is None else remembered
+        self._remembered: list[pa.RecordBatch] = [] if remembered is None else remembered
         if by_word and not np.array_equal(self._words(pa.array([_SPACING_TRIAL]))[0], self._whole([_SPACING_TRIAL])[0]):
             raise ValueError("this tokenizer encodes white space, so it cannot be applied word by word")
 
@@ -47,34 +52,35 @@ class Encoder:
         ids = [encoded.ids for encoded in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(ids), "<u4"), offsets_of([len(own) for own in ids])
 
-    def _packed_ids(self, words: list[bytes]) -> list[bytes]:
-        after_word = f" {_DIVIDER} ".encode()
-        calls = (words[first : first + _WORDS_PER_CALL] for first in range(0, len(words), _WORDS_PER_CALL))
-        ids, _ = self._whole([after_word.join([*call, b""]).decode() for call in calls])
-        divider, _ = self._whole([_DIVIDER])
+    def _learn(self, words: pa.Array) -> pa.RecordBatch:
+        """Encode distinct words, and remember their ids."""
+        listed, after_word = words.to_numpy(zero_copy_only=False).tolist(), f" {_DIVIDER} ".encode()
+        calls = (listed[first : first + _WORDS_PER_CALL] for first in range(0, len(listed), _WORDS_PER_CALL))
+        pieces = [self._whole([after_word.join([*call, b""]).decode()])[0] for call in calls]
+        ids, (divider, _) = np.concatenate([np.empty(0, "<u4"), *pieces]), self._whole([_DIVIDER])
         ends = np.flatnonzero(np.isin(ids, divider))
-        starts = np.concatenate([[0], ends + 1])
-        if len(divider) != 1 or len(ends) != len(words):
-            ids, starts = self._whole([word.decode() for word in words])
-            ends = starts[1:]
-        edges = ((edge * ids.itemsize).tolist() for edge in (starts, ends))
-        return list(map(ids.tobytes().__getitem__, map(slice, *edges)))
+        if len(divider) == 1 and len(ends) == len(listed):
+            ids, counts = np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        else:
+            ids, offsets = self._whole([word.decode() for word in listed])
+            counts = np.diff(offsets)
+        # The frequent words were seen first and the topical ones last, so those in between make room.
+        while sum(map(len, self._remembered)) > REMEMBERED_WORDS or len(self._remembered) > _REMEMBERED_BATCHES:
+            self._remembered.pop(len(self._remembered) // 2)
+        self._remembered.append(pa.record_batch([words, as_lists(ids, counts)], ["word", "ids"]))
+        return self._remembered[-1]
 
     def _words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The same as :meth:`_whole`, from the ids of each word."""
-        if len(self._remembered) > REMEMBERED_WORDS:
-            # The frequent words were seen first, so the latest ones make room.
-            while len(self._remembered) > REMEMBERED_WORDS // 2:
-                self._remembered.popitem()
         words = Words(texts)
         numbers, distinct = words.numbered()
-        distinct = distinct.to_numpy(zero_copy_only=False).tolist()
-        unknown = [word for word in distinct if word not in self._remembered]
-        self._remembered.update(zip(unknown, self._packed_ids(unknown)))
-        in_order = pa.array([self._remembered[word] for word in distinct], pa.large_binary()).take(numbers)
-        _, offsets, packed = in_order.buffers()
-        offsets = np.frombuffer(offsets, np.int64, len(numbers) + 1)[words.bounds] // 4
-        return np.frombuffer(packed, "<u4", offsets[-1]), offsets
+        known = pa.Table.from_batches(self._remembered, _REMEMBERED_SCHEMA)
+        places = pc.index_in(known["word"], distinct)
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(distinct)), found)
+        ids = [*known["ids"].filter(places.is_valid()).chunks, self._learn(distinct.take(missing))["ids"]]
+        in_order = pa.concat_arrays(ids).take(np.argsort(np.concatenate([found, missing]))[numbers])
+        return in_order.flatten().to_numpy(), in_order.offsets.to_numpy()[words.bounds]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts as unsigned 32-bit integers, and each text's count of them. Null counts as empty."""
