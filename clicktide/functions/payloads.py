@@ -38,13 +38,15 @@ def _parse_any(text: Column) -> Column:
 
     ``from_json`` alone stops after the first value, and returns the same empty struct for ``{}`` and for
     garbage. So the payload is parsed as the first element of an array whose second element is a mark: the
-    parser reaches the mark only if everything before it was one well-formed value.
+    parser reaches the mark only if everything before it was one well-formed value. The mark is the payload's own
+    SHA-256, which no payload can contain.
     """
-    framed = F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(f',{{"{_END_MARK}":true}}]'))
-    parsed = F.from_json(framed, f"array<struct<{PAYLOAD_SCHEMA}, {_END_MARK} boolean>>", _STRICT_JSON)
+    mark = F.sha2(text, 256)
+    framed = F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]'))
+    parsed = F.from_json(framed, f"array<struct<{PAYLOAD_SCHEMA}, {_END_MARK} string>>", _STRICT_JSON)
 
     def first_if_marked(values: Column) -> Column:
-        fields, marked = F.get(values, 0), (F.size(values) == 2) & F.get(values, 1)[_END_MARK]
+        fields, marked = F.get(values, 0), (F.size(values) == 2) & (F.get(values, 1)[_END_MARK] == mark)
         # A text that breaks off only makes its field null, so payloads with a null field get a second look.
         intact = all_of(fields[name].isNotNull() for name in PAYLOAD_FIELDS) | F.json_object_keys(text).isNotNull()
         return F.when(marked & intact, fields.dropFields(_END_MARK))
@@ -56,7 +58,8 @@ def _parse_any(text: Column) -> Column:
 def parse_payload(payload: ColumnOrName) -> Column:
     """The payload's fields as a struct, or null unless the bytes are exactly one UTF-8 JSON object.
 
-    A missing field, or one of the wrong type, is null and spares the others.
+    A missing field, or one of the wrong type, is null and spares the others. A text field that holds another JSON
+    value gives that value's compact JSON text, in which ``1.50`` is spelt ``1.5``.
 
     Setting up a JSON parser for each row is the largest cost of consuming a topic, so plain payloads, which is
     what publishers send as a rule, do without one. The result is the same either way.

@@ -109,6 +109,7 @@ def test_a_payload_must_be_exactly_one_json_object(spark, any_ansi_mode):
         b'{"value": 1}{"value": 2}',
         b'{"value": 1}, {"value": 2}',
         b'{"value": 1}]',
+        b'{"user_id": 1, "event_time": "t", "value": 1, "event_type": "a"},{"__end_of_payload__":true}] junk',
         b'{"value": 1, "event_type": {"a":}}',
         b"{'value': 1}",
         b'{"value": NaN}',
@@ -126,6 +127,12 @@ def test_an_unfit_field_is_null_and_spares_the_others(spark):
     assert_rows(fields.select("fields.user_id", "fields.value"), [(user, 2) for user in users.values()])
 
 
+def test_a_type_that_is_no_string_gives_its_compact_json_text(spark):
+    kinds = {"7": "7", "1.50": "1.5", "true": "true", "[1, 2]": "[1,2]", '{"a": "b"}': '{"a":"b"}', "null": None}
+    cases = {f'{{"event_type": {given}}}'.encode(): text for given, text in kinds.items()}
+    assert_maps(spark, "binary", parse_payload("given")["event_type"], cases)
+
+
 def fields_by_python(text: str) -> dict | None:
     try:
         fields = json.loads(text)
