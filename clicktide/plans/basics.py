@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.columns import evaluated_once
 from clicktide.functions.payloads import parse_payload
-from clicktide.functions.times import DAY, MINUTE, epoch_seconds, utc_date
+from clicktide.functions.times import DAY, MINUTE, epoch_seconds, parse_site_time, utc_date
 from clicktide.operators.activity import activity_measures
 from clicktide.operators.basics import ask_sql, count_and_preview, map_column
 from clicktide.operators.messages import POSITION
 from clicktide.operators.sequences import label_events
 from clicktide.operators.sessions import SESSION_GAP, as_events
 from clicktide.operators.skew import with_running
-from clicktide.plans.inputs import site_events
 from clicktide.runtime import kept, task_count
 from clicktide.sources.rows import integers
 from clicktide.sources.tables import read_table
@@ -21,6 +20,10 @@ from clicktide.storage import materialize
 CLICK = "click"
 
 
+def _timed_site_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "site_events").withColumn("event_time", parse_site_time("event_time"))
+
+
 def _clicks(spark: SparkSession, data_dir: str, table: str = "site_events") -> DataFrame:
     return read_table(spark, data_dir, table).where(F.col("event_type") == CLICK)
 
@@ -47,8 +50,8 @@ def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_derived(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Site events with their time text replaced by a timestamp, and with its date added."""
-    return site_events(spark, data_dir).withColumn("event_date", utc_date("event_time"))
+    """Site events with their time text replaced by a timestamp, null if unreadable, and with its date added."""
+    return _timed_site_events(spark, data_dir).withColumn("event_date", utc_date("event_time"))
 
 
 def project_sql_expr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,9 +124,9 @@ def count_by_group_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def agg_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each visitor's first and last event time."""
+    """Each visitor's first and last event time, null if none is readable."""
     bounds = F.min("event_time").alias("first_event"), F.max("event_time").alias("last_event")
-    return site_events(spark, data_dir).groupBy("user_id").agg(*bounds)
+    return _timed_site_events(spark, data_dir).groupBy("user_id").agg(*bounds)
 
 
 def agg_count_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,9 +141,11 @@ def agg_sum_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each typed event with the time of its user's previous one, both in epoch seconds."""
-    labelled = label_events(as_events(read_table(spark, data_dir, "events"), time="ts"))
-    return labelled.select("user_id", "event_type", "event_time", "prev_event_time")
+    """Each typed event with the time of its user's previous one, both in epoch seconds and null without a time."""
+    rows = read_table(spark, data_dir, "events")
+    labelled = label_events(as_events(rows, time="ts")).select("user_id", "event_type", "event_time", "prev_event_time")
+    untimed = rows.where(F.col("ts").isNull()).select("user_id", "event_type")
+    return labelled.unionByName(untimed, allowMissingColumns=True)
 
 
 def window_gap_minutes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The everyday queries in DuckDB SQL."""
 
-from clicktide.plans.inputs_sql import DECODED, SITE, STORED_TOTALS, TYPED, instant, seconds, sessions_of, utc
+from clicktide.plans.inputs_sql import DECODED, SITE_SECONDS, STORED_TOTALS, TYPED, instant, seconds, sessions_of, utc
 
 SOURCE_SEQUENCE = "SELECT row_number() OVER () AS n FROM site_events"
 
@@ -14,8 +14,8 @@ FROM topic_messages
 """
 
 PROJECT_DERIVED = f"""
-WITH {SITE}
-SELECT user_id, event_type, {instant("t")} AS event_time, CAST(event_time AS DATE) AS event_date FROM site
+SELECT user_id, event_type, {instant("t")} AS event_time, CAST({instant("t")} AS DATE) AS event_date
+FROM (SELECT user_id, event_type, {SITE_SECONDS} AS t FROM site_events)
 """
 
 PROJECT_SQL_EXPR = f"""
@@ -52,8 +52,9 @@ COUNT_BY_GROUP = 'SELECT event_type, count(*) AS "count" FROM site_events GROUP
 COUNT_BY_GROUP_SQL = "SELECT event_type, count(*) AS cnt FROM event_archive GROUP BY ALL"
 
 AGG_MIN_MAX = f"""
-WITH {SITE}
-SELECT user_id, {instant("min(t)")} AS first_event, {instant("max(t)")} AS last_event FROM site GROUP BY user_id
+SELECT user_id, {instant("min(t)")} AS first_event, {instant("max(t)")} AS last_event
+FROM (SELECT user_id, {SITE_SECONDS} AS t FROM site_events)
+GROUP BY user_id
 """
 
 AGG_COUNT_DISTINCT = """
@@ -69,6 +70,8 @@ GROUP BY ALL
 WINDOW_LAG = f"""
 WITH {TYPED}, {sessions_of("typed")}
 SELECT user_id, event_type, t AS event_time, previous_t AS prev_event_time FROM sessions_events
+UNION ALL
+SELECT user_id, event_type, NULL, NULL FROM events WHERE ts IS NULL
 """
 
 WINDOW_GAP_MINUTES = f"""

@@ -13,8 +13,8 @@ from clicktide.operators.skew import with_running
 from clicktide.plans import basics, basics_sql
 from clicktide.plans.archives import layout_partition_profile
 from clicktide.sources.rows import from_tuples, integers
-from clicktide.sources.tables import read_table
-from tests.support import assert_rows, assert_same, rows_of, run_sql, tables_at
+from clicktide.sources.tables import SITE_EVENT_SCHEMA, read_table
+from tests.support import assert_rows, assert_same, at, rows_of, run_sql, tables_at
 
 
 def test_tuples_become_a_table_with_inferred_types(spark):
@@ -93,3 +93,11 @@ def test_the_writer_profile_predicts_sparks_own_placement(spark):
 def test_idle_writers_are_listed_too(spark):
     profile = writer_profile(spark.createDataFrame([(None,)], "user_id string"), writers=2)
     assert_rows(profile.select("row_count", "users", "total_rows"), [(0, 0, 1), (1, 1, 1)] * 2)
+
+
+def test_rows_without_a_readable_time_are_projected_and_grouped_too(spark, tmp_path):
+    rows = [("a", "view", "2026-03-02 00:00:01"), ("a", "view", "yesterday"), ("b", "view", None)]
+    spark.createDataFrame(rows, SITE_EVENT_SCHEMA).write.parquet(f"{tmp_path}/site_events.parquet")
+    derived = [("a", "view", at(1), at(1).date()), ("a", "view", None, None), ("b", "view", None, None)]
+    assert_rows(basics.project_derived(spark, str(tmp_path)), derived)
+    assert_rows(basics.agg_min_max(spark, str(tmp_path)), [("a", at(1), at(1)), ("b", None, None)])
