@@ -2,13 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions.columns import total
-
-# For ranking, probabilities are cut into this many bands. Only the bands are ever put in order, not the rows.
-BANDS = 10_000
+from clicktide.operators.skew import with_running_in_order
 
 
 def scorecard(predictions: DataFrame, outcome: str, by: Sequence[str] = ()) -> DataFrame:
@@ -16,12 +14,12 @@ def scorecard(predictions: DataFrame, outcome: str, by: Sequence[str] = ()) -> D
 
     ``mean_probability`` drifting from ``observed_rate`` calls for retraining. ``squared_error`` should stay below
     ``constant_error``, that of the best constant guess. ``auc``, the area under the ROC curve, is the chance that
-    a row with outcome 1 is ranked above one with outcome 0; it is null unless there are both.
+    a row with outcome 1 is ranked above one with outcome 0; it is exact, and null unless there are both.
     """
     probability, hit = F.col("probability"), F.col(outcome)
-    bands = (
+    levels = (
         predictions.dropna(subset=["probability", outcome])
-        .groupBy(*by, F.floor(probability * BANDS).alias("band"))
+        .groupBy(*by, "probability")
         .agg(
             F.sum(hit.cast("double")).alias("hits"),
             F.sum(1.0 - hit).alias("misses"),
@@ -30,10 +28,11 @@ def scorecard(predictions: DataFrame, outcome: str, by: Sequence[str] = ()) -> D
             F.sum(F.pow(probability - hit, 2)).alias("error"),
         )
     )
-    misses_below = F.sum("misses").over(Window.partitionBy(*by).orderBy("band")) - F.col("misses") / 2
+    ranked = with_running_in_order(levels, "misses_so_far", F.sum, "misses", order=["probability"], by=by)
+    misses_below = F.col("misses_so_far") - F.col("misses") / 2
     rate = F.sum("hits") / F.sum("rows")
     return (
-        bands.withColumn("pairs_in_order", F.col("hits") * misses_below)
+        ranked.withColumn("pairs_in_order", F.col("hits") * misses_below)
         .groupBy(*by)
         .agg(
             total("rows").alias("predictions"),

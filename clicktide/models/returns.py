@@ -11,9 +11,6 @@ from clicktide.models.logistic import fit_probability
 from clicktide.operators.sessions import SESSION_GAP, session_fragments
 from clicktide.storage import materialize
 
-# Absences longer than this many horizons all look the same, which also defuses stray times such as 1970.
-MAX_ABSENCE = 4
-
 
 def _snapshots(events: DataFrame, cutoff: datetime, horizon: int, gap_seconds: int) -> DataFrame:
     """Each user as seen at the cutoff (``as_of`` 0) and one horizon before it (-1), and what happened next."""
@@ -41,15 +38,20 @@ def _snapshots(events: DataFrame, cutoff: datetime, horizon: int, gap_seconds: i
 
 
 def predict_returns(
-    events: DataFrame, cutoff: datetime, horizon_seconds: int = WEEK, gap_seconds: int = SESSION_GAP
+    events: DataFrame,
+    cutoff: datetime,
+    horizon_seconds: int = WEEK,
+    gap_seconds: int = SESSION_GAP,
+    max_absence: int = 4,
 ) -> DataFrame:
     """For each user seen before ``cutoff``: the ``probability`` of a visit within the horizon, and the outcome.
 
     The model learns from the same question asked one horizon earlier, whose answers are all in by ``cutoff``.
-    Its counts look back a fixed time, so they mean the same at both dates.
+    Its counts look back a fixed time, so they mean the same at both dates. Absences of more than ``max_absence``
+    horizons all look the same to it, which keeps stray times such as 1970 from bending the fit.
     """
     users = materialize(_snapshots(events, cutoff, horizon_seconds, gap_seconds), "user-snapshots")
-    absent_days = F.least("absent_sec", F.lit(MAX_ABSENCE * horizon_seconds)) / DAY
+    absent_days = F.least("absent_sec", F.lit(max_absence * horizon_seconds)) / DAY
     came_once = flag(F.col("past_sessions") == 1)
     features = [F.log1p("latest_sessions"), F.log1p("earlier_sessions"), F.log1p(absent_days), came_once]
     probability = fit_probability(users.where(F.col("as_of") == -1), features, "returned")

@@ -1,13 +1,10 @@
-"""Behaviour segments by k-means over users' session habits.
-
-A good clustering takes many random starts, and each would cost dozens of passes over all users. So Spark first
-condenses the users into a grid of fixed size, the starts are tried on the grid's cells, and only the best is
-refined by passes over the users themselves.
-"""
+"""Behaviour segments by k-means over users' session habits."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-import numpy as np
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,13 +13,12 @@ from clicktide.operators.conversion import PURCHASE
 from clicktide.operators.sessions import SESSION_GAP, build_sessions
 from clicktide.storage import materialize
 
-# The grid spans this many standard deviations each way; points further out fall in its outer cells.
-GRID_REACH = 4
-MAX_GRID_CELLS = 20**4
-STARTS = 30
-MAX_STEPS = 100
-# Refining stops once no centre moves further than this, in standard deviations.
-SETTLED = 0.02
+# k-means finds a local optimum, so it is started this many times, a few at once.
+STARTS = 12
+CONCURRENT_STARTS = 4
+MAX_STEPS = 500
+# A run has converged once no centre moves further than this, in standard deviations.
+SETTLED = 0.01
 
 
 def user_habits(events: DataFrame, gap_seconds: int = SESSION_GAP) -> DataFrame:
@@ -47,67 +43,33 @@ def _standardized(rows: DataFrame, features: Sequence[Column]) -> list[Column]:
     ]
 
 
-def _group_means(points: DataFrame, group: Column) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The number, size and mean point of each of a bounded set of groups."""
-    summary = points.groupBy(group.alias("group")).agg(F.count("*"), *map(F.avg, points.columns))
-    table = np.array(sorted(summary.collect()), dtype=float).reshape(-1, len(points.columns) + 2)
-    return table[:, 0].astype(int), table[:, 1], table[:, 2:]
-
-
-def _grid_cell(axes: Sequence[str]) -> Column:
-    side = int(MAX_GRID_CELLS ** (1 / len(axes)))
-    cell = F.lit(0)
-    for axis in axes:
-        step = F.floor((F.col(axis) + GRID_REACH) / (2 * GRID_REACH) * side)
-        cell = cell * side + F.greatest(F.least(step, F.lit(side - 1)), F.lit(0))
-    return cell
-
-
-def _nearest(coordinates: Sequence[Column], centres: np.ndarray) -> Column:
-    distances = F.array(
-        *(sum((axis - at) * (axis - at) for axis, at in zip(coordinates, centre)) for centre in centres.tolist())
-    )
+def _nearest(coordinates: Sequence[Column], centres: Sequence[Sequence[float]]) -> Column:
+    distances = F.array(*(sum((axis - at) ** 2 for axis, at in zip(coordinates, centre)) for centre in centres))
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _squared_distances(cells: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((cells[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+def fit_segments(
+    rows: DataFrame, features: Sequence[Column], count: int, seed: int = 0, max_steps: int = MAX_STEPS
+) -> Column:
+    """Cluster all ``rows`` by their standardized ``features``; return the expression for a row's cluster number.
 
-
-def _cluster_cells(cells: np.ndarray, sizes: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """One run of weighted k-means, started as in k-means++."""
-    centres = cells[[random.choice(len(cells), p=sizes / sizes.sum())]]
-    while len(centres) < min(count, len(cells)):
-        pull = sizes * _squared_distances(cells, centres).min(axis=1)
-        centres = np.vstack([centres, cells[random.choice(len(cells), p=pull / pull.sum())]])
-    for _ in range(MAX_STEPS):
-        nearest, before = _squared_distances(cells, centres).argmin(axis=1), centres.copy()
-        for centre in np.unique(nearest):
-            centres[centre] = np.average(cells[nearest == centre], axis=0, weights=sizes[nearest == centre])
-        if np.array_equal(centres, before):
-            break
-    return centres
-
-
-def fit_segments(rows: DataFrame, features: Sequence[Column], count: int, seed: int = 0) -> Column:
-    """Cluster ``rows`` by their standardized ``features``; return the expression for a row's cluster number."""
+    There are no more clusters than distinct points. It is an error if a run has not converged within ``max_steps``.
+    """
     coordinates = _standardized(rows, features)
-    points = rows.select(*(axis.alias(f"axis_{number}") for number, axis in enumerate(coordinates)))
-    _, sizes, cells = _group_means(points, _grid_cell(points.columns))
-    if not len(cells):
+    count = rows.select(F.array(*coordinates)).distinct().limit(count).count()
+    if count < 2:
         return F.lit(0)
-    random = np.random.default_rng(seed)
-    centres = min(
-        (_cluster_cells(cells, sizes, count, random) for _ in range(STARTS)),
-        key=lambda candidate: sizes @ _squared_distances(cells, candidate).min(axis=1),
-    )
-    for _ in range(MAX_STEPS):
-        used, _, means = _group_means(points, _nearest([F.col(axis) for axis in points.columns], centres))
-        moved = np.abs(means - centres[used]).max()
-        centres[used] = means
-        if moved <= SETTLED:
-            break
-    return _nearest(coordinates, np.array(sorted(centres.tolist())))
+    points = rows.select(array_to_vector(F.array(*coordinates)).alias("features"))
+
+    def fit(start: int) -> KMeansModel:
+        model = KMeans(k=count, seed=seed * STARTS + start, tol=SETTLED, maxIter=max_steps + 1).fit(points)
+        if model.summary.numIter > max_steps:
+            raise ArithmeticError(f"k-means has not converged in {max_steps} steps")
+        return model
+
+    with ThreadPoolExecutor(CONCURRENT_STARTS) as pool:
+        best = min(pool.map(fit, range(STARTS)), key=lambda model: model.summary.trainingCost)
+    return _nearest(coordinates, sorted(centre.tolist() for centre in best.clusterCenters()))
 
 
 def segment_users(events: DataFrame, count: int = 4, gap_seconds: int = SESSION_GAP) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.columns import ColumnOrName, as_column, total
 from clicktide.functions.times import period_no
+from clicktide.operators.layout import number_rows
 from clicktide.runtime import task_count
 from clicktide.storage import materialize
 
@@ -106,6 +107,24 @@ def with_running(
     )
 
 
+def with_running_in_order(
+    rows: DataFrame,
+    name: str,
+    aggregate: Callable[[str], Column],
+    value: ColumnOrName,
+    *,
+    order: Sequence[str],
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """:func:`with_running` in any ``order`` that tells a group's rows apart, however its values are bunched.
+
+    The rows are sorted and numbered first, so that the slices are cut by row count.
+    """
+    numbered = number_rows(rows.orderBy(*by, *order), "_row_no")
+    width = balanced_width(numbered.count())
+    return with_running(numbered, name, aggregate, value, position="_row_no", slice_width=width, by=by).drop("_row_no")
+
+
 def repeat_rows(rows: DataFrame, copies: str, spread_by: Sequence[str]) -> DataFrame:
     """Repeat each row as often as its positive ``copies`` says, numbering the copies from 0 in ``copy_no``.
 

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.columns import evaluated_once, flag, total
 from clicktide.functions.payloads import PAYLOAD_FIELDS, payload_keys
-from clicktide.functions.times import HOUR, MINUTE, epoch_seconds, floor_time, period_no, utc_date
+from clicktide.functions.times import HOUR, epoch_seconds, floor_time, period_no, utc_date
 from clicktide.operators.messages import POSITION, payload_bytes
 from clicktide.operators.quantiles import estimate_percentiles
-from clicktide.operators.skew import balanced_width, with_running
-from clicktide.storage import materialize
+from clicktide.operators.skew import balanced_width, with_running_in_order
 
 
 def hourly_load(messages: DataFrame) -> DataFrame:
@@ -93,15 +92,8 @@ def compare_watermarks(
     reached the topic strictly before it. Real micro-batches move the front less often, so they lose no more.
     """
     arrivals = events.groupBy("broker_time", epoch_seconds("event_time").alias("second")).count()
-    with_front = with_running(
-        materialize(arrivals, "arrivals"),
-        "front",
-        F.max,
-        "second",
-        position=F.unix_micros("broker_time"),
-        slice_width=MINUTE * 1_000_000,
-        include_current=False,
-    )
+    # Events that arrived at the same instant may count towards the front here, but only older ones, which is harmless.
+    with_front = with_running_in_order(arrivals, "front", F.max, "second", order=["broker_time", "second"])
 
     def outcome(window: int, delay: int) -> Column:
         window_end = (period_no("second", window) + 1) * window
@@ -117,6 +109,25 @@ def compare_watermarks(
     return with_front.agg(outcomes.alias("outcomes")).select(F.inline("outcomes"))
 
 
+def consumer_lag(archived: DataFrame, batch: str) -> DataFrame:
+    """Each partition's archived rows and offsets, and its ``lag``: those still to come after each value of ``batch``."""
+    per_batch = archived.groupBy("msg_partition", F.col(batch).alias("batch")).count()
+    every_batch = F.sort_array(F.collect_set("batch").over(Window.partitionBy()))
+
+    def waiting_after(done: Column) -> Column:
+        later = F.filter("counts", lambda counted: counted["batch"] > done)
+        return F.aggregate(later, F.lit(0).cast("long"), lambda rows, counted: rows + counted["count"])
+
+    lags = (
+        per_batch.withColumn("batches", every_batch)
+        .groupBy("msg_partition", "batches")
+        .agg(F.collect_list(F.struct("batch", "count")).alias("counts"))
+        .select("msg_partition", F.transform("batches", waiting_after).alias("lag"))
+    )
+    stored = F.count("*").alias("archived_rows"), F.count_distinct("msg_offset").alias("distinct_offsets")
+    return archived.groupBy("msg_partition").agg(*stored).join(lags, "msg_partition")
+
+
 def _join_runs(runs: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Join touching runs of offsets that agree in ``repeated``; ``next_offset`` starts the following run."""
     in_order = Window.partitionBy(*scope).orderBy("first_offset")

@@ -14,7 +14,7 @@ from clicktide.models.logistic import fit_probability
 from clicktide.models.next_event import predict_next_events
 from clicktide.models.purchases import predict_purchases
 from clicktide.models.returns import predict_returns
-from clicktide.models.segments import segment_users
+from clicktide.models.segments import fit_segments, segment_users
 from clicktide.plans import behaviour, behaviour_sql
 from clicktide.plans.behaviour import CUTOFF
 from clicktide.plans.inputs import visitor_events
@@ -152,6 +152,11 @@ def test_a_scorecard_halves_ties_and_needs_both_outcomes_to_rank(spark, rows, ex
     assert_rows(scorecard(spark.createDataFrame(rows, "probability double, bought int"), "bought"), [expected])
 
 
+def test_tiny_probabilities_are_ranked_exactly(spark):
+    rows = spark.createDataFrame([(n * 1e-9, int(n >= 97)) for n in range(100)], "probability double, bought int")
+    assert_rows(scorecard(rows, "bought").select("auc"), [(1.0,)])
+
+
 def test_the_sample_scorecard_matches_a_calculation_over_all_rows(spark, data_dir):
     scores = {row.predicted: row for row in behaviour.prediction_scorecard(spark, data_dir).collect()}
     queries = {"returned": behaviour.predict_user_return, "purchased": behaviour.predict_session_purchase}
@@ -159,7 +164,7 @@ def test_the_sample_scorecard_matches_a_calculation_over_all_rows(spark, data_di
         table, score = query(spark, data_dir).toArrow().to_pandas(), scores[outcome]
         assert score.predictions == len(table)
         assert score.squared_error == pytest.approx(((table.probability - table[outcome]) ** 2).mean())
-        assert score.auc == pytest.approx(area_under_curve(table[outcome], table.probability), abs=0.001)
+        assert score.auc == pytest.approx(area_under_curve(table[outcome], table.probability))
 
 
 def test_successions_match_brute_force(spark):
@@ -221,6 +226,11 @@ def test_equal_users_share_a_segment_when_there_are_too_few_kinds(spark):
     assert segments["a"] == segments["b"] != segments["c"]
 
 
+def test_segments_that_have_not_converged_are_an_error(spark):
+    with pytest.raises(ArithmeticError, match="not converged"):
+        fit_segments(spark.range(1000), [F.sqrt("id"), F.sin("id")], count=4, max_steps=1)
+
+
 def test_machines_are_flagged_and_keen_people_are_not(spark):
     chance = random.Random(4)
     rows = [(f"person-{n}", "view", chance.randrange(900_000)) for n in range(300) for _ in range(1 + n % 20)]
