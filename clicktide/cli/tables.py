@@ -9,6 +9,7 @@ from clicktide.cli.shared import OUTPUT, emit
 from clicktide.jobs.ingest import totals_in_files
 from clicktide.jobs.session_upkeep import numbered_session_table, timed_session_table
 from clicktide.sinks.changelog import NO_ENTRY, KeyedFiles
+from clicktide.sinks.session_files import SessionFiles
 
 _TABLES_BY_COMMAND = {
     "load-sessions": numbered_session_table,
@@ -21,7 +22,7 @@ FILE_TABLE = (
 )
 
 
-def _open(spark: SparkSession, args: Namespace) -> KeyedFiles:
+def _open(spark: SparkSession, args: Namespace) -> KeyedFiles | SessionFiles:
     table = _TABLES_BY_COMMAND[args.written_by](spark, args.folder)
     if table.version() == NO_ENTRY:
         raise SystemExit(f"no table has been written to {args.folder}")

@@ -1,38 +1,57 @@
 """Keep a stored session table current, from loads in time order or from events that arrive in any order.
 
-Either way only the new events and the stored sessions are read, and only the sessions that change are written.
-The table's version is the number of the last load or micro-batch in it, which makes repeating one harmless.
-Each kind of table has a folder name of its own, so that none can be opened with the keys of another.
+Either way only the new events and the sessions that they can touch are read, so a merge does not get dearer as the
+table grows. The table's version is the number of the last load or micro-batch in it, which makes repeating one
+harmless. Each kind of table has a folder name of its own, so that none can be opened with the columns of another.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clicktide.functions.times import epoch_seconds
+from clicktide.functions.times import epoch_seconds, utc_date
 from clicktide.jobs.session_export import upsert_sessions
-from clicktide.operators.session_merge import MERGEABLE_SESSION_SCHEMA, continue_sessions, session_changes
+from clicktide.operators.session_merge import (
+    SESSION_MEASURES_SCHEMA,
+    continue_numbers,
+    is_session,
+    merge_sessions,
+    row_changes,
+)
 from clicktide.operators.sessions import SESSION_GAP, session_date, with_session_key
 from clicktide.runtime import kept
-from clicktide.sinks.changelog import NO_ENTRY, KeyedFiles
 from clicktide.sinks.relational import RelationalTable
-from clicktide.streaming.aggregates import DEFAULT_LATENESS, closed_sessions
+from clicktide.sinks.session_files import SessionFiles
+from clicktide.sources.archive import read_archive
+from clicktide.streaming.aggregates import CLOSED_SPAN_SCHEMA, DEFAULT_LATENESS, closed_sessions, closed_spans
 from clicktide.streaming.runner import DEFAULT_PERIOD, start_appends, start_handler
 
+# Sessions lie in the folder of their start date, but for two kinds: each user's latest one in a table of loads, and
+# those that pass two midnights in a table of merges.
+LATEST_FOLDER, LONG_FOLDER = "latest", "long"
 
-def numbered_session_table(spark: SparkSession, path: str, user_type: str = "string") -> KeyedFiles:
-    """The table for :func:`load_sessions`, keyed by user and session number."""
-    schema = f"user_id {user_type}, session_id bigint, {MERGEABLE_SESSION_SCHEMA}, first_load int, last_load int"
-    return KeyedFiles(spark, f"{path}/sessions-by-number", schema, ["user_id", "session_id"], order=["last_load"])
 
+def numbered_session_table(spark: SparkSession, path: str, user_type: str = "string") -> SessionFiles:
+    """The table for :func:`load_sessions`, with each session's number and its first and last load."""
+    schema = f"user_id {user_type}, session_id bigint, {SESSION_MEASURES_SCHEMA}, first_load int, last_load int"
+    return SessionFiles(spark, f"{path}/sessions-by-number", schema)
 
-def timed_session_table(spark: SparkSession, path: str, user_type: str = "int") -> KeyedFiles:
-    """The table for :func:`merge_events`, keyed by user and session start, with each row's last change."""
-    schema = f"user_id {user_type}, {MERGEABLE_SESSION_SCHEMA}, change_type string"
-    return KeyedFiles(spark, f"{path}/sessions-by-start", schema, ["user_id", "session_start"], order=["session_end"])
 
+def timed_session_table(spark: SparkSession, path: str, user_type: str = "int") -> SessionFiles:
+    """The table for :func:`merge_events`, in which a session is known by its user and start."""
+    return SessionFiles(spark, f"{path}/sessions-by-start", f"user_id {user_type}, {SESSION_MEASURES_SCHEMA}")
 
-def load_sessions(events: DataFrame, table: KeyedFiles, load_no: int, gap_seconds: int = SESSION_GAP) -> bool:
+
+def _of_users_in(rows: DataFrame, events: DataFrame) -> DataFrame:
+    users = events.select(F.col("user_id").alias("_user")).distinct()
+    return rows.join(users, F.col("user_id").eqNullSafe(F.col("_user")), "left_semi")
+
+
+def _in_folders(merged: DataFrame, is_special: Column, special_folder: str) -> DataFrame:
+    return merged.withColumn("folder", F.when(is_special, special_folder).otherwise(session_date().cast("string")))
+
+
+def load_sessions(events: DataFrame, table: SessionFiles, load_no: int, gap_seconds: int = SESSION_GAP) -> bool:
     """Apply the next load, continuing open sessions and their numbers. Return false if it was applied before.
 
     Loads count from 1. One that would skip another is refused, since that one could never be added later.
@@ -41,48 +60,55 @@ def load_sessions(events: DataFrame, table: KeyedFiles, load_no: int, gap_second
     if not 1 <= load_no <= expected:
         raise ValueError(f"load {load_no} is out of turn; the table is waiting for load {expected}")
     if load_no == expected:
-        table.upsert(continue_sessions(table.last_rows(), events, load_no, gap_seconds), load_no)
+        latest = _of_users_in(table.rows.read(folders=[LATEST_FOLDER]), events)
+        numbered = continue_numbers(merge_sessions(latest, events, gap_seconds), load_no)
+        with kept(_in_folders(numbered, F.col("is_latest"), LATEST_FOLDER)) as merged:
+            # A faulty load fails here, once, and not in each of the steps that use its sessions.
+            merged.count()
+            table.apply(row_changes(merged, latest, events, gap_seconds), load_no)
     return load_no == expected
 
 
-def serve_loads(table: KeyedFiles, since_load: int, served: RelationalTable, quarantine: str) -> int:
+def serve_loads(table: SessionFiles, since_load: int, served: RelationalTable, quarantine: str) -> int:
     """Merge the sessions that changed from a load on into a relational table, and return how many it refused.
 
     A continued session keeps its number and start, and so its key: the longer row replaces the shorter one.
     """
-    changed = table.read(F.col("last_load") >= since_load).drop("event_types", "first_load", "last_load")
+    changed = table.read(F.col("last_load") >= since_load).drop("first_load", "last_load")
     with kept(with_session_key(changed)) as sessions:
         return upsert_sessions(sessions, served, quarantine)
 
 
-def merge_events(events: DataFrame, table: KeyedFiles, version: int, gap_seconds: int = SESSION_GAP) -> None:
-    """Fold events of any age into the table, unless it has reached ``version`` already.
+def within_reach(table: SessionFiles, events: DataFrame, gap_seconds: int = SESSION_GAP) -> DataFrame:
+    """The stored rows that ``events`` could change: their users', from the folders around their dates."""
+    second = epoch_seconds("event_time")
+    first, last = (utc_date(F.timestamp_seconds(second + shift)) for shift in (-gap_seconds, gap_seconds))
+    start_dates = F.explode(F.sequence(F.date_sub("first", 1), "last").cast("array<string>"))
+    periods = events.groupBy(first.alias("first"), last.alias("last")).agg(F.min(second).alias("earliest"))
+    reach = periods.select(start_dates, "earliest").collect()
+    earliest = min((second for _, second in reach), default=0)
+    is_recent = ~is_session() | (F.col("session_end") >= F.timestamp_seconds(F.lit(earliest - gap_seconds)))
+    return _of_users_in(table.rows.read(is_recent, {LONG_FOLDER, *(folder for folder, _ in reach)}), events)
 
-    ``table.written_by(version)`` then lists the changes. Sessions that ended more than a gap before the
-    earliest of the events cannot change and are not read, and those of other users are not shuffled.
-    """
-    current = table.version()
-    if version <= current:
-        return
 
-    def apply(stored: DataFrame, new: DataFrame) -> None:
-        changes = session_changes(stored.drop("change_type"), new, gap_seconds)
-        table.upsert(changes, version, delete_if=F.col("change_type") == "delete")
+def merge_events(events: DataFrame, table: SessionFiles, version: int, gap_seconds: int = SESSION_GAP) -> None:
+    """Fold events of any age into the table, unless it has reached ``version`` already.
 
-    if current == NO_ENTRY:
-        apply(table.read(), events)
+    ``table.written_by(version)`` then lists the changes.
+    """
+    if version <= table.version():
         return
+    is_long = F.datediff(utc_date("session_end"), session_date()) > 1
     with kept(events.select("user_id", "event_type", "event_time")) as new:
-        earliest = new.agg(F.min(epoch_seconds("event_time"))).first()[0]
-        if earliest is not None:
-            recent = table.read(F.col("session_end") >= F.timestamp_seconds(F.lit(earliest - gap_seconds)))
-            users = new.select(F.col("user_id").alias("_user")).distinct()
-            apply(recent.join(users, F.col("user_id").eqNullSafe(F.col("_user")), "left_semi"), new)
+        stored = within_reach(table, new, gap_seconds)
+        changed = merge_sessions(stored, new, gap_seconds).where("changed")
+        with kept(_in_folders(changed, is_long, LONG_FOLDER)) as merged:
+            table.apply(row_changes(merged, stored, new, gap_seconds), version)
 
 
 def start_sessions(
     events: DataFrame,
-    table: KeyedFiles,
+    table: SessionFiles,
     checkpoint: str,
     every: str | None = DEFAULT_PERIOD,
     gap_seconds: int = SESSION_GAP,
@@ -90,8 +116,8 @@ def start_sessions(
     """Build sessions from a stream, in a table that belongs to this checkpoint.
 
     The table is the state, so open sessions can be read at any time, and an event still finds its session
-    however late it is. The price is a look at the table's recent files in every micro-batch; compact
-    the table now and then to keep those few. :func:`start_closed_sessions` is the cheaper way.
+    however late it is. The price is a look at the table's recent files in every micro-batch.
+    :func:`start_closed_sessions` is the cheaper way.
     """
 
     def merge(batch: DataFrame, batch_no: int) -> None:
@@ -111,5 +137,10 @@ def start_closed_sessions(
     lateness: str = DEFAULT_LATENESS,
 ) -> StreamingQuery:
     """Append each session of a stream to a dated archive, once, when it is over. Open ones are Spark's state."""
-    sessions = closed_sessions(events, gap_seconds, lateness).select("*", session_date())
-    return start_appends(sessions, archive, checkpoint, every, folder_columns=["session_date"])
+    spans = closed_spans(events, gap_seconds, lateness).select("*", session_date())
+    return start_appends(spans, archive, checkpoint, every, folder_columns=["session_date"])
+
+
+def read_closed_sessions(spark: SparkSession, archive: str) -> DataFrame:
+    """The sessions that :func:`start_closed_sessions` has archived, with their metrics and dates."""
+    return closed_sessions(read_archive(spark, archive, CLOSED_SPAN_SCHEMA)).select("*", session_date())

@@ -12,6 +12,8 @@ from clicktide.operators.sessions import (
     fragments,
     is_bounce,
     number_sessions,
+    session_fragments,
+    type_measures,
     typed_fragments,
 )
 from clicktide.storage import materialize
@@ -22,8 +24,9 @@ SKETCH_PRECISION = 14
 
 def user_histories(events: DataFrame, gap_seconds: int = SESSION_GAP) -> DataFrame:
     """One row per user: session count, first and last event, event count, distinct types and span."""
+    slots = session_fragments(events, gap_seconds, measures=type_measures())
     return (
-        number_sessions(typed_fragments(events, gap_seconds), gap_seconds)
+        typed_fragments(slots, events, gap_seconds)
         .groupBy("user_id")
         .agg(
             F.max("session_id").alias("session_count"),

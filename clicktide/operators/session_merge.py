@@ -1,102 +1,128 @@
 """Fold new events into stored sessions without reading the old events again.
 
-A stored session is a fragment like any other, only longer. It keeps its distinct ``event_types``, because
-their number alone could not be merged.
+A stored session is a fragment like any other, only longer. The number of its types alone could not be merged, so it
+keeps its usual types as bits, and each rare one as a further row with its user, its start and that ``rare_type``.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.functions.times import epoch_seconds
 from clicktide.operators.sessions import (
     SESSION_GAP,
+    count_types,
+    fragments,
     is_bounce,
-    list_types,
     number_sessions,
+    rare_sightings,
+    slot_no,
     span_measures,
-    typed_fragments,
+    type_measures,
+    with_rare_types,
 )
 
-MERGEABLE_SESSION_SCHEMA = (
+SESSION_MEASURES_SCHEMA = (
     "session_start timestamp, session_end timestamp, total_events bigint, unique_event_types bigint, "
-    "session_duration_sec bigint, is_bounce int, event_types array<string>"
+    "session_duration_sec bigint, is_bounce int"
 )
+TYPE_STATE_SCHEMA = "type_bits int, rare_lanes bigint, rare_type string"
 
 
-def _merge(stored: DataFrame, events: DataFrame, gap_seconds: int) -> DataFrame:
-    """Sessions of both inputs. ``absorbed`` lists the stored rows in each; ``changed`` marks new events."""
-    fresh = typed_fragments(events, gap_seconds).select(
-        "user_id", "first_sec", "last_sec", "events", list_types().alias("event_types")
-    )
-    old = stored.select(
+def is_session() -> Column:
+    """Whether a stored row is a session, as opposed to a rare type of one."""
+    return F.col("rare_type").isNull()
+
+
+def merge_sessions(stored: DataFrame, events: DataFrame, gap_seconds: int = SESSION_GAP) -> DataFrame:
+    """Sessions of both inputs. ``absorbed`` lists the stored sessions in each; ``changed`` marks new events."""
+    old = stored.where(is_session()).select(
         "user_id",
+        slot_no(gap_seconds, "session_start").alias("slot"),
         epoch_seconds("session_start").alias("first_sec"),
         epoch_seconds("session_end").alias("last_sec"),
         F.col("total_events").alias("events"),
-        "event_types",
+        "type_bits",
+        "rare_lanes",
         F.struct(*stored.columns).alias("stored"),
     )
-    all_types = F.array_distinct(F.flatten(F.collect_list("event_types")))
+    fresh = fragments(events, gap_seconds, measures=type_measures())
+    rare_slot = F.when(F.col("rare_lanes").isNotNull(), F.struct("slot", "rare_lanes"))
     return (
         number_sessions(old.unionByName(fresh, allowMissingColumns=True), gap_seconds)
         .groupBy("user_id", "session_id")
         .agg(
             *span_measures(),
-            F.sort_array(F.array_compact(all_types)).alias("event_types"),
+            *(F.bit_or(name).alias(name) for name in ("type_bits", "rare_lanes")),
+            F.collect_set(rare_slot).alias("rare_slots"),
             F.collect_list("stored").alias("absorbed"),
             F.bool_or(F.col("stored").isNull()).alias("changed"),
         )
-        .withColumn("unique_event_types", F.size("event_types").cast("long"))
-        .withColumn("is_bounce", is_bounce())
     )
 
 
-def session_changes(stored: DataFrame, events: DataFrame, gap_seconds: int = SESSION_GAP) -> DataFrame:
-    """What events of any age do to ``stored`` sessions, which are keyed by user and start.
+def continue_numbers(merged: DataFrame, load_no: int) -> DataFrame:
+    """Number merged sessions on from each user's latest stored one. Add their loads, and whether each ``is_latest``.
 
-    Returns the columns of ``stored`` and a ``change_type``. A session that gains events is an ``update``. One
-    that now starts earlier, or is bridged to the one before it, is a ``delete`` with its old values. A start
-    that was not stored is an ``insert``.
+    An event from before that stored session would renumber history, so it fails the load.
     """
-    same_start = F.array_contains("absorbed.session_start", F.col("session_start"))
-    written = F.struct(
-        F.when(same_start, "update").otherwise("insert").alias("change_type"),
-        F.struct(*stored.columns).alias("session"),
+    user = Window.partitionBy("user_id")
+    continued = F.get("absorbed", 0)
+    out_of_order = F.col("session_start") < F.max(continued["session_start"]).over(user)
+    numbers_taken = F.coalesce(F.max(continued["session_id"]).over(user) - 1, F.lit(0))
+    complaint = F.raise_error(f"load {load_no} has events from before their user's last stored session")
+    return merged.withColumns(
+        {
+            "is_latest": F.col("session_id") == F.max("session_id").over(user),
+            "session_id": F.when(out_of_order, complaint).otherwise(F.col("session_id") + numbers_taken),
+            "first_load": F.coalesce(continued["first_load"], F.lit(load_no)),
+            "last_load": F.when(F.col("changed"), load_no).otherwise(continued["last_load"]),
+        }
     )
-    vanished = F.transform(
-        F.filter("absorbed", lambda old: old["session_start"] != F.col("session_start")),
-        lambda old: F.struct(F.lit("delete").alias("change_type"), old.alias("session")),
+
+
+def _with_type_rows(merged: DataFrame, stored: DataFrame, events: DataFrame, gap_seconds: int) -> DataFrame:
+    """Count the types of the merged sessions, and add a row for each rare one, with the stored rows it ``absorbed``."""
+    old = stored.where(~is_session()).select(
+        "user_id", slot_no(gap_seconds, "session_start").alias("slot"), "rare_type", F.struct("*").alias("stored")
+    )
+    sightings = old.unionByName(rare_sightings(events, gap_seconds), allowMissingColumns=True)
+    types = (
+        with_rare_types(merged.select("user_id", "session_start", "folder", F.inline("rare_slots")), sightings)
+        .where(~is_session())
+        .groupBy("user_id", "session_start", "folder", "rare_type")
+        .agg(F.collect_set("stored").alias("absorbed"))
     )
+    session = F.struct("user_id", "session_start").alias("session")
+    usual_types = F.coalesce(F.bit_count("type_bits"), F.lit(0))
     return (
-        _merge(stored, events, gap_seconds)
-        .where("changed")
-        .select(F.inline(F.concat(F.array(written), vanished)))
-        .select("session.*", "change_type")
+        merged.select("*", session)
+        .join(types.groupBy(session).count(), "session", "left")
+        .withColumn("unique_event_types", usual_types + F.coalesce("count", F.lit(0)))
+        .withColumn("is_bounce", is_bounce())
+        .unionByName(types, allowMissingColumns=True)
     )
 
 
-def continue_sessions(
-    latest: DataFrame, events: DataFrame, load_no: int, gap_seconds: int = SESSION_GAP
-) -> DataFrame:
-    """The sessions that a load extends or begins, numbered on from each user's ``latest`` stored session.
+def row_changes(merged: DataFrame, stored: DataFrame, events: DataFrame, gap_seconds: int = SESSION_GAP) -> DataFrame:
+    """The rows that put ``merged`` sessions, each given a ``folder``, in the place of what they absorbed.
 
-    ``latest`` also has ``session_id``, ``first_load`` and ``last_load``. An event from before that session
-    would renumber history, so it fails the load; :func:`session_changes` takes such events.
+    They have the columns of ``stored``, among which ``change_type`` is ``update`` for a start that was stored and
+    ``insert`` for a new one. An absorbed row comes with its old values, as a ``delete`` if its start is gone and as a
+    ``move`` if it has left its folder.
     """
-    user = Window.partitionBy("user_id")
-    continued = F.get("absorbed", 0)
-    out_of_order = F.col("session_start") < F.max(continued["session_start"]).over(user)
-    numbers_taken = F.coalesce(F.max(continued["session_id"]).over(user) - 1, F.lit(0))
-    complaint = F.raise_error(f"load {load_no} has events from before their user's last stored session")
-    return (
-        _merge(latest, events, gap_seconds)
-        .withColumns(
-            {
-                "session_id": F.when(out_of_order, complaint).otherwise(F.col("session_id") + numbers_taken),
-                "first_load": F.coalesce(continued["first_load"], F.lit(load_no)),
-                "last_load": F.lit(load_no),
-            }
-        )
-        .where("changed")
-        .select(*latest.columns)
+
+    def change(kind: Column, row: Column) -> Column:
+        return row.withField("change_type", kind)
+
+    def stays(old: Column) -> Column:
+        return (old["session_start"] == F.col("session_start")) & (old["folder"] == F.col("folder"))
+
+    was_stored = F.array_contains("absorbed.session_start", F.col("session_start"))
+    written = change(F.when(was_stored, "update").otherwise("insert"), F.struct(*stored.columns))
+    vanished = F.transform(
+        F.filter("absorbed", lambda old: ~stays(old)),
+        lambda old: change(F.when(old["session_start"] == F.col("session_start"), "move").otherwise("delete"), old),
     )
+    changes = F.when(is_session() | ~F.exists("absorbed", stays), F.array_append(vanished, written)).otherwise(vanished)
+    rows = _with_type_rows(merged, stored, events, gap_seconds).withColumn("change_type", F.lit(None).cast("string"))
+    return rows.select(F.inline(changes))

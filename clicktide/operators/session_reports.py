@@ -11,10 +11,12 @@ from clicktide.operators.quantiles import estimate_percentiles
 from clicktide.operators.sessions import (
     BOUNCE_RULES,
     count_types,
+    fragments,
     is_bounce,
     number_sessions,
     session_date,
     span_measures,
+    type_measures,
     typed_fragments,
 )
 
@@ -107,22 +109,14 @@ def hourly_concurrency(sessions: DataFrame) -> DataFrame:
 def compare_gaps(events: DataFrame, gap_minutes: Sequence[int] = (5, 15, 30, 60, 120)) -> DataFrame:
     """Session count, single-type bounces and session lengths under each of several timeouts.
 
-    Events are read once. Sessions of the shortest timeout are the pieces of those of all longer ones.
+    The fragments of the shortest timeout are also the pieces of the sessions of all longer ones.
     """
     shortest = min(gap_minutes) * MINUTE
-    pieces = (
-        number_sessions(typed_fragments(events, shortest), shortest)
-        .groupBy("user_id", "session_id", "rare_type")
-        .agg(
-            F.min("first_sec").alias("first_sec"),
-            F.max("last_sec").alias("last_sec"),
-            F.sum("events").alias("events"),
-            F.bit_or("type_bits").alias("type_bits"),
-        )
-        .withColumn("gap_minutes", each_of(sorted(set(gap_minutes))))
-    )
+    pieces = fragments(events, shortest, measures=type_measures())
+    under_each = pieces.withColumn("gap_minutes", each_of(sorted(set(gap_minutes))))
+    slots = number_sessions(under_each, F.col("gap_minutes") * MINUTE, by=["gap_minutes"])
     return (
-        number_sessions(pieces, F.col("gap_minutes") * MINUTE, by=["gap_minutes"])
+        typed_fragments(slots, events, shortest)
         .groupBy("user_id", "gap_minutes", "session_id")
         .agg(*span_measures(), count_types())
         .groupBy("gap_minutes")

@@ -3,7 +3,7 @@
 Sorting each user's events in one task does not survive a crawler or a null user with a third of the rows.
 So time is cut into *slots* no longer than the gap. A user's events in one slot always share a session, which
 lets Spark fold them into a *fragment* before the shuffle. Only fragments are ordered per user, and their
-number depends on the calendar and the list of event types, not on the volume of events.
+number depends on the calendar, not on the volume of events or the variety of their types.
 
 *Events* here and in the other operators have ``user_id`` (of any type), ``event_type`` and a non-null
 ``event_time`` timestamp; :func:`as_events` makes them. Times count in whole seconds, rounded down. A null
@@ -32,10 +32,12 @@ SESSION_GAP = 30 * MINUTE
 # Each bounce rule and the session measure that must be 1 under it.
 BOUNCE_RULES = {"single_type": "unique_event_types", "single_event": "total_events"}
 
-# The usual types of site and player events. The lists only affect speed; see typed_fragments.
+# The usual types of site and player events. The lists only affect speed; see type_measures.
 SITE_TYPES = ("view", "click", "scroll", "search", "add_to_cart", "checkout", "purchase", "signup", "error")
 PLAYER_TYPES = ("play", "pause", "seek", "buffer", "stop")
 _TYPE_BITS = {kind: 1 << number for number, kind in enumerate(SITE_TYPES + PLAYER_TYPES)}
+# Any other type is *rare*. Rare types are hashed into as many lanes as an integer has bits.
+_LANES = 64
 
 
 def as_events(
@@ -88,19 +90,48 @@ def fragments(
     )
 
 
-def typed_fragments(events: DataFrame, slot_seconds: int, measures: Sequence[Column] = ()) -> DataFrame:
-    """Fragments that also know their event types, for :func:`count_types` and :func:`list_types`.
+def rare_type() -> Column:
+    """An event's type if it is not a usual one, else null."""
+    return F.when(~F.col("event_type").isin(*_TYPE_BITS), F.col("event_type")).alias("rare_type")
 
-    The usual types share one fragment, in which each sets one of the ``type_bits``. Any other type gets a
-    fragment of its own under ``rare_type``.
-    """
+
+def _lane(kind: Column) -> Column:
+    return F.when(kind.isNotNull(), F.pmod(F.hash(kind), F.lit(_LANES)))
+
+
+def type_measures() -> list[Column]:
+    """Aggregates of fixed size over events: a bit for each usual type, and one for each lane that has a rare type."""
     bits = F.map_from_arrays(F.lit(list(_TYPE_BITS)), F.lit(list(_TYPE_BITS.values())))
-    return fragments(
-        events.withColumn("type_bit", F.try_element_at(bits, "event_type")),
-        slot_seconds,
-        by=[F.when(F.col("type_bit").isNull(), F.col("event_type")).alias("rare_type")],
-        measures=[F.bit_or("type_bit").alias("type_bits"), *measures],
-    )
+    lane_bit = F.call_function("shiftleft", F.lit(1).cast("long"), _lane(rare_type()))
+    return [F.bit_or(F.try_element_at(bits, "event_type")).alias("type_bits"), F.bit_or(lane_bit).alias("rare_lanes")]
+
+
+def rare_sightings(events: DataFrame, slot_seconds: int) -> DataFrame:
+    """The distinct ``rare_type`` values of each user and ``slot``."""
+    is_rare = ~F.col("event_type").isin(*_TYPE_BITS)
+    return events.where(is_rare).select("user_id", slot_no(slot_seconds).alias("slot"), rare_type()).distinct()
+
+
+def with_rare_types(slots: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Each row of ``slots`` with a null ``rare_type``, and once more for each sighting in its user's ``slot``.
+
+    This comes after the slots are put in order, so a client that invents a type for every event fills no task. The
+    ``rare_lanes`` of a slot spread even the sightings of that one slot.
+    """
+    lanes = F.col("rare_lanes")
+    used = F.filter(F.sequence(F.lit(0), F.lit(_LANES - 1)), lambda lane: F.bit_get(lanes, lane) == 1)
+    alone = F.lit(None).cast("int")
+    asking = slots.withColumn("_lane", F.explode_outer(F.when(lanes.isNotNull(), F.array_append(used, alone))))
+    seen = sightings.withColumnsRenamed({"user_id": "_user", "slot": "_slot"})
+    same_slot = F.col("user_id").eqNullSafe(F.col("_user")) & (F.col("slot") == F.col("_slot"))
+    joined = asking.join(seen, same_slot & (F.col("_lane") == _lane(F.col("rare_type"))), "left")
+    return joined.drop("_lane", "_user", "_slot")
+
+
+def typed_fragments(slots: DataFrame, events: DataFrame, slot_seconds: int, sums: Sequence[str] = ()) -> DataFrame:
+    """Numbered fragments with :func:`type_measures`, and an empty one for each rare type, for :func:`count_types`."""
+    counted_once = {name: F.when(F.col("rare_type").isNull(), F.col(name)) for name in ("events", *sums)}
+    return with_rare_types(slots, rare_sightings(events, slot_seconds)).withColumns(counted_once)
 
 
 def count_types() -> Column:
@@ -109,12 +140,6 @@ def count_types() -> Column:
     return (usual + F.count_distinct("rare_type")).alias("unique_event_types")
 
 
-def list_types() -> Column:
-    """The types of one typed fragment, in an array that also holds nulls."""
-    usual = (F.when(F.col("type_bits").bitwiseAND(bit) != 0, kind) for kind, bit in _TYPE_BITS.items())
-    return F.array(*usual, "rare_type")
-
-
 def number_sessions(pieces: DataFrame, gap_seconds: int | Column, by: Sequence[str] = ()) -> DataFrame:
     """Add ``session_id``, from 1 per user and ``by``, to pieces that each lie within one session.
 
@@ -190,8 +215,9 @@ def build_sessions(
     ``sums`` adds a column for each name: the session's sum of that per-event expression.
     """
     sums = sums or {}
+    slots = session_fragments(events, gap_seconds, measures=[*type_measures(), *_summed(sums)])
     return (
-        number_sessions(typed_fragments(events, gap_seconds, _summed(sums)), gap_seconds)
+        typed_fragments(slots, events, gap_seconds, list(sums))
         .groupBy("user_id", "session_id")
         .agg(*span_measures(), count_types(), *(F.sum(name).alias(name) for name in sums))
         .select(

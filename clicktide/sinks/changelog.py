@@ -4,8 +4,9 @@ Each write goes to a folder of its own and counts only once its marker exists. N
 removed, so a write is all or nothing on object stores too, and costs only as much as the rows it adds.
 """
 
+import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,11 +22,15 @@ ENTRIES_PER_SHELF = 500
 
 @dataclass(frozen=True)
 class Changelog:
-    """Sets of rows under rising numbers, such as those of micro-batches, from one writer at a time."""
+    """Sets of rows under rising numbers, such as those of micro-batches, from one writer at a time.
+
+    With ``by_folder``, an entry's rows are laid out by their text column ``folder``, so that readers can choose some.
+    """
 
     spark: SparkSession
     path: str
     schema: str
+    by_folder: bool = False
 
     def _shelves(self) -> list[int]:
         return sorted(map(int, storage.list_names(self.spark, f"{self.path}/commits")))
@@ -47,44 +52,59 @@ class Changelog:
                 return max(entries)
         return NO_ENTRY
 
-    def append(self, rows: DataFrame, number: int) -> bool:
+    def append(self, rows: DataFrame, number: int, carried: Mapping[str, str] | None = None) -> bool:
         """Store ``rows`` as entry ``number``, and return whether they were the first to finish under it.
 
-        Later ones, such as those of a replayed batch, are still computed but add nothing.
+        Later ones, such as those of a replayed batch, are still computed but add nothing. ``carried`` are
+        :meth:`folders` of earlier entries that count as part of this one too.
         """
         if number < 0:
             raise ValueError("entries are numbered from 0")
         name, shelf = f"{number:010d}-{uuid.uuid4().hex}", number // ENTRIES_PER_SHELF
         stored = rows.to(StructType.fromDDL(self.schema)).withColumn("entry_no", F.lit(number).cast("long"))
-        stored.write.parquet(f"{self.path}/entries/{name}")
+        entry = f"{self.path}/entries/{name}"
+        if self.by_folder:
+            stored.withColumn("of", F.col("folder")).write.partitionBy("of").parquet(entry)
+            own = {child.removeprefix("of="): f"{name}/{child}" for child in storage.list_names(self.spark, entry)}
+            storage.write_text(self.spark, f"{entry}/_folders.json", json.dumps({**(carried or {}), **own}))
+        else:
+            stored.write.parquet(entry)
         is_first = number not in self._entries([shelf])
         if is_first:
             storage.touch(self.spark, f"{self.path}/commits/{shelf}/{name}")
         return is_first
 
-    def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
-        """The rows of all finished writes, or of those with these ``numbers``, each with its ``entry_no``."""
-        wanted = self.numbers() if numbers is None else numbers
-        entries = self._entries({number // ENTRIES_PER_SHELF for number in wanted})
-        folders = (f"{self.path}/entries/{entries[number]}" for number in entries.keys() & wanted)
-        return self.spark.read.schema(f"{self.schema}, entry_no bigint").parquet(*folders)
+    def _names(self, numbers: Sequence[int]) -> list[str]:
+        entries = self._entries({number // ENTRIES_PER_SHELF for number in numbers})
+        return [entries[number] for number in numbers if number in entries]
 
+    def folders(self, numbers: Sequence[int]) -> list[tuple[str, str]]:
+        """Each ``folder`` of each of these entries, with the place of its files."""
+        listings = (f"{self.path}/entries/{name}/_folders.json" for name in self._names(numbers))
+        return [item for listing in listings for item in json.loads(storage.read_text(self.spark, listing)).items()]
 
-def _first_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+    def read(self, numbers: Sequence[int] | None = None, folders: Collection[str] | None = None) -> DataFrame:
+        """The rows of all finished writes, or of these ``numbers`` and ``folders``, each with its ``entry_no``."""
+        wanted = self.numbers() if numbers is None else numbers
+        if self.by_folder:
+            places = [place for folder, place in self.folders(wanted) if folders is None or folder in folders]
+        else:
+            places = self._names(wanted)
+        reader = self.spark.read.schema(f"{self.schema}, entry_no bigint")
+        return reader.parquet(*(f"{self.path}/entries/{place}" for place in places))
 
 
 class KeyedFiles:
     """A table with one row per key: its latest snapshot, overlaid with the changes written since.
 
-    Snapshots are sorted by ``order`` and then by key, which lets a filter on those columns skip most files.
+    Snapshots are sorted by ``order`` and then by key, which lets a filter on those columns skip most files. If one
+    of the keys is named ``folder``, the table is laid out by it, and can be read and compacted a folder at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], order: Sequence[str] = ()):
         self.keys, self.order = tuple(keys), tuple(order)
-        self.changes = Changelog(spark, f"{path}/changes", f"{schema}, is_deleted boolean")
-        self.snapshots = Changelog(spark, f"{path}/snapshots", schema)
+        self.changes = Changelog(spark, f"{path}/changes", f"{schema}, is_deleted boolean", "folder" in keys)
+        self.snapshots = Changelog(spark, f"{path}/snapshots", schema, "folder" in keys)
 
     def version(self) -> int:
         """The number of the latest finished upsert, or ``NO_ENTRY``."""
@@ -106,22 +126,13 @@ class KeyedFiles:
         """The rows that one upsert inserted, replaced or removed."""
         return self.changes.read([version]).drop("entry_no", "is_deleted")
 
-    def read(self, matching: Column | None = None) -> DataFrame:
-        """The current rows.
+    def read(self, matching: Column | None = None, folders: Collection[str] | None = None) -> DataFrame:
+        """The current rows, or those in some ``folders``.
 
         ``matching`` filters the files before keys are resolved, so it can skip most of them. It must stay true
         for a key once it was, as a lower bound on a growing measure does.
         """
-        return self._resolve(self.version(), matching)
-
-    def last_rows(self) -> DataFrame:
-        """Of the rows that differ only in the last key column, the greatest. The table must remove no rows.
-
-        Unlike a filter on :meth:`read`, this discards the other rows before the shuffle.
-        """
-        *group, last_key = self.keys
-        versions, _ = self._versions(self.version())
-        return _first_rows(versions, group, [F.desc(last_key), F.desc("entry_no")]).drop("entry_no", "is_deleted")
+        return self._resolve(self.version(), matching, folders)
 
     def compact(self) -> None:
         """Store the current rows as a snapshot, so that readers need nothing older. A writer may be running.
@@ -132,19 +143,33 @@ class KeyedFiles:
         if version > self.snapshots.last_number():
             self.snapshots.append(self._resolve(version).sort(*self.order, *self.keys), version)
 
-    def _versions(self, version: int) -> tuple[DataFrame, int]:
-        """The rows of the writes that make up ``version``, and the number of those writes."""
-        base = [number for number in self.snapshots.numbers() if number <= version][-1:]
-        later = [number for number in self.changes.numbers(after=max(base, default=NO_ENTRY)) if number <= version]
-        rows = self.changes.read(later)
+    def compact_changed_folders(self, min_changes: int) -> None:
+        """Once there are ``min_changes`` upserts to overlay, make a snapshot that rewrites only their folders."""
+        version = self.version()
+        base, later = self._writes(version)
+        if len(later) >= min_changes:
+            changed = {folder for folder, _ in self.changes.folders(later)}
+            carried = {folder: place for folder, place in self.snapshots.folders(base) if folder not in changed}
+            rows = self._resolve(version, folders=changed)
+            self.snapshots.append(rows.sort(*self.order, *self.keys), version, carried)
+
+    def _writes(self, version: int) -> tuple[list[int], list[int]]:
+        """The numbers of the snapshot, if any, and of the changes that make up ``version``."""
+        latest = self.snapshots.last_number()
+        candidates = [latest] if NO_ENTRY < latest <= version else self.snapshots.numbers()
+        base = [number for number in candidates if number <= version][-1:]
+        return base, [number for number in self.changes.numbers(after=max(base, default=NO_ENTRY)) if number <= version]
+
+    def _resolve(
+        self, version: int, matching: Column | None = None, folders: Collection[str] | None = None
+    ) -> DataFrame:
+        base, later = self._writes(version)
+        rows = self.changes.read(later, folders)
         if base:
-            rows = rows.unionByName(self.snapshots.read(base).withColumn("is_deleted", F.lit(False)))
-        return rows, len(base + later)
-
-    def _resolve(self, version: int, matching: Column | None = None) -> DataFrame:
-        rows, writes = self._versions(version)
+            rows = rows.unionByName(self.snapshots.read(base, folders).withColumn("is_deleted", F.lit(False)))
         if matching is not None:
             rows = rows.where(matching)
-        if writes > 1:
-            rows = _first_rows(rows, self.keys, [F.desc("entry_no")])
+        if len(base + later) > 1:
+            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("entry_no")))
+            rows = rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
         return rows.where(~F.col("is_deleted")).drop("entry_no", "is_deleted")

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,6 +49,28 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as sink:
+        sink.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as source:
+        return bytes(source.readAllBytes()).decode()
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a new name, which must be free."""
+    file_system, location = _locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_locate(spark, path)[1], location):
+        raise OSError(f"could not move {path} to {target}")
+
+
 def stamp_files(spark: SparkSession, folder: str, epoch_millis: int) -> bool:
     """Set the modification time of every file in ``folder``. Return false on stores that ignore the request."""
     file_system, location = _locate(spark, folder)

@@ -12,11 +12,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.times import MINUTE, epoch_seconds
+from clicktide.functions.times import HOUR, MINUTE, epoch_seconds
 from clicktide.operators.activity import activity_measures, flatten_window
 from clicktide.operators.audience import SKETCH_PRECISION
 from clicktide.operators.messages import POSITION
-from clicktide.operators.sessions import SESSION_GAP, is_bounce
+from clicktide.operators.session_merge import TYPE_STATE_SCHEMA, is_session
+from clicktide.operators.sessions import (
+    SESSION_GAP,
+    count_types,
+    is_bounce,
+    rare_type,
+    slot_no,
+    type_measures,
+    with_rare_types,
+)
 
 DEFAULT_LATENESS = "30 seconds"
 NEVER_LATE = None
@@ -29,9 +38,8 @@ USER_TOTALS_SCHEMA = (
     "user_id int, event_count bigint, total_value bigint, first_event timestamp, last_event timestamp, "
     "last_event_type string"
 )
-CLOSED_SESSION_SCHEMA = (
-    "user_id int, session_start timestamp, session_end timestamp, total_events bigint, unique_event_types bigint, "
-    "session_duration_sec bigint, is_bounce int"
+CLOSED_SPAN_SCHEMA = (
+    f"user_id int, session_start timestamp, session_end timestamp, total_events bigint, {TYPE_STATE_SCHEMA}"
 )
 EVENT_SCHEMA = "user_id int, event_type string, event_time timestamp, value int"
 
@@ -104,22 +112,43 @@ def first_sightings(events: DataFrame, lateness: str | None = NEVER_LATE) -> Dat
     )
 
 
-def closed_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Each session with its metrics, emitted once the stream is a gap and ``lateness`` past its last event.
+def closed_spans(events: DataFrame, gap_seconds: int = SESSION_GAP, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """Each session, emitted once the stream is a gap and ``lateness`` past its last event.
+
+    The state of a session has a fixed size. Its events of each ``rare_type`` form spans of their own, which lie within
+    it and are emitted no later; :func:`closed_sessions` counts them in.
 
     An event that is later still cannot join the session any more: it starts one of its own, or is dropped.
     Spark's watermark starts at 1970, so events from a gap or more before then are always dropped.
     """
+    spans_of_event = F.array_distinct(F.array(F.lit(None), rare_type()))
     return (
-        _watermarked(events, lateness)
-        .groupBy("user_id", F.session_window("event_time", f"{gap_seconds} seconds"))
+        _watermarked(events.withColumn("rare_type", F.explode(spans_of_event)), lateness)
+        .groupBy("user_id", "rare_type", F.session_window("event_time", f"{gap_seconds} seconds"))
         .agg(
             F.min("event_time").alias("session_start"),
             F.max("event_time").alias("session_end"),
             F.count("*").alias("total_events"),
-            F.size(F.collect_set("event_type")).cast("long").alias("unique_event_types"),
+            *type_measures(),
         )
         .drop("session_window")
+    )
+
+
+def closed_sessions(spans: DataFrame) -> DataFrame:
+    """The sessions among stored :func:`closed_spans`, with their metrics."""
+    first_hour, last_hour = slot_no(HOUR, "session_start"), slot_no(HOUR, "session_end")
+    sightings = spans.where(~is_session()).select(
+        "user_id", first_hour.alias("slot"), "rare_type", F.col("session_start").alias("seen")
+    )
+    hours = F.when(F.col("rare_lanes").isNotNull(), F.sequence(first_hour, last_hour))
+    slots = spans.where(is_session()).drop("rare_type").withColumn("slot", F.explode_outer(hours))
+    is_own = F.col("seen").between(F.col("session_start"), F.col("session_end"))
+    return (
+        with_rare_types(slots, sightings)
+        .where(is_session() | is_own)
+        .groupBy("user_id", "session_start", "session_end", "total_events")
+        .agg(count_types())
         .withColumn("session_duration_sec", epoch_seconds("session_end") - epoch_seconds("session_start"))
         .withColumn("is_bounce", is_bounce())
     )

@@ -13,6 +13,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from clicktide.runtime import small_table
 from clicktide.sources.tables import MESSAGE_SCHEMA
 
 ORIGIN = datetime(2026, 3, 2, tzinfo=timezone.utc)
@@ -31,7 +32,7 @@ def at(seconds: float) -> datetime:
 def make_events(spark: SparkSession, rows: Iterable[tuple], user_type: str = "string") -> DataFrame:
     """Events from tuples of user, type and seconds after the origin."""
     timed = [(user, kind, at(second)) for user, kind, second in rows]
-    return spark.createDataFrame(timed, f"user_id {user_type}, event_type string, event_time timestamp")
+    return small_table(spark, timed, f"user_id {user_type}, event_type string, event_time timestamp")
 
 
 def payload(second: float, user: int = 1, kind: str = "play", value: int | None = 1) -> bytes:

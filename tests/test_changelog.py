@@ -46,12 +46,18 @@ def test_a_failed_write_is_invisible(spark, rows, tmp_path):
     assert_rows(table.read(), [("a", 1)])
 
 
-def test_the_last_rows_are_the_newest_versions_of_the_greatest_keys(spark, tmp_path):
-    schema = "name string, number int, amount bigint"
-    table = KeyedFiles(spark, str(tmp_path), schema, ["name", "number"])
-    table.upsert(spark.createDataFrame([("a", 1, 1), ("a", 2, 2), (None, 1, 3)], schema))
-    table.upsert(spark.createDataFrame([("a", 2, 4), (None, 0, 5)], schema))
-    assert_rows(table.last_rows(), [("a", 2, 4), (None, 1, 3)])
+def test_compacting_the_changed_folders_leaves_the_others_where_they_are(spark, tmp_path):
+    schema = f"folder string, {SCHEMA}"
+    table = KeyedFiles(spark, str(tmp_path), schema, ["folder", "name"])
+    table.upsert(spark.createDataFrame([("old", "a", 1), ("new", "a", 2), ("new", None, 3), ("gone", "a", 4)], schema))
+    table.compact()
+    old_files = table.read(folders=["old"]).inputFiles()
+    table.upsert(spark.createDataFrame([("new", "a", 5), ("gone", "a", 0)], schema), delete_if=F.col("amount") == 0)
+    table.compact_changed_folders(min_changes=1)
+    shutil.rmtree(tmp_path / "changes")
+    assert_rows(table.read(), [("old", "a", 1), ("new", "a", 5), ("new", None, 3)])
+    assert_rows(table.read(folders=["old", "gone", "unknown"]), [("old", "a", 1)])
+    assert table.read(folders=["old"]).inputFiles() == old_files
 
 
 def test_versions_only_rise(spark, rows, tmp_path):

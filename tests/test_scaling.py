@@ -6,13 +6,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicktide.operators.sequences import label_events, link_events
-from clicktide.operators.sessions import build_sessions, session_fragments, session_slots
-from clicktide.operators.skew import join_salted
+from clicktide.operators.sessions import (
+    build_sessions,
+    session_fragments,
+    session_slots,
+    type_measures,
+    typed_fragments,
+)
+from clicktide.operators.skew import join_salted, with_running_in_order
+from clicktide.operators.topic_health import compare_watermarks
 from clicktide.plans import activity, audience, basics, behaviour, messages, sessions
 from clicktide.plans.inputs import topic_events
 from clicktide.runtime import session_settings
+from clicktide.storage import materialize
 from tests.support import plan_of, tables_at
 
+WITHOUT_HELP = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 LAZY_QUERIES = [
     sessions.sessionize,
     sessions.window_partition_sum,
@@ -42,13 +51,20 @@ def test_no_python_and_no_joins_without_keys(plan, query):
 @pytest.mark.parametrize(
     "query", [sessions.session_export, audience.user_activity_rollup, behaviour.session_history_features]
 )
-def test_all_work_per_user_shares_one_shuffle_after_the_fragments(plan, query):
-    assert plan(query).count("Exchange") == 2
+def test_all_work_per_user_shares_one_shuffle_after_the_fragments(spark, query):
+    rows = query(spark, tables_at("sf0.001"))
+    rows.collect()
+    executed = plan_of(rows).partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"Exchange hashpartitioning\(user_id#\d+, \d+\)", executed)) == 1
+    assert "SortMergeJoin" not in executed
 
 
 def test_texts_are_parsed_once_however_they_are_filtered(plan):
     assert plan(topic_events).count("from_json") == 1
-    assert plan(sessions.session_export).count("as timestamp_ntz") == 1
+    assert plan(sessions.session_duration_range).count("as timestamp_ntz") == 1
+    # The second scan is for the events of rare types alone.
+    assert plan(sessions.session_export).count("as timestamp_ntz") == 2
+    assert "Not(In(event_type" in plan(sessions.session_export)
 
 
 def test_scans_read_only_what_is_needed(plan):
@@ -79,6 +95,26 @@ def test_a_user_who_keeps_inventing_types_still_has_one_row_per_slot(spark):
     assert session_slots(events, 1800, [F.max("event_type")]).count() == 48
 
 
+def test_the_invented_types_of_one_half_hour_are_counted_by_many_tasks(spark):
+    events = flood(spark, 300_000, seconds=60).withColumn("event_type", F.monotonically_increasing_id().cast("string"))
+    events = materialize(events, "flood")
+    slots = session_fragments(events, measures=type_measures())
+    with session_settings(spark, WITHOUT_HELP):
+        tasks = typed_fragments(slots, events, 1800).groupBy(F.spark_partition_id()).count().collect()
+    assert slots.count() == 1 and max(rows for _, rows in tasks) < 75_000
+    assert build_sessions(events).select("total_events", "unique_event_types").collect() == [(300_000, 300_000)]
+
+
+def test_a_burst_within_one_minute_is_swept_by_many_tasks(spark):
+    times = {"broker_time": F.timestamp_micros("id"), "event_time": F.timestamp_seconds(F.col("id") % 2 * 3600)}
+    burst = spark.range(200_000).withColumns(times)
+    with session_settings(spark, WITHOUT_HELP):
+        swept = with_running_in_order(burst, "front", F.max, "event_time", order=["broker_time"])
+        tasks = swept.groupBy(F.spark_partition_id()).agg(F.count("front")).collect()
+    assert max(rows for _, rows in tasks) < 40_000
+    assert compare_watermarks(burst, [60], [30]).select("late_messages").collect() == [(99_999,)]
+
+
 def test_a_million_copies_of_one_event_are_labelled_by_many_tasks(spark):
     labelled = label_events(flood(spark, 1_000_000, seconds=1))
     tasks = labelled.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("new_session")).collect()
@@ -95,8 +131,7 @@ def test_labelling_shuffles_ordinary_events_once(spark):
 def test_a_salted_join_spreads_a_hot_key_and_loses_no_row(spark):
     rows = spark.range(0, 300_000, 1, 32).select(F.when(F.col("id") % 3 > 0, F.col("id") % 5000).alias("key"), "id")
     facts = rows.groupBy("key").agg(F.count("*").alias("weight"), F.min("id").alias("first_id"))
-    without_help = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    with session_settings(spark, without_help):
+    with session_settings(spark, WITHOUT_HELP):
         joined = join_salted(rows, facts, "key", "weight")
         tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("first_id"), F.count_if(F.isnull("key"))).collect()
     _, matched, hot = zip(*tasks)
