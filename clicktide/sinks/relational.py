@@ -2,69 +2,110 @@
 
 Executors fill a staging table in parallel, and one transaction then moves its rows into the real table inside
 the database. A task that is run twice, after a lost executor, only leaves copies in the staging table.
+
+Databases reject or shift times that a message may well carry, such as the end of the year 9999. Rows with such a
+time go to a second table, ``<name>_far``, in the same transaction. It holds times as integers, and is made when needed.
 """
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager, nullcontext
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager, nullcontext
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.runtime import is_single_process
+from clicktide.runtime import is_single_process, kept
 from clicktide.sinks.database import Database, embedded_database
 from clicktide.sinks.layouts import Field, TableLayout
+from clicktide.sinks.preflight import UnfitTableError, table_faults
 
 DATABASE_SETTING = "spark.clicktide.jdbc.url"
 DEFAULT_WRITERS = 4
 ROWS_PER_REQUEST = 10_000
+# Rows with far times get their ids from above this, apart from those of the main table.
+FAR_IDS = 2**62
 
 
-@dataclass(frozen=True)
+@dataclass
 class RelationalTable:
-    """A table in a database, written and read over at most ``writers`` connections at a time."""
+    """A table in a database, written and read over at most ``writers`` connections at a time.
+
+    A table that exists already is checked before the first write, and refused if it has :meth:`faults`.
+    """
 
     database: Database
     name: str
     layout: TableLayout
     writers: int = DEFAULT_WRITERS
+    _is_fit: bool = field(default=False, init=False, repr=False, compare=False)
 
     @property
     def _quoted(self) -> str:
         return self.database.dialect.quote(self.name)
 
-    def create_if_missing(self) -> "RelationalTable":
-        """Create the table with its key unless it exists, and return it."""
+    @property
+    def _far(self) -> "RelationalTable":
+        return RelationalTable(self.database, f"{self.name}_far", self.layout.with_integer_times(), self.writers)
+
+    def create_if_missing(self, last_id: int = 0) -> "RelationalTable":
+        """Create the table with its key unless it exists, and return it. Generated ids come after ``last_id``."""
+        dialect = self.database.dialect
         if not self.database.has_table(self.name):
-            self.database.execute(self.database.dialect.create_table(self._quoted, self.layout))
+            self.database.execute(
+                dialect.create_table(self._quoted, self.layout),
+                *dialect.index_for_readers(self._quoted, dialect.quote(f"{self.name}_split"), self.layout),
+                *(dialect.continue_ids(self._quoted, last_id) if last_id and self.layout.audited else ()),
+            )
+            self._is_fit = True
         return self
 
-    def _read(self, source: str, shares: list[str] | None = None) -> DataFrame:
-        properties = {**self.database.options, "fetchsize": str(ROWS_PER_REQUEST)}
-        rows = self.database.spark.read.jdbc(self.database.url, source, predicates=shares, properties=properties)
-        return rows.select(*(field.name for field in self.layout.fields))
+    def faults(self) -> list[str]:
+        """Why the existing table could reject a row or overwrite another; empty if it is fit."""
+        return table_faults(self.database, self.name, self.layout)
+
+    def _read(self, source: str, **options) -> DataFrame:
+        reader = self.database.spark.read.format("jdbc").options(**self.database.options)
+        rows = reader.load(url=self.database.url, dbtable=source, fetchsize=ROWS_PER_REQUEST, **options)
+        return rows.select(*(column.name for column in self.layout.fields))
+
+    def _in_ranges(self) -> DataFrame:
+        column = self.database.dialect.quote(self.layout.split_by)
+        low, high = (self.database.text(f"SELECT {end}({column}) FROM {self._quoted}") for end in ("MIN", "MAX"))
+        ranges = {"lowerBound": low, "upperBound": high, "numPartitions": self.writers}
+        return self._read(self._quoted, **({"partitionColumn": self.layout.split_by, **ranges} if low != high else {}))
+
+    def _from_both(self, read: Callable[["RelationalTable"], DataFrame]) -> DataFrame:
+        if not self.database.has_table(self._far.name):
+            return read(self)
+        return read(self).unionByName(read(self._far).withColumns(self.layout.integers_to_times()))
 
     def read(self) -> DataFrame:
         """The table's rows at the time the result is used. Filters and projections run in the database."""
-        dialect = self.database.dialect
-        shares = [dialect.share_of_rows(self.layout, reader, self.writers) for reader in range(self.writers)]
-        return self._read(self._quoted, shares)
+        return self._from_both(RelationalTable._in_ranges)
 
     def first_rows(self, order: Mapping[str, str], count: int) -> DataFrame:
         """The ``count`` rows that come first in ``order``. The database picks them; Spark would fetch all rows."""
-        return self._read(f"({self.database.dialect.first_rows(self._quoted, order, count)}) picked")
+
+        def pick(table: RelationalTable) -> DataFrame:
+            return table._read(f"({table.database.dialect.first_rows(table._quoted, order, count)}) picked")
+
+        return self._from_both(pick).sort(*order, ascending=[way == "ASC" for way in order.values()]).limit(count)
 
     def append(self, rows: DataFrame) -> None:
         """Insert rows, or none if a key is taken. Rows that bring their own ``id`` and audit times keep them."""
         dialect = self.database.dialect
         has_ids = self.layout.audited and "id" in rows.columns
-        fields = self.layout.fields if has_ids else self.layout.data_fields
-        with self._staged(rows, fields) as staging:
-            self.database.execute(*dialect.append(self._quoted, staging, self.layout, fields))
+        self._write(rows, has_ids, dialect.append)
         if has_ids:
-            last_id = self.database.number(f"SELECT MAX({dialect.quote('id')}) FROM {self._quoted}")
-            self.database.execute(*dialect.continue_ids(self._quoted, last_id))
+            self.database.execute(*dialect.continue_ids(self._quoted, self._last_id()))
+
+    def _last_id(self) -> int:
+        column = self.database.dialect.quote("id")
+        queries = [f"SELECT MAX({column}) FROM {self._quoted}"]
+        if self.database.has_table(self._far.name):
+            queries.append(f"SELECT MAX({column}) FROM {self._far._quoted} WHERE {column} < {FAR_IDS}")
+        return max(map(self.database.number, queries))
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert new keys and replace the measures of known ones. ``rows`` must differ in their keys.
@@ -72,17 +113,37 @@ class RelationalTable:
         A known row keeps its ``id`` and ``created_at``, and its ``updated_at`` too unless a measure changes.
         So repeating an upsert changes nothing.
         """
-        with self._staged(rows, self.layout.data_fields) as staging:
-            # A stream also runs batches without input, only to close windows. Those need not lock the table.
-            if self.database.number(f"SELECT COUNT(*) FROM {staging}"):
-                self.database.execute(*self.database.dialect.upsert(self._quoted, staging, self.layout))
+        self._write(rows, False, lambda table, staging, layout, _: self.database.dialect.upsert(table, staging, layout))
+
+    def _fields(self, has_ids: bool) -> tuple[Field, ...]:
+        return self.layout.fields if has_ids else self.layout.data_fields
+
+    def _write(self, rows: DataFrame, has_ids: bool, move: Callable[..., list[str]]) -> None:
+        """Stage the rows of each table that gets any, and run the statements that ``move`` them as one transaction."""
+        if not self._is_fit and (faults := self.faults()):
+            raise UnfitTableError(f"the table {self.name} is unfit: {'; '.join(faults)}")
+        self._is_fit = True
+        typed = rows.select(*(F.col(column.name).cast(column.type) for column in self._fields(has_ids)))
+        is_near = self.layout.has_storable_times()
+        with kept(typed), ExitStack() as staged:
+            counts = typed.agg(F.count_if(is_near), F.count_if(~is_near)).first()
+            shares = [(self, typed.where(is_near))] if counts[0] else []
+            if counts[1]:
+                far_rows = typed.where(~is_near).withColumns(self.layout.times_to_integers())
+                shares.append((self._far.create_if_missing(FAR_IDS), far_rows))
+            statements = []
+            for table, share in shares:
+                staging = staged.enter_context(table._staged(share, table._fields(has_ids)))
+                statements += move(table._quoted, staging, table.layout, table._fields(has_ids))
+            # A stream also runs batches without input, only to close windows. Those leave the database alone.
+            if statements:
+                self.database.execute(*statements)
 
     @contextmanager
     def _staged(self, rows: DataFrame, fields: Sequence[Field]) -> Iterator[str]:
         # Depending on its settings, a database would cut a long text short without a word.
         fits = F.assert_true(self.layout.fits(), f"a text is too long for the table {self.name}").isNull()
-        typed = rows.select(*(F.col(field.name).cast(field.type) for field in fields))
-        spread = typed.repartition(self.writers, *(key.name for key in self.layout.keys))
+        spread = rows.repartition(self.writers, *(key.name for key in self.layout.keys))
         first = fields[0].name
         checked = spread.withColumn(first, F.when(fits, F.col(first)))
 
@@ -107,4 +168,5 @@ def scratch_table(spark: SparkSession, layout: TableLayout) -> Iterator[Relation
         try:
             yield table
         finally:
-            database.execute(f"DROP TABLE {database.dialect.quote(table.name)}")
+            made = filter(database.has_table, (table.name, table._far.name))
+            database.execute(*(f"DROP TABLE {database.dialect.quote(name)}" for name in made))
