@@ -1,14 +1,15 @@
 """Totals of player activity in time windows, and checks and summaries of those totals."""
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.columns import each_of, total
+from clicktide.functions.columns import all_of, each_of, total
 from clicktide.functions.times import DAY, HOUR, MINUTE, epoch_seconds, floor_time, utc_date
 from clicktide.operators.basics import ranked_top
-from clicktide.operators.messages import POSITION, each_message_once, not_archived, usable
+from clicktide.operators.messages import MAX_TYPE_LENGTH, POSITION, each_message_once, not_archived, usable
 from clicktide.operators.sessions import SESSION_GAP
 from clicktide.operators.skew import with_running
 
@@ -185,3 +186,30 @@ def hourly_stalls(archived: DataFrame) -> DataFrame:
         .withColumn("stalls_per_play", F.try_divide("stalls", "plays"))
         .withColumn("stalled_share", F.col("stalled_users") / F.col("users"))
     )
+
+
+def unsafe_totals(counted: DataFrame, stored: DataFrame) -> DataFrame:
+    """The totals that a hand-made table with the ``stored`` rows would reject or overwrite, with the first ``reason``.
+
+    Such a table has 32-bit times, 32-bit measures that cannot be null, and keys that ignore the case of A to Z.
+    """
+    kind = F.col("event_type")
+    folded = F.translate(kind, string.ascii_uppercase, string.ascii_lowercase)
+    loose_key = F.struct("window_start", "window_end", "user_id", folded.alias("folded")).alias("loose_key")
+    clashes = (
+        counted.select(loose_key, kind)
+        .union(stored.select(loose_key, kind))
+        .groupBy("loose_key")
+        .agg((F.min(kind) != F.max(kind)).alias("clashes"))
+        .where("clashes")
+    )
+    times_fit = all_of(epoch_seconds(bound).between(1, 2**31 - 1) for bound in ("window_start", "window_end"))
+    reason = (
+        F.when(F.length(kind) > MAX_TYPE_LENGTH, "long_type")
+        .when(~times_fit, "time_range")
+        .when(F.col("total_value").isNull(), "null_total")
+        .when(~all_of(F.col(measure).between(-(2**31), 2**31 - 1) for measure in WINDOW_MEASURES), "overflow")
+        .when(F.col("clashes"), "key_clash")
+    )
+    judged = counted.select("*", loose_key).join(clashes, "loose_key", "left")
+    return judged.select(*WINDOW_KEY, *WINDOW_MEASURES, reason.alias("reason")).where(F.col("reason").isNotNull())

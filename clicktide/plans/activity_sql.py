@@ -94,3 +94,24 @@ SELECT {instant("floor(t / 3600) * 3600")} AS hour_start, count(DISTINCT user_id
 FROM usable_archived
 GROUP BY 1
 """
+
+_FOLDED = "translate({}.event_type, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+SERVING_TABLE_PREFLIGHT = f"""
+WITH {ARCHIVED}, {STORED_TOTALS},
+complete AS (FROM archived WHERE user_id IS NOT NULL AND t IS NOT NULL AND event_type IS NOT NULL),
+counted AS ({totals_of("complete")}),
+known AS (FROM counted UNION ALL BY NAME FROM stored_totals),
+judged AS (SELECT *, CASE
+    WHEN length(event_type) > 50 THEN 'long_type'
+    WHEN epoch(window_start) < 1 OR epoch(window_end) > 2147483647 THEN 'time_range'
+    WHEN total_value IS NULL THEN 'null_total'
+    WHEN total_value NOT BETWEEN -2147483648 AND 2147483647 OR event_count > 2147483647 THEN 'overflow'
+    WHEN EXISTS (
+        FROM known k
+        WHERE k.user_id = c.user_id AND k.window_start = c.window_start AND k.window_end = c.window_end
+              AND k.event_type <> c.event_type AND {_FOLDED.format("k")} = {_FOLDED.format("c")}
+    ) THEN 'key_clash'
+END AS reason FROM counted c)
+FROM judged WHERE reason IS NOT NULL
+"""

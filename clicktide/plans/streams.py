@@ -1,6 +1,7 @@
 """Queries that run a stream over the stored messages until it is done, and return what it wrote."""
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,24 +10,38 @@ from pyspark.sql.streaming import StreamingQuery
 from clicktide.functions.times import HOUR, utc_date
 from clicktide.jobs.ingest import correct_totals, ingest, totals_in_files
 from clicktide.jobs.messaging import publish, verify_archived
-from clicktide.jobs.session_upkeep import start_closed_sessions, start_sessions, timed_session_table
+from clicktide.jobs.session_upkeep import (
+    read_closed_sessions,
+    start_closed_sessions,
+    start_sessions,
+    timed_session_table,
+)
 from clicktide.operators.activity import WINDOW_KEY, WINDOW_MEASURES, WINDOW_TOTALS_SCHEMA
 from clicktide.operators.messages import POSITION, POSITION_SCHEMA, decode, usable_events
+from clicktide.operators.topic_health import consumer_lag
 from clicktide.plans.inputs import midnight
 from clicktide.plans.outputs import all_batches, final_table, served_totals
 from clicktide.runtime import session_settings, small_table
 from clicktide.sinks.changelog import Changelog
 from clicktide.sinks.layouts import ACTIVITY_TABLE
 from clicktide.sinks.relational import scratch_table
+from clicktide.sinks.sized_archive import DEFAULT_FILE_ROWS, batch_of_file
 from clicktide.sources.archive import DAILY_EVENT_SCHEMA, read_archive
 from clicktide.sources.tables import read_table, stream_table
-from clicktide.sources.topics import DEFAULT_MAX_MESSAGES, START_POSITIONS, FolderTopic, scratch_topic
+from clicktide.sources.topics import DEFAULT_MAX_MESSAGES, START_POSITIONS, FolderTopic, open_topic, scratch_topic
 from clicktide.storage import work_folder
 from clicktide.streaming import aggregates
 from clicktide.streaming.aggregates import NEVER_LATE, live_window_totals
 from clicktide.streaming.progress import PROGRESS_SCHEMA, recent_batches
-from clicktide.streaming.replay import Replay, replay_by_day, replay_capped
-from clicktide.streaming.runner import UNTIL_DONE, run_together, start_archive, start_handler, start_upserts
+from clicktide.streaming.replay import Replay, replay_by_day
+from clicktide.streaming.runner import (
+    UNTIL_DONE,
+    run_one_batch,
+    run_together,
+    start_archive,
+    start_handler,
+    start_upserts,
+)
 
 # When the totals job is stopped and resumed, and when the two new subscribers join.
 RESTART_TIME = midnight("2026-03-26")
@@ -44,6 +59,14 @@ def _day_by_day(spark: SparkSession, data_dir: str) -> Replay:
     return replay_by_day(read_table(spark, data_dir, "topic_messages"), f"{work_folder(spark, 'replay')}/days")
 
 
+def _capped_backlog(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    messages = read_table(spark, data_dir, "topic_messages")
+    cap = max(DEFAULT_MAX_MESSAGES, math.ceil(messages.count() / BACKLOG_BATCHES))
+    topic = open_topic(spark, f"{folder}/topic", cap)
+    topic.deliver(messages)
+    return topic.subscribe(f"{folder}/checkpoints", "earliest")
+
+
 def _offset_ranges(positions: DataFrame, *by: str) -> DataFrame:
     return positions.groupBy(*by, "msg_partition").agg(
         F.count("*").alias("messages"),
@@ -159,10 +182,35 @@ def stream_start_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_rate_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work off the stored messages under a cap per micro-batch. Returns the batch that delivered each."""
-    positions = read_table(spark, data_dir, "topic_messages").select(*POSITION)
-    cap = max(DEFAULT_MAX_MESSAGES, math.ceil(positions.count() / BACKLOG_BATCHES))
-    replay = replay_capped(positions, f"{work_folder(spark, 'replay')}/batches", cap)
-    return all_batches(replay.stream, POSITION_SCHEMA)
+    folder = work_folder(spark, "capped")
+    return all_batches(_capped_backlog(spark, data_dir, folder).select(*POSITION), POSITION_SCHEMA)
+
+
+def stream_consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the stored messages under a cap, with a restart. Returns each partition's lag after each micro-batch."""
+    folder = work_folder(spark, "consumer-lag")
+    events = decode(_capped_backlog(spark, data_dir, folder), F.current_timestamp().alias("archived_at"))
+    start = partial(start_archive, events, f"{folder}/archive", f"{folder}/checkpoints/archive")
+    run_one_batch(start)
+    start(UNTIL_DONE).awaitTermination()
+    archived = read_archive(spark, f"{folder}/archive", f"{DAILY_EVENT_SCHEMA}, archived_at timestamp")
+    return consumer_lag(archived, batch="archived_at")
+
+
+def stream_archive_file_control(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the messages day by day in files of a chosen size. Returns what each day added to each folder."""
+    archive, replay = work_folder(spark, "sized-archive"), _day_by_day(spark, data_dir)
+    events, checkpoint = decode(replay.stream), work_folder(spark, "checkpoint")
+    start_archive(events, archive, checkpoint, UNTIL_DONE, file_rows=DEFAULT_FILE_ROWS).awaitTermination()
+    batch_date = replay.label_of(batch_of_file()).cast("date").alias("batch_date")
+    return (
+        read_archive(spark, archive, DAILY_EVENT_SCHEMA)
+        .select(batch_date, "event_date", "_metadata.file_path")
+        .groupBy("batch_date", "event_date", "file_path")
+        .count()
+        .groupBy("batch_date", "event_date")
+        .agg(F.sum("count").alias("row_count"), F.count("*").alias("files"), F.max("count").alias("largest_file_rows"))
+    )
 
 
 def foreach_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,7 +299,7 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     table = timed_session_table(spark, f"{folder}/table")
     events = usable_events(_backlog(spark, data_dir))
     start_sessions(events, table, f"{folder}/checkpoint", UNTIL_DONE).awaitTermination()
-    return table.read().drop("event_types", "change_type")
+    return table.read()
 
 
 def stream_closed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,4 +307,4 @@ def stream_closed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "closed-sessions")
     events = usable_events(_backlog(spark, data_dir))
     start_closed_sessions(events, f"{folder}/archive", f"{folder}/checkpoint", UNTIL_DONE).awaitTermination()
-    return read_archive(spark, f"{folder}/archive", f"{aggregates.CLOSED_SESSION_SCHEMA}, session_date date")
+    return read_closed_sessions(spark, f"{folder}/archive")

@@ -4,6 +4,7 @@ Both kinds deliver ``msg_partition``, ``msg_offset``, ``broker_time`` and a bina
 not care which they get.
 """
 
+import math
 import time
 import uuid
 from collections.abc import Callable
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from clicktide import storage
 from clicktide.operators.layout import number_rows
+from clicktide.sources.pacing import write_segments
 from clicktide.sources.tables import MESSAGE_SCHEMA
 
 KAFKA_FORMAT = "kafka"
@@ -29,6 +31,13 @@ START_POSITIONS = ("latest", "earliest")
 MESSAGES_PER_TASK = 200_000
 
 
+def _settled(spark: SparkSession, folder: str, first_value: Callable[[], int]) -> int:
+    """A number that is noted in ``folder`` the first time, and read from there ever after."""
+    if not storage.list_names(spark, folder):
+        storage.touch(spark, f"{folder}/{first_value()}")
+    return int(storage.list_names(spark, folder)[0])
+
+
 def _start_mark(
     spark: SparkSession, checkpoints: str, start_from: str, current_end: Callable[[], int]
 ) -> int:
@@ -39,10 +48,7 @@ def _start_mark(
     """
     if start_from not in START_POSITIONS:
         raise ValueError(f"unknown starting position {start_from!r}; choose from {START_POSITIONS}")
-    folder = f"{checkpoints}/subscribed-at"
-    if not storage.list_names(spark, folder):
-        storage.touch(spark, f"{folder}/{current_end() if start_from == 'latest' else 0}")
-    return int(storage.list_names(spark, folder)[0])
+    return _settled(spark, f"{checkpoints}/subscribed-at", lambda: current_end() if start_from == "latest" else 0)
 
 
 @dataclass(frozen=True)
@@ -83,34 +89,68 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet, with a numbered folder for each delivery and one publisher at a time."""
+    """A topic kept as Parquet, with a numbered folder for each delivery and one publisher at a time.
+
+    It is read in micro-batches of at most ``max_messages``, if set. A file stream can only take whole files, so the
+    topic also keeps its deliveries cut into segments that suit each cap that it has been subscribed with.
+    """
 
     spark: SparkSession
     path: str
     partitions: int = DEFAULT_PARTITIONS
+    max_messages: int | None = None
+
+    def __post_init__(self):
+        if self.max_messages is not None and self.max_messages < 1:
+            raise ValueError("the cap must allow at least one message")
 
     def _next_delivery(self) -> int:
         folders = storage.list_names(self.spark, self.path)
         return max((int(name.removeprefix("delivery=")) for name in folders), default=-1) + 1
 
-    def _messages(self, reader, first_delivery: int = 0) -> DataFrame:
-        stored = reader.schema(f"{MESSAGE_SCHEMA}, delivery bigint").parquet(self.path)
-        return stored.where(F.col("delivery") >= first_delivery).drop("delivery")
+    def _cut(self, delivery: int, segment_messages: int) -> None:
+        """Cut a finished delivery into segments, unless that has been done. They appear all at once."""
+        source, folder = f"{self.path}/delivery={delivery}", f"{self.path}/_segments/{segment_messages}"
+        target, unfinished = f"{folder}/delivery={delivery}", f"{folder}/_{uuid.uuid4().hex}"
+        if storage.exists(self.spark, f"{source}/_SUCCESS") and not storage.exists(self.spark, target):
+            write_segments(self.spark.read.schema(MESSAGE_SCHEMA).parquet(source), unfinished, segment_messages)
+            # The publisher and a new subscriber may both have been at it.
+            if not storage.exists(self.spark, target):
+                storage.move(self.spark, unfinished, target)
 
     def read(self) -> DataFrame:
         """All messages in the topic."""
-        return self._messages(self.spark.read)
+        return self.spark.read.schema(f"{MESSAGE_SCHEMA}, delivery bigint").parquet(self.path).drop("delivery")
 
     def subscribe(self, checkpoints: str, start_from: str = "latest") -> DataFrame:
-        """A stream of messages. ``start_from`` only matters the first time ``checkpoints`` is used."""
+        """A stream of messages. ``start_from`` only matters the first time ``checkpoints`` is used.
+
+        Checkpoints name the files that were read, so they keep to the cap of their first run.
+        """
         storage.make_folder(self.spark, self.path)
         first_delivery = _start_mark(self.spark, checkpoints, start_from, self._next_delivery)
-        return self._messages(self.spark.readStream, first_delivery)
+        cap = _settled(self.spark, f"{checkpoints}/capped-at", lambda: self.max_messages or 0)
+        if cap != (self.max_messages or 0):
+            raise ValueError(f"the checkpoints in {checkpoints} belong to a cap of {cap or 'no'} messages")
+        reader, folder = self.spark.readStream.schema(f"{MESSAGE_SCHEMA}, delivery bigint"), self.path
+        if cap:
+            files_per_batch = math.ceil(cap / MESSAGES_PER_TASK)
+            folder = f"{self.path}/_segments/{cap // files_per_batch}"
+            storage.make_folder(self.spark, folder)
+            for delivery in range(first_delivery, self._next_delivery()):
+                self._cut(delivery, cap // files_per_batch)
+            reader = self.spark.readStream.schema(f"{MESSAGE_SCHEMA}, delivery bigint, segment bigint")
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(folder).where(F.col("delivery") >= first_delivery).drop("delivery", "segment")
 
     def deliver(self, messages: DataFrame) -> None:
         """Add messages that already have their partition, offset and arrival time."""
-        stored = messages.to(StructType.fromDDL(MESSAGE_SCHEMA))
-        stored.write.parquet(f"{self.path}/delivery={self._next_delivery()}")
+        delivery = self._next_delivery()
+        messages.to(StructType.fromDDL(MESSAGE_SCHEMA)).write.parquet(f"{self.path}/delivery={delivery}")
+        for segment_messages in storage.list_names(self.spark, f"{self.path}/_segments"):
+            # The delivery before is still uncut if its publisher was killed at this point.
+            for recent in (delivery - 1, delivery):
+                self._cut(recent, int(segment_messages))
 
     def publish(self, payloads: DataFrame) -> None:
         """Deal each ``payload`` to the partitions in turn, continuing their offsets without holes."""
@@ -131,10 +171,10 @@ class FolderTopic:
 Topic = KafkaTopic | FolderTopic
 
 
-def open_topic(spark: SparkSession, address: str, max_messages: int = DEFAULT_MAX_MESSAGES) -> Topic:
+def open_topic(spark: SparkSession, address: str, max_messages: int | None = DEFAULT_MAX_MESSAGES) -> Topic:
     """The topic at ``kafka://servers/name``, or else in the folder ``address``."""
     if not address.startswith("kafka://"):
-        return FolderTopic(spark, address)
+        return FolderTopic(spark, address, max_messages=max_messages)
     servers, _, name = address.removeprefix("kafka://").partition("/")
     if not servers or not name:
         raise ValueError(f"{address!r} is not of the form kafka://servers/name")

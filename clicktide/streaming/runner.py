@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from clicktide import storage
 from clicktide.runtime import SHUFFLE_PARTITIONS_SETTING, session_settings, task_count
 from clicktide.sinks.archive import FOLDER_COLUMNS, with_event_folder
+from clicktide.sinks.sized_archive import SizedArchive, is_sized_archive
 from clicktide.streaming.progress import latest_batch
 
 log = logging.getLogger(__name__)
@@ -22,6 +23,7 @@ log = logging.getLogger(__name__)
 DEFAULT_PERIOD = "10 seconds"
 UNTIL_DONE = None
 _POLL_SECONDS = 0.2
+_NEVER_AGAIN = "100000 days"
 
 BatchHandler = Callable[[DataFrame, int], object]
 
@@ -72,10 +74,25 @@ def start_appends(
 
 
 def start_archive(
-    events: DataFrame, path: str, checkpoint: str, every: str | None = DEFAULT_PERIOD, grain: str = "day"
+    events: DataFrame,
+    path: str,
+    checkpoint: str,
+    every: str | None = DEFAULT_PERIOD,
+    grain: str = "day",
+    file_rows: int | None = None,
 ) -> StreamingQuery:
-    """Append every event, however late or faulty, to the folder of its time."""
-    return start_appends(with_event_folder(events, grain), path, checkpoint, every, [FOLDER_COLUMNS[grain]])
+    """Append every event, however late or faulty, to the folder of its time.
+
+    Each task writes its own files, unless ``file_rows`` asks to gather each folder's new rows into files of up to
+    about that many. An archive keeps to the way that it began with.
+    """
+    spark, rows = events.sparkSession, with_event_folder(events, grain)
+    if file_rows is not None:
+        archive = SizedArchive(spark, path, FOLDER_COLUMNS[grain], file_rows)
+        return start_handler(rows, archive.append, checkpoint, every)
+    if is_sized_archive(spark, path):
+        raise ValueError(f"{path} has files of a chosen size, which a commit log would hide")
+    return start_appends(rows, path, checkpoint, every, [FOLDER_COLUMNS[grain]])
 
 
 def start_handler(
@@ -97,6 +114,16 @@ def start_upserts(
     return start_handler(totals, lambda changed, _: output.upsert(changed), checkpoint, every)
 
 
+def run_one_batch(start: Callable[[str], StreamingQuery]) -> None:
+    """Run the stream that ``start(every)`` starts for one micro-batch, or until it finds that nothing is waiting."""
+    query = start(_NEVER_AGAIN)
+    try:
+        while not (query.awaitTermination(_POLL_SECONDS) or query.lastProgress):
+            continue
+    finally:
+        query.stop()
+
+
 def run_together(**starters: Callable[[], StreamingQuery]) -> None:
     """Start streams side by side and wait until all have ended. If one fails, stop the rest and raise.
 

@@ -90,7 +90,7 @@ def options_of(stream, checkpoint) -> dict:
 
 def test_addresses_name_a_kafka_topic_or_a_folder(spark, topic):
     assert topic == KafkaTopic(spark, SERVERS, "plays", max_messages=500)
-    assert open_topic(spark, "hdfs:///topics/plays") == FolderTopic(spark, "hdfs:///topics/plays")
+    assert open_topic(spark, "hdfs:///topics/plays") == FolderTopic(spark, "hdfs:///topics/plays", max_messages=500)
     with pytest.raises(ValueError, match="kafka://servers/name"):
         open_topic(spark, f"kafka://{SERVERS}")
 

@@ -4,21 +4,29 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from clicktide import storage
+from clicktide.functions.times import utc_date
 from clicktide.jobs.ingest import correct_totals, ingest, totals_in_files
-from clicktide.jobs.session_upkeep import start_closed_sessions, start_sessions, timed_session_table
-from clicktide.operators.messages import usable_events
-from clicktide.plans.streams import stream_progress, stream_rate_limit
+from clicktide.jobs.session_upkeep import (
+    read_closed_sessions,
+    start_closed_sessions,
+    start_sessions,
+    timed_session_table,
+)
+from clicktide.operators.messages import decode, usable_events
+from clicktide.plans.streams import stream_archive_file_control, stream_consumer_lag, stream_progress, stream_rate_limit
 from clicktide.plans.streams_sql import STREAM_WATERMARK
 from clicktide.runtime import session_settings
 from clicktide.sinks.changelog import Changelog, KeyedFiles
 from clicktide.sinks.layouts import ACTIVITY_TABLE
 from clicktide.sinks.relational import RelationalTable
+from clicktide.sinks.sized_archive import SizedArchive
 from clicktide.sources.archive import read_archive
 from clicktide.sources.tables import MESSAGE_SCHEMA, read_table
 from clicktide.sources.topics import FolderTopic
 from clicktide.streaming import aggregates
-from clicktide.streaming.replay import replay_by_day, replay_capped
-from clicktide.streaming.runner import UNTIL_DONE, start_handler, start_upserts
+from clicktide.streaming.replay import replay_by_day
+from clicktide.streaming.runner import UNTIL_DONE, start_archive, start_handler, start_upserts
 from tests.support import ORIGIN, assert_rows, assert_same, at, make_messages, payload, rows_of, run_sql, tables_at
 
 DAY = 86_400
@@ -107,6 +115,29 @@ def test_the_consumer_resumes_survives_a_replay_and_is_corrected_from_its_archiv
     assert_rows(counts(), [(at(0), 2), (at(60), 2)])
 
 
+def test_no_event_time_stops_the_consumer_or_is_stored_wrongly(spark, database, feed, tmp_path, caplog):
+    caplog.set_level("INFO", "clicktide")
+    table = RelationalTable(database, "totals", ACTIVITY_TABLE).create_if_missing()
+    minutes = {
+        "9999-12-31T23:59:59Z": 253_402_300_740,
+        "9999-12-31T23:59:59-01:00": 253_402_304_340,
+        "0001-01-01T00:00:00+01:00": -62_135_600_400,
+        "1970-01-01T00:01:00Z": 60,
+    }
+    feed.send(*(payload(0).replace(b"2026-03-02T00:00:00Z", time.encode()) for time in minutes))
+
+    def consume():
+        ingest(feed.messages(), f"{tmp_path}/archive", table, str(feed.checkpoints), UNTIL_DONE)
+        bounds = map(F.unix_seconds, ("window_start", "window_end"))
+        return rows_of(table.read().select(*bounds, "event_count", "id", "updated_at"))
+
+    stored = consume()
+    assert [row[:3] for row in stored] == [(start, start + 60, 1) for start in sorted(minutes.values())]
+    assert len({row[3] for row in stored}) == len(minutes)
+    feed.forget_commits_from(0)
+    assert consume() == stored
+
+
 def test_the_consumer_logs_the_batches_of_both_outputs(spark, feed, tmp_path, caplog):
     caplog.set_level("INFO", "clicktide")
     totals = totals_in_files(spark, f"{tmp_path}/totals")
@@ -197,11 +228,11 @@ def test_a_session_is_archived_once_when_it_is_over(spark, feed, tmp_path):
     def run():
         query = start_closed_sessions(feed.events(), f"{tmp_path}/sessions", feed.checkpoint, UNTIL_DONE)
         query.awaitTermination()
-        return read_archive(spark, f"{tmp_path}/sessions", aggregates.CLOSED_SESSION_SCHEMA).drop("session_date")
+        return read_closed_sessions(spark, f"{tmp_path}/sessions").drop("session_date")
 
-    feed.send(payload(0), payload(0), payload(1829, user=2))
+    feed.send(payload(0), payload(0, kind="rare"), payload(1829, user=2, kind="rare"))
     assert_rows(run(), [])
-    feed.send(payload(1800, kind="pause"), payload(3601), payload(3659, user=3))
+    feed.send(payload(1800, kind="rare"), payload(3601, kind="other"), payload(3659, user=3))
     closed = [(1, at(0), at(1800), 3, 2, 1800, 0), (2, at(1829), at(1829), 1, 1, 0, 1)]
     assert_rows(run(), closed)
     feed.forget_commits_from(3)
@@ -234,16 +265,61 @@ def assert_capped_in_order(delivered: list[tuple], cap: int) -> None:
 
 
 @pytest.mark.parametrize("lone_messages", [1, 30], ids=["few partitions", "more partitions than the cap"])
-def test_a_capped_replay_copes_with_holes_and_uneven_partitions(spark, tmp_path, lone_messages):
+def test_a_capped_topic_copes_with_holes_and_uneven_partitions(spark, tmp_path, lone_messages):
     positions = [(0, n * n * 5000) for n in range(40)] + [(2, -n) for n in range(11)]
     positions += [(7 + n, 3) for n in range(lone_messages)]
-    messages = spark.createDataFrame(positions, "msg_partition int, msg_offset bigint")
-    batches = batches_of(replay_capped(messages, f"{tmp_path}/replay", 12).stream, tmp_path / "checkpoint")
+    topic = FolderTopic(spark, f"{tmp_path}/topic", max_messages=12)
+    stream = topic.subscribe(f"{tmp_path}/checkpoints").select("msg_partition", "msg_offset")
+    publisher = FolderTopic(spark, topic.path)
+    publisher.deliver(spark.createDataFrame([(*position, at(0), None) for position in positions], MESSAGE_SCHEMA))
+    batches = batches_of(stream, tmp_path / "checkpoint")
     assert sorted(row for batch in batches for row in batch) == sorted(positions)
     assert_capped_in_order([(*row, number) for number, batch in enumerate(batches) for row in batch], 12)
     assert len(batches) <= 7
     with pytest.raises(ValueError, match="at least one message"):
-        replay_capped(messages, f"{tmp_path}/other", 0)
+        FolderTopic(spark, f"{tmp_path}/other", max_messages=0)
+
+
+@pytest.mark.parametrize("cap", [11, 12])
+def test_no_cap_makes_an_event_late(spark, tmp_path, cap):
+    topic = FolderTopic(spark, f"{tmp_path}/topic", max_messages=cap)
+    topic.deliver(spark.createDataFrame([(n % 6, n // 6, at(0), payload(n * 60)) for n in range(48)], MESSAGE_SCHEMA))
+    totals = aggregates.live_window_totals(usable_events(topic.subscribe(f"{tmp_path}/checkpoints", "earliest")))
+    assert sum(batches_of(totals.select("event_count"), tmp_path / "checkpoint"), []) == [(1,)] * 48
+
+
+def test_partitions_advance_together_across_a_restart(spark):
+    messages = read_table(spark, tables_at("sf0.001"), "topic_messages")
+    backlogs = dict(messages.groupBy("msg_partition").count().collect())
+    everything, found = sum(backlogs.values()), rows_of(stream_consumer_lag(spark, tables_at("sf0.001")))
+    assert [row[:3] for row in found] == [(partition, count, count) for partition, count in sorted(backlogs.items())]
+    for _, count, _, lag in found:
+        waiting = [max(0, 1 - done / everything) * count for done in range(500, everything + 500, 500)]
+        assert lag == pytest.approx(waiting, abs=1) and lag[-1] == 0
+
+
+def test_a_sized_archive_gives_a_small_folder_one_file_and_splits_a_large_one(spark, tmp_path, monkeypatch):
+    folder = F.when(F.col("id") < 950, "large").when(F.col("id") < 990, "small").alias("folder")
+    events = spark.range(0, 1000, 1, 8).select(F.lit(0).alias("msg_partition"), F.col("id").alias("msg_offset"), folder)
+    archive, moves = SizedArchive(spark, str(tmp_path), "folder", file_rows=100), iter([storage.move] * 2)
+    with monkeypatch.context() as patched, pytest.raises(StopIteration):
+        patched.setattr(storage, "move", lambda *arguments: next(moves)(*arguments))
+        archive.append(events, 0)
+    for _ in range(2):
+        archive.append(events, 0)
+    archived = read_archive(spark, str(tmp_path))
+    assert_rows(archived.select("msg_offset"), [(offset,) for offset in range(1000)])
+    files = rows_of(archived.groupBy("folder", "_metadata.file_path").count())
+    counts = Counter(folder for folder, *_ in files)
+    assert counts["small"] == counts[None] == 1 and counts["large"] <= 10 and max(rows for *_, rows in files) <= 200
+    with pytest.raises(ValueError, match="chosen size"):
+        start_archive(events.withColumn("event_time", F.lit(at(0))), str(tmp_path), f"{tmp_path}/checkpoint")
+
+
+def test_each_sample_day_adds_one_file_to_each_folder(spark):
+    events = decode(read_table(spark, tables_at("sf0.001"), "topic_messages"), "broker_time")
+    counts = rows_of(events.groupBy(utc_date("broker_time"), utc_date("event_time")).count())
+    assert_rows(stream_archive_file_control(spark, tables_at("sf0.001")), [(*row, 1, row[-1]) for row in counts])
 
 
 @pytest.mark.parametrize("scale, cap", [("sf0.001", 500), ("sf0.01", 1500)])
