@@ -3,25 +3,33 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktide.functions.columns import each_of, total
+from clicktide.functions.columns import total
 from clicktide.functions.times import DAY, HOUR, epoch_seconds, period_no
 
 HOURS_PER_DAY = DAY // HOUR
-# The fewest earlier days with traffic that say what is usual.
+# The fewest earlier days that say what is usual.
 MIN_BASELINE_DAYS = 3
 
 
-def _hourly_traffic(events: DataFrame) -> DataFrame:
-    """Users and events in each hour of each day that has any event, silent hours included."""
-    hour_no = period_no(epoch_seconds("event_time"), HOUR)
-    counted = events.groupBy(
-        period_no(hour_no, HOURS_PER_DAY).alias("day"), F.pmod(hour_no, F.lit(HOURS_PER_DAY)).alias("busy_hour")
-    ).agg(F.count_distinct("user_id").alias("users"), F.count("*").alias("events"))
-    in_hour = F.col("busy_hour") == F.col("hour")
+def _hourly_traffic(events: DataFrame, watched_days: int) -> DataFrame:
+    """Users and events in each hour up to the last event's, silent hours included.
+
+    Only days with an event and the ``watched_days`` after them are listed, so a stray time does not add decades.
+    """
+    hour_no = F.col("hour_no")
+    counted = events.groupBy(period_no(epoch_seconds("event_time"), HOUR).alias("busy_hour")).agg(
+        F.count_distinct("user_id").alias("users"), F.count("*").alias("events")
+    )
+    midnight = period_no("busy_hour", HOURS_PER_DAY) * HOURS_PER_DAY
+    watched_hours = F.sequence(midnight, midnight + (watched_days + 1) * HOURS_PER_DAY - 1)
+    in_hour = F.col("busy_hour") == hour_no
     return (
-        counted.withColumn("hour", each_of(range(HOURS_PER_DAY)))
-        .groupBy("day", "hour")
+        counted.withColumn("hour_no", F.explode(watched_hours))
+        .groupBy("hour_no")
         .agg(*(total(F.when(in_hour, F.col(name))).alias(name) for name in ("users", "events")))
+        .withColumn("last_hour", F.max(F.when(F.col("events") > 0, hour_no)).over(Window.partitionBy()))
+        .where(hour_no <= F.col("last_hour"))
+        .withColumns({"day": period_no(hour_no, HOURS_PER_DAY), "hour": F.pmod(hour_no, F.lit(HOURS_PER_DAY))})
     )
 
 
@@ -31,13 +39,13 @@ def traffic_anomalies(events: DataFrame, baseline_days: int = 7, min_score: floa
     Users are counted instead of events, so that one busy client raises no alarm. Their number is taken as a
     Poisson count, whose root varies by about a half at any level; the score is the distance from the median in
     that unit. An hour at least ``min_score`` away is a ``spike`` or a ``dip``. Until there is a baseline, the
-    last three columns are null.
+    last three columns are null. Silent days are judged too, and the hours after the last event are not.
     """
     earlier_days = Window.partitionBy("hour").orderBy("day").rangeBetween(-baseline_days, -1)
     has_baseline = F.count("*").over(earlier_days) >= MIN_BASELINE_DAYS
     score = 2 * (F.sqrt("users") - F.sqrt("usual_users"))
     return (
-        _hourly_traffic(events)
+        _hourly_traffic(events, baseline_days)
         .withColumn("usual_users", F.when(has_baseline, F.percentile("users", 0.5).over(earlier_days)))
         .select(
             F.timestamp_seconds(F.col("day") * DAY + F.col("hour") * HOUR).alias("hour_start"),

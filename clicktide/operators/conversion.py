@@ -122,22 +122,30 @@ def first_purchases(events: DataFrame, goal: str = PURCHASE, gap_seconds: int =
 
 
 def abandoned_carts(events: DataFrame, recovery_seconds: int = DAY, gap_seconds: int = SESSION_GAP) -> DataFrame:
-    """Each date's sessions that fill a cart, those of them that end without a purchase, and those won back.
+    """Each date's sessions that fill a cart, those of them that leave it behind, and those won back.
 
-    A cart is won back if its user buys in a later session, at most ``recovery_seconds`` after leaving it.
+    A cart is left behind if something is added to it after the session's last purchase, if there is any. It is won
+    back if its user buys in a later session, at most ``recovery_seconds`` after leaving it.
     """
-    measures = [first_second_of(ADD_TO_CART).alias("cart_sec"), first_second_of(PURCHASE).alias("goal_sec")]
+
+    def last_second_of(kind: str) -> Column:
+        return F.max(F.when(F.col("event_type") == kind, epoch_seconds("event_time")))
+
+    measures = [
+        last_second_of(ADD_TO_CART).alias("cart_sec"),
+        last_second_of(PURCHASE).alias("emptied_sec"),
+        first_second_of(PURCHASE).alias("goal_sec"),
+    ]
     # Spark would evaluate a frame that looks ahead anew for each row, so the order is turned round instead.
     later = Window.partitionBy("user_id").orderBy(F.desc("session_id")).rowsBetween(Window.unboundedPreceding, -1)
-    abandoned = F.col("goal_sec").isNull()
+    abandoned = F.col("emptied_sec").isNull() | (F.col("cart_sec") > F.col("emptied_sec"))
     won_back = abandoned & (F.col("next_goal_sec") - F.col("last_sec") <= recovery_seconds)
     return (
         session_fragments(events, gap_seconds, measures=measures)
         .groupBy("user_id", "session_id")
         .agg(
             F.timestamp_seconds(F.min("first_sec")).alias("session_start"),
-            F.max("last_sec").alias("last_sec"),
-            F.min("cart_sec").alias("cart_sec"),
+            *(F.max(name).alias(name) for name in ("last_sec", "cart_sec", "emptied_sec")),
             F.min("goal_sec").alias("goal_sec"),
         )
         .withColumn("next_goal_sec", F.min("goal_sec").over(later))

@@ -105,9 +105,9 @@ def _step(types: DataFrame, steps: DataFrame, state: DataFrame, at_goal: Column)
 def goal_likelihoods(transitions: DataFrame, goal: str = PURCHASE, max_core_types: int = MAX_CORE_TYPES) -> DataFrame:
     """For each type, its event count and the chance that the chain gets from it to ``goal`` before it ends.
 
-    The *core* of frequent types is solved exactly, however long its loops keep a visitor. If there are more types,
-    passes on Spark follow the steps to and from the rare ones until ``undecided``, the chance of a path with still
-    more such steps, is negligible. Rare types are seldom visited, so that takes few passes.
+    Passes on Spark follow the chain until ``undecided``, the chance of a still longer path, is negligible for every
+    type. Each pass takes all steps within a *core* of frequent types at once, however long its loops keep a visitor.
+    So ``max_core_types`` changes the number of passes and not the result.
     """
     source, target = F.col("from_type"), F.col("to_type")
     chain = materialize(transitions.where(source.isNotNull()), "chain")
@@ -115,9 +115,6 @@ def goal_likelihoods(transitions: DataFrame, goal: str = PURCHASE, max_core_type
     # Staying on a type only delays the outcome, so leaving those moves out changes nothing but the speed.
     steps = with_shares(chain.where(~source.eqNullSafe(target) & (source != goal))).where(target.isNotNull())
     core = _Core(types, steps, max_core_types)
-    if len(core.counts) < max_core_types:
-        return core.solve({goal: (1, 0)}).drop("undecided")
-
     rare_steps = materialize(steps.where(~core.holds("from_type", "to_type")), "steps")
     at_goal, in_core = (F.col("event_type") == goal).cast("double"), core.holds("event_type")
     state = types.withColumns({"likelihood": at_goal, "undecided": 1 - at_goal})

@@ -26,10 +26,11 @@ def weekly_retention(events: DataFrame) -> DataFrame:
 
 
 def weekly_lifecycle(events: DataFrame) -> DataFrame:
-    """Where the users of each active week come from, and how many of the week before stayed away.
+    """Where the users of each week come from, and how many of the week before stayed away.
 
     An active user is ``new``, ``retained`` from the week before, or ``revived`` after a longer absence. So the
-    audience changes from week to week by the new and the revived users, less the ``lapsed`` ones.
+    audience changes from week to week by the new and the revived users, less the ``lapsed`` ones. A silent week has
+    a row if users lapsed in it. The week after the last event has none, since it may not have happened yet.
     """
     in_order = Window.partitionBy("user_id").orderBy("week")
     earlier, later, following = F.col("earlier"), F.col("later"), F.date_add("week", 7)
@@ -46,7 +47,9 @@ def weekly_lifecycle(events: DataFrame) -> DataFrame:
             F.count_if(state != "lapsed").alias("active_users"),
             *(F.count_if(state == name).alias(f"{name}_users") for name in ("new", "retained", "revived", "lapsed")),
         )
-        .where(F.col("active_users") > 0)
+        .withColumn("has_happened", F.col("week") < F.max("week").over(Window.partitionBy()))
+        .where("has_happened")
+        .drop("has_happened")
     )
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicktide.jobs.dashboards import refresh_user_sketches
 from clicktide.operators import anomalies, audience, conversion, paths, retention
+from clicktide.operators.funnel_discovery import discover_funnels
 from clicktide.operators.sessions import session_spans
 from clicktide.plans.inputs import site_events, visitor_events
 from clicktide.storage import work_folder
@@ -60,6 +61,11 @@ def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion.funnel(site_events(spark, data_dir))
 
 
+def funnel_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ordered funnels of up to five event types that at least one session in a hundred completes."""
+    return discover_funnels(site_events(spark, data_dir))
+
+
 def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily share of filled carts that are left behind, and of those that are won back within a day."""
     return conversion.abandoned_carts(visitor_events(spark, data_dir))

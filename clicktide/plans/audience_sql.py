@@ -59,6 +59,10 @@ counts AS (
            count(*) FILTER (EXISTS (FROM weeks e WHERE e.user_id = w.user_id AND e.week = w.week - 7)) AS retained_users
     FROM (SELECT *, min(week) OVER (PARTITION BY user_id) AS first_week FROM weeks) w
     GROUP BY week
+    UNION ALL
+    SELECT DISTINCT week + 7, 0, 0, 0
+    FROM weeks
+    WHERE week < (SELECT max(week) FROM weeks) AND week + 7 NOT IN (SELECT week FROM weeks)
 )
 SELECT c.*, c.active_users - c.new_users - c.retained_users AS revived_users,
        coalesce(before.active_users, 0) - c.retained_users AS lapsed_users
@@ -156,8 +160,9 @@ counted AS (
 ),
 hours AS (
     SELECT hour_no, coalesce(events, 0) AS events, coalesce(users, 0) AS users
-    FROM (SELECT day_no * 24 + unnest(range(24)) AS hour_no FROM (SELECT DISTINCT floor(t / 86400) AS day_no FROM site))
+    FROM (SELECT DISTINCT floor(hour_no / 24) * 24 + unnest(range(8 * 24)) AS hour_no FROM counted)
     LEFT JOIN counted USING (hour_no)
+    WHERE hour_no <= (SELECT max(hour_no) FROM counted)
 ),
 baselines AS (
     SELECT hour_no + 24 * days AS hour_no, median(users) AS usual_users
@@ -174,13 +179,19 @@ FROM hours LEFT JOIN baselines USING (hour_no)
 CART_ABANDONMENT = f"""
 WITH {VISITOR_SESSIONS},
 carts AS (
-    SELECT session_date, purchases = 0 AS is_abandoned,
+    SELECT session_date, coalesce(filled > emptied, true) AS is_abandoned,
            is_abandoned AND EXISTS (
                FROM visitors v
                WHERE v.user_id = s.user_id AND v.event_type = 'purchase'
                      AND v.t - {seconds("s.session_end")} BETWEEN 1 AND 86400
            ) AS is_won_back
-    FROM sessions s SEMI JOIN (FROM sessions_events WHERE event_type = 'add_to_cart') USING (user_id, session_id)
+    FROM sessions s JOIN (
+        SELECT user_id, session_id, max(t) FILTER (event_type = 'add_to_cart') AS filled,
+               max(t) FILTER (event_type = 'purchase') AS emptied
+        FROM sessions_events
+        GROUP BY ALL
+    ) USING (user_id, session_id)
+    WHERE filled IS NOT NULL
 )
 SELECT session_date, count(*) AS cart_sessions, count(*) FILTER (is_abandoned) AS abandoned,
        count(*) FILTER (is_won_back) AS won_back, abandoned / cart_sessions AS abandonment_rate,
@@ -203,3 +214,30 @@ SELECT entry_type, count(*) AS sessions, avg(duration) AS avg_duration_sec, avg(
 FROM entries
 GROUP BY entry_type
 """
+
+FUNNEL_DISCOVERY = f"""
+WITH RECURSIVE {SITE_SESSIONS},
+typed AS (
+    SELECT DISTINCT dense_rank() OVER (ORDER BY user_id, session_id) AS session_no, event_type, t
+    FROM sessions_events
+    WHERE event_type IS NOT NULL
+),
+common AS MATERIALIZED (
+    FROM typed
+    QUALIFY 100 * count(DISTINCT session_no) OVER (PARTITION BY event_type) >= (SELECT count(*) FROM sessions)
+),
+reached (session_no, steps, t) AS (
+    SELECT session_no, [event_type], min(t) FROM common GROUP BY ALL
+    UNION ALL
+    SELECT session_no, list_append(steps, event_type), min(e.t)
+    FROM reached r JOIN common e USING (session_no)
+    WHERE len(steps) < 5 AND e.t >= r.t AND NOT list_contains(steps, event_type)
+    GROUP BY ALL
+),
+counts AS (SELECT steps, count(*) AS completing FROM reached GROUP BY steps)
+SELECT c.steps[1] AS step_1, c.steps[2] AS step_2, c.steps[3] AS step_3, c.steps[4] AS step_4, c.steps[5] AS step_5,
+       c.completing AS sessions, c.completing / (SELECT count(*) FROM sessions) AS session_share,
+       c.completing / before.completing AS step_rate
+FROM counts c LEFT JOIN counts before ON before.steps = c.steps[:len(c.steps) - 1]
+WHERE 100 * c.completing >= (SELECT count(*) FROM sessions)
+"""

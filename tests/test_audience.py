@@ -1,11 +1,13 @@
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from itertools import pairwise
+from itertools import pairwise, permutations
+from math import inf
 from statistics import fmean
 
 import pytest
 
 from clicktide.operators import anomalies, audience, conversion, paths, retention
+from clicktide.operators.funnel_discovery import discover_funnels
 from clicktide.operators.sessions import session_spans
 from clicktide.plans.audience import conversion_likelihood
 from clicktide.plans.audience_sql import EVENT_TRANSITIONS
@@ -63,9 +65,11 @@ def test_retention_weeks_start_on_monday(spark):
 def test_lifecycle_follows_users_across_a_silent_week(spark):
     weeks = {"steady": [0, 0, 1, 3, 4], "once": [0], "": [1, 4], "late": [3]}
     rows = [(user, None, week * 7 * DAY) for user, numbers in weeks.items() for week in numbers]
-    counts = {0: (2, 2, 0, 0, 0), 1: (2, 1, 1, 0, 1), 3: (2, 1, 0, 1, 0), 4: (2, 0, 1, 1, 1)}
+    counts = {0: (2, 2, 0, 0, 0), 1: (2, 1, 1, 0, 1), 2: (0, 0, 0, 0, 2), 3: (2, 1, 0, 1, 0), 4: (2, 0, 1, 1, 1)}
     expected = [(at(week * 7 * DAY).date(), *users) for week, users in counts.items()]
     assert_rows(retention.weekly_lifecycle(make_events(spark, rows)), expected)
+    for (before, *_), (active, new, _, revived, lapsed) in pairwise(counts.values()):
+        assert active - before == new + revived - lapsed
 
 
 def test_the_return_curve_counts_an_open_absence_only_while_it_was_watched(spark):
@@ -118,7 +122,7 @@ def test_events_without_a_type_hold_a_session_together(spark):
     assert_rows(paths.count_transitions(make_events(spark, rows)), [(None, "x", 1), ("x", "y", 1), ("y", None, 1)])
 
 
-@pytest.mark.parametrize("core_types", [100, 2, 0], ids=["as one matrix", "mixed", "by iteration"])
+@pytest.mark.parametrize("core_types", [100, 2, 0], ids=["all in the core", "some", "none"])
 def test_likelihoods_of_a_chain_with_loops_and_a_dead_end(spark, core_types):
     moves = [(None, "view", 9), ("view", "view", 900), ("view", "cart", 5), ("view", "error", 95)]
     moves += [("cart", "purchase", 9), ("cart", "view", 1), ("error", None, 4), ("purchase", "view", 3)]
@@ -152,7 +156,7 @@ def test_abandoned_carts_match_brute_force(events):
     days = defaultdict(Counter)
     for session in (s for s in SESSIONS if "add_to_cart" in s.types):
         waits = [t - session.end for user, kind, t in ROWS if (user, kind) == (session.user, "purchase")]
-        left = "purchase" not in session.types
+        left = [kind for kind in session.types if kind in ("add_to_cart", "purchase")][-1] == "add_to_cart"
         days[at(session.start).date()].update(carts=1, left=left, won=left and any(0 < w <= DAY for w in waits))
     assert 0 < sum(day["won"] for day in days.values()) < sum(day["left"] for day in days.values())
     expected = [
@@ -162,6 +166,31 @@ def test_abandoned_carts_match_brute_force(events):
     assert_rows(conversion.abandoned_carts(events), expected)
 
 
+def test_a_cart_filled_after_the_last_purchase_is_abandoned(spark):
+    cart_seconds = {"bought": 5, "same second": 10, "filled again": 11}
+    rows = [(user, "add_to_cart", second) for user, second in cart_seconds.items()]
+    rows += [(user, "purchase", 10) for user in cart_seconds]
+    assert_rows(conversion.abandoned_carts(make_events(spark, rows)).select("cart_sessions", "abandoned"), [(3, 1)])
+
+
+def test_discovered_funnels_match_brute_force(events):
+    def completes(session, steps) -> bool:
+        reached = session.start
+        for step in steps:
+            reached = min((t for kind, t in session.events if kind == step and t >= reached), default=inf)
+        return reached < inf
+
+    kinds = {kind for session in SESSIONS for kind in session.types}
+    counts = {steps: sum(completes(s, steps) for s in SESSIONS) for n in (1, 2, 3) for steps in permutations(kinds, n)}
+    expected = [
+        (*(*steps, None, None)[:3], count, count / len(SESSIONS), count / counts[steps[:-1]] if steps[1:] else None)
+        for steps, count in counts.items()
+        if 20 * count >= len(SESSIONS)
+    ]
+    assert 0 < len(expected) < len(counts)
+    assert_rows(discover_funnels(events, min_share=0.05, max_steps=3), expected)
+
+
 def test_outcomes_by_entry_match_brute_force(events):
     outcomes = defaultdict(list)
     for s in SESSIONS:
@@ -179,4 +208,12 @@ def test_an_outage_and_a_surge_are_anomalies_and_one_busy_client_is_not(spark):
         hours.where("finding IS NOT NULL").select("hour_start", "users", "usual_users", "finding"),
         [(at(4 * DAY + 9 * 3600), 0, 30.0, "dip"), (at(4 * DAY + 10 * 3600), 90, 30.0, "spike")],
     )
-    assert_rows(hours.groupBy(hours["score"].isNull()).count(), [(True, 4 * 24), (False, 2 * 24)])
+    # The stray event is followed by a silent week. Both periods begin with three days that have no baseline.
+    assert_rows(hours.groupBy(hours["score"].isNull()).count(), [(True, 6 * 24), (False, 5 * 24 + 24 + 12)])
+
+
+def test_a_silent_day_is_all_dips_and_an_unfinished_day_has_none(spark):
+    hours = [hour for hour in range(9 * 24 + 12) if hour // 24 != 6]
+    events = make_events(spark, [(f"u{n}", "view", hour * 3600) for hour in hours for n in range(9)])
+    findings = anomalies.traffic_anomalies(events).where("finding IS NOT NULL").select("hour_start", "finding")
+    assert_rows(findings, [(at(6 * DAY + hour * 3600), "dip") for hour in range(24)])
