@@ -15,6 +15,8 @@ COMMANDS = (
     sessions.serve_sessions,
     sessions.stream_sessions,
     sessions.archive_sessions,
+    sessions.read_sessions,
+    sessions.repair_sessions,
     sessions.refresh_dashboard,
     activity.publish,
     activity.ingest,
@@ -22,6 +24,7 @@ COMMANDS = (
     activity.backfill_totals,
     activity.latest_windows,
     activity.audit_totals,
+    activity.check_table,
     archives.read_archive,
     archives.audit_archive,
     archives.compact_archive,

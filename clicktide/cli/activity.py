@@ -23,7 +23,9 @@ from clicktide.jobs import ingest as consumer
 from clicktide.jobs import messaging
 from clicktide.operators import activity
 from clicktide.sinks.archive import FOLDER_SECONDS
+from clicktide.sinks.database import Database
 from clicktide.sinks.layouts import ACTIVITY_TABLE
+from clicktide.sinks.relational import RelationalTable
 from clicktide.sources.serving import DEFAULT_ACTIVITY_TABLE, read_latest_windows, read_serving_table
 from clicktide.sources.tables import OUTBOX_SCHEMA, read_checked
 from clicktide.sources.topics import open_topic
@@ -57,7 +59,14 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     messaging.publish(events, open_topic(spark, args.topic))
 
 
-@command(*SUBSCRIPTION, *ARCHIVE, *TOTALS, LATENESS, Option("--quarantine", "also keep unusable messages here"))
+@command(
+    *SUBSCRIPTION,
+    *ARCHIVE,
+    Option("--file-rows", "gather each micro-batch into archive files of up to about this many rows", type=int),
+    *TOTALS,
+    LATENESS,
+    Option("--quarantine", "also keep unusable messages here"),
+)
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Consume a topic: archive every event and keep a table of window totals current."""
     consumer.ingest(
@@ -67,6 +76,7 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
         args.checkpoints,
         args.every,
         grain=args.grain,
+        file_rows=args.file_rows,
         window_seconds=args.window_seconds,
         lateness=args.lateness,
         quarantine=args.quarantine,
@@ -101,3 +111,20 @@ def audit_totals(spark: SparkSession, args: Namespace) -> None:
     counted = activity.recount(read_archived(spark, args), args.window_seconds)
     audit = activity.daily_audit(counted, read_serving_table(spark, args.source, args.table))
     emit(audit.orderBy("window_date", ascending=False), args)
+
+
+@command(
+    *ARCHIVE_INPUT,
+    required("--database", "JDBC URL of a MySQL or Derby database"),
+    Option("--table", "the existing serving table", default=DEFAULT_ACTIVITY_TABLE),
+    WINDOW,
+    *OUTPUT,
+)
+def check_table(spark: SparkSession, args: Namespace) -> None:
+    """Check an existing serving table. If it is unfit, list the totals that are at risk and exit with an error."""
+    table = RelationalTable(Database.from_environment(spark, args.database), args.table, ACTIVITY_TABLE)
+    if table.faults():
+        faults, unsafe = consumer.preflight(read_archived(spark, args), table, args.window_seconds)
+        emit(unsafe, args)
+        raise SystemExit("; ".join(faults))
+    print(f"{args.table} is fit")

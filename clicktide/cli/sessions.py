@@ -10,8 +10,10 @@ from clicktide.cli.declaring import Option, command, required, switch
 from clicktide.cli.shared import (
     GAP,
     LATENESS,
+    OUTPUT,
     SITE_INPUT,
     SUBSCRIPTION,
+    emit,
     gap_seconds,
     open_table,
     read_site_events,
@@ -19,10 +21,11 @@ from clicktide.cli.shared import (
     subscribe,
     table_options,
 )
-from clicktide.jobs import dashboards, session_export, session_upkeep
+from clicktide.jobs import dashboards, session_export, session_repair, session_upkeep
 from clicktide.operators.messages import usable_events
 from clicktide.operators.quality import check_site_events
 from clicktide.sinks.layouts import SESSION_TABLE
+from clicktide.sources.tables import SESSION_SCHEMA, read_checked
 from clicktide.streaming.runner import run_together
 
 SESSION_ARCHIVE = required("--archive", "root folder of the session archive")
@@ -94,6 +97,25 @@ def archive_sessions(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+@command(SESSION_ARCHIVE, *OUTPUT)
+def read_sessions(spark: SparkSession, args: Namespace) -> None:
+    """Show or export the sessions that archive-sessions has written, with their metrics."""
+    emit(session_upkeep.read_closed_sessions(spark, args.archive), args)
+
+
+@command(
+    required("--input", "Parquet copy of a session table"),
+    required("--target", "new folder for the repaired sessions"),
+    required("--key-map", "new folder for each old key beside its new one"),
+    required("--quarantine", "new folder for rows without proper bounds"),
+    GAP,
+)
+def repair_sessions(spark: SparkSession, args: Namespace) -> None:
+    """Rejoin stored sessions that daily loads cut apart, and renumber each user's history."""
+    stored = read_checked(spark, args.input, SESSION_SCHEMA)
+    session_repair.repair_sessions(stored, args.target, args.key_map, args.quarantine, gap_seconds(args))
+
+
 @command(
     SITE_INPUT,
     required("--dashboard", "folder of the dashboard table"),

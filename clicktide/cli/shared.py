@@ -43,7 +43,7 @@ SUBSCRIPTION = (
     TOPIC,
     required("--checkpoints", "shared folder for the job's progress and state"),
     Option("--start-from", "where the first run begins", choices=START_POSITIONS, default="latest"),
-    Option("--max-messages", "most messages in a micro-batch from Kafka", type=int, default=DEFAULT_MAX_MESSAGES),
+    Option("--max-messages", "most messages in a micro-batch; 0 for all", type=int, default=DEFAULT_MAX_MESSAGES),
     OneOf(
         Option("--every", "period between micro-batches", default=DEFAULT_PERIOD),
         Option("--until-done", "stop after the backlog", dest="every", action="store_const", const=UNTIL_DONE),
@@ -53,7 +53,7 @@ SUBSCRIPTION = (
 
 def subscribe(spark: SparkSession, args: Namespace) -> DataFrame:
     """The stream of messages that the ``SUBSCRIPTION`` options describe."""
-    return open_topic(spark, args.topic, args.max_messages).subscribe(args.checkpoints, args.start_from)
+    return open_topic(spark, args.topic, args.max_messages or None).subscribe(args.checkpoints, args.start_from)
 
 
 ARCHIVE = (

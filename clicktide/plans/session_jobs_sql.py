@@ -1,6 +1,6 @@
 """What the session jobs leave in their outputs, in DuckDB SQL."""
 
-from clicktide.plans.inputs_sql import ARCHIVED, DECODED, SITE_SESSIONS, STORED_SESSIONS, sessions_of
+from clicktide.plans.inputs_sql import ARCHIVED, DECODED, SITE_SESSIONS, STORED_SESSIONS, instant, seconds, sessions_of
 
 _FITS = "coalesce(length(user_id) <= 50, true)"
 
@@ -70,3 +70,27 @@ SELECT user_id, session_start,
 FROM earlier FULL JOIN later USING (user_id, session_start)
 WHERE earlier.total_events IS DISTINCT FROM later.total_events
 """
+
+SESSION_TABLE_REPAIR = f"""
+WITH pieces AS (
+    SELECT user_id, session_key AS old_key, total_events, {seconds("session_start")} AS s, {seconds("session_end")} AS e
+    FROM legacy_sessions
+    WHERE s <= e
+),
+reaching AS (
+    SELECT *, max(e) OVER (PARTITION BY user_id ORDER BY s, old_key ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+        AS reached
+    FROM pieces
+),
+numbered AS (
+    SELECT *, count(*) FILTER (coalesce(s - reached > 1800, true)) OVER (PARTITION BY user_id ORDER BY s) AS session_id
+    FROM reaching
+)
+SELECT user_id, session_id, {instant("min(s)")} AS session_start, {instant("max(e)")} AS session_end,
+       max(e) - min(s) AS session_duration_sec, CAST(session_start AS DATE) AS session_date,
+       concat_ws('-', user_id, session_id, session_date) AS session_key, count(*) AS pieces,
+       CASE WHEN count(*) FILTER (total_events IS NULL OR s <= reached) = 0 THEN CAST(sum(total_events) AS BIGINT) END
+           AS total_events
+FROM numbered
+GROUP BY user_id, session_id
+"""

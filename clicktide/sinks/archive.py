@@ -32,6 +32,11 @@ def _folder_writer(rows: DataFrame, folder_column: str):
     return rows.hint("rebalance", folder_column).write.partitionBy(folder_column)
 
 
+def write_folders(rows: DataFrame, path: str, folder_column: str) -> None:
+    """Write rows to the folders of their ``folder_column`` value, in a new archive."""
+    _folder_writer(rows, folder_column).parquet(path)
+
+
 def append_folders(rows: DataFrame, path: str, folder_column: str) -> None:
     """Add rows to the folders of their ``folder_column`` value."""
     _folder_writer(rows, folder_column).mode("append").parquet(path)

@@ -26,6 +26,7 @@ SCHEMAS = {
     "outbox_events": OUTBOX_SCHEMA,
     "activity_store": ACTIVITY_SCHEMA,
     "session_store": SESSION_SCHEMA,
+    "legacy_sessions": SESSION_SCHEMA,
 }
 
 

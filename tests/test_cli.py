@@ -9,6 +9,7 @@ from clicktide.operators.messages import decode
 from clicktide.plans import behaviour_sql, sessions_sql, streams_sql
 from clicktide.plans.catalog import all_queries
 from clicktide.sinks.archive import append_events
+from clicktide.sinks.sized_archive import batch_of_file
 from clicktide.sources.serving import read_serving_table
 from clicktide.sources.tables import SITE_EVENT_SCHEMA
 from tests.support import assert_same, at, make_messages, payload, rows_of, run_sql, tables_at
@@ -78,6 +79,7 @@ def test_the_topic_and_archive_commands(spark, run, database, data_dir, tmp_path
     for table in ("activity_totals", "rebuilt"):
         assert_same(read_serving_table(spark, database.url, table).select(expected.column_names), expected)
     assert run("read-archive", archive=tmp_path / "distinct").endswith(f"\n{sent} rows\n")
+    assert run("check-table", archive=archive, database=database.url) == "activity_totals is fit\n"
     assert "missing" not in run("audit-archive", archive=archive)
     assert "|3  " in run("latest-windows", source=database.url, rows=3)
     run("audit-totals", archive=archive, source=database.url, output=tmp_path / "audit")
@@ -90,7 +92,8 @@ def test_the_topic_and_archive_commands(spark, run, database, data_dir, tmp_path
     sessions = timed_session_table(spark, f"{tmp_path}/sessions").read()
     assert sessions.groupBy().sum("total_events").first()[0] == usable
     run("archive-sessions", archive=tmp_path / "closed", **stream)
-    closed = spark.read.parquet(f"{tmp_path}/closed").drop("session_date")
+    run("read-sessions", archive=tmp_path / "closed", output=tmp_path / "finished")
+    closed = spark.read.parquet(f"{tmp_path}/finished").drop("session_date")
     assert not closed.isEmpty() and closed.exceptAll(sessions.select(closed.columns)).isEmpty()
 
 
@@ -113,6 +116,20 @@ def test_the_consumer_can_do_without_a_database(spark, run, data_dir, tmp_path):
     assert printed == [f"{spark.read.parquet(outbox).count()} events added\n", "0 events added\n"]
 
 
+def test_the_consumer_keeps_to_its_cap_on_a_folder_and_resumes_without_loss(spark, run, data_dir, tmp_path):
+    outputs = {"archive": tmp_path / "archive", "totals": tmp_path / "totals", "checkpoints": tmp_path / "checkpoints"}
+    options = {"topic": tmp_path / "topic", "start_from": "earliest", "until_done": True, "file_rows": 1000, **outputs}
+    for _ in range(2):
+        run("publish", input=f"{data_dir}/outbox_events.parquet", topic=tmp_path / "topic")
+        run("ingest", max_messages=120, **options)
+    sent = spark.read.parquet(f"{data_dir}/outbox_events.parquet").count()
+    archived = spark.read.parquet(f"{tmp_path}/archive")
+    assert rows_of(archived.groupBy(batch_of_file()).count()) == list(enumerate([120, sent - 120] * 2))
+    assert archived.select("msg_partition", "msg_offset").distinct().count() == 2 * sent
+    with pytest.raises(ValueError, match="belong to a cap of 120"):
+        run("ingest", **options)
+
+
 def test_the_model_commands(spark, run, data_dir, tmp_path):
     events = f"{data_dir}/site_events.parquet"
 

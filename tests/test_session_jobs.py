@@ -5,20 +5,23 @@ import pytest
 from pyspark.errors import PySparkException
 
 from clicktide.jobs.dashboards import refresh_session_dashboard
-from clicktide.jobs.session_export import ExportReport, export_sessions
+from clicktide.jobs.session_export import ExportReport, export_sessions, keyed_sessions, rival_keys
+from clicktide.jobs.session_repair import repair_sessions
 from clicktide.jobs.session_upkeep import (
     load_sessions,
     merge_events,
     numbered_session_table,
     serve_loads,
     timed_session_table,
+    within_reach,
 )
+from clicktide.runtime import session_settings, small_table
 from clicktide.sinks.layouts import SESSION_TABLE
 from clicktide.sinks.relational import RelationalTable
 from clicktide.sources.archive import read_archive
-from clicktide.sources.tables import SITE_EVENT_SCHEMA
+from clicktide.sources.tables import SESSION_SCHEMA, SITE_EVENT_SCHEMA
 from tests import brute_force
-from tests.support import assert_rows, at, files_under, make_events
+from tests.support import ORIGIN, assert_rows, at, files_under, make_events, plan_of
 
 LONG_USER = "u" * 51
 FIRST_RUN = [
@@ -71,6 +74,15 @@ def test_overwriting_replaces_its_own_dates_and_can_be_repeated(spark, export, t
     assert untouched and files_under(other_date) == untouched
 
 
+def test_an_append_fetches_only_the_keys_of_its_own_dates(spark, export, table):
+    export(FIRST_RUN, "append")
+    rivals = rival_keys(keyed_sessions(spark.createDataFrame(SECOND_RUN, SITE_EVENT_SCHEMA)), table)
+    assert "*StringContains(session_key,2026-03-02)" in plan_of(rivals)
+    assert_rows(rivals, [("a-1-2026-03-02",)])
+    month = small_table(spark, [("c", "view", f"2026-03-{day:02} 10:00:00") for day in range(3, 30)], SITE_EVENT_SCHEMA)
+    assert "1-2026-03-03" in {key for (key,) in rival_keys(keyed_sessions(month), table).collect()}
+
+
 def test_an_unknown_write_mode_is_refused(export):
     with pytest.raises(ValueError, match="unknown write mode"):
         export(FIRST_RUN, "truncate")
@@ -95,8 +107,9 @@ def test_loads_that_cut_through_sessions_equal_one_run(spark, tmp_path):
     assert not load_sessions(make_events(spark, loads[1]), table, 2)
     assert files_under(tmp_path) == stored
     assert not table.read().where("first_load < last_load").isEmpty()
+    assert table.rows.read(folders=["latest"]).where("rare_type IS NULL").count() == len(brute_force.USERS)
     expected = [(s.user, s.number, *s.measures) for s in brute_force.sessions(rows)]
-    assert_rows(table.read().drop("event_types", "first_load", "last_load"), expected)
+    assert_rows(table.read().drop("first_load", "last_load"), expected)
 
 
 def test_a_session_that_goes_on_past_midnight_replaces_its_served_row(spark, table, tmp_path):
@@ -157,4 +170,53 @@ def test_merging_in_parts_equals_a_full_recount(spark, tmp_path, disorder):
         if start == 500:
             table.compact()
     expected = [(s.user, *s.measures) for s in brute_force.sessions(rows)]
-    assert_rows(table.read().drop("event_types", "change_type"), expected)
+    assert_rows(table.read(), expected)
+
+
+def test_the_files_that_a_merge_reads_stop_growing(spark, tmp_path):
+    table, rows, files_read = timed_session_table(spark, str(tmp_path), "string"), [], []
+    hours = 3 * 3600
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.enabled": "false"}):
+        for batch_no in range(50):
+            # The kiosk never pauses, so its one session outgrows its date's folder with all its rare types.
+            seconds = range(batch_no * hours, (batch_no + 1) * hours, 1800)
+            batch = [("kiosk", f"page-{second % 7000}", second) for second in seconds] + [("a", "view", seconds[0])]
+            batch += [("kiosk", "late", 100_000)] * (batch_no == 20)
+            batch += [("a", "view", -int(ORIGIN.timestamp()))] * (batch_no == 40)
+            events = make_events(spark, batch).coalesce(1)
+            files_read.append(len(within_reach(table, events).inputFiles()))
+            merge_events(events, table, batch_no)
+            rows += batch
+    assert 0 < max(files_read[34:]) <= max(files_read[:34]) <= 2 * table.compact_every + 3
+    assert_rows(table.read(), [(s.user, *s.measures) for s in brute_force.sessions(rows)])
+    assert "array" not in table.rows.read().schema.simpleString()
+
+
+def test_a_repair_rejoins_pieces_maps_their_keys_and_sets_the_rest_aside(spark, tmp_path):
+    pieces = {
+        "cut 1": ("a", 86_000, 86_399.5, 2),
+        "cut 2": ("a", 88_199, 88_200, 3),
+        "next": ("a", 90_001, 90_001, 1),
+        "wide": (None, 0, 9000, 5),
+        "inside": (None, 4000, 4001, 1),
+        "touch 1": ("b", 0, 5, 1),
+        "touch 2": ("b", 5, 9, 1),
+        "uncounted": ("c", 0.7, 0.2, None),
+        "reversed": ("a", 10, 5, 1),
+    }
+    rows = [(key, user, 9, at(start), at(end), count, *[None] * 4) for key, (user, start, end, count) in pieces.items()]
+    folders = [f"{tmp_path}/{name}" for name in ("sessions", "keys", "quarantine")]
+    repair_sessions(spark.createDataFrame([*rows, ("empty", *[None] * 9)], SESSION_SCHEMA), *folders)
+
+    sessions, keys, quarantine = map(spark.read.parquet, folders)
+    joined = {
+        "a-1-2026-03-02": (["cut 1", "cut 2"], 2200, 5),
+        "a-2-2026-03-03": (["next"], 0, 1),
+        "1-2026-03-02": (["wide", "inside"], 9000, None),
+        "b-1-2026-03-02": (["touch 1", "touch 2"], 9, None),
+        "c-1-2026-03-02": (["uncounted"], 0, None),
+    }
+    measured = sessions.select("session_key", "pieces", "session_duration_sec", "total_events")
+    assert_rows(measured, [(key, len(old_keys), *measures) for key, (old_keys, *measures) in joined.items()])
+    assert_rows(keys, [(old_key, key) for key, (old_keys, *_) in joined.items() for old_key in old_keys])
+    assert_rows(quarantine.select("session_key"), [("reversed",), ("empty",)])
