@@ -207,8 +207,10 @@ def duplicate_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Da
         .join(excerpts, _STRETCH)
         .select(F.xxhash64(*_STRETCH).alias("stretch"), "doc_key", "start", "text", "removed")
     )
-    exact = paired_windows(remainder, _content_windows).where(F.col("doc_key") != F.col("source_key"))
-    return verified.union(stored(exact.select(verified.columns), "exact-passages"))
+    # Little remains. Read from a table, it fills a few tasks instead of leaving many nearly empty packs.
+    exact = paired_windows(stored(remainder, "remainder"), _content_windows)
+    later = exact.where(F.col("doc_key") != F.col("source_key")).select(verified.columns)
+    return verified.union(stored(later, "exact-passages"))
 
 
 def drop_duplicate_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
