@@ -42,6 +42,11 @@ def opens_run(values: np.ndarray) -> np.ndarray:
     return opens
 
 
+def numbered(values: np.ndarray | pa.Array) -> np.ndarray:
+    """Number the distinct values from 0, in the order of their first occurrence."""
+    return pc.dictionary_encode(values).indices.to_numpy().astype(np.int64)
+
+
 def as_lists(values: pa.Array | np.ndarray, counts: np.ndarray) -> pa.ListArray:
     """The sequences as an Arrow column of lists."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), values)
@@ -66,16 +71,20 @@ def odd_multipliers(count: int, seed: int, dtype: type) -> np.ndarray:
     return scramble(scramble(np.full(count, seed + 1, np.uint64)) + np.arange(count, dtype=np.uint64)).astype(dtype) | 1
 
 
-def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut ``texts`` into runs of at most ``max_bytes``. A longer text makes a run of its own, whole."""
-    offsets = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES)
-    start = 0
-    while start < len(texts):
-        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + max_bytes, "right")) - 1)
+def slices_within(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Cut rows into runs whose ``sizes`` add up to ``limit`` at most. A larger row makes a run of its own."""
+    offsets, start = offsets_of(sizes), 0
+    while start < len(sizes):
+        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
         yield slice(start, stop)
         start = stop
 
 
+def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut ``texts`` into runs of at most ``max_bytes``. A longer text makes a run of its own, whole."""
+    return slices_within(pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES, max_bytes)
+
+
 def sliced_batches(
     batches: Iterable[pa.RecordBatch], text: str, max_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:

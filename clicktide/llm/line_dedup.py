@@ -16,7 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions.columns import evaluated_once
-from clicktide.llm.arrays import expand_ranges, odd_multipliers, offsets_of, owners, scramble, sliced_batches
+from clicktide.llm.arrays import (
+    expand_ranges,
+    numbered,
+    odd_multipliers,
+    offsets_of,
+    owners,
+    scramble,
+    sliced_batches,
+    slices_within,
+)
 from clicktide.llm.components import LINK_SCHEMA, Links, connected_components, spanning_links, with_root
 from clicktide.llm.documents import doc_id, doc_key, id_in, stored, text_of
 from clicktide.llm.grouping import gather_in_parts, shared_records
@@ -28,8 +37,9 @@ PART_LINES = 256
 
 _BAND = np.dtype([("key", "<i8"), ("line_id", "<i8")])
 _BAND_SCHEMA = "key long, line_id long"
-# Every hash function passes over the shingles of a slice, so they should stay in the processor's cache.
+# The shingles of a slice are passed over many times, so they should stay in the processor's cache.
 _SIGNATURE_BYTES = 192 << 10
+_VERIFIED_BYTES = 32 << 10
 
 
 @dataclass(frozen=True)
@@ -78,41 +88,62 @@ def _band_records(batches: Iterator[pa.RecordBatch], rule: LineRule) -> Iterator
         yield records.ravel()
 
 
-def _shingle_sets(lines: Sequence[str], rule: LineRule) -> np.ndarray:
-    """A row of bits for each line, with a bit for each distinct shingle. Nothing is hashed."""
+def _shingle_numbers(lines: Sequence[str], group_no: np.ndarray, rule: LineRule) -> tuple[np.ndarray, np.ndarray]:
+    """Number the distinct shingles of one group of lines after those of the group before. Nothing is hashed."""
     points, lengths = _characters(lines, rule)
+    alphabet = np.cumsum(np.bincount(points) > 0)
+    letters, radix = alphabet[points], int(alphabet[-1]) + 1
+    codes, limit = np.repeat(group_no, lengths), len(lines)
+    for step in range(rule.shingle_chars):
+        if (limit * radix) >> 63:
+            codes, limit = numbered(codes), len(codes)
+        codes *= radix
+        codes[: len(codes) - step] += letters[step:]
+        limit *= radix
     counts = lengths - rule.shingle_chars + 1
-    width = rule.shingle_chars * points.itemsize
-    at_every_character = np.ndarray(len(points) - rule.shingle_chars + 1, f"V{width}", points, strides=points.itemsize)
-    shingles = at_every_character[expand_ranges(offsets_of(lengths)[:-1], counts)]
-    buffers = [None, pa.py_buffer(shingles.view(np.uint8))]
-    numbered = pc.dictionary_encode(pa.Array.from_buffers(pa.binary(width), len(shingles), buffers))
-    present = np.zeros((len(lines), math.ceil(len(numbered.dictionary) / 64) * 64), bool)
-    present[owners(counts), numbered.indices.to_numpy()] = True
-    return np.packbits(present, axis=1).view(np.uint64)
-
-
-def _similar(nodes: np.ndarray, lines: Sequence[str], probes: int, rule: LineRule) -> Iterator[Links]:
-    """Link each of the first ``probes`` lines with the similar later ones that it is not connected with yet."""
-    sets = _shingle_sets(lines, rule)
-    sizes = np.bitwise_count(sets).sum(axis=1)
-    for probe in range(probes):
-        others = probe + np.flatnonzero(nodes[probe:] != nodes[probe])
-        if len(others):
-            shared = np.bitwise_count(sets[others] & sets[probe]).sum(axis=1)
-            linked = others[shared / (sizes[others] + sizes[probe] - shared) >= rule.threshold]
-            yield nodes[linked], np.full(len(linked), nodes[probe])
-            nodes[linked] = nodes[probe]
+    return numbered(np.delete(codes, expand_ranges(offsets_of(lengths)[:-1] + counts, lengths - counts))), counts
+
+
+def _similar(groups: pa.RecordBatch, rule: LineRule) -> Iterator[Links]:
+    """In each group, link each of its first ``probes`` lines with the similar later ones that it is not joined to yet.
+
+    A line's set is a bit for each shingle of its group. All groups take their probes in step.
+    """
+    nodes, lines = (np.array(field) for field in groups["lines"].flatten().flatten())
+    sizes, probes = groups["lines"].value_lengths().to_numpy(), groups["probes"].to_numpy()
+    bounds, group_no = offsets_of(sizes), owners(sizes)
+    numbers, counts = _shingle_numbers(lines, group_no, rule)
+    first_numbers = numbers[offsets_of(counts)[bounds[:-1]]]
+    widths = (np.diff(first_numbers, append=numbers.max() + 1)[group_no] + 63) // 64
+    starts = offsets_of(widths)
+    present = np.zeros(starts[-1] * 64, bool)
+    present[numbers + np.repeat(starts[:-1] * 64 - first_numbers[group_no], counts)] = True
+    sets = np.packbits(present).view(np.uint64)
+
+    def in_common(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        both = sets[expand_ranges(starts[left], widths[left])] & sets[expand_ranges(starts[right], widths[right])]
+        return np.add.reduceat(np.bitwise_count(both), offsets_of(widths[left])[:-1], dtype=np.int64)
+
+    set_sizes = in_common(np.arange(len(lines)), np.arange(len(lines)))
+    for turn in range(probes.max()):
+        probe, later = (bounds[:-1] + turn)[probes > turn], (sizes - turn)[probes > turn]
+        probe, other = np.repeat(probe, later), expand_ranges(probe, later)
+        apart = nodes[probe] != nodes[other]
+        probe, other = probe[apart], other[apart]
+        shared = in_common(probe, other)
+        similar = shared / (set_sizes[probe] + set_sizes[other] - shared) >= rule.threshold
+        yield nodes[other[similar]], nodes[probe[similar]]
+        nodes[other[similar]] = nodes[probe[similar]]
 
 
 def _verified_links(groups: DataFrame, rule: LineRule) -> DataFrame:
     """Apply :func:`_similar` to rows of ``probes`` and ``lines``, a list of nodes with their text."""
 
     def links_in(batch: pa.RecordBatch) -> Iterator[Links]:
-        nodes, lines = (field.to_numpy(zero_copy_only=False) for field in batch["lines"].flatten().flatten())
-        offsets = offsets_of(batch["lines"].value_lengths().to_numpy()).tolist()
-        for start, end, probes in zip(offsets, offsets[1:], batch["probes"].to_pylist()):
-            yield from _similar(nodes[start:end].copy(), lines[start:end], probes, rule)
+        line_bytes = pc.binary_length(batch["lines"].flatten().field("line")).to_numpy()
+        group_bytes = np.add.reduceat(line_bytes, offsets_of(batch["lines"].value_lengths().to_numpy())[:-1])
+        for rows in slices_within(group_bytes, _VERIFIED_BYTES):
+            yield from _similar(batch[rows], rule)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return spanning_links(links for batch in batches for links in links_in(batch))
