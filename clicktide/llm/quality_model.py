@@ -1,7 +1,7 @@
 """A logistic regression on hashed word and character n-grams, with calibrated probabilities."""
 
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -30,13 +30,11 @@ class Features(NamedTuple):
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """Each row's weighted sum, plus the intercept, which is the last weight."""
-        return np.bincount(self.rows, weights[self.columns] * self.values, self.height) + weights[-1]
+        return np.bincount(self.rows, weights.take(self.columns) * self.values, self.height) + weights[-1]
 
-    def only(self, chosen: np.ndarray) -> "Features":
-        """The rows for which ``chosen`` is true."""
-        kept, renumbered = chosen[self.rows], np.cumsum(chosen) - 1
-        rows, columns = renumbered[self.rows[kept]], self.columns[kept].astype(np.intp)
-        return Features(rows, columns, self.values[kept], int(chosen.sum()))
+    def slopes(self, errors: np.ndarray, width: int) -> np.ndarray:
+        """Each column's sum weighted by the rows' ``errors``, and their plain sum for the intercept."""
+        return np.append(np.bincount(self.columns, errors.take(self.rows) * self.values, width), errors.sum())
 
 
 def _shape(character: str) -> str:
@@ -64,16 +62,14 @@ def _ngram_families(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def ngram_features(texts: pa.Array, hash_bits: int = HASH_BITS) -> Features:
     """The root of each hashed n-gram's share within its family, so that long and short texts weigh the same."""
-    pieces = [(np.empty(0, np.int32), np.empty(0, np.int32), np.empty(0, np.float32))]
-    for part in text_slices(texts):
-        height = part.stop - part.start
-        first_cells = np.arange(height, dtype=np.min_scalar_type(height << hash_bits)) << hash_bits
-        for multiplier, (hashes, counts) in zip(odd_multipliers(_FAMILIES, 0, np.uint32), _ngram_families(texts[part])):
-            cells = np.sort(np.repeat(first_cells, counts) | (hashes * multiplier) >> (32 - hash_bits))
-            firsts = np.flatnonzero(opens_run(cells))
-            rows, columns = cells[firsts] >> hash_bits, cells[firsts] & ((1 << hash_bits) - 1)
-            shares = np.diff(firsts, append=len(cells)).astype(np.float32) / counts.astype(np.float32)[rows]
-            pieces.append((rows.astype(np.int32) + part.start, columns.astype(np.int32), np.sqrt(shares)))
+    first_cells = np.arange(len(texts), dtype=np.min_scalar_type(len(texts) << hash_bits)) << hash_bits
+    pieces = []
+    for multiplier, (hashes, counts) in zip(odd_multipliers(_FAMILIES, 0, np.uint32), _ngram_families(texts)):
+        cells = np.sort(np.repeat(first_cells, counts) | (hashes * multiplier) >> (32 - hash_bits))
+        firsts = np.flatnonzero(opens_run(cells))
+        rows, columns = cells[firsts] >> hash_bits, cells[firsts] & ((1 << hash_bits) - 1)
+        shares = np.diff(firsts, append=len(cells)).astype(np.float32) / counts.astype(np.float32)[rows]
+        pieces.append((rows.astype(np.min_scalar_type(len(texts))), columns.astype(np.int32), np.sqrt(shares)))
     return Features(*map(np.concatenate, zip(*pieces)), len(texts))
 
 
@@ -99,20 +95,25 @@ def _descent(gradient: np.ndarray, history: deque) -> np.ndarray:
     return direction
 
 
-def fit_logistic(features: Features, targets: np.ndarray, width: int, penalty: float) -> np.ndarray:
-    """The ``width`` weights and the intercept that minimise the log loss plus ``penalty`` times half their squares."""
+def fit_logistic(examples: Sequence[tuple[Features, np.ndarray]], width: int, penalty: float) -> np.ndarray:
+    """The ``width`` weights and the intercept that minimise the log loss plus ``penalty`` times half their squares.
 
-    def loss_and_gradient(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        margins = features.times(weights)
-        errors = _sigmoid(margins) - targets
-        slopes = np.bincount(features.columns, errors[features.rows] * features.values, width)
-        loss = np.logaddexp(0, margins).sum() - _dot(targets, margins) + penalty / 2 * _dot(weights, weights)
-        return loss, np.append(slopes, errors.sum()) + penalty * weights
+    ``examples`` are blocks of features with their targets. No step needs more memory than one block does.
+    """
 
+    def loss_and_gradient(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        loss, gradient = penalty / 2 * _dot(weights, weights), penalty * weights
+        for features, targets in examples:
+            margins = features.times(weights)
+            loss += np.logaddexp(0, margins).sum() - _dot(targets, margins)
+            gradient += features.slopes(_sigmoid(margins) - targets, width)
+        return loss, gradient
+
+    tolerance = 1e-4 * sum(features.height for features, _ in examples)
     weights, history = np.zeros(width + 1), deque(maxlen=_REMEMBERED_STEPS)
     loss, gradient = loss_and_gradient(weights)
     for _ in range(_MAX_STEPS):
-        if _dot(gradient, gradient) ** 0.5 <= 1e-4 * max(features.height, 1):
+        if _dot(gradient, gradient) ** 0.5 <= tolerance:
             return weights
         step = _descent(gradient, history)
         while (tried := loss_and_gradient(weights + step))[0] > loss + 1e-4 * _dot(gradient, step):
@@ -128,7 +129,8 @@ def _calibration(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     centre, height = margins.mean(), len(margins)
     # Margins that do not rise with the labels have learnt nothing, which leaves the labels' base rate.
     spread = margins - centre if (margins - centre) @ (good - good.mean()) > 0 else np.zeros(height)
-    slope, intercept = fit_logistic(Features(np.arange(height), np.zeros(height, int), spread, height), targets, 1, 1e-6)
+    one_column = Features(np.arange(height), np.zeros(height, int), spread, height)
+    slope, intercept = fit_logistic([(one_column, targets)], 1, 1e-6)
     return slope, intercept - slope * centre
 
 
@@ -153,11 +155,15 @@ def fit_calibrated(
     width = 1 << hash_bits
     if not len(texts):
         return QualityModel(np.zeros(width + 1))
-    features, margins, models = ngram_features(texts, hash_bits), np.empty(len(texts)), []
+    blocks = {}
     for fold in np.unique(folds):
-        unseen = folds == fold
-        models.append(fit_logistic(features.only(~unseen), good[~unseen].astype(float), width, penalty))
-        margins[unseen] = features.only(unseen).times(models[-1])
+        own, targets = texts.filter(folds == fold), good[folds == fold].astype(float)
+        blocks[fold] = [(ngram_features(own[part], hash_bits), targets[part]) for part in text_slices(own)]
+    margins, models = np.empty(len(texts)), []
+    for fold, unseen in blocks.items():
+        seen = [block for other in blocks if other != fold for block in blocks[other]]
+        models.append(fit_logistic(seen, width, penalty))
+        margins[folds == fold] = np.concatenate([features.times(models[-1]) for features, _ in unseen])
     slope, intercept = _calibration(margins, good)
     weights = slope * np.mean(models, axis=0)
     weights[-1] += intercept

@@ -60,12 +60,13 @@ def test_the_fit_finds_the_true_coefficients():
     values = generator.normal(size=(height, 2))
     targets = generator.random(height) < 1 / (1 + np.exp(-(values @ [2, -1] + 0.5)))
     features = Features(np.arange(height).repeat(2), np.tile([0, 1], height), values.ravel(), height)
-    assert fit_logistic(features, targets.astype(float), 2, 1e-3) == pytest.approx([2, -1, 0.5], abs=0.06)
+    assert fit_logistic([(features, targets.astype(float))], 2, 1e-3) == pytest.approx([2, -1, 0.5], abs=0.06)
 
 
 def test_probabilities_follow_noisy_labels():
     def texts(seeds):
-        return pa.array([prose(30, seed) if seed % 2 else prose(30, seed).upper().replace(" ", "!! ") for seed in seeds])
+        """Every other text is deliberately corrupted."""
+        return pa.array([prose(30, n) if n % 2 else prose(30, n).upper().replace(" ", "!! ") for n in seeds])
 
     seeds = np.arange(1500)
     good = np.random.default_rng(0).random(len(seeds)) < np.where(seeds % 2, 0.8, 0.1)
