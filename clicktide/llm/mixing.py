@@ -114,7 +114,8 @@ def _slots(spark: SparkSession, schedule: Schedule) -> DataFrame:
     groups = list(schedule.groups())
     table = small_table(spark, groups, "first_shard long, drawn array<long>, quotas array<long>")
     tasks = max(1, min(len(groups), task_count(spark)))
-    return stored(table.repartition(tasks).mapInArrow(lay_out, SLOT_SCHEMA), "slots")
+    # Slots compress so well that Spark would take many millions of them for small enough to broadcast.
+    return stored(table.repartition(tasks).mapInArrow(lay_out, SLOT_SCHEMA), "slots").hint("merge")
 
 
 def mix_sources(
