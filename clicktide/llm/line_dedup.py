@@ -27,9 +27,9 @@ from clicktide.llm.arrays import (
     slices_within,
 )
 from clicktide.llm.components import LINK_SCHEMA, Links, connected_components, spanning_links, with_root
-from clicktide.llm.documents import doc_id, doc_key, id_in, stored, text_of
+from clicktide.llm.documents import doc_id, doc_key, id_in, stored
 from clicktide.llm.grouping import gather_in_parts, shared_records
-from clicktide.llm.words import code_points, ngram_hashes
+from clicktide.llm.words import WHITE_SPACE, code_points, ngram_hashes
 from clicktide.operators.skew import join_salted
 from clicktide.runtime import task_count
 
@@ -202,7 +202,8 @@ def _joined_across_parts(
 
 
 def _split_lines() -> Column:
-    return F.split(text_of(), "\n")
+    """Splitting also turns bytes that are not UTF-8 into replacement characters."""
+    return F.split(F.col("text").cast("string"), "\n")
 
 
 def duplicate_lines(docs: DataFrame, rule: LineRule = LineRule(), part_lines: int = PART_LINES) -> DataFrame:
@@ -214,18 +215,21 @@ def duplicate_lines(docs: DataFrame, rule: LineRule = LineRule(), part_lines: in
     lines = (
         docs.select(doc_key(), _split_lines().alias("lines"))
         .select("doc_key", F.posexplode_outer("lines").alias("line_no", "line"))
-        .where(F.col("line").rlike(r"\S"))
+        .where(F.octet_length(F.ltrim("line", F.lit(WHITE_SPACE.decode()))) > 0)
         .withColumn("line_id", F.xxhash64("line"))
     )
     contents = lines.select("line_id", "line")
     buckets = stored(shared_records(contents, partial(_band_records, rule=rule), _BAND, _BAND_SCHEMA), "buckets")
-    candidates = buckets.select("line_id").distinct()
-    texts = stored(contents.dropDuplicates(["line_id"]).join(candidates, "line_id", "left_semi"), "candidate-lines")
+    candidates = stored(buckets.select("line_id", F.lit(True).alias("is_candidate")).distinct(), "candidates")
+    # One more pass notes every line's place and the candidates' texts. Spark splits the join of a very frequent line.
+    marked = lines.join(candidates.hint("shuffle_hash"), "line_id", "left")
+    noted = stored(marked.withColumn("line", F.when(F.col("is_candidate"), F.col("line"))), "lines")
+    texts = stored(noted.where("is_candidate").select("line_id", "line").distinct(), "candidate-lines")
     parts = stored(gather_in_parts(buckets, ["key"], "line_id", part_lines), "bucket-parts")
     components = connected_components(_links_within_parts(parts, texts, rule))
     components = _joined_across_parts(parts, texts, components, rule, part_lines)
 
-    places = stored(with_root(lines.drop("line"), "line_id", components).drop("line_id"), "places")
+    places = stored(with_root(noted.drop("line", "is_candidate"), "line_id", components).drop("line_id"), "places")
     place = F.struct("doc_key", "line_no")
     firsts = places.groupBy("root").agg(F.min(place).alias("kept"), F.count("*").alias("rows"))
     repeated = join_salted(places, firsts.where(F.col("rows") > 1), "root", "rows")
@@ -236,29 +240,30 @@ def drop_duplicate_lines(docs: DataFrame, rule: LineRule = LineRule(), part_line
     """Each row's ``doc_id`` and its ``text`` with only those lines that are the first of their component.
 
     Lines end at line feeds and are ordered by ``doc_id`` and position, so repeats within a document go too. Blank
-    lines always stay, and a line shorter than a shingle matches only its copies. ``n_lines`` counts the lines that
-    there were, ``n_removed_lines`` those that went, and ``removed`` lists each one's ``line_no``, from 0, with the
-    ``kept_doc_id`` and ``kept_line_no`` of the line that stands for it.
+    lines always stay, and a line shorter than a shingle matches only its copies. ``n_removed_lines`` counts the lines
+    that went, and ``removed`` lists each one's ``line_no``, from 0, with the ``kept_doc_id`` and ``kept_line_no`` of
+    the line that stands for it.
 
-    A null text stays null and has no lines. Null ids come last, and a hash of the text orders equal ids. Rows equal
-    in id and text are one document, and each gets its result. Other columns are ignored, and no documents give no
-    rows.
+    Null and empty texts stay as they are, and lines of any length are compared whole. Null ids come last, and a hash
+    of the text orders equal ids. Rows equal in id and text are one document, and each gets its result. Other columns
+    are ignored, and no documents give no rows.
     """
     kept_place = id_in("kept.doc_key").alias("kept_doc_id"), F.col("kept.line_no").alias("kept_line_no")
     removal = F.struct("line_no", *kept_place)
     per_document = duplicate_lines(docs, rule, part_lines).groupBy("doc_key")
     removals = stored(per_document.agg(F.sort_array(F.collect_list(removal)).alias("removed")), "removals")
+    lines = evaluated_once(F.when(F.col("removed").isNotNull(), _split_lines())).alias("lines")
     marked = (
-        docs.select(doc_id(), doc_key(), "text")
-        .join(removals, "doc_key", "left")
-        .select("doc_id", "removed", evaluated_once(_split_lines()).alias("lines"))
+        docs.select(doc_id(), doc_key(), F.col("text").cast("string"))
+        .join(removals.hint("shuffle_hash"), "doc_key", "left")
+        .select("doc_id", "text", "removed", lines)
         .withColumn("removed", F.coalesce("removed", F.array()))
     )
     kept_numbers = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), F.col("removed.line_no"))
+    kept_lines = F.transform(kept_numbers, lambda number: F.col("lines")[number])
     return marked.select(
         "doc_id",
-        F.coalesce(F.array_size("lines"), F.lit(0)).cast("long").alias("n_lines"),
         F.size("removed").cast("long").alias("n_removed_lines"),
         "removed",
-        F.array_join(F.transform(kept_numbers, lambda number: F.col("lines")[number]), "\n").alias("text"),
+        F.coalesce(F.array_join(kept_lines, "\n"), "text").alias("text"),
     )

@@ -56,11 +56,11 @@ def test_one_line_of_each_component_stays(spark):
     assert in_order((row["doc_id"], row["text"]) for row in found) == by_brute_force(rows)
 
     by_id = {row["doc_id"]: row for row in found}
-    assert (by_id[2]["text"], by_id[2]["n_lines"], by_id[2]["n_removed_lines"]) == ("Ok!\n\n \n", 7, 3)
+    assert (by_id[2]["text"], by_id[2]["n_removed_lines"]) == ("Ok!\n\n \n", 3)
     assert [tuple(removal.values()) for removal in by_id[3]["removed"]] == [(1, 1, 4), (2, 3, 0)]
     # Four shingles of five reach the threshold exactly, and three of four do not.
     assert by_id[4]["text"] == "012345678\n0123456"
-    assert (by_id[9001]["text"], by_id[9001]["n_lines"], by_id[9001]["removed"]) == (None, 0, [])
+    assert (by_id[9001]["text"], by_id[9001]["n_removed_lines"], by_id[9001]["removed"]) == (None, 0, [])
 
 
 @pytest.mark.parametrize("part_lines", [3, 256])
