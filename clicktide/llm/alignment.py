@@ -66,7 +66,7 @@ def _last_similar(
 
 
 def similar_passages(own: Sequence, source: Sequence, width: int, threshold: float) -> Iterator[tuple[int, int]]:
-    """Ranges of ``own`` shingles whose set has a Jaccard similarity of ``threshold`` or more with a range of ``source``.
+    """Ranges of ``own`` whose shingles have a Jaccard similarity of ``threshold`` or more with a range of ``source``.
 
     Both ranges have at least ``width`` shingles, and begin and end with one that they share.
     """

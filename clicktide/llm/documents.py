@@ -49,9 +49,19 @@ def id_in(key: ColumnOrName) -> Column:
     return F.nullif(signed, F.lit(_NO_ID))
 
 
+def other_columns(docs: DataFrame) -> Column:
+    """``row``: all columns but the text, packed so that their names cannot clash with an operator's own."""
+    return F.struct(*(f"`{name.replace('`', '``')}`" for name in docs.drop("text").columns)).alias("row")
+
+
+def unpacked(rows: DataFrame, *added: str | Column) -> DataFrame:
+    """The fields of ``row`` as columns, followed by the ``added`` ones, which replace those of the same names."""
+    computed = rows.select("row", *added)
+    replaced = {name.lower() for name in computed.columns[1:]}
+    names = (name for name in rows.schema["row"].dataType.names if name.lower() not in replaced)
+    return computed.select(*(F.col("row")[name].alias(name) for name in names), *computed.columns[1:])
+
+
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a struct as columns, computing it once. They replace columns of the same names."""
-    packed = rows.select(F.struct("*").alias("row"), evaluated_once(fields).alias("added"))
-    replaced = {name.lower() for name in packed.schema["added"].dataType.names}
-    kept = [F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in replaced]
-    return packed.select(*kept, "added.*")
+    return unpacked(rows.select(F.struct("*").alias("row"), evaluated_once(fields).alias("added")), "added.*")

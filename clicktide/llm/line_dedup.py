@@ -27,7 +27,7 @@ from clicktide.llm.arrays import (
     slices_within,
 )
 from clicktide.llm.components import LINK_SCHEMA, Links, connected_components, spanning_links, with_root
-from clicktide.llm.documents import doc_id, doc_key, id_in, stored
+from clicktide.llm.documents import doc_key, id_in, other_columns, stored, unpacked
 from clicktide.llm.grouping import gather_in_parts, shared_records
 from clicktide.llm.words import WHITE_SPACE, code_points, ngram_hashes
 from clicktide.operators.skew import join_salted
@@ -237,7 +237,7 @@ def duplicate_lines(docs: DataFrame, rule: LineRule = LineRule(), part_lines: in
 
 
 def drop_duplicate_lines(docs: DataFrame, rule: LineRule = LineRule(), part_lines: int = PART_LINES) -> DataFrame:
-    """Each row's ``doc_id`` and its ``text`` with only those lines that are the first of their component.
+    """Each row, with only those lines in its ``text`` that are the first of their component.
 
     Lines end at line feeds and are ordered by ``doc_id`` and position, so repeats within a document go too. Blank
     lines always stay, and a line shorter than a shingle matches only its copies. ``n_removed_lines`` counts the lines
@@ -246,7 +246,7 @@ def drop_duplicate_lines(docs: DataFrame, rule: LineRule = LineRule(), part_line
 
     Null and empty texts stay as they are, and lines of any length are compared whole. Null ids come last, and a hash
     of the text orders equal ids. Rows equal in id and text are one document, and each gets its result. Other columns
-    are ignored, and no documents give no rows.
+    are passed on unless they have the name of a new one, and no documents give no rows.
     """
     kept_place = id_in("kept.doc_key").alias("kept_doc_id"), F.col("kept.line_no").alias("kept_line_no")
     removal = F.struct("line_no", *kept_place)
@@ -254,15 +254,15 @@ def drop_duplicate_lines(docs: DataFrame, rule: LineRule = LineRule(), part_line
     removals = stored(per_document.agg(F.sort_array(F.collect_list(removal)).alias("removed")), "removals")
     lines = evaluated_once(F.when(F.col("removed").isNotNull(), _split_lines())).alias("lines")
     marked = (
-        docs.select(doc_id(), doc_key(), F.col("text").cast("string"))
+        docs.select(other_columns(docs), doc_key(), F.col("text").cast("string"))
         .join(removals.hint("shuffle_hash"), "doc_key", "left")
-        .select("doc_id", "text", "removed", lines)
+        .select("row", "text", "removed", lines)
         .withColumn("removed", F.coalesce("removed", F.array()))
     )
     kept_numbers = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), F.col("removed.line_no"))
     kept_lines = F.transform(kept_numbers, lambda number: F.col("lines")[number])
-    return marked.select(
-        "doc_id",
+    return unpacked(
+        marked,
         F.size("removed").cast("long").alias("n_removed_lines"),
         "removed",
         F.coalesce(F.array_join(kept_lines, "\n"), "text").alias("text"),

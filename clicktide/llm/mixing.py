@@ -73,7 +73,7 @@ class Mix:
         return rows.join(wanted, "doc_key")
 
     def blocks(self) -> DataFrame:
-        """The mix for a trainer: each ``shard`` and ``slot`` with its ``source``, ``n_words``, ``doc_ids`` and ``text``.
+        """The mix by block: each ``shard`` and ``slot`` with its ``source``, ``n_words``, ``doc_ids`` and ``text``.
 
         A line feed separates the documents in a block.
         """

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktide.llm.arrays import expand_ranges, owners, text_function
+from clicktide.llm.arrays import expand_ranges, numbered, owners, text_function
 from clicktide.llm.documents import doc_id, doc_key, stored, text_of, with_fields
 from clicktide.llm.quality_model import QualityModel, fit_calibrated
 from clicktide.llm.words import Words
@@ -68,17 +68,13 @@ def train_quality_model(
     return fit_calibrated(sample["text"].combine_chunks(), sample["good"].to_numpy(), sample["fold"].to_numpy())
 
 
-def _numbered(keys: np.ndarray) -> np.ndarray:
-    return pc.dictionary_encode(pa.array(keys)).indices.to_numpy().astype(np.int64)
-
-
 def _in_repeated_phrase(words: Words, numbers: np.ndarray) -> np.ndarray:
     """Whether each word lies in three consecutive words that its text has more than once."""
     counts = np.maximum(words.counts - 2, 0)
     firsts = expand_ranges(words.bounds[:-1], counts)
     radix = len(numbers)
-    pairs = _numbered((owners(counts) * radix + numbers[firsts]) * radix + numbers[firsts + 1])
-    phrases = _numbered(pairs * radix + numbers[firsts + 2])
+    pairs = numbered((owners(counts) * radix + numbers[firsts]) * radix + numbers[firsts + 1])
+    phrases = numbered(pairs * radix + numbers[firsts + 2])
     repeated = np.zeros(len(numbers), bool)
     repeated[firsts[np.bincount(phrases)[phrases] > 1, None] + np.arange(3)] = True
     return repeated

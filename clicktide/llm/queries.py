@@ -74,12 +74,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without its passages of 50 words or more that an earlier one has too, exactly or nearly."""
-    return drop_duplicate_passages(read_table(spark, data_dir, "documents"))
+    return drop_duplicate_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that repeat an earlier line of the corpus, exactly or nearly."""
-    return drop_duplicate_lines(read_table(spark, data_dir, "documents"))
+    return drop_duplicate_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.llm.alignment import shingles_of, similar_passages
-from clicktide.llm.arrays import expand_ranges, odd_multipliers, offsets_of, owners, scramble, sliced_batches
+from clicktide.llm.arrays import expand_ranges, numbered, odd_multipliers, offsets_of, owners, scramble, sliced_batches
 from clicktide.llm.compact_windows import compact_windows, deep_overlaps
-from clicktide.llm.documents import doc_id, doc_key, id_in, stored, text_of, with_fields
+from clicktide.llm.documents import doc_key, id_in, other_columns, stored, text_of, unpacked, with_fields
 from clicktide.llm.grouping import PORTIONS_PER_TASK, shared_records
 from clicktide.llm.spans import cut_spans, merge_intervals
 from clicktide.llm.words import Words, ngram_hashes
@@ -119,9 +119,6 @@ def _with_earliest(windows: DataFrame) -> DataFrame:
 def _interval_join(windows: pa.Table, rule: PassageRule) -> pa.Table:
     """From all shared windows of some documents: candidates, and without a source the stretches for step 5."""
 
-    def numbered(name: str) -> np.ndarray:
-        return pc.dictionary_encode(windows[name].combine_chunks()).indices.to_numpy().astype(np.int64)
-
     def placed(group: np.ndarray, edge: str) -> np.ndarray:
         return (group << _OFFSET_BITS) + windows[edge].to_numpy()
 
@@ -132,8 +129,8 @@ def _interval_join(windows: pa.Table, rule: PassageRule) -> pa.Table:
     def overlaps(group: np.ndarray, side: str, depth: int) -> tuple[np.ndarray, np.ndarray]:
         return deep_overlaps(placed(group, f"{side}start"), placed(group, f"{side}stop"), depth)
 
-    doc_no = numbered("doc_key")
-    pair_no = np.unique(doc_no * len(windows) + numbered("source_key"), return_inverse=True)[1]
+    doc_no, source_no = (numbered(windows[name].combine_chunks()) for name in ("doc_key", "source_key"))
+    pair_no = numbered(doc_no * len(windows) + source_no)
     stretch = stretch_no(stretch_no(pair_no, "source_"), "")
     matched = np.intersect1d(*(stretch[overlaps(stretch, side, rule.min_matches)[0]] for side in ("", "source_")))
     reach = {"start": "min", "end": "max", "source_start": "min", "source_end": "max"}
@@ -214,15 +211,15 @@ def duplicate_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Da
 
 
 def drop_duplicate_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
-    """Each row's ``doc_id`` and its ``text`` without the passages that duplicate a document with a lower id.
+    """Each row, without those passages of its ``text`` that duplicate a document with a lower id.
 
     ``n_removed_words`` and the merged ``spans`` tell what went, and ``source_doc_ids`` which documents had it
     first. Words lie between white space and are compared with A to Z lowered. Every removed passage meets ``rule``,
     and no ``min_words`` consecutive words of the input remain in two documents. Repeats within a document stay.
 
     Null, empty and short texts are returned as they are. Null ids come last, and a hash of the text orders equal
-    ids. Rows equal in id and text are one document, and each gets its result. Other columns are ignored, and no
-    documents give no rows.
+    ids. Rows equal in id and text are one document, and each gets its result. Other columns are passed on unless
+    they have the name of a new one, and no documents give no rows.
     """
     per_document = (
         duplicate_passages(docs, rule)
@@ -232,7 +229,7 @@ def drop_duplicate_passages(docs: DataFrame, rule: PassageRule = PassageRule())
             F.sort_array(F.collect_set(id_in("source_key"))).alias("source_doc_ids"),
         )
     )
-    marked = docs.select(doc_id(), doc_key(), text_of()).join(per_document, "doc_key", "left")
+    marked = docs.select(other_columns(docs), doc_key(), text_of()).join(per_document, "doc_key", "left")
     sources = F.coalesce("source_doc_ids", F.array().cast("array<long>")).alias("source_doc_ids")
     cleaned = with_fields(marked, cut_spans(F.col("text"), F.col("spans")))
-    return cleaned.select("doc_id", "n_removed_words", "spans", sources, "text")
+    return unpacked(cleaned, "n_removed_words", "spans", sources, "text")

@@ -18,6 +18,7 @@ BODY = f"<h1>Title</h1><p>{ONE}</p><p>Short.</p><h2 id='related-work'>More</h2><
 ARTICLE = f"Title {ONE} Short. More {TWO} x {THREE}"
 CHATTER = "".join(f"<p>{prose(30, seed)}, {prose(9, seed)}, too.</p>" for seed in range(10, 22))
 LINKS = "".join(f"<li><a href='/{seed}'>{prose(6, seed)}</a></li>" for seed in range(30, 60))
+MARKUP_PIECES = "<|>|</|/|<p>|</p>|<a href>|</a>|<li>|<td>|<h1>|<svg>|<main>|<nav>|<form>|<!--|=|'|x".split("|")
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{BODY}</article><aside>{CHATTER}</aside>",
@@ -36,7 +37,7 @@ LAYOUTS = {
     "interrupted": "<article>"
     + BODY.replace("Short.", "Sh<span class=ad>Buy</span><b>ort</b>.<button>Like</button></p><div class=ad>Buy</div>")
     + f"<div hidden>Secret</div><p style='display: none'>Secret</p><ul>{LINKS}</ul><svg><text>Icon</text></svg>",
-    "code and styles": f"<title>T</title><style>p{{}}</style><SCRIPT>s = '</p><p>{ONE}'</SCRIPT><!-- <p>{TWO} -->{BODY}",
+    "code": f"<title>T</title><style>p{{}}</style><SCRIPT>s = '</p><p>{ONE}'</SCRIPT><!-- <p>{TWO} -->{BODY}",
 }
 
 
@@ -73,7 +74,7 @@ def test_commas_raise_a_score_and_links_lower_it():
     assert main_text(page(f"<a href=/>{plain.upper()}</a>", plain)) == plain
 
 
-@given(st.lists(st.sampled_from("< > </ / <p> </p> <a href> <li> <td> <h1> <svg> <main> <nav> <form> <!-- = ' x".split())))
+@given(st.lists(st.sampled_from(MARKUP_PIECES)))
 def test_no_markup_is_an_error(pieces):
     text = main_text("".join(pieces))
     assert text == " ".join(text.split())

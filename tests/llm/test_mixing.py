@@ -45,7 +45,8 @@ def test_counts_vary_like_multinomial_draws_and_meet_the_quotas():
 
 def test_a_schedule_takes_exactly_the_wanted_words_and_no_block_twice_in_an_epoch():
     schedule = Schedule(np.array([1005, 1000, 3, 0, 50]), np.array([2500, 333, 9, 0, 0]), 10, 16, seed=0)
-    slots = pa.Table.from_batches([batch for group in schedule.groups() for batch in schedule.slots(*group)]).to_pandas()
+    shards = [shard for group in schedule.groups() for shard in schedule.slots(*group)]
+    slots = pa.Table.from_batches(shards).to_pandas()
     assert slots.groupby("source_no")["length"].sum().to_dict() == {0: 2500, 1: 333, 2: 9}
     assert not slots.duplicated(["source_no", "epoch", "block"]).any()
     assert sorted(slots["shard"] * 16 + slots["slot"]) == list(range(len(slots)))
@@ -82,7 +83,8 @@ def test_odd_rows_are_all_accounted_for(spark):
     assert rotating_weights(docs) == {"": 1, "books": 2, "web": 3, None: 1}
     mix = mix_sources(docs, {"books": 1, "web": 1, None: 1})
     usage = records(mix.usage())
-    assert in_order((r["doc_id"], r["size"]) for r in usage) == in_order((n, len(split_words(text))) for n, text, _ in rows)
+    sizes = [(doc_id, len(split_words(text))) for doc_id, text, _ in rows]
+    assert in_order((row["doc_id"], row["size"]) for row in usage) == in_order(sizes)
     assert all(row["taken"] == 3 * row["size"] for row in usage if row["source"] in ("web", None))
     assert [(row["source_size"], row["target"], row["taken"]) for row in usage if row["source"] == ""] == [(None, 0, 0)]
     assert sum(row["taken"] for row in usage) == sum(row["size"] for row in usage)

@@ -25,7 +25,8 @@ def write_tables(spark, folder, rows, labels, items):
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     clean = [(n, prose(100, n), "aab"[n % 3]) for n in range(30)]
     rejected = [*((n, junk(n), "a") for n in range(30, 45)), (45, prose(20, 45), "a"), (46, None, "a")]
-    copied, contaminated = (50, prose(100, 3).replace(" ", "  ", 1), "a"), (51, f"{prose(80, 51)} {prose(20, 'test')}", "a")
+    copied = (50, prose(100, 3).replace(" ", "  ", 1), "a")
+    contaminated = (51, f"{prose(80, 51)} {prose(20, 'test')}", "a")
     labels = [(n, int(n < 30)) for n in range(10, 40)]
     docs = write_tables(spark, tmp_path, [*clean, *rejected, copied, contaminated], labels, [(1, prose(20, "test"))])
 

@@ -45,7 +45,8 @@ def fingerprint_by_brute_force(text):
 def groups_by_brute_force(rows):
     prints = [fingerprint_by_brute_force(row[1]) for row in rows]
     group = least_connected(prints, [pair for pair in combinations(set(prints), 2) if distance(*pair) <= 4])
-    least_ids = dict(sorted(((group[own], row[0]) for own, row in zip(prints, rows) if row[0] is not None), reverse=True))
+    identified = [(group[own], row[0]) for own, row in zip(prints, rows) if row[0] is not None]
+    least_ids = dict(sorted(identified, reverse=True))
     return [(row[0], f"{own:016x}", least_ids.get(group[own])) for own, row in zip(prints, rows)]
 
 

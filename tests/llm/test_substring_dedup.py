@@ -10,7 +10,7 @@ from clicktide.llm.alignment import shingles_of, similar_passages
 from clicktide.llm.arrays import scramble
 from clicktide.llm.compact_windows import compact_windows, deep_overlaps
 from clicktide.llm.substring_dedup import PassageRule, drop_duplicate_passages
-from tests.llm.corpus import make_docs, odd_rows, prose, records, split_words, with_clashing_columns, words
+from tests.llm.corpus import make_docs, odd_rows, records, split_words, with_clashing_columns, words
 from tests.support import in_order
 
 PASSAGE = words(120, "passage")
