@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from clicktide.functions.times import epoch_seconds
 from clicktide.operators.sessions import (
     SESSION_GAP,
-    count_types,
     fragments,
     is_bounce,
     number_sessions,

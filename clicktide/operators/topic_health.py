@@ -110,7 +110,7 @@ def compare_watermarks(
 
 
 def consumer_lag(archived: DataFrame, batch: str) -> DataFrame:
-    """Each partition's archived rows and offsets, and its ``lag``: those still to come after each value of ``batch``."""
+    """Each partition's archived rows and offsets, and its ``lag``: those still to come after each ``batch``."""
     per_batch = archived.groupBy("msg_partition", F.col(batch).alias("batch")).count()
     every_batch = F.sort_array(F.collect_set("batch").over(Window.partitionBy()))
 
