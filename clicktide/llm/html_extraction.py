@@ -23,6 +23,8 @@ ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 ROLE_POINTS = {Role.ARTICLE: 50, Role.MAIN: 20, Role.CONTENT: 10}
 # A sibling with this share of the best container's points continues it.
 SIBLING_SHARE = 0.2
+# A block that is named like clutter may still be the article if it has this share of the text.
+WRAPPER_SHARE = 0.75
 # A container of several links and hardly anything else is a menu.
 MENU_LINK_DENSITY = 0.8
 # The comma in Latin, Arabic, and Chinese and Japanese writing.
@@ -54,21 +56,32 @@ def _link_density(block: Block) -> float:
     return block.link_chars / max(block.chars, 1)
 
 
-def _clutter(page: Page) -> list[Block]:
-    """The blocks that are marked as no part of the article, but for those that wrap it."""
-    around_main = _with_ancestors(page, (block for block in page.blocks if block.role == Role.MAIN))
-    marked = [block for block in page.blocks if block.role not in Role.WANTED and block not in around_main]
+def _wrappers(page: Page, marked: list[Block]) -> set[Block]:
+    """The suspects that wrap the article: they hold a sign of it, and nearly all the text that could be it."""
     inside = _with_descendants(page, marked)
-    landmarks = [block for block in page.blocks if block.tag in ("article", "h1")]
-    if any(block not in inside for block in landmarks):
-        return marked
-    prose = Counter()
+    if any(block.role == Role.ARTICLE and block not in inside for block in page.blocks):
+        return set()
+    around_signs = _with_ancestors(page, (block for block in page.blocks if block.tag in ("article", "h1")))
+    around_content = _with_ancestors(page, (block for block in page.blocks if block.role == Role.CONTENT))
+    suspects = {
+        block
+        for block in marked
+        if block.role == Role.SUSPECT and (block in around_signs or block.tag == "form" and block in around_content)
+    }
+    ruled_out, prose = _with_descendants(page, set(marked) - suspects), Counter()
     for paragraph in page.paragraphs:
-        prose[paragraph.block] += len(paragraph.text) - paragraph.link_chars
+        if paragraph.block not in ruled_out:
+            prose[paragraph.block] += len(paragraph.text) - paragraph.link_chars
     for block in reversed(page.blocks):
         prose[block.parent] += prose[block]
-    wrappers = {block for block in _with_ancestors(page, landmarks) if 2 * prose[block] > prose[page.blocks[0]]}
-    return [block for block in marked if not (block.role == Role.SUSPECT and block in wrappers)]
+    return {block for block in suspects if prose[block] > WRAPPER_SHARE * prose[page.blocks[0]]}
+
+
+def _clutter(page: Page) -> set[Block]:
+    """The blocks that are marked as no part of the article, but for those that wrap it."""
+    around_main = _with_ancestors(page, (block for block in page.blocks if block.role == Role.MAIN))
+    marked = [block for block in page.blocks if block.role not in Role.WANTED and block not in around_main]
+    return set(marked) - _wrappers(page, marked)
 
 
 def _uncluttered(page: Page) -> list[Paragraph]:

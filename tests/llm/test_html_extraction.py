@@ -29,6 +29,9 @@ LAYOUTS = {
     "comments inside": f"<article>{BODY}<div class=comment-list>{CHATTER}</div></article>",
     "form around all": f"<form><div class=menu>{LINKS}</div><div>{BODY}</div></form>",
     "misnamed wrapper": f"<div class='page sidebar-left'><div>{BODY}</div><div class=sidebar>{CHATTER}</div></div>",
+    "wrapper below a logo": f"<div><h1>Site</h1></div><div class=content-sidebar-wrap><div class=entry>{BODY}</div>",
+    "misnamed article": f"<article class='post share-enabled'>{BODY}</article><div id=comments>{CHATTER}</div>",
+    "form around content": f"<form><div id=content>{BODY.replace('h1>', 'h2>')}</div></form>",
     "described wrapper": f"<body class=comments-open><div class='has-sidebar tag-social'>{BODY}</div>",
     "no container": f"<div class=cookie-notice>{CHATTER}</div>{BODY}<form><p>Sign up, please</p></form>",
     "own header": f"<article><header><h1>Title</h1><p>By me</p></header>{BODY[14:]}<footer>Tags</footer></article>",
