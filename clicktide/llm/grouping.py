@@ -74,7 +74,7 @@ def _unpack_shared(parcels: pa.Table, layout: np.dtype) -> pa.Table:
 
 
 def shared_records(rows: DataFrame, make_records: RecordMaker, layout: np.dtype, schema: str) -> DataFrame:
-    """The distinct records whose 64-bit hash ``key`` also belongs to a different record.
+    """The records whose 64-bit hash ``key`` also belongs to a different record. Of copies, at least one is returned.
 
     ``make_records`` turns batches of ``rows`` into arrays of ``layout``, which ``schema`` repeats for Spark. There
     are many records to a row and few of them are wanted, so they cross the shuffle packed into byte strings.
@@ -98,7 +98,6 @@ def shared_records(rows: DataFrame, make_records: RecordMaker, layout: np.dtype,
         .repartition(tasks, "portion")
         .groupBy("portion")
         .applyInArrow(receive, schema)
-        .distinct()
     )
 
 

@@ -219,7 +219,8 @@ def duplicate_lines(docs: DataFrame, rule: LineRule = LineRule(), part_lines: in
         .withColumn("line_id", F.xxhash64("line"))
     )
     contents = lines.select("line_id", "line")
-    buckets = stored(shared_records(contents, partial(_band_records, rule=rule), _BAND, _BAND_SCHEMA), "buckets")
+    banded = shared_records(contents, partial(_band_records, rule=rule), _BAND, _BAND_SCHEMA)
+    buckets = stored(banded.distinct(), "buckets")
     candidates = stored(buckets.select("line_id", F.lit(True).alias("is_candidate")).distinct(), "candidates")
     # One more pass notes every line's place and the candidates' texts. Spark splits the join of a very frequent line.
     marked = lines.join(candidates.hint("shuffle_hash"), "line_id", "left")

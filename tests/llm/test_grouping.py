@@ -19,7 +19,7 @@ def test_shared_records_are_found_within_and_across_tasks(spark):
     everything = [(row.key, row.owner) for row in rows.collect()]
     holders = Counter(key for key, _ in everything)
     found = shared_records(rows.union(rows), make_records, LAYOUT, "key long, owner long")
-    assert_rows(found, [record for record in everything if holders[record[0]] > 1])
+    assert_rows(found.distinct(), [record for record in everything if holders[record[0]] > 1])
 
 
 def test_a_hot_key_is_gathered_in_bounded_parts(spark):
