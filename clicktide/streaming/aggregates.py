@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.times import HOUR, MINUTE, epoch_seconds
+from clicktide.functions.times import DAY, HOUR, MINUTE, epoch_seconds, shift_back
 from clicktide.operators.activity import activity_measures, flatten_window
 from clicktide.operators.audience import SKETCH_PRECISION
 from clicktide.operators.messages import POSITION
@@ -29,6 +29,7 @@ from clicktide.operators.sessions import (
 
 DEFAULT_LATENESS = "30 seconds"
 NEVER_LATE = None
+_TWO_MILLENNIA = 730_485 * DAY
 
 SLIDING_TOTALS_SCHEMA = (
     "window_start timestamp, window_end timestamp, event_type string, event_count bigint, total_value bigint"
@@ -119,15 +120,16 @@ def closed_spans(events: DataFrame, gap_seconds: int = SESSION_GAP, lateness: st
     it and are emitted no later; :func:`closed_sessions` counts them in.
 
     An event that is later still cannot join the session any more: it starts one of its own, or is dropped.
-    Spark's watermark starts at 1970, so events from a gap or more before then are always dropped.
+    Spark's watermark starts at 1970 and would drop all older events, so this stream's runs 2,000 years ahead.
     """
     spans_of_event = F.array_distinct(F.array(F.lit(None), rare_type()))
+    times = {"true_time": F.col("event_time"), "event_time": shift_back("event_time", F.lit(-_TWO_MILLENNIA))}
     return (
-        _watermarked(events.withColumn("rare_type", F.explode(spans_of_event)), lateness)
+        _watermarked(events.withColumns(times).withColumn("rare_type", F.explode(spans_of_event)), lateness)
         .groupBy("user_id", "rare_type", F.session_window("event_time", f"{gap_seconds} seconds"))
         .agg(
-            F.min("event_time").alias("session_start"),
-            F.max("event_time").alias("session_end"),
+            F.min("true_time").alias("session_start"),
+            F.max("true_time").alias("session_end"),
             F.count("*").alias("total_events"),
             *type_measures(),
         )

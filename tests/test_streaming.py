@@ -239,6 +239,13 @@ def test_a_session_is_archived_once_when_it_is_over(spark, feed, tmp_path):
     assert_rows(run(), closed)
 
 
+def test_a_session_from_before_1970_is_archived_too(spark, feed, tmp_path):
+    long_ago = -ORIGIN.timestamp() - 400 * DAY
+    feed.send(payload(long_ago), payload(0))
+    start_closed_sessions(feed.events(), f"{tmp_path}/sessions", feed.checkpoint, UNTIL_DONE).awaitTermination()
+    assert_rows(read_closed_sessions(spark, f"{tmp_path}/sessions").select("session_start"), [(at(long_ago),)])
+
+
 @pytest.mark.parametrize("store", ["file system", "object store"])
 def test_a_replay_keeps_days_apart_however_many_files_they_have(spark, tmp_path, monkeypatch, store):
     if store == "object store":
