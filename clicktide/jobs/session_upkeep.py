@@ -60,8 +60,8 @@ def load_sessions(events: DataFrame, table: SessionFiles, load_no: int, gap_seco
     if not 1 <= load_no <= expected:
         raise ValueError(f"load {load_no} is out of turn; the table is waiting for load {expected}")
     if load_no == expected:
-        latest = _of_users_in(table.rows.read(folders=[LATEST_FOLDER]), events)
-        numbered = continue_numbers(merge_sessions(latest, events, gap_seconds), load_no)
+        latest = table.rows.read(folders=[LATEST_FOLDER])
+        numbered = continue_numbers(merge_sessions(_of_users_in(latest, events), events, gap_seconds), load_no)
         with kept(_in_folders(numbered, F.col("is_latest"), LATEST_FOLDER)) as merged:
             # A faulty load fails here, once, and not in each of the steps that use its sessions.
             merged.count()
