@@ -59,3 +59,14 @@ def deep_overlaps(starts: np.ndarray, stops: np.ndarray, depth: int) -> tuple[np
     closing = np.argsort(stops)[: len(opening)]
     deep = starts[opening] < stops[closing]
     return opening[deep], closing[deep]
+
+
+def overlapping_sets(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
+    """Join half-open intervals with each other: a row of numbers for each ``size`` of them that share a point."""
+    order = np.argsort(starts)
+    starts, stops, members = starts[order], stops[order], np.arange(len(order))[:, None]
+    for _ in range(size - 1):
+        following = members[:, -1] + 1
+        counts = np.searchsorted(starts, stops[members].min(axis=1)) - following
+        members = np.column_stack([members.repeat(counts, axis=0), expand_ranges(following, counts)])
+    return order[members]

@@ -4,12 +4,14 @@
 2. Each window whose min-hash occurs elsewhere is paired with the earliest window that has it. A passage in a
    million documents thus makes a million pairs, not their square.
 3. An interval join keeps the stretches in which one passage is paired with one source under enough hash functions.
-4. The two stretches' texts are aligned, and passages are verified by their exact Jaccard similarity.
-5. The earliest holder of a min-hash may have only part of a passage. So the passages that are left although all
+4. In a large corpus most phrases have been used before, each by another document. Overlapping windows whose sources
+   lie apart therefore form *joint windows*, and each is paired with the earliest passage that has all its min-hashes.
+5. The two stretches' texts are aligned, and passages are verified by their exact Jaccard similarity.
+6. The earliest holder of a min-hash may have only part of a passage. So the passages that are left although all
    their min-hashes occur elsewhere are compared by their whole content, which misses no exact repeat.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from clicktide.llm.alignment import shingles_of, similar_passages
 from clicktide.llm.arrays import expand_ranges, numbered, odd_multipliers, offsets_of, owners, scramble, sliced_batches
-from clicktide.llm.compact_windows import compact_windows, deep_overlaps
+from clicktide.llm.compact_windows import compact_windows, deep_overlaps, overlapping_sets
 from clicktide.llm.documents import doc_key, id_in, other_columns, stored, text_of, unpacked, with_fields
 from clicktide.llm.grouping import PORTIONS_PER_TASK, shared_records
 from clicktide.llm.spans import cut_spans, merge_intervals
@@ -35,7 +37,7 @@ _WINDOW_SCHEMA = "key long, doc_key binary, start int, stop int, end int"
 _STRETCH = ["doc_key", "start", "end"]
 _SOURCE = ["source_key", "source_start", "source_end"]
 _PASSAGE_SCHEMA = "doc_key binary, start int, end int, source_key binary"
-_CANDIDATE_SCHEMA = f"{_PASSAGE_SCHEMA}, source_start int, source_end int"
+_PAIRED_SCHEMA = f"{_WINDOW_SCHEMA}, source_key binary, source_start int, source_stop int, source_end int"
 # A group's number above an offset's bits puts the intervals of all groups on one line, apart from each other.
 _OFFSET_BITS = 32
 
@@ -108,45 +110,88 @@ def _content_windows(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> It
 
 
 def _with_earliest(windows: DataFrame) -> DataFrame:
-    """Add the earliest window that has the same key as ``source_key``, ``source_start``, and so on."""
-    windows = stored(windows, "windows")
+    """Add to stored windows the earliest one that has the same key as ``source_key``, ``source_start``, and so on."""
     earliest = F.min(F.struct("doc_key", "start", "stop", "end")).alias("source")
     paired = join_salted(windows, windows.groupBy("key").agg(earliest, F.count("*").alias("rows")), "key", "rows")
     edges = (F.col("source")[edge].alias(f"source_{edge}") for edge in ("start", "stop", "end"))
-    return paired.select("doc_key", "start", "stop", "end", F.col("source.doc_key").alias("source_key"), *edges)
+    return paired.select(*_WINDOW.names, F.col("source.doc_key").alias("source_key"), *edges)
 
 
-def _interval_join(windows: pa.Table, rule: PassageRule) -> pa.Table:
-    """From all shared windows of some documents: candidates, and without a source the stretches for step 5."""
+def _placed(windows: pa.Table, group: np.ndarray, edge: str) -> np.ndarray:
+    return (group << _OFFSET_BITS) + windows[edge].to_numpy()
 
-    def placed(group: np.ndarray, edge: str) -> np.ndarray:
-        return (group << _OFFSET_BITS) + windows[edge].to_numpy()
+
+def _matched(windows: pa.Table, depth: int) -> pa.Table:
+    """Merge windows with one source into stretches, and keep those in which ``depth`` of them pair one passage."""
 
     def stretch_no(group: np.ndarray, side: str) -> np.ndarray:
-        starts = placed(group, f"{side}start")
-        return np.searchsorted(merge_intervals(starts, placed(group, f"{side}end"))[0], starts, "right")
+        starts, ends = (_placed(windows, group, f"{side}{edge}") for edge in ("start", "end"))
+        return np.searchsorted(merge_intervals(starts, ends)[0], starts, "right")
 
-    def overlaps(group: np.ndarray, side: str, depth: int) -> tuple[np.ndarray, np.ndarray]:
-        return deep_overlaps(placed(group, f"{side}start"), placed(group, f"{side}stop"), depth)
+    def deep(group: np.ndarray, side: str) -> np.ndarray:
+        starts, stops = (_placed(windows, group, f"{side}{edge}") for edge in ("start", "stop"))
+        return group[deep_overlaps(starts, stops, depth)[0]]
 
     doc_no, source_no = (numbered(windows[name].combine_chunks()) for name in ("doc_key", "source_key"))
-    pair_no = numbered(doc_no * len(windows) + source_no)
-    stretch = stretch_no(stretch_no(pair_no, "source_"), "")
-    matched = np.intersect1d(*(stretch[overlaps(stretch, side, rule.min_matches)[0]] for side in ("", "source_")))
-    reach = {"start": "min", "end": "max", "source_start": "min", "source_end": "max"}
-    candidates = (
+    stretch = stretch_no(stretch_no(numbered(doc_no * len(windows) + source_no), "source_"), "")
+    matched = np.intersect1d(deep(stretch, ""), deep(stretch, "source_"))
+    reach = {"start": "min", "stop": "max", "end": "max"}
+    reach |= {f"source_{edge}": extreme for edge, extreme in reach.items()}
+    return (
         windows.append_column("stretch", pa.array(stretch))
         .filter(pc.and_(np.isin(stretch, matched), pc.not_equal(windows["doc_key"], windows["source_key"])))
         .group_by(["stretch", "doc_key", "source_key"], use_threads=False)
         .aggregate(list(reach.items()))
         .rename_columns({f"{edge}_{extreme}": edge for edge, extreme in reach.items()})
+        .drop_columns("stretch")
     )
 
-    opening, closing = overlaps(doc_no, "", rule.hashes)
-    starts, ends = merge_intervals(placed(doc_no, "start")[opening], placed(doc_no, "end")[closing])
+
+def _joint_windows(windows: pa.Table, size: int) -> pa.Table:
+    """A window for the passages under each ``size`` windows at once, unless their sources overlap too."""
+    doc_no, source_no = (numbered(windows[name].combine_chunks()) for name in ("doc_key", "source_key"))
+    members = overlapping_sets(_placed(windows, doc_no, "start"), _placed(windows, doc_no, "stop"), size)
+    source_starts, source_stops = (_placed(windows, source_no, f"source_{edge}") for edge in ("start", "stop"))
+    members = members[source_starts[members].max(axis=1) >= source_stops[members].min(axis=1)]
+    combine = {"key": np.sum, "start": np.max, "stop": np.min, "end": np.min}
+    joint = {name: reduce(windows[name].to_numpy()[members], axis=1) for name, reduce in combine.items()}
+    return pa.table({"doc_key": windows["doc_key"].take(members[:, 0]), **joint})
+
+
+def _all_shared(windows: pa.Table, hashes: int) -> pa.Table:
+    """The stretches of passages that have a shared window for each hash function."""
+    doc_no = numbered(windows["doc_key"].combine_chunks())
+    starts, stops, ends = (_placed(windows, doc_no, edge) for edge in ("start", "stop", "end"))
+    opening, closing = deep_overlaps(starts, stops, hashes)
+    starts, ends = merge_intervals(starts[opening], ends[closing])
     doc_keys = pc.unique(windows["doc_key"]).take(starts >> _OFFSET_BITS)
-    all_shared = pa.table([doc_keys, starts.astype(np.int32), ends.astype(np.int32)], _STRETCH)
-    return pa.concat_tables([candidates.select(_STRETCH + _SOURCE), all_shared], promote_options="default")
+    return pa.table([doc_keys, starts.astype(np.int32), ends.astype(np.int32)], _STRETCH)
+
+
+def _by_document(windows: DataFrame, join: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply ``join`` to all the windows of some documents at a time."""
+    tasks = task_count(windows.sparkSession)
+    portioned = windows.withColumn("portion", F.pmod(F.xxhash64("doc_key"), F.lit(tasks * PORTIONS_PER_TASK)))
+    return stored(portioned.repartition(tasks, "portion").groupBy("portion").applyInArrow(join, schema), "stretches")
+
+
+def _interval_joins(paired: DataFrame, rule: PassageRule) -> tuple[DataFrame, DataFrame]:
+    """From the paired windows: the candidates for verification, and the stretches whose min-hashes are all shared."""
+
+    def join_windows(windows: pa.Table) -> pa.Table:
+        found = _matched(windows, rule.min_matches), _joint_windows(windows, rule.min_matches)
+        return pa.concat_tables([*found, _all_shared(windows, rule.hashes)], promote_options="default")
+
+    def merge_matches(matches: pa.Table) -> pa.Table:
+        return _matched(matches, 1).select(_STRETCH + _SOURCE)
+
+    joined = _by_document(paired, join_windows, _PAIRED_SCHEMA)
+    is_matched, is_joint = F.col("source_key").isNotNull(), F.col("key").isNotNull()
+    joint = _with_earliest(joined.where(is_joint).select(*_WINDOW.names))
+    matches = joined.where(is_matched).unionByName(joint.where(F.col("doc_key") != F.col("source_key")))
+    schema = f"{_PASSAGE_SCHEMA}, source_start int, source_end int"
+    candidates = _by_document(matches.drop("key"), merge_matches, schema)
+    return candidates, joined.where(~is_matched & ~is_joint).select(_STRETCH)
 
 
 def _verify(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
@@ -169,24 +214,16 @@ def _verify(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa
 def duplicate_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """The verified passages, which may overlap: ``doc_key``, ``start`` and ``end`` in bytes, and ``source_key``."""
     texts = docs.select(doc_key(), text_of().cast("binary").alias("text"))
-    tasks = task_count(docs.sparkSession)
 
     def paired_windows(rows: DataFrame, make_windows) -> DataFrame:
-        return _with_earliest(shared_records(rows, partial(make_windows, rule=rule), _WINDOW, _WINDOW_SCHEMA))
-
-    def join_intervals(windows: pa.Table) -> pa.Table:
-        return _interval_join(windows, rule)
+        shared = shared_records(rows, partial(make_windows, rule=rule), _WINDOW, _WINDOW_SCHEMA)
+        return _with_earliest(stored(shared, "windows"))
 
-    by_document = (
-        paired_windows(texts.withColumn("start", F.lit(0)), _min_hash_windows)
-        .withColumn("portion", F.pmod(F.xxhash64("doc_key"), F.lit(tasks * PORTIONS_PER_TASK)))
-        .repartition(tasks, "portion")
-        .groupBy("portion")
-    )
-    stretches = stored(by_document.applyInArrow(join_intervals, _CANDIDATE_SCHEMA), "stretches")
-    candidates = stretches.where(F.col("source_key").isNotNull())
+    paired = paired_windows(texts.withColumn("start", F.lit(0)), _min_hash_windows)
+    candidates, all_shared = _interval_joins(paired, rule)
 
-    wanted = stored(stretches.select(_STRETCH).union(candidates.select(_SOURCE)).distinct(), "wanted")
+    compared = candidates.select(_STRETCH).union(candidates.select(_SOURCE))
+    wanted = stored(compared.union(all_shared).distinct(), "wanted")
     excerpt = F.substring("text", F.col("start") + 1, F.col("end") - F.col("start")).alias("text")
     excerpts = stored(texts.dropDuplicates(["doc_key"]).join(wanted, "doc_key").select(*_STRETCH, excerpt), "excerpts")
 
@@ -197,8 +234,7 @@ def duplicate_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Da
     nearby = F.filter("removed", lambda span: (span["start"] < F.col("end")) & (span["end"] > F.col("start")))
     covered = F.exists("removed", lambda span: (span["start"] <= F.col("start")) & (span["end"] >= F.col("end")))
     remainder = (
-        stretches.where(F.col("source_key").isNull())
-        .join(removed, "doc_key", "left")
+        all_shared.join(removed, "doc_key", "left")
         .where(~F.coalesce(covered, F.lit(False)))
         .select(*_STRETCH, nearby.alias("removed"))
         .join(excerpts, _STRETCH)

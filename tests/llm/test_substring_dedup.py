@@ -1,5 +1,6 @@
 import random
 from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from hypothesis import strategies as st
 
 from clicktide.llm.alignment import shingles_of, similar_passages
 from clicktide.llm.arrays import scramble
-from clicktide.llm.compact_windows import compact_windows, deep_overlaps
+from clicktide.llm.compact_windows import compact_windows, deep_overlaps, overlapping_sets
 from clicktide.llm.substring_dedup import PassageRule, drop_duplicate_passages
 from tests.llm.corpus import make_docs, odd_rows, records, split_words, with_clashing_columns, words
 from tests.support import in_order
@@ -53,6 +54,15 @@ def test_the_interval_join_finds_the_points_under_enough_intervals(intervals, de
     assert found == {point for point in range(30) if ((starts <= point) & (point < stops)).sum() >= depth}
 
 
+@given(st.lists(st.tuples(st.integers(0, 20), st.integers(1, 6)), max_size=12), st.integers(1, 4))
+def test_the_interval_join_lists_each_set_of_intervals_with_a_common_point(intervals, size):
+    starts, lengths = np.array(intervals, int).reshape(-1, 2).T
+    stops = starts + lengths
+    sets = map(list, combinations(range(len(starts)), size))
+    expected = [members for members in sets if starts[members].max() < stops[members].min()]
+    assert sorted(map(sorted, overlapping_sets(starts, stops, size).tolist())) == expected
+
+
 @pytest.mark.parametrize("seed", range(15))
 def test_verified_passages_are_similar_and_cover_exact_runs(seed):
     generator, source = random.Random(seed), words(70, seed)
@@ -100,6 +110,17 @@ def test_nearly_all_pairs_at_the_threshold_are_found(spark):
     assert sum(row["n_removed_words"] == 50 for row in found) >= 295
 
 
+def test_near_duplicates_are_found_when_unrelated_documents_have_each_of_their_phrases_first(spark):
+    passages = [words(96, seed) for seed in range(20)]
+    phrases = [passage[start : start + 5] for passage in passages for start in range(92)]
+    copies = [edited(passage, 48, seed) for seed, passage in enumerate(passages)]
+    rows = [(doc_id, around(passage, doc_id)) for doc_id, passage in enumerate(phrases + passages + copies)]
+    found = records(drop_duplicate_passages(make_docs(spark, rows)))
+
+    removed = {row["doc_id"]: (row["n_removed_words"], row["source_doc_ids"]) for row in found if row["spans"]}
+    assert removed == {doc_id: (96, [doc_id - 20]) for doc_id, _ in rows[-20:]}
+
+
 def test_no_exact_repeat_survives_when_earlier_documents_have_all_its_parts(spark):
     passages = [words(52, seed) for seed in range(10)]
     parts = [passage[start : start + 30] for passage in passages for start in (0, 22)]
