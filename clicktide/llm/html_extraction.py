@@ -25,6 +25,8 @@ ROLE_POINTS = {Role.ARTICLE: 50, Role.MAIN: 20, Role.CONTENT: 10}
 SIBLING_SHARE = 0.2
 # A block that is named like clutter may still be the article if it has this share of the text.
 WRAPPER_SHARE = 0.75
+# An article with this many characters of its own is more than the title and lead of one inside it.
+LEAD_CHARS = 300
 # A container of several links and hardly anything else is a menu.
 MENU_LINK_DENSITY = 0.8
 # The comma in Latin, Arabic, and Chinese and Japanese writing.
@@ -94,6 +96,22 @@ def _uncluttered(page: Page) -> list[Paragraph]:
     return [paragraph for paragraph in page.paragraphs if paragraph.block not in dropped]
 
 
+def _without_replies(page: Page, paragraphs: list[Paragraph]) -> Iterator[Paragraph]:
+    """An article inside another, after that one's own text, is a reader's comment or a related story."""
+    article_of = {}
+    for block in page.blocks:
+        article_of[block] = block if block.role == Role.ARTICLE else article_of.get(block.parent)
+    written, replies = Counter(), set()
+    for paragraph in paragraphs:
+        article = article_of[paragraph.block]
+        outer = article and article_of[article.parent]
+        if outer and (outer in replies or written[outer] >= LEAD_CHARS):
+            replies.add(article)
+        else:
+            written[article] += len(paragraph.text)
+            yield paragraph
+
+
 def _score(page: Page, paragraphs: list[Paragraph]) -> None:
     """Fill in the measures of the page's blocks."""
     for paragraph in paragraphs:
@@ -113,8 +131,15 @@ def _score(page: Page, paragraphs: list[Paragraph]) -> None:
 
 def _best_container(page: Page) -> Block:
     """The block with the best score, widened to the whole of which it is plainly a part."""
-    scored = (block for block in page.blocks if block.chars)
-    best = max(scored, key=lambda block: (block.points + ROLE_POINTS.get(block.role, 0)) * (1 - _link_density(block)))
+    headlines = (block for block in page.blocks if block.tag in HEADINGS and _link_density(block) >= MENU_LINK_DENSITY)
+    around_headlines = _with_ancestors(page, (block for block in headlines if block.tag != "h1"))
+
+    def score(block: Block) -> float:
+        # An article under a linked headline may only announce another page, so it has to win by its text.
+        is_teaser = block.role == Role.ARTICLE and block in around_headlines
+        return (block.points + (0 if is_teaser else ROLE_POINTS.get(block.role, 0))) * (1 - _link_density(block))
+
+    best = max((block for block in page.blocks if block.chars), key=score)
     article = next((block for block in _lineage(best) if block.role == Role.ARTICLE), None)
     if article:
         return article
@@ -134,7 +159,7 @@ def _continues(sibling: Block, best: Block) -> bool:
 def main_text(html: str) -> str:
     """The article of one page: its paragraphs in page order, joined by single spaces. Empty if it has none."""
     page = Page(html)
-    paragraphs = _uncluttered(page)
+    paragraphs = list(_without_replies(page, _uncluttered(page)))
     if not paragraphs:
         return ""
     _score(page, paragraphs)

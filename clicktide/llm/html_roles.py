@@ -38,6 +38,8 @@ CLUTTER_WORDS = frozenset(
 )
 HEADER_WORDS = frozenset("head header".split())
 CONTENT_WORDS = frozenset("article body content entry main post story text".split())
+# Attributes by which advertising scripts find their slots.
+AD_ATTRIBUTES = frozenset("data-ad data-ad-client data-ad-slot data-ad-unit".split())
 # A name that begins like this describes the page or its subject, not the element: "has-sidebar", "tag-social".
 DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 # The names of these say nothing about the element. A heading's id is usually made from its text.
@@ -59,6 +61,16 @@ def _name_words(names: str) -> set[str]:
     return words
 
 
+def _names(values: dict[str, str]) -> list[str]:
+    """What the attributes call an element. A label of several words is prose, and a type's last word is its kind."""
+    names = [values[name] for name in ("class", "id", "itemprop") if name in values]
+    if "itemtype" in values:
+        names += _NAME_WORD.findall(values["itemtype"])[-1:]
+    if values.get("aria-label", "").isalpha():
+        names.append(values["aria-label"])
+    return names if AD_ATTRIBUTES.isdisjoint(values) else [*names, "ad"]
+
+
 def role_of(tag: str, attributes: str) -> str:
     """The :class:`Role` of an element, given the text of its start tag after the name."""
     role = TAG_ROLES.get(tag, Role.PLAIN)
@@ -70,7 +82,7 @@ def role_of(tag: str, attributes: str) -> str:
     role = ARIA_ROLES.get(values.get("role", "").lower(), role)
     if role in (Role.CLUTTER, Role.MAIN) or tag in UNNAMED_TAGS:
         return role
-    words = _name_words(" ".join(values.get(name, "") for name in ("class", "id", "itemprop")))
+    words = _name_words(" ".join(_names(values)))
     if words & COMMENT_WORDS:
         return Role.CLUTTER
     if words & CLUTTER_WORDS:

@@ -15,8 +15,8 @@ from clicktide.llm.html_roles import Role, role_of
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big button cite code data del dfn em font i ins kbd label mark nobr picture q rp rt "
-    "ruby s samp select small span strike strong sub sup svg time tt u var".split()
+    "a abbr acronym b bdi bdo big button cite code data del dfn em font i ins kbd label mark math nobr picture q "
+    "rb rp rt rtc ruby s samp select small span strike strong sub sup svg time tt u var".split()
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The open elements that a start tag ends, besides a paragraph.
@@ -65,6 +65,11 @@ class Paragraph:
     links: int
 
 
+def _closes_itself(attributes: str) -> bool:
+    """A slash at the end of an unquoted value belongs to the value."""
+    return attributes[-2:] in ("/", " /", '"/', "'/")
+
+
 def _tokens(html: str) -> Iterator[tuple[str, str | None, bool, str]]:
     """Each tag's preceding text, name, whether it is an end tag, and attributes. Raw text is skipped."""
     position = 0
@@ -73,7 +78,7 @@ def _tokens(html: str) -> Iterator[tuple[str, str | None, bool, str]]:
         tag = name and name.lower()
         text, position = html[position : markup.start()], markup.end()
         if tag in RAW_TEXT:
-            if not slash and not attributes.endswith("/"):
+            if not slash and not _closes_itself(attributes):
                 position = _RAW_TEXT_END[tag].search(html, position).start()
             tag = None
         yield text, tag, bool(slash), attributes
@@ -92,11 +97,12 @@ class Page:
         # For each open element: its tag, the innermost block around its text, and whether that text is left out.
         self._open = [("", self.blocks[0], False)]
         self._open_counts = Counter()
+        self._around_link: Block | None = None
         self._pieces, self._link_chars, self._links = [], 0, 0
         for text, tag, is_end, attributes in _tokens(html):
             if text and not self._open[-1][2]:
                 self._add_text(unescape(text))
-            if tag in VOID:
+            if tag in VOID or is_end and tag == "p" and not self._open_counts["p"]:
                 self._add_void(tag)
             elif tag and is_end:
                 self._close(tag)
@@ -110,7 +116,7 @@ class Page:
             self._link_chars += len(" ".join(text.split()))
 
     def _add_void(self, tag: str) -> None:
-        if tag in ("br", "hr") and not self._open[-1][2]:
+        if tag in ("br", "hr", "p") and not self._open[-1][2]:
             self._pieces.append(" ")
 
     def _end_paragraph(self) -> None:
@@ -119,18 +125,22 @@ class Page:
         self._pieces, self._link_chars, self._links = [], 0, 0
 
     def _start(self, tag: str, attributes: str) -> None:
+        is_inline = tag in INLINE or self._open_counts["math"]
         if tag == "a":
+            # Links do not nest, so one that was left open ends here.
+            if self._around_link is self._open[-1][1]:
+                self._close("a")
             if "href" not in attributes.lower():
                 return
-            self._links += 1
-        elif tag not in INLINE and not (self._open_counts["svg"] or self._open_counts["select"]):
+            self._links, self._around_link = self._links + 1, self._open[-1][1]
+        elif not (is_inline or self._open_counts["svg"] or self._open_counts["select"]):
             ended = ENDED_BY.get(tag, ())
             while (around := self._open[-1][1].tag) == "p" or around in ended:
                 self._close(around)
         _, block, muted = self._open[-1]
         # In program listings, class names such as "comment" only choose a colour.
         role = role_of(tag, "" if self._open_counts["pre"] or self._open_counts["code"] else attributes)
-        if muted or role == Role.INVISIBLE or tag in INLINE:
+        if muted or role == Role.INVISIBLE or is_inline:
             muted = muted or role not in Role.WANTED
         else:
             self._end_paragraph()
@@ -139,7 +149,7 @@ class Page:
             self.blocks.append(block)
         self._open.append((tag, block, muted))
         self._open_counts[tag] += 1
-        if attributes[-2:] in ("/", " /", '"/', "'/"):
+        if _closes_itself(attributes):
             self._close(tag)
 
     def _close(self, tag: str) -> None:

@@ -27,6 +27,14 @@ LAYOUTS = {
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<tr><td>All rights reserved</table>",
     "comments": f"<main><article>{BODY}</article><section id=comments><article>{CHATTER}</article></section></main>",
     "comments inside": f"<article>{BODY}<div class=comment-list>{CHATTER}</div></article>",
+    "nested comments": f"<article>{BODY}<section><article>{CHATTER}<article>Me too</article></article></section>",
+    "nested article": f"<article><article>{BODY}</article></article>",
+    "typed comments": f"<article>{BODY}<div itemscope itemtype='https://schema.org/Comment'>{CHATTER}</div>",
+    "labelled comments": f"<main aria-label='Social news'>{BODY}<section aria-label=Comments>{CHATTER}</section>",
+    "advert slots": f"<article>{BODY}<div aria-label=Advertisement>Buy</div><div data-ad-slot=12>Buy</div>",
+    "teaser": f"<div>{BODY}</div><div><article><h3><a href=/next>The next story</a></h3><p>Read on.</article></div>",
+    "link left open": f"<div><a href=/>Home <a href=/about>About</a><div>{BODY}</div></div>",
+    "script with a slash": f"<article><script src=/code/>s = 1</script><script src='/code'/>{BODY}",
     "form around all": f"<form><div class=menu>{LINKS}</div><div>{BODY}</div></form>",
     "misnamed wrapper": f"<div class='page sidebar-left'><div>{BODY}</div><div class=sidebar>{CHATTER}</div></div>",
     "wrapper below a logo": f"<div><h1>Site</h1></div><div class=content-sidebar-wrap><div class=entry>{BODY}</div>",
@@ -57,6 +65,7 @@ def test_the_article_is_found_whole_and_alone(layout):
         ("<p title='1 > 0'>a</b></div><p><b>b<p>c<img src='cut off", "a b c"),
         ("<pre>x = 1 <span class=comment># one</span></pre>", "x = 1 # one"),
         ("<article><p>See <a href=/a>this</a> and <a href=/b>that</a>.</article>", "See this and that."),
+        ("<div>a</p>b <math><mi>x</mi><mn>2</mn></math>, <ruby><rb>c</rb></ruby>d</div>", "a b x2, cd"),
         ("just text", "just text"),
         (f"<nav>{LINKS}</nav><footer>All rights reserved</footer>", ""),
         (f"<ul>{LINKS}</ul>", ""),
