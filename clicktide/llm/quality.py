@@ -15,6 +15,8 @@ from clicktide.llm.words import Words
 
 MAX_TRAINING_ROWS = 4_000
 MAX_TRAINING_BYTES = 24 << 20
+# A text with more than this share of the sample's bytes only gets the room that the others leave.
+OUTSIZED_SHARE = 0.05
 FOLDS = 3
 SYMBOLS = b"#*$%&|<>"
 
@@ -53,13 +55,14 @@ def train_quality_model(
     verdicts = labels.where(is_good.isNotNull()).groupBy(doc_id()).agg(F.every(is_good).alias("good"))
     chosen = verdicts.join(docs.select(doc_id()).distinct(), "doc_id", "left_semi").orderBy(draw).limit(max_rows)
     texts = docs.select(doc_id(), "text").join(F.broadcast(stored(chosen, "chosen-labels")), "doc_id")
+    texts = texts.groupBy("doc_id", "good").agg(F.min_by(text_of(), doc_key()).alias("text"))
+    sized = texts.withColumn("bytes", F.coalesce(F.octet_length("text"), F.lit(0)))
+    sized = stored(sized.where(F.col("bytes") <= max_bytes), "labelled")
+    # This window sees ``max_rows`` sizes at most, and none of the texts.
+    filled = F.sum("bytes").over(Window.orderBy(F.col("bytes") > OUTSIZED_SHARE * max_bytes, draw))
+    fitting = sized.select("doc_id", filled.alias("filled")).where(F.col("filled") <= max_bytes)
     sample = (
-        texts.groupBy("doc_id", "good")
-        .agg(F.min_by(text_of(), doc_key()).alias("text"))
-        .withColumn("bytes", F.coalesce(F.octet_length("text"), F.lit(0)))
-        .where(F.col("bytes") <= max_bytes)
-        .withColumn("bytes", F.sum("bytes").over(Window.orderBy(draw)))
-        .where(F.col("bytes") <= max_bytes)
+        sized.join(F.broadcast(fitting), "doc_id", "left_semi")
         # Copies of a text share a fold, or the calibration would be done on texts that the model has seen.
         .select("doc_id", "text", "good", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).alias("fold"))
         .toArrow()

@@ -100,6 +100,12 @@ def test_the_sample_keeps_to_its_bounds_and_ignores_the_layout(spark):
         assert model.probabilities(pa.array(["any"])) == pytest.approx((used + 1) / (used + 2), abs=1e-3)
 
 
+def test_long_texts_do_not_crowd_the_others_out_of_the_sample(spark):
+    docs = make_docs(spark, [(doc_id, "x" * (10 if doc_id % 2 else 900)) for doc_id in range(40)])
+    model = train_quality_model(docs, make_labels(spark, [(doc_id, 1) for doc_id in range(40)]), max_bytes=1000)
+    assert model.probabilities(pa.array(["any"])) == pytest.approx(21 / 22, abs=1e-3)
+
+
 def test_odd_labels_and_empty_tables(spark):
     docs = with_clashing_columns(make_docs(spark, odd_rows(1000)))
     conflicting = make_labels(spark, [(9001, 0), (9007, 1), (9007, 0), (9004, None), (None, 1), (77, 1)])
