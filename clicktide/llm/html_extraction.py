@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clicktide.llm.arrays import text_function
 from clicktide.llm.documents import text_of
-from clicktide.llm.html_roles import Role
+from clicktide.llm.html_roles import COMMENTS_HEADING, Role
 from clicktide.llm.html_tree import HEADINGS, Block, Page, Paragraph
 
 # What the nearest container and those above it get of a paragraph's points.
@@ -32,6 +32,7 @@ MENU_LINK_DENSITY = 0.8
 # The comma in Latin, Arabic, and Chinese and Japanese writing.
 COMMAS = ",\u060c\u3001\uff0c"
 
+SUBHEADINGS = HEADINGS - {"h1"}
 # Elements that are a part of running text, and never an article by themselves.
 PROSE_TAGS = HEADINGS | frozenset("blockquote dd dl dt figure li ol p pre table tbody tfoot thead tr ul".split())
 
@@ -58,6 +59,11 @@ def _link_density(block: Block) -> float:
     return block.link_chars / max(block.chars, 1)
 
 
+def _is_suspect(block: Block) -> bool:
+    """Clutter by its name only, or a menu or header that lacks its end tag and so holds the rest of the page."""
+    return block.role == Role.SUSPECT or block.tag in ("nav", "header") and not block.has_end_tag
+
+
 def _wrappers(page: Page, marked: list[Block]) -> set[Block]:
     """The suspects that wrap the article: they hold a sign of it, and nearly all the text that could be it."""
     inside = _with_descendants(page, marked)
@@ -68,7 +74,7 @@ def _wrappers(page: Page, marked: list[Block]) -> set[Block]:
     suspects = {
         block
         for block in marked
-        if block.role == Role.SUSPECT and (block in around_signs or block.tag == "form" and block in around_content)
+        if _is_suspect(block) and (block in around_signs or block.tag == "form" and block in around_content)
     }
     ruled_out, prose = _with_descendants(page, set(marked) - suspects), Counter()
     for paragraph in page.paragraphs:
@@ -112,6 +118,20 @@ def _without_replies(page: Page, paragraphs: list[Paragraph]) -> Iterator[Paragr
             yield paragraph
 
 
+def _before_comments(page: Page, paragraphs: list[Paragraph]) -> list[Paragraph]:
+    """A subheading that announces comments ends its container's text, unless another section of its rank follows."""
+    last_sections, announcements = {}, []
+    for number, paragraph in enumerate(paragraphs):
+        if paragraph.block.tag in SUBHEADINGS and COMMENTS_HEADING.fullmatch(paragraph.text):
+            announcements.append((number, paragraph.block))
+        else:
+            last_sections[paragraph.block.tag] = number
+    ends = {block.parent: number for number, block in announcements[::-1] if number > last_sections.get(block.tag, 0)}
+    for block in page.blocks:
+        ends[block] = min(ends.get(block, len(paragraphs)), ends.get(block.parent, len(paragraphs)))
+    return [paragraph for number, paragraph in enumerate(paragraphs) if number < ends[paragraph.block]]
+
+
 def _score(page: Page, paragraphs: list[Paragraph]) -> None:
     """Fill in the measures of the page's blocks."""
     for paragraph in paragraphs:
@@ -131,8 +151,8 @@ def _score(page: Page, paragraphs: list[Paragraph]) -> None:
 
 def _best_container(page: Page) -> Block:
     """The block with the best score, widened to the whole of which it is plainly a part."""
-    headlines = (block for block in page.blocks if block.tag in HEADINGS and _link_density(block) >= MENU_LINK_DENSITY)
-    around_headlines = _with_ancestors(page, (block for block in headlines if block.tag != "h1"))
+    headings = (block for block in page.blocks if block.tag in SUBHEADINGS)
+    around_headlines = _with_ancestors(page, (block for block in headings if _link_density(block) >= MENU_LINK_DENSITY))
 
     def score(block: Block) -> float:
         # An article under a linked headline may only announce another page, so it has to win by its text.
@@ -159,7 +179,7 @@ def _continues(sibling: Block, best: Block) -> bool:
 def main_text(html: str) -> str:
     """The article of one page: its paragraphs in page order, joined by single spaces. Empty if it has none."""
     page = Page(html)
-    paragraphs = list(_without_replies(page, _uncluttered(page)))
+    paragraphs = _before_comments(page, list(_without_replies(page, _uncluttered(page))))
     if not paragraphs:
         return ""
     _score(page, paragraphs)

@@ -42,6 +42,15 @@ CONTENT_WORDS = frozenset("article body content entry main post story text".spli
 AD_ATTRIBUTES = frozenset("data-ad data-ad-client data-ad-slot data-ad-unit".split())
 # A name that begins like this describes the page or its subject, not the element: "has-sidebar", "tag-social".
 DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+# So does a name that ends like this: "comments-open".
+STATE_WORDS = frozenset("allowed closed disabled enabled open".split())
+# Headings that English sites put above their readers' comments.
+COMMENTS_HEADING = re.compile(
+    r"(reader |user |no )?comments( ?\(\d+\))?:?"
+    r"|\d+ (comments?|replies|reply|responses?)( (on|to) .*)?:?"
+    r"|(add|leave|post|write) a (comment|reply):?",
+    re.IGNORECASE,
+)
 # The names of these say nothing about the element. A heading's id is usually made from its text.
 UNNAMED_TAGS = frozenset("body h1 h2 h3 h4 h5 h6 html main".split())
 
@@ -56,7 +65,7 @@ def _name_words(names: str) -> set[str]:
     words = set()
     for name in _GENERATED.sub("", names).split():
         parts = [word.lower() for word in _NAME_WORD.findall(name)]
-        if parts and parts[0] not in DESCRIBING_WORDS:
+        if parts and parts[0] not in DESCRIBING_WORDS and parts[-1] not in STATE_WORDS:
             words.update(parts)
     return words
 

@@ -4,7 +4,7 @@ Time and memory are linear in the page, and nothing recurses, so neither size no
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -38,6 +38,9 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in RAW_TEXT}
+_SCRIPT_MARK = re.compile(r"<!(?=--)|-->|</?script(?=[\s/>])", re.IGNORECASE)
+# Eight digits are beyond Unicode already, and Python refuses to read a number that has thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False)
@@ -49,6 +52,7 @@ class Block:
     attributes: str
     parent: "Block | None" = field(repr=False)
     has_blocks: bool = False
+    has_end_tag: bool = False
     chars: int = 0
     link_chars: int = 0
     links: int = 0
@@ -65,6 +69,40 @@ class Paragraph:
     links: int
 
 
+@dataclass
+class _Element:
+    """An open element, the innermost ``block`` around its text, and whether that text is left out."""
+
+    tag: str | None
+    block: Block
+    muted: bool
+
+
+def _decoded(text: str) -> str:
+    return unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
+def _script_end(html: str, position: int) -> int:
+    """Between comment marks a script may write out another, whose end tag is not its own."""
+    in_comment = in_other = False
+    for mark in _SCRIPT_MARK.finditer(html, position):
+        if mark[0] == "<!":
+            in_comment = True
+        elif mark[0] == "-->":
+            in_comment = in_other = False
+        elif not mark[0].startswith("</"):
+            in_other = in_comment
+        elif in_other:
+            in_other = False
+        else:
+            return mark.start()
+    return len(html)
+
+
+def _raw_text_end(html: str, position: int, tag: str) -> int:
+    return _script_end(html, position) if tag == "script" else _RAW_TEXT_END[tag].search(html, position).start()
+
+
 def _closes_itself(attributes: str) -> bool:
     """A slash at the end of an unquoted value belongs to the value."""
     return attributes[-2:] in ("/", " /", '"/', "'/")
@@ -79,7 +117,7 @@ def _tokens(html: str) -> Iterator[tuple[str, str | None, bool, str]]:
         text, position = html[position : markup.start()], markup.end()
         if tag in RAW_TEXT:
             if not slash and not _closes_itself(attributes):
-                position = _RAW_TEXT_END[tag].search(html, position).start()
+                position = _raw_text_end(html, position, tag)
             tag = None
         yield text, tag, bool(slash), attributes
     yield html[position:], None, False, ""
@@ -94,15 +132,14 @@ class Page:
     def __init__(self, html: str):
         self.blocks = [Block("", Role.PLAIN, "", None)]
         self.paragraphs: list[Paragraph] = []
-        # For each open element: its tag, the innermost block around its text, and whether that text is left out.
-        self._open = [("", self.blocks[0], False)]
-        self._open_counts = Counter()
-        self._around_link: Block | None = None
+        self._open = [_Element(None, self.blocks[0], False)]
+        # For each tag, the places of its elements among the open ones.
+        self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces, self._link_chars, self._links = [], 0, 0
         for text, tag, is_end, attributes in _tokens(html):
-            if text and not self._open[-1][2]:
-                self._add_text(unescape(text))
-            if tag in VOID or is_end and tag == "p" and not self._open_counts["p"]:
+            if text and not self._open[-1].muted:
+                self._add_text(_decoded(text))
+            if tag in VOID or is_end and tag == "p" and not self._depths["p"]:
                 self._add_void(tag)
             elif tag and is_end:
                 self._close(tag)
@@ -112,34 +149,33 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         self._pieces.append(text)
-        if self._open_counts["a"]:
+        if self._depths["a"]:
             self._link_chars += len(" ".join(text.split()))
 
     def _add_void(self, tag: str) -> None:
-        if tag in ("br", "hr", "p") and not self._open[-1][2]:
+        if tag in ("br", "hr", "p") and not self._open[-1].muted:
             self._pieces.append(" ")
 
     def _end_paragraph(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.paragraphs.append(Paragraph(self._open[-1][1], text, min(self._link_chars, len(text)), self._links))
+            self.paragraphs.append(Paragraph(self._open[-1].block, text, min(self._link_chars, len(text)), self._links))
         self._pieces, self._link_chars, self._links = [], 0, 0
 
     def _start(self, tag: str, attributes: str) -> None:
-        is_inline = tag in INLINE or self._open_counts["math"]
+        is_inline = tag in INLINE or self._depths["math"]
         if tag == "a":
             # Links do not nest, so one that was left open ends here.
-            if self._around_link is self._open[-1][1]:
-                self._close("a")
+            self._close("a")
             if "href" not in attributes.lower():
                 return
-            self._links, self._around_link = self._links + 1, self._open[-1][1]
-        elif not (is_inline or self._open_counts["svg"] or self._open_counts["select"]):
+            self._links += 1
+        elif not (is_inline or self._depths["svg"] or self._depths["select"]):
             ended = ENDED_BY.get(tag, ())
-            while (around := self._open[-1][1].tag) == "p" or around in ended:
+            while (around := self._open[-1].block.tag) == "p" or around in ended:
                 self._close(around)
-        _, block, muted = self._open[-1]
+        block, muted = self._open[-1].block, self._open[-1].muted
         # In program listings, class names such as "comment" only choose a colour.
-        role = role_of(tag, "" if self._open_counts["pre"] or self._open_counts["code"] else attributes)
+        role = role_of(tag, "" if self._depths["pre"] or self._depths["code"] else attributes)
         if muted or role == Role.INVISIBLE or is_inline:
             muted = muted or role not in Role.WANTED
         else:
@@ -147,15 +183,27 @@ class Page:
             block.has_blocks = True
             block = Block(tag, role, attributes, block)
             self.blocks.append(block)
-        self._open.append((tag, block, muted))
-        self._open_counts[tag] += 1
+        self._depths[tag].append(len(self._open))
+        self._open.append(_Element(tag, block, muted))
         if _closes_itself(attributes):
             self._close(tag)
 
     def _close(self, tag: str) -> None:
-        """End the innermost open ``tag`` and all that is open inside it. A stray end tag does nothing."""
-        remaining = self._open_counts[tag] - 1
-        while 0 <= remaining < self._open_counts[tag]:
-            if self._open[-1][1] is not self._open[-2][1]:
-                self._end_paragraph()
-            self._open_counts[self._open.pop()[0]] -= 1
+        """End the innermost open ``tag`` and all that is open inside it. A stray end tag does nothing.
+
+        As in a browser, a block outlasts the inline element in which it began.
+        """
+        if not self._depths[tag]:
+            return
+        depth = self._depths[tag].pop()
+        element = self._open[depth]
+        element.tag = None
+        if element.block is not self._open[depth - 1].block:
+            element.block.has_end_tag = True
+            self._end_paragraph()
+        elif element.block is not self._open[-1].block:
+            return
+        for inner in self._open[depth:]:
+            if inner.tag:
+                self._depths[inner.tag].pop()
+        del self._open[depth:]

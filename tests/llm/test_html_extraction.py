@@ -18,7 +18,14 @@ BODY = f"<h1>Title</h1><p>{ONE}</p><p>Short.</p><h2 id='related-work'>More</h2><
 ARTICLE = f"Title {ONE} Short. More {TWO} x {THREE}"
 CHATTER = "".join(f"<p>{prose(30, seed)}, {prose(9, seed)}, too.</p>" for seed in range(10, 22))
 LINKS = "".join(f"<li><a href='/{seed}'>{prose(6, seed)}</a></li>" for seed in range(30, 60))
-MARKUP_PIECES = "<|>|</|/|<p>|</p>|<a href>|</a>|<li>|<td>|<h1>|<svg>|<main>|<nav>|<form>|<!--|=|'|x".split("|")
+MARKUP_PIECES = (
+    "<|>|</|/|<p>|</p>|<a href>|</a>|<li>|<td>|<h1>|<svg>|<main>|<nav>|<form>|<!--|=|'|x|"
+    "<b>|</b>|<div>|</div>|<math>|</math>|</svg>|<article>|<script>|</script>|-->|<h2>Comments"
+).split("|")
+HOSTILE_PIECES = [
+    "<div>x", "<b>x</i>", "<a href='", "<!--", "<p>x, y</p>", "<", "<p class=1111",
+    "<b><div>x</b>", "<script><!--<script></script>", "<div><h2>Comments</h2>", "&#000",
+]
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{BODY}</article><aside>{CHATTER}</aside>",
@@ -29,11 +36,20 @@ LAYOUTS = {
     "comments inside": f"<article>{BODY}<div class=comment-list>{CHATTER}</div></article>",
     "nested comments": f"<article>{BODY}<section><article>{CHATTER}<article>Me too</article></article></section>",
     "nested article": f"<article><article>{BODY}</article></article>",
+    "headed comments": f"<div><div>{BODY}</div><div><h3>12 Comments</h3><div>{CHATTER}</div></div></div>",
+    "trailing comments": f"<main>{BODY}<h2>Comments (12)</h2>{CHATTER}<h2>Leave a Reply</h2><p>Be kind.</main>",
+    "open for comments": f"<article class='post comments-open'>{BODY}</article><div class=comments>{CHATTER}</div>",
     "typed comments": f"<article>{BODY}<div itemscope itemtype='https://schema.org/Comment'>{CHATTER}</div>",
     "labelled comments": f"<main aria-label='Social news'>{BODY}<section aria-label=Comments>{CHATTER}</section>",
     "advert slots": f"<article>{BODY}<div aria-label=Advertisement>Buy</div><div data-ad-slot=12>Buy</div>",
     "teaser": f"<div>{BODY}</div><div><article><h3><a href=/next>The next story</a></h3><p>Read on.</article></div>",
     "link left open": f"<div><a href=/>Home <a href=/about>About</a><div>{BODY}</div></div>",
+    "menu left open": f"<nav><ul>{LINKS}</ul><article>{BODY}</article><footer>All rights reserved</footer>",
+    "header left open": f"<header><p>Site</p><article>{BODY}</article><aside>{CHATTER}</aside>",
+    "bold ended in the article": f"<b>Site<article>{BODY.replace('Short.', 'Sh</b>ort.')}</article>",
+    "span ended in the sidebar": f"<div><span><aside></span>{CHATTER}</aside></div><div>{BODY}</div>",
+    "link ended in the article": f"<div><a href=/>Home<div></a>{BODY}</div></div>",
+    "script that writes one": f"<article>{BODY}<script><!-- write('<script>a</script>'); b() //--></script>",
     "script with a slash": f"<article><script src=/code/>s = 1</script><script src='/code'/>{BODY}",
     "form around all": f"<form><div class=menu>{LINKS}</div><div>{BODY}</div></form>",
     "misnamed wrapper": f"<div class='page sidebar-left'><div>{BODY}</div><div class=sidebar>{CHATTER}</div></div>",
@@ -67,6 +83,8 @@ def test_the_article_is_found_whole_and_alone(layout):
         ("<article><p>See <a href=/a>this</a> and <a href=/b>that</a>.</article>", "See this and that."),
         ("<div>a</p>b <math><mi>x</mi><mn>2</mn></math>, <ruby><rb>c</rb></ruby>d</div>", "a b x2, cd"),
         ("just text", "just text"),
+        pytest.param(f"<p>&#{'0' * 5000}65; &#{'1' * 5000}; &#0;", "A \ufffd \ufffd", id="long references"),
+        ("<script>a = '<!--'</script>b<script>c = '<script>'</script>d", "bd"),
         (f"<nav>{LINKS}</nav><footer>All rights reserved</footer>", ""),
         (f"<ul>{LINKS}</ul>", ""),
         ("<script>never closed <p>text", ""),
@@ -76,6 +94,11 @@ def test_text_is_decoded_and_spaced(html, text):
     assert main_text(html) == text
 
 
+def test_an_articles_own_section_about_comments_stays():
+    page = f"<article><h1>Comments</h1><p>{ONE}<h2>Comments</h2><p>{TWO}<h2>Strings</h2><p>{THREE}</article>"
+    assert main_text(page) == f"Comments {ONE} Comments {TWO} Strings {THREE}"
+
+
 def test_commas_raise_a_score_and_links_lower_it():
     def page(first, second):
         return f"<div><div><p>{first}</p></div>.</div><div><div><p>{second}</p></div>.</div>"
@@ -92,7 +115,7 @@ def test_no_markup_is_an_error(pieces):
     assert text == " ".join(text.split())
 
 
-@pytest.mark.parametrize("piece", ["<div>x", "<b>x</i>", "<a href='", "<!--", "<p>x, y</p>", "<", "<p class=1111"])
+@pytest.mark.parametrize("piece", HOSTILE_PIECES)
 def test_hostile_pages_take_linear_time(piece):
     started = time.process_time()
     main_text(piece * 50_000)
