@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.llm.arrays import offsets_of, opens_run
@@ -101,12 +101,15 @@ def shared_records(rows: DataFrame, make_records: RecordMaker, layout: np.dtype,
     )
 
 
-def gather_in_parts(rows: DataFrame, key: Sequence[str], member: str, part_size: int) -> DataFrame:
+def gather_in_parts(
+    rows: DataFrame, key: Sequence[str], member: str, part_size: int, weight: Column | None = None
+) -> DataFrame:
     """The sorted ``members`` of each key, dealt by hash into ``parts`` lists of about ``part_size`` at most.
 
-    ``part`` numbers a key's lists from 0. ``rows`` is read twice.
+    ``part`` numbers a key's lists from 0. A row counts as ``weight`` members, if given. ``rows`` is read twice.
     """
-    parts = F.ceil(F.count("*") / part_size).alias("parts")
+    size = F.count("*") if weight is None else F.sum(weight)
+    parts = F.ceil(size / part_size).alias("parts")
     oversized = stored(rows.groupBy(*key).agg(parts).where(F.col("parts") > 1), "oversized")
     return (
         rows.join(oversized, list(key), "left")

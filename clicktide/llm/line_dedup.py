@@ -34,6 +34,9 @@ from clicktide.operators.skew import join_salted
 from clicktide.runtime import task_count
 
 PART_LINES = 256
+# In a part, a longer line takes the room of several, but always leaves some to be compared with.
+LINE_BYTES = 4 << 10
+MIN_PART_LINES = 4
 
 _BAND = np.dtype([("key", "<i8"), ("line_id", "<i8")])
 _BAND_SCHEMA = "key long, line_id long"
@@ -151,6 +154,19 @@ def _verified_links(groups: DataFrame, rule: LineRule) -> DataFrame:
     return groups.mapInArrow(verify, LINK_SCHEMA)
 
 
+def _room(line: Column, part_lines: int) -> Column:
+    """As how many lines of a part this one counts."""
+    return F.least(F.ceil(F.octet_length(line) / LINE_BYTES), F.lit(math.ceil(part_lines / MIN_PART_LINES)))
+
+
+def _bucket_parts(buckets: DataFrame, texts: DataFrame, part_lines: int) -> DataFrame:
+    """Split the buckets into parts that have neither many lines nor much text."""
+    rooms = texts.select("line_id", _room(F.col("line"), part_lines).alias("room"))
+    weighed = buckets.join(stored(rooms.where(F.col("room") > 1), "long-lines"), "line_id", "left")
+    parts = gather_in_parts(weighed, ["key"], "line_id", part_lines, F.coalesce("room", F.lit(1)))
+    return stored(parts, "bucket-parts")
+
+
 def _links_within_parts(parts: DataFrame, texts: DataFrame, rule: LineRule) -> DataFrame:
     """Similar lines meet in many bands, so parts with the same members are verified once."""
     distinct = parts.select("members").where(F.size("members") > 1).distinct()
@@ -188,9 +204,9 @@ def _joined_across_parts(
         return components
     members = members.drop("parts").join(divided, "key").join(texts, "line_id")
     members = stored(members.withColumn("line", F.struct("root", "line")).drop("root", "line_id"), "members")
-    strays = members.where(F.col("line.root") != F.col("largest")).withColumnRenamed("parts", "targets")
+    strays = members.where(F.col("line.root") != F.col("largest")).withColumnRenamed("parts", "targets").drop("part")
     probes = (
-        gather_in_parts(strays.drop("part"), ["key", "targets"], "line", part_lines)
+        gather_in_parts(strays, ["key", "targets"], "line", part_lines, _room(F.col("line.line"), part_lines))
         .select("key", "members", F.explode(F.sequence(F.lit(0), F.col("targets") - 1)).alias("part"))
         .repartition(task_count(parts.sparkSession), "key", "part")
     )
@@ -209,8 +225,8 @@ def _split_lines() -> Column:
 def duplicate_lines(docs: DataFrame, rule: LineRule = LineRule(), part_lines: int = PART_LINES) -> DataFrame:
     """The lines to remove, by ``doc_key`` and ``line_no``, each with the place of the line that is ``kept`` for it.
 
-    Equal lines are recognised by a 64-bit hash. Buckets are verified in parts of about ``part_lines``, which has
-    no effect on the result.
+    Equal lines are recognised by a 64-bit hash. Buckets are verified in parts of about ``part_lines``, or fewer if
+    they are long, which has no effect on the result.
     """
     lines = (
         docs.select(doc_key(), _split_lines().alias("lines"))
@@ -226,7 +242,7 @@ def duplicate_lines(docs: DataFrame, rule: LineRule = LineRule(), part_lines: in
     marked = lines.join(candidates.hint("shuffle_hash"), "line_id", "left")
     noted = stored(marked.withColumn("line", F.when(F.col("is_candidate"), F.col("line"))), "lines")
     texts = stored(noted.where("is_candidate").select("line_id", "line").distinct(), "candidate-lines")
-    parts = stored(gather_in_parts(buckets, ["key"], "line_id", part_lines), "bucket-parts")
+    parts = _bucket_parts(buckets, texts, part_lines)
     components = connected_components(_links_within_parts(parts, texts, rule))
     components = _joined_across_parts(parts, texts, components, rule, part_lines)
 

@@ -3,6 +3,7 @@ from itertools import combinations
 
 import pytest
 
+from clicktide.llm import line_dedup
 from clicktide.llm.line_dedup import LineRule, drop_duplicate_lines
 from tests.llm.corpus import (
     id_order,
@@ -72,6 +73,20 @@ def test_splitting_crowded_buckets_loses_no_link(spark, part_lines):
     assert 20 < sum(len(text.splitlines()) for _, text in expected) < 280
 
 
+def test_near_copies_of_a_long_line_are_verified_a_few_at_a_time(spark, monkeypatch):
+    group_bytes, verified_links = [], line_dedup._verified_links
+
+    def measured(groups, rule):
+        group_bytes.extend(size for (size,) in groups.selectExpr("octet_length(array_join(lines.line, ''))").collect())
+        return verified_links(groups, rule)
+
+    monkeypatch.setattr(line_dedup, "_verified_links", measured)
+    long_line = prose(8_000, "long")
+    cleaned = drop_duplicate_lines(make_docs(spark, [(number, f"{number} {long_line}") for number in range(100)]))
+    assert [row["doc_id"] for row in records(cleaned) if row["text"]] == [0]
+    assert max(group_bytes) < 2 * line_dedup.PART_LINES * line_dedup.LINE_BYTES
+
+
 def test_the_default_bands_find_nearly_all_pairs_at_the_threshold(spark):
     # The shorter line has 80 of the longer one's 100 shingles.
     rows = [(seed, f"{prose(30, seed)[:104]}\n{prose(30, seed)[:84]}") for seed in range(1000)]
