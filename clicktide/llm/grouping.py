@@ -1,25 +1,32 @@
 """Finding and gathering the rows that share a key, when nearly all keys are unique and a few are very frequent."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.llm.arrays import offsets_of, opens_run
 from clicktide.llm.documents import stored
 from clicktide.runtime import task_count
 
-# A task's share of a shuffle is handed to Python in this many portions, one at a time.
+# A task's share of a shuffle is handed to Python in this many portions, one at a time, of about this size at most.
 PORTIONS_PER_TASK = 8
+PORTION_BYTES = 16 << 20
 # Records are packed whenever this many bytes of them have been made.
 PACKING_BYTES = 16 << 20
 
 RecordMaker = Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]]
 
 
+def portioned_tasks(spark: SparkSession, shuffled_bytes: float) -> int:
+    """The session's number of tasks, or as many more as keep the portions small, since those cannot spill to disk."""
+    return max(task_count(spark), math.ceil(shuffled_bytes / (PORTIONS_PER_TASK * PORTION_BYTES)))
+
+
 def _in_bulk(pieces: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     waiting, size = [], 0
     for piece in pieces:
@@ -73,17 +80,20 @@ def _unpack_shared(parcels: pa.Table, layout: np.dtype) -> pa.Table:
     return pa.table({name: column(records[name]) for name in layout.names})
 
 
-def shared_records(rows: DataFrame, make_records: RecordMaker, layout: np.dtype, schema: str) -> DataFrame:
+def shared_records(
+    rows: DataFrame, make_records: RecordMaker, layout: np.dtype, schema: str, expected_records: float
+) -> DataFrame:
     """The records whose 64-bit hash ``key`` also belongs to a different record. Of copies, at least one is returned.
 
     ``make_records`` turns batches of ``rows`` into arrays of ``layout``, which ``schema`` repeats for Spark. There
     are many records to a row and few of them are wanted, so they cross the shuffle packed into byte strings.
+    ``expected_records`` sizes that shuffle and has no effect on which records are found.
 
     Only one record of a key in each pack goes to the key's task. The others are known to be shared already and are
     dealt out evenly, so no key is hot. Tasks sort ``rows`` by the first column, which must identify a row, so that
     a repeated task deals them the same way.
     """
-    tasks = task_count(rows.sparkSession)
+    tasks = portioned_tasks(rows.sparkSession, expected_records * layout.itemsize)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for records in _in_bulk(make_records(batches)):

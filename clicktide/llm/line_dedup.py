@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.columns import evaluated_once
+from clicktide.functions.columns import evaluated_once, total
 from clicktide.llm.arrays import (
     expand_ranges,
     numbered,
@@ -235,7 +235,8 @@ def duplicate_lines(docs: DataFrame, rule: LineRule = LineRule(), part_lines: in
         .withColumn("line_id", F.xxhash64("line"))
     )
     contents = lines.select("line_id", "line")
-    banded = shared_records(contents, partial(_band_records, rule=rule), _BAND, _BAND_SCHEMA)
+    line_count = docs.agg(total(F.array_size(_split_lines()))).first()[0]
+    banded = shared_records(contents, partial(_band_records, rule=rule), _BAND, _BAND_SCHEMA, line_count * rule.bands)
     buckets = stored(banded.distinct(), "buckets")
     candidates = stored(buckets.select("line_id", F.lit(True).alias("is_candidate")).distinct(), "candidates")
     # One more pass notes every line's place and the candidates' texts. Spark splits the join of a very frequent line.

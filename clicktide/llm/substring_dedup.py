@@ -21,15 +21,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicktide.functions.columns import total
 from clicktide.llm.alignment import shingles_of, similar_passages
 from clicktide.llm.arrays import expand_ranges, numbered, odd_multipliers, offsets_of, owners, scramble, sliced_batches
 from clicktide.llm.compact_windows import compact_windows, deep_overlaps, overlapping_sets
 from clicktide.llm.documents import doc_key, id_in, other_columns, stored, text_of, unpacked, with_fields
-from clicktide.llm.grouping import PORTIONS_PER_TASK, shared_records
+from clicktide.llm.grouping import PORTIONS_PER_TASK, RecordMaker, portioned_tasks, shared_records
 from clicktide.llm.spans import cut_spans, merge_intervals
 from clicktide.llm.words import Words, ngram_hashes
 from clicktide.operators.skew import join_salted
-from clicktide.runtime import task_count
 
 # A window's shortest passages begin from ``start`` up to before ``stop``, and the last one reaches to ``end``.
 _WINDOW = np.dtype([("key", "<i8"), ("doc_key", "V12"), ("start", "<i4"), ("stop", "<i4"), ("end", "<i4")])
@@ -67,6 +67,11 @@ class PassageRule:
         """The shingles in the shortest passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def windows_per_word(self) -> float:
+        """The compact windows to expect for each word of a long text, under all hash functions together."""
+        return 2 * self.hashes / (self.min_shingles + 1)
+
 
 def _records(
     batch: pa.RecordBatch, words: Words, keys: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, rule: PassageRule
@@ -109,6 +114,13 @@ def _content_windows(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> It
         yield records[row + records["end"] > removed_up_to]
 
 
+def _shared_windows(texts: DataFrame, make_windows: RecordMaker, windows_per_word: float) -> DataFrame:
+    """Store the windows whose key occurs elsewhere too. A word and the space after it take two bytes at least."""
+    most_words = texts.agg(total(F.octet_length("text"))).first()[0] / 2
+    shared = shared_records(texts, make_windows, _WINDOW, _WINDOW_SCHEMA, most_words * windows_per_word)
+    return stored(shared, "windows")
+
+
 def _with_earliest(windows: DataFrame) -> DataFrame:
     """Add to stored windows the earliest one that has the same key as ``source_key``, ``source_start``, and so on."""
     earliest = F.min(F.struct("doc_key", "start", "stop", "end")).alias("source")
@@ -168,15 +180,15 @@ def _all_shared(windows: pa.Table, hashes: int) -> pa.Table:
     return pa.table([doc_keys, starts.astype(np.int32), ends.astype(np.int32)], _STRETCH)
 
 
-def _by_document(windows: DataFrame, join: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Apply ``join`` to all the windows of some documents at a time."""
-    tasks = task_count(windows.sparkSession)
+def _by_document(windows: DataFrame, count: int, join: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply ``join`` to all the paired windows of some documents at a time. There are ``count`` of them at most."""
+    tasks = portioned_tasks(windows.sparkSession, count * 2 * _WINDOW.itemsize)
     portioned = windows.withColumn("portion", F.pmod(F.xxhash64("doc_key"), F.lit(tasks * PORTIONS_PER_TASK)))
     return stored(portioned.repartition(tasks, "portion").groupBy("portion").applyInArrow(join, schema), "stretches")
 
 
-def _interval_joins(paired: DataFrame, rule: PassageRule) -> tuple[DataFrame, DataFrame]:
-    """From the paired windows: the candidates for verification, and the stretches whose min-hashes are all shared."""
+def _interval_joins(shared: DataFrame, rule: PassageRule) -> tuple[DataFrame, DataFrame]:
+    """From the shared windows: the candidates for verification, and the stretches whose min-hashes are all shared."""
 
     def join_windows(windows: pa.Table) -> pa.Table:
         found = _matched(windows, rule.min_matches), _joint_windows(windows, rule.min_matches)
@@ -185,12 +197,12 @@ def _interval_joins(paired: DataFrame, rule: PassageRule) -> tuple[DataFrame, Da
     def merge_matches(matches: pa.Table) -> pa.Table:
         return _matched(matches, 1).select(_STRETCH + _SOURCE)
 
-    joined = _by_document(paired, join_windows, _PAIRED_SCHEMA)
+    joined = _by_document(_with_earliest(shared), shared.count(), join_windows, _PAIRED_SCHEMA)
     is_matched, is_joint = F.col("source_key").isNotNull(), F.col("key").isNotNull()
     joint = _with_earliest(joined.where(is_joint).select(*_WINDOW.names))
     matches = joined.where(is_matched).unionByName(joint.where(F.col("doc_key") != F.col("source_key")))
     schema = f"{_PASSAGE_SCHEMA}, source_start int, source_end int"
-    candidates = _by_document(matches.drop("key"), merge_matches, schema)
+    candidates = _by_document(matches.drop("key"), joined.count(), merge_matches, schema)
     return candidates, joined.where(~is_matched & ~is_joint).select(_STRETCH)
 
 
@@ -214,13 +226,9 @@ def _verify(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa
 def duplicate_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """The verified passages, which may overlap: ``doc_key``, ``start`` and ``end`` in bytes, and ``source_key``."""
     texts = docs.select(doc_key(), text_of().cast("binary").alias("text"))
-
-    def paired_windows(rows: DataFrame, make_windows) -> DataFrame:
-        shared = shared_records(rows, partial(make_windows, rule=rule), _WINDOW, _WINDOW_SCHEMA)
-        return _with_earliest(stored(shared, "windows"))
-
-    paired = paired_windows(texts.withColumn("start", F.lit(0)), _min_hash_windows)
-    candidates, all_shared = _interval_joins(paired, rule)
+    whole_texts = texts.withColumn("start", F.lit(0))
+    shared = _shared_windows(whole_texts, partial(_min_hash_windows, rule=rule), rule.windows_per_word)
+    candidates, all_shared = _interval_joins(shared, rule)
 
     compared = candidates.select(_STRETCH).union(candidates.select(_SOURCE))
     wanted = stored(compared.union(all_shared).distinct(), "wanted")
@@ -241,7 +249,7 @@ def duplicate_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Da
         .select(F.xxhash64(*_STRETCH).alias("stretch"), "doc_key", "start", "text", "removed")
     )
     # Little remains. Read from a table, it fills a few tasks instead of leaving many nearly empty packs.
-    exact = paired_windows(stored(remainder, "remainder"), _content_windows)
+    exact = _with_earliest(_shared_windows(stored(remainder, "remainder"), partial(_content_windows, rule=rule), 1))
     later = exact.where(F.col("doc_key") != F.col("source_key")).select(verified.columns)
     return verified.union(stored(later, "exact-passages"))
 

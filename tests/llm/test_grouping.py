@@ -1,15 +1,18 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from clicktide.llm import grouping
 from clicktide.llm.grouping import gather_in_parts, shared_records
 from tests.support import assert_rows
 
 LAYOUT = np.dtype([("key", "<i8"), ("owner", "<i8")])
 
 
-def test_shared_records_are_found_within_and_across_tasks(spark):
+@pytest.mark.parametrize("portion_bytes, tasks", [(grouping.PORTION_BYTES, 8), (6_000, 20)])
+def test_shared_records_are_found_within_and_across_tasks(spark, monkeypatch, portion_bytes, tasks):
     def make_records(batches):
         for batch in batches:
             yield np.rec.fromarrays([batch["key"], batch["owner"]], LAYOUT).view(LAYOUT, np.ndarray)
@@ -18,7 +21,9 @@ def test_shared_records_are_found_within_and_across_tasks(spark):
     rows = spark.range(0, 30_000, 1, 5).select(F.col("id").alias("owner"), key.alias("key"))
     everything = [(row.key, row.owner) for row in rows.collect()]
     holders = Counter(key for key, _ in everything)
-    found = shared_records(rows.union(rows), make_records, LAYOUT, "key long, owner long")
+    monkeypatch.setattr(grouping, "PORTION_BYTES", portion_bytes)
+    found = shared_records(rows.union(rows), make_records, LAYOUT, "key long, owner long", expected_records=60_000)
+    assert found.rdd.getNumPartitions() == tasks
     assert_rows(found.distinct(), [record for record in everything if holders[record[0]] > 1])
 
 
