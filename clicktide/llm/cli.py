@@ -9,7 +9,8 @@ from clicktide.cli.declaring import Option, command, required, switch
 from clicktide.cli.shared import OUTPUT, emit
 from clicktide.llm import decontamination, mixing, quality, simhash, token_output
 from clicktide.llm.html_extraction import with_main_text
-from clicktide.llm.line_dedup import LineRule, drop_duplicate_lines
+from clicktide.llm.line_dedup import drop_duplicate_lines
+from clicktide.llm.line_similarity import LineRule
 from clicktide.llm.secret_scan import scan_secrets
 from clicktide.llm.sharding import write_shards
 from clicktide.llm.substring_dedup import PassageRule, drop_duplicate_passages

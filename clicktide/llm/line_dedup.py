@@ -4,217 +4,19 @@ Lines are compared as sets of character shingles. MinHash bands put similar line
 Jaccard similarity links the lines of a bucket, and union-find turns the links into components.
 """
 
-import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions.columns import evaluated_once, total
-from clicktide.llm.arrays import (
-    expand_ranges,
-    numbered,
-    odd_multipliers,
-    offsets_of,
-    owners,
-    scramble,
-    sliced_batches,
-    slices_within,
-)
-from clicktide.llm.components import LINK_SCHEMA, Links, connected_components, spanning_links, with_root
+from clicktide.llm.components import with_root
 from clicktide.llm.documents import doc_key, id_in, other_columns, stored, unpacked
-from clicktide.llm.grouping import gather_in_parts, shared_records
-from clicktide.llm.words import WHITE_SPACE, code_points, ngram_hashes
+from clicktide.llm.grouping import shared_records
+from clicktide.llm.line_buckets import PART_LINES, bucket_components
+from clicktide.llm.line_similarity import BAND, BAND_SCHEMA, LineRule, band_records
+from clicktide.llm.words import WHITE_SPACE
 from clicktide.operators.skew import join_salted
-from clicktide.runtime import task_count
-
-PART_LINES = 256
-# In a part, a longer line takes the room of several, but always leaves some to be compared with.
-LINE_BYTES = 4 << 10
-MIN_PART_LINES = 4
-
-_BAND = np.dtype([("key", "<i8"), ("line_id", "<i8")])
-_BAND_SCHEMA = "key long, line_id long"
-# The shingles of a slice are passed over many times, so they should stay in the processor's cache.
-_SIGNATURE_BYTES = 192 << 10
-_VERIFIED_BYTES = 32 << 10
-
-
-@dataclass(frozen=True)
-class LineRule:
-    """Lines are linked if their sets of ``shingle_chars`` characters have a Jaccard similarity of ``threshold``.
-
-    A signature has as many bands of ``band_hashes`` min-hashes as it takes to compare a share ``recall`` of the
-    pairs at the threshold. More similar pairs are missed far less often: by default 5 in a million at 0.9.
-    """
-
-    shingle_chars: int = 5
-    threshold: float = 0.8
-    recall: float = 0.99
-    band_hashes: int = 6
-    seed: int = 0
-
-    def __post_init__(self):
-        if not (0 < self.threshold < 1 and 0 < self.recall < 1 and min(self.shingle_chars, self.band_hashes) >= 1):
-            raise ValueError("threshold and recall must lie between 0 and 1, and shingles and bands cannot be empty")
-
-    @property
-    def bands(self) -> int:
-        """The number of bands."""
-        return math.ceil(math.log1p(-self.recall) / math.log1p(-(self.threshold**self.band_hashes)))
-
-
-def _characters(lines: Sequence[str], rule: LineRule) -> tuple[np.ndarray, np.ndarray]:
-    """Line feeds, which no line has, fill up a short line to one shingle."""
-    return code_points([line.ljust(rule.shingle_chars, "\n") for line in lines])
-
-
-def _band_records(batches: Iterator[pa.RecordBatch], rule: LineRule) -> Iterator[np.ndarray]:
-    hash_count = rule.bands * rule.band_hashes
-    multipliers = odd_multipliers(hash_count, rule.seed, np.uint32)
-    weights = odd_multipliers(hash_count, rule.seed + 1, np.uint64)[:, None]
-    for batch in sliced_batches(batches, "line", _SIGNATURE_BYTES):
-        lines = batch["line"].to_numpy(zero_copy_only=False)
-        shingles, counts = ngram_hashes(*_characters(lines, rule), rule.shingle_chars)
-        starts, permuted = offsets_of(counts)[:-1], np.empty_like(shingles)
-        signatures = np.empty((hash_count, len(lines)), np.uint32)
-        for multiplier, least in zip(multipliers, signatures):
-            np.minimum.reduceat(np.multiply(shingles, multiplier, out=permuted), starts, out=least)
-        records = np.empty((rule.bands, len(lines)), _BAND)
-        bands = (signatures * weights).reshape(rule.bands, rule.band_hashes, -1).sum(axis=1)
-        records["key"], records["line_id"] = scramble(bands).view(np.int64), batch["line_id"].to_numpy()
-        yield records.ravel()
-
-
-def _shingle_numbers(lines: Sequence[str], group_no: np.ndarray, rule: LineRule) -> tuple[np.ndarray, np.ndarray]:
-    """Number the distinct shingles of one group of lines after those of the group before. Nothing is hashed."""
-    points, lengths = _characters(lines, rule)
-    alphabet = np.cumsum(np.bincount(points) > 0)
-    letters, radix = alphabet[points], int(alphabet[-1]) + 1
-    codes, limit = np.repeat(group_no, lengths), len(lines)
-    for step in range(rule.shingle_chars):
-        if (limit * radix) >> 63:
-            codes, limit = numbered(codes), len(codes)
-        codes *= radix
-        codes[: len(codes) - step] += letters[step:]
-        limit *= radix
-    counts = lengths - rule.shingle_chars + 1
-    return numbered(np.delete(codes, expand_ranges(offsets_of(lengths)[:-1] + counts, lengths - counts))), counts
-
-
-def _similar(groups: pa.RecordBatch, rule: LineRule) -> Iterator[Links]:
-    """In each group, link each of its first ``probes`` lines with the similar later ones that it is not joined to yet.
-
-    A line's set is a bit for each shingle of its group. All groups take their probes in step.
-    """
-    nodes, lines = (np.array(field) for field in groups["lines"].flatten().flatten())
-    sizes, probes = groups["lines"].value_lengths().to_numpy(), groups["probes"].to_numpy()
-    bounds, group_no = offsets_of(sizes), owners(sizes)
-    numbers, counts = _shingle_numbers(lines, group_no, rule)
-    first_numbers = numbers[offsets_of(counts)[bounds[:-1]]]
-    widths = (np.diff(first_numbers, append=numbers.max() + 1)[group_no] + 63) // 64
-    starts = offsets_of(widths)
-    present = np.zeros(starts[-1] * 64, bool)
-    present[numbers + np.repeat(starts[:-1] * 64 - first_numbers[group_no], counts)] = True
-    sets = np.packbits(present).view(np.uint64)
-
-    def in_common(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        both = sets[expand_ranges(starts[left], widths[left])] & sets[expand_ranges(starts[right], widths[right])]
-        return np.add.reduceat(np.bitwise_count(both), offsets_of(widths[left])[:-1], dtype=np.int64)
-
-    set_sizes = in_common(np.arange(len(lines)), np.arange(len(lines)))
-    for turn in range(probes.max()):
-        probe, later = (bounds[:-1] + turn)[probes > turn], (sizes - turn)[probes > turn]
-        probe, other = np.repeat(probe, later), expand_ranges(probe, later)
-        apart = nodes[probe] != nodes[other]
-        probe, other = probe[apart], other[apart]
-        shared = in_common(probe, other)
-        similar = shared / (set_sizes[probe] + set_sizes[other] - shared) >= rule.threshold
-        yield nodes[other[similar]], nodes[probe[similar]]
-        nodes[other[similar]] = nodes[probe[similar]]
-
-
-def _verified_links(groups: DataFrame, rule: LineRule) -> DataFrame:
-    """Apply :func:`_similar` to rows of ``probes`` and ``lines``, a list of nodes with their text."""
-
-    def links_in(batch: pa.RecordBatch) -> Iterator[Links]:
-        line_bytes = pc.binary_length(batch["lines"].flatten().field("line")).to_numpy()
-        group_bytes = np.add.reduceat(line_bytes, offsets_of(batch["lines"].value_lengths().to_numpy())[:-1])
-        for rows in slices_within(group_bytes, _VERIFIED_BYTES):
-            yield from _similar(batch[rows], rule)
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return spanning_links(links for batch in batches for links in links_in(batch))
-
-    return groups.mapInArrow(verify, LINK_SCHEMA)
-
-
-def _room(line: Column, part_lines: int) -> Column:
-    """As how many lines of a part this one counts."""
-    return F.least(F.ceil(F.octet_length(line) / LINE_BYTES), F.lit(math.ceil(part_lines / MIN_PART_LINES)))
-
-
-def _bucket_parts(buckets: DataFrame, texts: DataFrame, part_lines: int) -> DataFrame:
-    """Split the buckets into parts that have neither many lines nor much text."""
-    rooms = texts.select("line_id", _room(F.col("line"), part_lines).alias("room"))
-    weighed = buckets.join(stored(rooms.where(F.col("room") > 1), "long-lines"), "line_id", "left")
-    parts = gather_in_parts(weighed, ["key"], "line_id", part_lines, F.coalesce("room", F.lit(1)))
-    return stored(parts, "bucket-parts")
-
-
-def _links_within_parts(parts: DataFrame, texts: DataFrame, rule: LineRule) -> DataFrame:
-    """Similar lines meet in many bands, so parts with the same members are verified once."""
-    distinct = parts.select("members").where(F.size("members") > 1).distinct()
-    groups = (
-        distinct.withColumn("group", F.xxhash64("members"))
-        .select("group", F.explode("members").alias("line_id"))
-        .join(texts, "line_id")
-        .repartition(task_count(parts.sparkSession), "group")
-        .groupBy("group")
-        .agg(F.collect_list(F.struct("line_id", "line")).alias("lines"))
-    )
-    return _verified_links(groups.select("lines", F.size("lines").alias("probes")), rule)
-
-
-def _joined_across_parts(
-    parts: DataFrame, texts: DataFrame, components: DataFrame, rule: LineRule, part_lines: int
-) -> DataFrame:
-    """Add to ``components`` the links that splitting the crowded buckets has hidden.
-
-    Such a bucket is mostly one component by now, within which more links change nothing. Only its other lines,
-    the *strays*, are compared with all its parts.
-    """
-    split = parts.where(F.col("parts") > 1).select("key", "parts", "part", F.explode("members").alias("line_id"))
-    if split.isEmpty():
-        return components
-    members = stored(with_root(split, "line_id", components), "crowded")
-    buckets = (
-        members.groupBy("key", "parts", "root")
-        .count()
-        .groupBy("key", "parts")
-        .agg(F.max_by("root", F.struct("count", "root")).alias("largest"), F.count("*").alias("roots"))
-    )
-    divided = stored(buckets.where(F.col("roots") > 1).drop("roots"), "divided")
-    if divided.isEmpty():
-        return components
-    members = members.drop("parts").join(divided, "key").join(texts, "line_id")
-    members = stored(members.withColumn("line", F.struct("root", "line")).drop("root", "line_id"), "members")
-    strays = members.where(F.col("line.root") != F.col("largest")).withColumnRenamed("parts", "targets").drop("part")
-    probes = (
-        gather_in_parts(strays, ["key", "targets"], "line", part_lines, _room(F.col("line.line"), part_lines))
-        .select("key", "members", F.explode(F.sequence(F.lit(0), F.col("targets") - 1)).alias("part"))
-        .repartition(task_count(parts.sparkSession), "key", "part")
-    )
-    targets = members.groupBy("key", "part").agg(F.collect_list("line").alias("others"))
-    groups = probes.join(targets.hint("merge"), ["key", "part"]).select(
-        F.concat("members", "others").alias("lines"), F.size("members").alias("probes")
-    )
-    return connected_components(components.union(_verified_links(groups, rule)))
 
 
 def _split_lines() -> Column:
@@ -236,16 +38,14 @@ def duplicate_lines(docs: DataFrame, rule: LineRule = LineRule(), part_lines: in
     )
     contents = lines.select("line_id", "line")
     line_count = docs.agg(total(F.array_size(_split_lines()))).first()[0]
-    banded = shared_records(contents, partial(_band_records, rule=rule), _BAND, _BAND_SCHEMA, line_count * rule.bands)
+    banded = shared_records(contents, partial(band_records, rule=rule), BAND, BAND_SCHEMA, line_count * rule.bands)
     buckets = stored(banded.distinct(), "buckets")
     candidates = stored(buckets.select("line_id", F.lit(True).alias("is_candidate")).distinct(), "candidates")
     # One more pass notes every line's place and the candidates' texts. Spark splits the join of a very frequent line.
     marked = lines.join(candidates.hint("shuffle_hash"), "line_id", "left")
     noted = stored(marked.withColumn("line", F.when(F.col("is_candidate"), F.col("line"))), "lines")
     texts = stored(noted.where("is_candidate").select("line_id", "line").distinct(), "candidate-lines")
-    parts = _bucket_parts(buckets, texts, part_lines)
-    components = connected_components(_links_within_parts(parts, texts, rule))
-    components = _joined_across_parts(parts, texts, components, rule, part_lines)
+    components = bucket_components(buckets, texts, rule, part_lines)
 
     places = stored(with_root(noted.drop("line", "is_candidate"), "line_id", components).drop("line_id"), "places")
     place = F.struct("doc_key", "line_no")

@@ -3,8 +3,10 @@ from itertools import combinations
 
 import pytest
 
-from clicktide.llm import line_dedup
-from clicktide.llm.line_dedup import LineRule, drop_duplicate_lines
+from clicktide.llm import line_buckets, prefix_filter
+from clicktide.llm.line_dedup import drop_duplicate_lines
+from clicktide.llm.line_similarity import LineRule
+from clicktide.runtime import small_table
 from tests.llm.corpus import (
     id_order,
     least_connected,
@@ -18,16 +20,38 @@ from tests.llm.corpus import (
 from tests.support import in_order
 
 
+@pytest.fixture
+def verified(monkeypatch):
+    """The ``bytes`` and the most ``comparisons`` of each group of lines that gets verified."""
+    sizes, verified_links = [], line_buckets.verified_links
+
+    def measured(groups, rule):
+        measures = "octet_length(array_join(lines.line, '')) AS bytes", "probes * size(lines) AS comparisons"
+        sizes.extend(groups.selectExpr(*measures).collect())
+        return verified_links(groups, rule)
+
+    monkeypatch.setattr(line_buckets, "verified_links", measured)
+    return sizes
+
+
+def shingles(line):
+    return {line[start : start + 5] for start in range(max(1, len(line) - 4))}
+
+
+def is_similar(ours, theirs):
+    return 5 * len(ours & theirs) >= 4 * len(ours | theirs)
+
+
 def by_brute_force(rows):
     """Each row's id and cleaned text, from comparing every line with every other."""
     documents = sorted({row[:2] for row in rows if row[1] is not None}, key=lambda row: id_order(row[0]))
     sets = {
-        (number, line_no): {line[start : start + 5] for start in range(max(1, len(line) - 4))}
+        (number, line_no): shingles(line)
         for number, (_, text) in enumerate(documents)
         for line_no, line in enumerate(text.split("\n"))
         if split_words(line)
     }
-    similar = [(a, b) for a, b in combinations(sets, 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    similar = [(a, b) for a, b in combinations(sets, 2) if is_similar(sets[a], sets[b])]
     removed = {place for place, first in least_connected(sets, similar).items() if place != first}
     cleaned = {
         (doc_id, text): "\n".join(line for no, line in enumerate(text.split("\n")) if (number, no) not in removed)
@@ -73,18 +97,30 @@ def test_splitting_crowded_buckets_loses_no_link(spark, part_lines):
     assert 20 < sum(len(text.splitlines()) for _, text in expected) < 280
 
 
-def test_near_copies_of_a_long_line_are_verified_a_few_at_a_time(spark, monkeypatch):
-    group_bytes, verified_links = [], line_dedup._verified_links
+@pytest.mark.parametrize("ranked", [100, prefix_filter.RANKED_SHINGLES])
+def test_a_bucket_of_templated_lines_is_connected_exactly_from_few_comparisons(spark, monkeypatch, verified, ranked):
+    monkeypatch.setattr(prefix_filter, "RANKED_SHINGLES", ranked)
+    generator = random.Random(1)
+    numbers = [(generator.randrange(10**8, 10**9), generator.randrange(10**5, 10**6)) for _ in range(900)]
+    lines = [f"Posted by user {user} on the forum at {time}, all rights reserved..." for user, time in numbers]
+    # These have 56 of their originals' 70 shingles, one digit changed, and less to tell them apart.
+    lines += [line[:60] for line in lines[:40]] + [f"{line[:19]}x{line[20:]}" for line in lines[30:70]]
+    lines += [f"{line[:15]}{line[22:41]}{line[46:]}" for line in lines[:40]]
+    sets = [shingles(line) for line in lines]
+    similar = [(a, b) for a, b in combinations(range(len(lines)), 2) if is_similar(sets[a], sets[b])]
+    expected = [link for link in least_connected(range(len(lines)), similar).items() if link[0] != link[1]]
+
+    texts = small_table(spark, list(enumerate(lines)), "line_id long, line string")
+    found = line_buckets.bucket_components(texts.selectExpr("7L AS key", "line_id"), texts, LineRule(), part_lines=16)
+    assert in_order(found.collect()) == expected and len(expected) >= 80
+    assert sum(group.comparisons for group in verified) < len(lines) ** 2 / 20
 
-    def measured(groups, rule):
-        group_bytes.extend(size for (size,) in groups.selectExpr("octet_length(array_join(lines.line, ''))").collect())
-        return verified_links(groups, rule)
 
-    monkeypatch.setattr(line_dedup, "_verified_links", measured)
+def test_near_copies_of_a_long_line_are_verified_a_few_at_a_time(spark, verified):
     long_line = prose(8_000, "long")
     cleaned = drop_duplicate_lines(make_docs(spark, [(number, f"{number} {long_line}") for number in range(100)]))
     assert [row["doc_id"] for row in records(cleaned) if row["text"]] == [0]
-    assert max(group_bytes) < 2 * line_dedup.PART_LINES * line_dedup.LINE_BYTES
+    assert max(group.bytes for group in verified) < 2 * line_buckets.PART_LINES * line_buckets.LINE_BYTES
 
 
 def test_the_default_bands_find_nearly_all_pairs_at_the_threshold(spark):
