@@ -89,12 +89,24 @@ def catch_up(messages: DataFrame, archive: str, grain: str = "day") -> DataFrame
     """Add the events of the messages that an archive lacks, and return them. A second run adds nothing.
 
     This fills the holes that an audit finds, as far as the topic still has those messages, and brings a compacted
-    or repaired archive up to date.
+    or repaired archive up to date. A message that comes several times, as it may from a mirror, is added once.
     """
     spark = messages.sparkSession
     if has_commit_log(spark, archive):
         raise ValueError(f"a stream writes {archive}, so readers would not see added files; compact it first")
     archived = read_archive(spark, archive, DECODED_EVENT_SCHEMA)
-    missing = storage.materialize(not_archived(decode(messages), archived), "missing")
+    lacking = not_archived(messages, archived).dropDuplicates(POSITION)
+    missing = storage.materialize(decode(lacking), "missing")
     append_events(missing, archive, grain)
     return missing
+
+
+def describe_catch_up(archived: DataFrame, added: DataFrame) -> DataFrame:
+    """For each partition of a caught-up archive: its rows, the ``added`` ones, and the offsets still missing in it."""
+    span = F.max("msg_offset") - F.min("msg_offset") + 1
+    held = archived.groupBy("msg_partition").agg(
+        F.count("*").alias("archived_rows"), (span - F.count_distinct("msg_offset")).alias("lost_offsets")
+    )
+    restored = added.groupBy("msg_partition").agg(F.count("*").alias("restored_rows"))
+    report = held.join(restored, "msg_partition", "left").fillna({"restored_rows": 0})
+    return report.select("msg_partition", "archived_rows", "restored_rows", "lost_offsets")

@@ -46,6 +46,22 @@ FROM (
 )
 """
 
+ARCHIVE_GAP_FILL = """
+WITH known AS (
+    SELECT msg_partition, msg_offset, bool_and(mirrored) AS restored
+    FROM (
+        SELECT msg_partition, msg_offset, false AS mirrored FROM event_archive
+        UNION ALL
+        SELECT msg_partition, msg_offset, true FROM topic_history
+    )
+    GROUP BY ALL
+)
+SELECT msg_partition, count(*) AS archived_rows, count(*) FILTER (restored) AS restored_rows,
+       max(msg_offset) - min(msg_offset) + 1 - count(*) AS lost_offsets
+FROM known
+GROUP BY msg_partition
+"""
+
 SINK_PARQUET = f"WITH {STORED_SESSIONS} SELECT * FROM stored_sessions"
 
 SINK_JDBC_APPEND = SINK_PARQUET

@@ -27,6 +27,7 @@ SCHEMAS = {
     "activity_store": ACTIVITY_SCHEMA,
     "session_store": SESSION_SCHEMA,
     "legacy_sessions": SESSION_SCHEMA,
+    "topic_history": MESSAGE_SCHEMA,
 }
 
 

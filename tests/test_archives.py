@@ -4,7 +4,14 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from clicktide.jobs.archive_upkeep import catch_up, compact, count_files, deduplicate, describe_folders
+from clicktide.jobs.archive_upkeep import (
+    catch_up,
+    compact,
+    count_files,
+    deduplicate,
+    describe_catch_up,
+    describe_folders,
+)
 from clicktide.operators.messages import decode
 from clicktide.sinks.archive import FOLDER_COLUMNS, append_events
 from clicktide.sources.archive import DAILY_EVENT_SCHEMA, read_archive, read_folder, recover_archive
@@ -112,6 +119,15 @@ def test_catching_up_fills_holes_once_and_changes_no_stored_file(spark, tmp_path
     assert stored.items() <= files_under(tmp_path).items()
 
 
+def test_a_mirrors_copies_are_restored_once_and_what_it_lacks_is_lost(spark, tmp_path):
+    messages = make_messages(spark, [payload(0)] * 6)
+    append_events(decode(messages).where("msg_offset IN (0, 5)"), str(tmp_path))
+    mirror = messages.where("msg_offset != 3").union(messages.where("msg_offset < 3"))
+    added = catch_up(mirror, str(tmp_path))
+    assert_rows(added.select("msg_offset"), [(1,), (2,), (4,)])
+    assert_rows(describe_catch_up(read_archive(spark, str(tmp_path)), added), [(0, 5, 3, 1)])
+
+
 def test_a_streams_archive_is_not_caught_up_behind_its_commit_log(spark, crashed_archive):
     with pytest.raises(ValueError, match="a stream writes"):
         catch_up(make_messages(spark, [None], first_offset=2), str(crashed_archive))
