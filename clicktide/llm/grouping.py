@@ -111,19 +111,23 @@ def shared_records(
     )
 
 
-def gather_in_parts(
+def deal_into_parts(
     rows: DataFrame, key: Sequence[str], member: str, part_size: int, weight: Column | None = None
 ) -> DataFrame:
-    """The sorted ``members`` of each key, dealt by hash into ``parts`` lists of about ``part_size`` at most.
+    """Deal each key's rows, by a hash of ``member``, into ``parts`` of about ``part_size`` at most.
 
-    ``part`` numbers a key's lists from 0. A row counts as ``weight`` members, if given. ``rows`` is read twice.
+    ``part`` numbers a key's parts from 0. A row counts as ``weight`` rows, if given. ``rows`` is read twice.
     """
     size = F.count("*") if weight is None else F.sum(weight)
     parts = F.ceil(size / part_size).alias("parts")
     oversized = stored(rows.groupBy(*key).agg(parts).where(F.col("parts") > 1), "oversized")
-    return (
-        rows.join(oversized, list(key), "left")
-        .fillna({"parts": 1})
-        .groupBy(*key, "parts", F.pmod(F.xxhash64(*key, member), "parts").alias("part"))
-        .agg(F.sort_array(F.collect_list(member)).alias("members"))
-    )
+    counted = rows.join(oversized, list(key), "left").fillna({"parts": 1})
+    return counted.withColumn("part", F.pmod(F.xxhash64(*key, member), "parts"))
+
+
+def gather_in_parts(
+    rows: DataFrame, key: Sequence[str], member: str, part_size: int, weight: Column | None = None
+) -> DataFrame:
+    """One row for each part of :func:`deal_into_parts`, with its sorted ``members``."""
+    dealt = deal_into_parts(rows, key, member, part_size, weight)
+    return dealt.groupBy(*key, "parts", "part").agg(F.sort_array(F.collect_list(member)).alias("members"))

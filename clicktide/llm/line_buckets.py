@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clicktide.llm.components import connected_components, with_root
 from clicktide.llm.documents import stored
-from clicktide.llm.grouping import gather_in_parts
+from clicktide.llm.grouping import deal_into_parts, gather_in_parts
 from clicktide.llm.line_similarity import LineRule, verified_links
 from clicktide.llm.prefix_filter import leading_shingles
 from clicktide.operators.skew import join_salted
@@ -108,16 +108,16 @@ def _links_of_probes(groups: DataFrame, texts: DataFrame, rule: LineRule, part_l
     """Compare each part of a group's probes with each part of all its lines."""
     line, room = F.struct("root", "line").alias("line"), _room(F.col("line.line"), part_lines)
     members = stored(groups.join(texts, "line_id").select("key", "is_probe", line), "members")
-    targets = stored(gather_in_parts(members, ["key"], "line", part_lines, room), "targets")
+    dealt = deal_into_parts(members, ["key"], "line", part_lines, room)
+    probing = dealt.where("is_probe").select("key", "line", F.col("parts").alias("targets"))
     probes = (
-        gather_in_parts(members.where("is_probe"), ["key"], "line", part_lines, room)
-        .select("key", F.col("members").alias("probing"))
-        .join(targets.select("key", "parts").distinct(), "key")
-        .select("key", "probing", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+        gather_in_parts(probing, ["key", "targets"], "line", part_lines, room)
+        .select("key", "members", F.explode(F.sequence(F.lit(0), F.col("targets") - 1)).alias("part"))
         .repartition(task_count(groups.sparkSession), "key", "part")
     )
+    targets = dealt.groupBy("key", "part").agg(F.collect_list("line").alias("others"))
     met = probes.join(targets.hint("merge"), ["key", "part"])
-    compared = met.select(F.concat("probing", "members").alias("lines"), F.size("probing").alias("probes"))
+    compared = met.select(F.concat("members", "others").alias("lines"), F.size("members").alias("probes"))
     return verified_links(compared, rule)
 
 
