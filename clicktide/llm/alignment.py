@@ -3,9 +3,41 @@
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 
+@dataclass(frozen=True)
+class PassageRule:
+    """When a passage counts as a duplicate, and how hard to look for one.
+
+    It has ``min_words`` words or more, and the sets of its own and its source's shingles have a Jaccard similarity
+    of ``threshold`` or more. Two passages are compared if ``min_matches`` of their ``hashes`` min-hashes agree,
+    which by default happens to 99.8% of the pairs at the threshold.
+    """
+
+    min_words: int = 50
+    shingle_words: int = 5
+    threshold: float = 0.8
+    hashes: int = 6
+    min_matches: int = 2
+    seed: int = 0
+
+    def __post_init__(self):
+        if not (1 <= self.shingle_words < self.min_words and 1 <= self.min_matches <= self.hashes):
+            raise ValueError("a shingle must be shorter than a passage, and min_matches at most the number of hashes")
+
+    @property
+    def min_shingles(self) -> int:
+        """The shingles in the shortest passage."""
+        return self.min_words - self.shingle_words + 1
+
+    @property
+    def windows_per_word(self) -> float:
+        """The compact windows to expect for each word of a long text, under all hash functions together."""
+        return 2 * self.hashes / (self.min_shingles + 1)
+
+
 class Run(NamedTuple):
     """Consecutive shingles that two texts have in common."""
 

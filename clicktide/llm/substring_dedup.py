@@ -9,10 +9,11 @@
 5. The two stretches' texts are aligned, and passages are verified by their exact Jaccard similarity.
 6. The earliest holder of a min-hash may have only part of a passage. So the passages that are left although all
    their min-hashes occur elsewhere are compared by their whole content, which misses no exact repeat.
+7. Two passages with one source may be closer to each other than to it. So the stretches of all documents that share
+   a source are searched among each other, exactly, by :mod:`clicktide.llm.passage_variants`.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -22,11 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions.columns import total
-from clicktide.llm.alignment import shingles_of, similar_passages
+from clicktide.llm.alignment import PassageRule, shingles_of, similar_passages
 from clicktide.llm.arrays import expand_ranges, numbered, odd_multipliers, offsets_of, owners, scramble, sliced_batches
 from clicktide.llm.compact_windows import compact_windows, deep_overlaps, overlapping_sets
 from clicktide.llm.documents import doc_key, id_in, other_columns, stored, text_of, unpacked, with_fields
 from clicktide.llm.grouping import PORTIONS_PER_TASK, RecordMaker, portioned_tasks, shared_records
+from clicktide.llm.passage_variants import PASSAGE_SCHEMA, with_variant_passages
 from clicktide.llm.spans import cut_spans, merge_intervals
 from clicktide.llm.words import Words, ngram_hashes
 from clicktide.operators.skew import join_salted
@@ -36,43 +38,11 @@ _WINDOW = np.dtype([("key", "<i8"), ("doc_key", "V12"), ("start", "<i4"), ("stop
 _WINDOW_SCHEMA = "key long, doc_key binary, start int, stop int, end int"
 _STRETCH = ["doc_key", "start", "end"]
 _SOURCE = ["source_key", "source_start", "source_end"]
-_PASSAGE_SCHEMA = "doc_key binary, start int, end int, source_key binary"
 _PAIRED_SCHEMA = f"{_WINDOW_SCHEMA}, source_key binary, source_start int, source_stop int, source_end int"
 # A group's number above an offset's bits puts the intervals of all groups on one line, apart from each other.
 _OFFSET_BITS = 32
 
 
-@dataclass(frozen=True)
-class PassageRule:
-    """When a passage counts as a duplicate, and how hard to look for one.
-
-    It has ``min_words`` words or more, and the sets of its own and its source's shingles have a Jaccard similarity
-    of ``threshold`` or more. Two passages are compared if ``min_matches`` of their ``hashes`` min-hashes agree,
-    which by default happens to 99.8% of the pairs at the threshold.
-    """
-
-    min_words: int = 50
-    shingle_words: int = 5
-    threshold: float = 0.8
-    hashes: int = 6
-    min_matches: int = 2
-    seed: int = 0
-
-    def __post_init__(self):
-        if not (1 <= self.shingle_words < self.min_words and 1 <= self.min_matches <= self.hashes):
-            raise ValueError("a shingle must be shorter than a passage, and min_matches at most the number of hashes")
-
-    @property
-    def min_shingles(self) -> int:
-        """The shingles in the shortest passage."""
-        return self.min_words - self.shingle_words + 1
-
-    @property
-    def windows_per_word(self) -> float:
-        """The compact windows to expect for each word of a long text, under all hash functions together."""
-        return 2 * self.hashes / (self.min_shingles + 1)
-
-
 def _records(
     batch: pa.RecordBatch, words: Words, keys: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, rule: PassageRule
 ) -> np.ndarray:
@@ -144,6 +114,8 @@ def _matched(windows: pa.Table, depth: int) -> pa.Table:
         starts, stops = (_placed(windows, group, f"{side}{edge}") for edge in ("start", "stop"))
         return group[deep_overlaps(starts, stops, depth)[0]]
 
+    elsewhere = pc.not_equal(windows["start"], windows["source_start"])
+    windows = windows.filter(pc.or_(pc.not_equal(windows["doc_key"], windows["source_key"]), elsewhere))
     doc_no, source_no = (numbered(windows[name].combine_chunks()) for name in ("doc_key", "source_key"))
     stretch = stretch_no(stretch_no(numbered(doc_no * len(windows) + source_no), "source_"), "")
     matched = np.intersect1d(deep(stretch, ""), deep(stretch, "source_"))
@@ -151,7 +123,7 @@ def _matched(windows: pa.Table, depth: int) -> pa.Table:
     reach |= {f"source_{edge}": extreme for edge, extreme in reach.items()}
     return (
         windows.append_column("stretch", pa.array(stretch))
-        .filter(pc.and_(np.isin(stretch, matched), pc.not_equal(windows["doc_key"], windows["source_key"])))
+        .filter(np.isin(stretch, matched))
         .group_by(["stretch", "doc_key", "source_key"], use_threads=False)
         .aggregate(list(reach.items()))
         .rename_columns({f"{edge}_{extreme}": edge for edge, extreme in reach.items()})
@@ -180,6 +152,13 @@ def _all_shared(windows: pa.Table, hashes: int) -> pa.Table:
     return pa.table([doc_keys, starts.astype(np.int32), ends.astype(np.int32)], _STRETCH)
 
 
+def _merged(stretches: pa.Table) -> pa.Table:
+    doc_no = numbered(stretches["doc_key"].combine_chunks())
+    starts, ends = merge_intervals(*(_placed(stretches, doc_no, edge) for edge in ("start", "end")))
+    doc_keys = pc.unique(stretches["doc_key"]).take(starts >> _OFFSET_BITS)
+    return pa.table([doc_keys, starts.astype(np.int32), ends.astype(np.int32)], _STRETCH)
+
+
 def _by_document(windows: DataFrame, count: int, join: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Apply ``join`` to all the paired windows of some documents at a time. There are ``count`` of them at most."""
     tasks = portioned_tasks(windows.sparkSession, count * 2 * _WINDOW.itemsize)
@@ -188,7 +167,7 @@ def _by_document(windows: DataFrame, count: int, join: Callable[[pa.Table], pa.T
 
 
 def _interval_joins(shared: DataFrame, rule: PassageRule) -> tuple[DataFrame, DataFrame]:
-    """From the shared windows: the candidates for verification, and the stretches whose min-hashes are all shared."""
+    """The stretches that have a source, be it in their own document, and those whose min-hashes are all shared."""
 
     def join_windows(windows: pa.Table) -> pa.Table:
         found = _matched(windows, rule.min_matches), _joint_windows(windows, rule.min_matches)
@@ -200,12 +179,23 @@ def _interval_joins(shared: DataFrame, rule: PassageRule) -> tuple[DataFrame, Da
     joined = _by_document(_with_earliest(shared), shared.count(), join_windows, _PAIRED_SCHEMA)
     is_matched, is_joint = F.col("source_key").isNotNull(), F.col("key").isNotNull()
     joint = _with_earliest(joined.where(is_joint).select(*_WINDOW.names))
-    matches = joined.where(is_matched).unionByName(joint.where(F.col("doc_key") != F.col("source_key")))
-    schema = f"{_PASSAGE_SCHEMA}, source_start int, source_end int"
+    is_later = (F.col("doc_key") != F.col("source_key")) | (F.col("start") != F.col("source_start"))
+    matches = joined.where(is_matched).unionByName(joint.where(is_later))
+    schema = f"{PASSAGE_SCHEMA}, source_start int, source_end int"
     candidates = _by_document(matches.drop("key"), joined.count(), merge_matches, schema)
     return candidates, joined.where(~is_matched & ~is_joint).select(_STRETCH)
 
 
+def _variant_stretches(pairs: DataFrame) -> DataFrame:
+    """The merged stretches of the documents that have a source in common, and of those sources."""
+    linked = stored(pairs.select("doc_key", "source_key").distinct(), "links")
+    counts = linked.groupBy("source_key").count().withColumn("is_common", F.col("count") > 1)
+    related = join_salted(linked, counts, "source_key", "count").where("is_common")
+    documents = related.select(F.explode(F.array("doc_key", "source_key")).alias("doc_key")).distinct()
+    stretches = pairs.select(_STRETCH).union(pairs.select(_SOURCE)).distinct().join(documents, "doc_key")
+    return _by_document(stretches, pairs.count(), _merged, "doc_key binary, start int, end int")
+
+
 def _verify(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
     for batch in sliced_batches(batches, "text"):
         words, found = Words(batch["text"]), []
@@ -228,15 +218,16 @@ def duplicate_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Da
     texts = docs.select(doc_key(), text_of().cast("binary").alias("text"))
     whole_texts = texts.withColumn("start", F.lit(0))
     shared = _shared_windows(whole_texts, partial(_min_hash_windows, rule=rule), rule.windows_per_word)
-    candidates, all_shared = _interval_joins(shared, rule)
+    pairs, all_shared = _interval_joins(shared, rule)
+    candidates, variants = pairs.where(F.col("doc_key") != F.col("source_key")), _variant_stretches(pairs)
 
     compared = candidates.select(_STRETCH).union(candidates.select(_SOURCE))
-    wanted = stored(compared.union(all_shared).distinct(), "wanted")
+    wanted = stored(compared.union(all_shared).union(variants).distinct(), "wanted")
     excerpt = F.substring("text", F.col("start") + 1, F.col("end") - F.col("start")).alias("text")
     excerpts = stored(texts.dropDuplicates(["doc_key"]).join(wanted, "doc_key").select(*_STRETCH, excerpt), "excerpts")
 
     both_texts = candidates.join(excerpts.toDF(*_SOURCE, "source_text"), _SOURCE).join(excerpts, _STRETCH)
-    verified = stored(both_texts.mapInArrow(partial(_verify, rule=rule), _PASSAGE_SCHEMA), "passages")
+    verified = stored(both_texts.mapInArrow(partial(_verify, rule=rule), PASSAGE_SCHEMA), "passages")
 
     removed = verified.groupBy("doc_key").agg(F.collect_list(F.struct("start", "end")).alias("removed"))
     nearby = F.filter("removed", lambda span: (span["start"] < F.col("end")) & (span["end"] > F.col("start")))
@@ -251,7 +242,8 @@ def duplicate_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Da
     # Little remains. Read from a table, it fills a few tasks instead of leaving many nearly empty packs.
     exact = _with_earliest(_shared_windows(stored(remainder, "remainder"), partial(_content_windows, rule=rule), 1))
     later = exact.where(F.col("doc_key") != F.col("source_key")).select(verified.columns)
-    return verified.union(stored(later, "exact-passages"))
+    passages = verified.union(stored(later, "exact-passages"))
+    return with_variant_passages(passages, excerpts.join(variants, _STRETCH), rule)
 
 
 def drop_duplicate_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:

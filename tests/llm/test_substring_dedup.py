@@ -26,6 +26,29 @@ def around(passage, seed):
     return " ".join([*before, f"café{seed}", *passage, f"then{seed}", *after])
 
 
+def filled(template, slots):
+    return " ".join(slots.get(place, word) for place, word in enumerate(template))
+
+
+def removed_by_all_pairs(own, sources):
+    passages = (found for source in sources for found in similar_passages(own, source, 46, 0.8))
+    return {place for start, end in passages for place in range(start, end + 4)}
+
+
+def long_ranges(shingles):
+    return {(a, b): set(shingles[a:b]) for a, b in combinations(range(len(shingles) + 1), 2) if b - a >= 46}
+
+
+def in_any_similar_range(own, sources):
+    others = [other for source in sources if set(own) & set(source) for other in long_ranges(source).values()]
+    return {
+        place
+        for (start, end), passage in long_ranges(own).items()
+        if any(len(passage & other) / len(passage | other) >= 0.8 for other in others)
+        for place in range(start, end + 4)
+    }
+
+
 @settings(deadline=None)
 @given(st.lists(st.lists(st.integers(0, 9), max_size=25), min_size=1, max_size=3), st.integers(1, 8))
 def test_each_long_subsequence_is_in_one_window_whose_root_is_its_min_hash(sequences, width):
@@ -136,6 +159,46 @@ def test_no_exact_repeat_survives_when_earlier_documents_have_all_its_parts(spar
     assert sources == {doc_id: [doc_id - 10] for doc_id in range(30, 40)}
 
 
+@pytest.mark.parametrize("first_two_together", [False, True])
+def test_an_earlier_less_similar_variant_hides_no_near_duplicate(spark, first_two_together):
+    # Made-up templates. The last two fillings share 51 of 61 shingles, and each shares 46 of 66 with the first.
+    rows = []
+    for seed in range(20):
+        slots = [{20: f"a{a}x{seed}", 40: f"b{b}x{seed}"} for a, b in [(1, 1), (2, 2), (2, 3)]]
+        first, second, third = (filled(words(60, seed), filling) for filling in slots)
+        if first_two_together:
+            first, second = "", " ".join([first, *words(200, f"between {seed}"), second])
+        rows += enumerate([first, second, third], 3 * seed)
+    found = records(drop_duplicate_passages(make_docs(spark, rows)))
+
+    removed = {row["doc_id"]: (row["n_removed_words"], row["source_doc_ids"]) for row in found if row["spans"]}
+    assert removed == {doc_id: (60, [doc_id - 1]) for doc_id in range(2, 60, 3)}
+
+
+def test_templated_passages_lose_every_word_that_comparing_all_pairs_removes(spark):
+    # Made-up templates whose slots have few to many values. The first has enough fillings for several blocks.
+    generator, texts = random.Random(0), []
+    for template, places, values, count in [
+        (words(60, "crowded"), (20, 40), 400, 700),
+        (words(70, "rare values"), (2, 22, 42, 62), 30, 80),
+        (words(150, "long"), range(7, 150, 13), 2, 80),
+        (words(40, "repeated") * 2, (15, 30, 45, 60), 4, 60),
+    ]:
+        for _ in range(count):
+            texts.append(filled(template, {place: f"slot{place}x{generator.randrange(values)}" for place in places}))
+    generator.shuffle(texts)
+    found = records(drop_duplicate_passages(make_docs(spark, enumerate(texts))).orderBy("doc_id"))
+
+    shingles = [shingles_of(text.encode(), 5) for text in texts]
+    for doc_id, (text, row) in enumerate(zip(texts, found, strict=True)):
+        own, earlier = shingles[doc_id], shingles[:doc_id]
+        spans = [range(*(len(text[:edge].split()) for edge in span.values())) for span in row["spans"]]
+        removed, expected = set().union(*spans), removed_by_all_pairs(own, earlier)
+        assert expected <= removed, doc_id
+        # A part of a text that repeats itself can align better than the whole, so more may go if it is similar.
+        assert removed == expected or removed <= in_any_similar_range(own, earlier), doc_id
+
+
 def test_no_documents_and_impossible_rules(spark):
     assert records(drop_duplicate_passages(make_docs(spark, []))) == []
     with pytest.raises(ValueError):
