@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.times import epoch_seconds
 from clicktide.operators.sessions import SESSION_GAP, session_fragments, slot_no
-from clicktide.operators.skew import join_salted
+from clicktide.operators.skew import in_bounded_tasks, join_salted
 from clicktide.storage import materialize
 
 _SESSION = ["user_id", "session_id"]
@@ -47,6 +47,7 @@ def discover_funnels(
     second at which each session has ``reached`` their end. No session's events are gathered in one place.
     """
     sightings, session_count = _sightings(events, gap_seconds)
+    sighting_count = sightings.count()
     min_sessions = math.ceil(Fraction(str(min_share)) * session_count)
 
     def earliest(rows: DataFrame, steps: Column, seconds: Column, before: Column) -> DataFrame:
@@ -58,7 +59,9 @@ def discover_funnels(
     levels = [_frequent(reached, min_sessions)]
     onward = sightings.join(levels[0].select(F.col("steps")[0].alias("event_type")), "event_type", "left_semi")
     while len(levels) < max_steps and not levels[-1].isEmpty():
-        extended = reached.join(levels[-1].select("steps", "sessions"), "steps").join(onward, "session")
+        row_count = sighting_count + reached.count()
+        begun = in_bounded_tasks(reached.join(levels[-1].select("steps", "sessions"), "steps"), row_count, "session")
+        extended = begun.join(in_bounded_tasks(onward, row_count, "session"), "session")
         reached = earliest(
             extended.where(~F.array_contains("steps", F.col("event_type"))),
             F.array_append("steps", F.col("event_type")),

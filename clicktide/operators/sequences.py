@@ -13,10 +13,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktide.functions.columns import flag
+from clicktide.functions.columns import flag, total
 from clicktide.functions.times import MINUTE, epoch_seconds
 from clicktide.operators.sessions import SESSION_GAP, session_fragments, session_slots, slot_no
-from clicktide.operators.skew import is_hot, join_salted, repeat_rows
+from clicktide.operators.skew import in_bounded_tasks, is_hot, join_salted, repeat_rows
 from clicktide.storage import materialize
 
 
@@ -63,11 +63,11 @@ def _slot_openers(slots: DataFrame) -> DataFrame:
     )
 
 
-def _link_ticks(ticks: DataFrame, openers: DataFrame) -> DataFrame:
+def _link_ticks(ticks: DataFrame, openers: DataFrame, most_rows: int) -> DataFrame:
     in_slot = Window.partitionBy("user_id", "slot").orderBy("second", "event_type")
     so_far = in_slot.rowsBetween(Window.unboundedPreceding, 0)
     return (
-        ticks.unionByName(openers, allowMissingColumns=True)
+        in_bounded_tasks(ticks.unionByName(openers, allowMissingColumns=True), most_rows, "user_id", "slot")
         .withColumns(
             {
                 "session_id": F.first("session_id").over(so_far),
@@ -89,9 +89,11 @@ def _link(events: DataFrame, slots: DataFrame, gap_seconds: int) -> LinkedEvents
         "user_id", slot_no(gap_seconds).alias("slot"), epoch_seconds("event_time").alias("second"), "event_type"
     )
     folded = placed.where(flooded).groupBy(*placed.columns).agg(F.count("*").alias("copies"))
+    slot_rows = F.col("slot_events") + 1
+    ordinary_rows, flooded_rows = openers.agg(*(total(F.when(kind, slot_rows)) for kind in (~flooded, flooded))).first()
     return LinkedEvents(
-        _link_ticks(placed.where(~flooded).withColumn("copies", F.lit(1)), openers.where(~flooded)),
-        _link_ticks(folded, openers.where(flooded)),
+        _link_ticks(placed.where(~flooded).withColumn("copies", F.lit(1)), openers.where(~flooded), ordinary_rows),
+        _link_ticks(folded, openers.where(flooded), flooded_rows),
     )
 
 

@@ -2,23 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from clicktide.functions.columns import each_of
 from clicktide.functions.times import HOUR, MINUTE, epoch_seconds, period_no
 from clicktide.operators.quantiles import estimate_percentiles
-from clicktide.operators.sessions import (
-    BOUNCE_RULES,
-    count_types,
-    fragments,
-    is_bounce,
-    number_sessions,
-    session_date,
-    span_measures,
-    type_measures,
-    typed_fragments,
-)
+from clicktide.operators.sessions import BOUNCE_RULES, fragments, is_bounce, session_date
 
 
 def bounce_rates(sessions: DataFrame, rules: Sequence[str] = tuple(BOUNCE_RULES)) -> DataFrame:
@@ -106,25 +95,51 @@ def hourly_concurrency(sessions: DataFrame) -> DataFrame:
     )
 
 
+def _with_type_marks(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Add the latest start from which a user's pieces up to this one have a type, and the same for two types."""
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    typed_start = F.when(F.col("least_type").isNotNull(), F.col("first_sec"))
+    mixed_start = F.when(F.col("least_type") != F.col("greatest_type"), F.col("first_sec")).when(
+        F.col("least_type") != F.last("least_type", ignorenulls=True).over(earlier), F.max(typed_start).over(earlier)
+    )
+    return pieces.withColumn("mixed_since", mixed_start).withColumns(
+        {"typed_since": F.max(typed_start).over(so_far), "mixed_since": F.max("mixed_since").over(so_far)}
+    )
+
+
 def compare_gaps(events: DataFrame, gap_minutes: Sequence[int] = (5, 15, 30, 60, 120)) -> DataFrame:
     """Session count, single-type bounces and session lengths under each of several timeouts.
 
-    The fragments of the shortest timeout are also the pieces of the sessions of all longer ones.
+    The fragments of the shortest timeout are also the pieces of the sessions of all longer ones. They are put in
+    order once, and each session is measured at its last piece, so more timeouts shuffle and sort nothing more.
     """
-    shortest = min(gap_minutes) * MINUTE
-    pieces = fragments(events, shortest, measures=type_measures())
-    under_each = pieces.withColumn("gap_minutes", each_of(sorted(set(gap_minutes))))
-    slots = number_sessions(under_each, F.col("gap_minutes") * MINUTE, by=["gap_minutes"])
+    gaps = sorted(set(gap_minutes))
+    type_range = F.min("event_type").alias("least_type"), F.max("event_type").alias("greatest_type")
+    in_order = Window.partitionBy("user_id").orderBy("first_sec")
+    pauses = {
+        "pause_before": F.col("first_sec") - F.lag("last_sec").over(in_order),
+        "pause_after": F.lead("first_sec").over(in_order) - F.col("last_sec"),
+    }
+    pieces = fragments(events, min(gaps) * MINUTE, measures=type_range).withColumns(pauses)
+
+    def under(gap: int) -> Column:
+        opens, closes = (F.coalesce(F.col(pause) > gap * MINUTE, F.lit(True)) for pause in pauses)
+        start = F.max(F.when(opens, F.col("first_sec"))).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+        return F.struct(F.lit(gap).alias("gap_minutes"), start.alias("start"), closes.alias("closes"))
+
+    is_typed, is_mixed = (F.col(since) >= F.col("start") for since in ("typed_since", "mixed_since"))
+    duration = F.when(F.col("closes"), F.col("last_sec") - F.col("start"))
     return (
-        typed_fragments(slots, events, shortest)
-        .groupBy("user_id", "gap_minutes", "session_id")
-        .agg(*span_measures(), count_types())
+        _with_type_marks(pieces, in_order)
+        .withColumn("under_each", F.array(*map(under, gaps)))
+        .select("events", "last_sec", "typed_since", "mixed_since", F.inline("under_each"))
         .groupBy("gap_minutes")
         .agg(
-            F.count("*").alias("sessions"),
-            F.sum(is_bounce()).alias("bounces"),
-            F.avg("total_events").alias("avg_events"),
-            F.avg("session_duration_sec").alias("avg_duration_sec"),
-            F.max("session_duration_sec").alias("max_duration_sec"),
+            F.count_if("closes").alias("sessions"),
+            F.count_if(F.col("closes") & is_typed & ~is_mixed.eqNullSafe(True)).alias("bounces"),
+            (F.sum("events") / F.count_if("closes")).alias("avg_events"),
+            F.avg(duration).alias("avg_duration_sec"),
+            F.max(duration).alias("max_duration_sec"),
         )
     )
