@@ -15,7 +15,7 @@ from clicktide.llm.html_extraction import with_main_text
 from clicktide.llm.line_dedup import drop_duplicate_lines
 from clicktide.llm.mixing import mix_sources
 from clicktide.llm.quality import train_quality_model, with_quality
-from clicktide.llm.secret_scan import BASE_DETECTORS, scan_secrets
+from clicktide.llm.secret_scan import BASE_DETECTORS, DETECTORS, scan_secrets
 from clicktide.llm.sharding import write_shards
 from clicktide.llm.simhash import near_duplicate_groups
 from clicktide.llm.substring_dedup import drop_duplicate_passages
@@ -88,7 +88,10 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The credentials in each document, and how many look live. A document is a repository, and its source owns it."""
+    """The credentials in each document, and how many look live. A document is a repository, and its source owns it.
+
+    A base detector's span is its whole match, so that of an assignment begins with the name.
+    """
 
     def those(field: str, value: str | bool) -> Column:
         return F.filter("secrets", lambda secret: secret[field] == value)
@@ -96,8 +99,14 @@ def secret_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(field: str, value: str) -> Column:
         return F.size(those(field, value)).cast("long").alias(f"n_{value}")
 
+    def span(secret: Column) -> Column:
+        start = F.when(secret["is_base"], secret["match_start"]).otherwise(secret["start"])
+        rank = F.array_position(F.lit([detector.kind for detector in DETECTORS]), secret["kind"])
+        return F.struct(start.alias("start"), rank.alias("rank"), *(secret[key].alias(key) for key in ("end", "kind")))
+
     def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+        spans = F.sort_array(F.transform(secrets, span))
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     return scan_secrets(read_table(spark, data_dir, "documents"), repository="doc_id", owner="source").select(
         "doc_id",

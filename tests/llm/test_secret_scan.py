@@ -23,7 +23,7 @@ def made_up(seed, alphabet=string.ascii_letters + string.digits, length=32):
 
 def base_by_brute_force(text):
     spans = sorted(
-        (match.start(group), order, kind, match.end(group))
+        (match.start(), order, kind, match.end())
         for order, (kind, (pattern, group, least)) in enumerate(BASE_PATTERNS.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -47,7 +47,17 @@ def test_base_spans_equal_brute_force(spark, tmp_path):
     base = found.select(["doc_id", "n_assign", "n_access", "n_hex", "base_sha256"])
     assert_rows(base, [(doc_id, *base_by_brute_force(text)) for doc_id, text, _ in rows])
     spans = {row["doc_id"]: row["spans"] for row in found.to_pylist()}
-    assert spans[1] == "assign:14:46,hex:14:46,opaque:48:79,opaque:80:114,hex:81:113"
+    assert spans[1] == "assign:4:46,hex:14:46,opaque:48:79,opaque:80:114,hex:81:113"
+
+
+def test_an_assignment_is_listed_from_its_name_and_its_value_stays_known(spark, tmp_path):
+    docs = make_docs(spark, [(1, f"é secret = 'AKIA{'B' * 12}' token=short", "web")])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    (row,) = records(queries.secret_ownership(spark, str(tmp_path)))
+    assert row["spans"] == "assign:2:28,access:12:28"
+    assert row["base_sha256"] == sha256(row["spans"].encode()).hexdigest()
+    (row,) = records(scan_secrets(docs, "doc_id", "source"))
+    assert list(map(itemgetter("match_start", "start", "end"), row["secrets"])) == [(2, 12, 28), (12, 12, 28)]
 
 
 def test_ownership_separates_examples_from_live_credentials(spark):
