@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.times import HOUR, MINUTE, epoch_seconds, period_no
 from clicktide.operators.quantiles import estimate_percentiles
-from clicktide.operators.sessions import BOUNCE_RULES, fragments, is_bounce, session_date
+from clicktide.operators.sessions import BOUNCE_RULES, fragments, is_bounce, rare_sightings, session_date, type_measures
+from clicktide.operators.skew import in_bounded_tasks
 
 
 def bounce_rates(sessions: DataFrame, rules: Sequence[str] = tuple(BOUNCE_RULES)) -> DataFrame:
@@ -95,13 +96,34 @@ def hourly_concurrency(sessions: DataFrame) -> DataFrame:
     )
 
 
+def _typed_pieces(events: DataFrame, slot_seconds: int) -> DataFrame:
+    """Fragments, shuffled by user, with whether each ``is_mixed``. If not, ``kind`` stands for its type or is null.
+
+    Spark would sort all events to take the least and greatest type from them, so only distinct rare types are text.
+    """
+    slots = fragments(events, slot_seconds, measures=type_measures())
+    rare_measures = F.min("rare_type").alias("least"), F.count("*").alias("rare_types")
+    rare = rare_sightings(events, slot_seconds).groupBy("user_id", "slot").agg(*rare_measures)
+    bits, least = F.coalesce(F.bit_or("type_bits"), F.lit(0)), F.min("least")
+    types = F.bit_count(bits) + F.coalesce(F.max("rare_types"), F.lit(0))
+    return (
+        in_bounded_tasks(slots.unionByName(rare, allowMissingColumns=True), events.count(), "user_id")
+        .groupBy("user_id", "slot")
+        .agg(
+            *(F.max(name).alias(name) for name in ("first_sec", "last_sec", "events")),
+            F.when(types > 0, F.struct(bits.alias("usual"), least.alias("rare"))).alias("kind"),
+            (types > 1).alias("is_mixed"),
+        )
+    )
+
+
 def _with_type_marks(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
     """Add the latest start from which a user's pieces up to this one have a type, and the same for two types."""
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    typed_start = F.when(F.col("least_type").isNotNull(), F.col("first_sec"))
-    mixed_start = F.when(F.col("least_type") != F.col("greatest_type"), F.col("first_sec")).when(
-        F.col("least_type") != F.last("least_type", ignorenulls=True).over(earlier), F.max(typed_start).over(earlier)
+    typed_start = F.when(F.col("kind").isNotNull(), F.col("first_sec"))
+    mixed_start = F.when(F.col("is_mixed"), F.col("first_sec")).when(
+        F.col("kind") != F.last("kind", ignorenulls=True).over(earlier), F.max(typed_start).over(earlier)
     )
     return pieces.withColumn("mixed_since", mixed_start).withColumns(
         {"typed_since": F.max(typed_start).over(so_far), "mixed_since": F.max("mixed_since").over(so_far)}
@@ -113,15 +135,15 @@ def compare_gaps(events: DataFrame, gap_minutes: Sequence[int] = (5, 15, 30, 60,
 
     The fragments of the shortest timeout are also the pieces of the sessions of all longer ones. They are put in
     order once, and each session is measured at its last piece, so more timeouts shuffle and sort nothing more.
+    ``events`` is counted now, and read again for the result.
     """
     gaps = sorted(set(gap_minutes))
-    type_range = F.min("event_type").alias("least_type"), F.max("event_type").alias("greatest_type")
-    in_order = Window.partitionBy("user_id").orderBy("first_sec")
+    in_order = Window.partitionBy("user_id").orderBy("slot")
     pauses = {
         "pause_before": F.col("first_sec") - F.lag("last_sec").over(in_order),
         "pause_after": F.lead("first_sec").over(in_order) - F.col("last_sec"),
     }
-    pieces = fragments(events, min(gaps) * MINUTE, measures=type_range).withColumns(pauses)
+    pieces = _typed_pieces(events, min(gaps) * MINUTE).withColumns(pauses)
 
     def under(gap: int) -> Column:
         opens, closes = (F.coalesce(F.col(pause) > gap * MINUTE, F.lit(True)) for pause in pauses)

@@ -138,3 +138,8 @@ def test_a_salted_join_spreads_a_hot_key_and_loses_no_row(spark):
     assert joined.columns == ["key", "id", "first_id"]
     assert (sum(matched), sum(hot)) == (300_000, 100_000)
     assert max(hot) < 30_000
+
+
+def test_comparing_timeouts_sorts_no_events(plan):
+    steps = re.findall(r"Exchange|Sort \[|FileScan", plan(sessions.session_gap_sweep))
+    assert {above for above, step in zip(steps, steps[1:]) if step == "FileScan"} == {"Exchange"}

@@ -157,6 +157,14 @@ def test_gap_comparison_equals_separate_runs(events):
     assert_rows(session_reports.compare_gaps(events, (30, 5, 7)), expected)
 
 
+def test_comparing_timeouts_tells_usual_rare_and_missing_types_apart(spark):
+    kinds = ["view", "click", "View", "", None]
+    visits = [(a, b, pause) for a in kinds for b in kinds for pause in (1, 300)]
+    rows = [(user or None, *event) for user, (a, b, pause) in enumerate(visits) for event in ((a, 0), (b, pause))]
+    bounces = sum(len({a, b} - {None}) == 1 for a, b, _ in visits)
+    assert_rows(session_reports.compare_gaps(make_events(spark, rows, "int"), [5]), [(5, 50, bounces, 2.0, 150.5, 300)])
+
+
 def test_a_session_belongs_to_the_date_it_starts_on(spark):
     sessions = build_sessions(make_events(spark, [("a", "x", 86_000), ("a", "x", 87_000)]))
     day = date(2026, 3, 2)
