@@ -13,6 +13,7 @@ from clicktide.functions.columns import flag
 from clicktide.functions.times import DAY, HOUR, MINUTE, period_no
 from clicktide.operators.sequences import link_events
 from clicktide.operators.sessions import SESSION_GAP, identified
+from clicktide.operators.skew import shuffles_sized_for
 from clicktide.storage import materialize
 
 
@@ -82,7 +83,8 @@ def judge_users(
 
     Events without a user come from many visitors, so they are not judged.
     """
-    profiles = materialize(rhythm_profiles(identified(events), gap_seconds), "rhythms")
+    with shuffles_sized_for(events):
+        profiles = materialize(rhythm_profiles(identified(events), gap_seconds), "rhythms")
     busy_visitor = profiles.agg(F.percentile_approx("total_events", 0.99)).first()[0]
     enough_days, enough_pauses = F.col("active_days") >= limits.min_days, F.col("pauses") >= limits.min_pauses
     signals = {

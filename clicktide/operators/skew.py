@@ -6,6 +6,7 @@ so there are always fewer hot keys than lanes, however large the table is.
 
 import math
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from clicktide.functions.columns import ColumnOrName, as_column, total
 from clicktide.functions.times import period_no
 from clicktide.operators.layout import number_rows
-from clicktide.runtime import task_count
+from clicktide.runtime import SHUFFLE_PARTITIONS_SETTING, session_settings, task_count
 from clicktide.storage import materialize
 
 LANES_PER_TASK = 10
@@ -29,6 +30,26 @@ def in_bounded_tasks(rows: DataFrame, row_count: int, *key: ColumnOrName) -> Dat
     return rows.repartition(max(task_count(rows.sparkSession), math.ceil(row_count / ROWS_PER_TASK)), *key)
 
 
+def shuffles_sized_for(rows: DataFrame) -> AbstractContextManager:
+    """Count ``rows``, and give every shuffle that runs inside the block as many tasks as they need.
+
+    This is :func:`in_bounded_tasks` for the shuffles that Spark adds to aggregates and joins. Tasks are merged only
+    up to a byte for each row they may hold. Broadcasts need a hint, since Spark picks those by compressed bytes too.
+    Nothing changes for rows that fit into a task per core.
+    """
+    spark = rows.sparkSession
+    tasks, configured = math.ceil(rows.count() / ROWS_PER_TASK), int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
+    if tasks <= min(configured, spark.sparkContext.defaultParallelism):
+        return nullcontext()
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(max(tasks, configured)),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(ROWS_PER_TASK // 5),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(ROWS_PER_TASK),
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    return session_settings(spark, settings)
+
+
 def _lanes_filled(keys: DataFrame, weight: str) -> Column:
     all_rows = keys.agg(total(weight)).first()[0]
     lane_rows = all_rows // (LANES_PER_TASK * task_count(keys.sparkSession)) + 1
