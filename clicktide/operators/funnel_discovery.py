@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.times import epoch_seconds
 from clicktide.operators.sessions import SESSION_GAP, session_fragments, slot_no
-from clicktide.operators.skew import in_bounded_tasks, join_salted
+from clicktide.operators.skew import in_bounded_tasks, join_salted, shuffles_sized_for
 from clicktide.storage import materialize
 
 _SESSION = ["user_id", "session_id"]
@@ -46,16 +46,17 @@ def discover_funnels(
     Funnels grow a step at a time. Only frequent ones are extended, and only by frequent types, from the earliest
     second at which each session has ``reached`` their end. No session's events are gathered in one place.
     """
-    sightings, session_count = _sightings(events, gap_seconds)
-    sighting_count = sightings.count()
-    min_sessions = math.ceil(Fraction(str(min_share)) * session_count)
 
     def earliest(rows: DataFrame, steps: Column, seconds: Column, before: Column) -> DataFrame:
         found = rows.select("session", steps.alias("steps"), before.alias("before"), F.array_min(seconds).alias("at"))
         completed = found.where(F.col("at").isNotNull()).groupBy("session", "steps", "before")
         return materialize(completed.agg(F.min("at").alias("reached")), "reached")
 
-    reached = earliest(sightings, F.array("event_type"), F.col("seconds"), F.lit(None).cast("long"))
+    with shuffles_sized_for(events):
+        sightings, session_count = _sightings(events, gap_seconds)
+        reached = earliest(sightings, F.array("event_type"), F.col("seconds"), F.lit(None).cast("long"))
+    sighting_count = sightings.count()
+    min_sessions = math.ceil(Fraction(str(min_share)) * session_count)
     levels = [_frequent(reached, min_sessions)]
     onward = sightings.join(levels[0].select(F.col("steps")[0].alias("event_type")), "event_type", "left_semi")
     while len(levels) < max_steps and not levels[-1].isEmpty():

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicktide.models import automation
-from clicktide.operators import skew
+from clicktide.operators import funnel_discovery, skew
 from clicktide.runtime import session_settings
 from clicktide.storage import materialize
 
@@ -46,3 +46,9 @@ def test_users_are_profiled_in_bounded_tasks(spark, events, monkeypatch):
     assert automation.judge_users(events).count() == USERS
     assert largest_task(tables["rhythms"]) < 2 * ROWS_PER_TASK
     assert spark.conf.getAll == settings
+
+
+def test_funnels_begin_in_bounded_tasks(events, monkeypatch):
+    tables = tables_stored_by(funnel_discovery, monkeypatch)
+    assert funnel_discovery.discover_funnels(events, max_steps=1).collect() == [("view", USERS, 1.0, None)]
+    assert max(largest_task(tables[name]) for name in ("slots", "sightings", "reached")) < 2 * ROWS_PER_TASK
