@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from clicktide.jobs import dashboards
 from clicktide.models import automation
 from clicktide.operators import funnel_discovery, skew
 from clicktide.runtime import session_settings
@@ -52,3 +53,16 @@ def test_funnels_begin_in_bounded_tasks(events, monkeypatch):
     tables = tables_stored_by(funnel_discovery, monkeypatch)
     assert funnel_discovery.discover_funnels(events, max_steps=1).collect() == [("view", USERS, 1.0, None)]
     assert max(largest_task(tables[name]) for name in ("slots", "sightings", "reached")) < 2 * ROWS_PER_TASK
+
+
+def test_the_dashboard_builds_its_sessions_in_bounded_tasks(events, monkeypatch, tmp_path):
+    sizes, summarise = [], dashboards.daily_summary
+
+    def measuring(sessions):
+        sizes.append(largest_task(materialize(sessions, "sessions")))
+        return summarise(sessions)
+
+    monkeypatch.setattr(dashboards, "daily_summary", measuring)
+    table = dashboards.refresh_session_dashboard(events, str(tmp_path / "dashboard"), only_people=True)
+    assert table.select("sessions").collect() == [(USERS,)]
+    assert max(sizes) < 2 * ROWS_PER_TASK
