@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from clicktide.llm import passage_variants
 from clicktide.llm.alignment import shingles_of, similar_passages
 from clicktide.llm.arrays import scramble
 from clicktide.llm.compact_windows import compact_windows, deep_overlaps, overlapping_sets
@@ -199,6 +200,26 @@ def test_templated_passages_lose_every_word_that_comparing_all_pairs_removes(spa
         assert removed == expected or removed <= in_any_similar_range(own, earlier), doc_id
 
 
+def test_the_variants_of_a_template_share_their_sources_instead_of_copying_them(spark, monkeypatch):
+    # Made-up fillings of one template, each of which has to meet most of the earlier ones.
+    generator, template, partners, store = random.Random(1), words(60, "shared"), [], passage_variants.stored
+    slots = [{place: f"slot{place}x{generator.randrange(400)}" for place in (20, 40)} for _ in range(700)]
+    texts = [filled(template, filling).encode() for filling in slots]
+    rows = [(number.to_bytes(12, "big"), 0, len(text), text) for number, text in enumerate(texts)]
+
+    def counting_partners(rows, purpose):
+        table = store(rows, purpose)
+        if purpose == "partners":
+            partners.append(table.count())
+        return table
+
+    monkeypatch.setattr(passage_variants, "stored", counting_partners)
+    excerpts = spark.createDataFrame(rows, "doc_key binary, start int, end int, text binary")
+    none_yet = spark.createDataFrame([], passage_variants.PASSAGE_SCHEMA)
+    assert not passage_variants.with_variant_passages(none_yet, excerpts, PassageRule()).isEmpty()
+    assert len(partners) == 2 and 0 < partners[1] <= len(texts)
+
+
 def test_no_documents_and_impossible_rules(spark):
     assert records(drop_duplicate_passages(make_docs(spark, []))) == []
     with pytest.raises(ValueError):
