@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clicktide.llm import passage_variants
+from clicktide.llm import documents, passage_variants
 from clicktide.llm.alignment import shingles_of, similar_passages
 from clicktide.llm.arrays import scramble
 from clicktide.llm.compact_windows import compact_windows, deep_overlaps, overlapping_sets
@@ -220,6 +220,21 @@ def test_the_variants_of_a_template_share_their_sources_instead_of_copying_them(
     assert len(partners) == 2 and 0 < partners[1] <= len(texts)
 
 
+def test_the_windows_of_copied_passages_are_not_stored_row_by_row(spark, monkeypatch):
+    sizes, materialize = [], documents.materialize
+
+    def counting_rows(rows, purpose):
+        table = materialize(rows, purpose)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(documents, "materialize", counting_rows)
+    rows = [(doc_id, around(words(2000, doc_id % 10), doc_id)) for doc_id in range(30)]
+    found = records(drop_duplicate_passages(make_docs(spark, rows)).orderBy("doc_id"))
+    assert [row["n_removed_words"] for row in found] == [0] * 10 + [2000] * 20
+    assert max(sizes) <= 10 * len(rows)
+
+
 def test_no_documents_and_impossible_rules(spark):
     assert records(drop_duplicate_passages(make_docs(spark, []))) == []
     with pytest.raises(ValueError):
