Hold less in each task of funnel_discovery

Symptom: funnel_discovery holds so much in single tasks that large inputs risk spilling to disk.
Evidence: On 5 million events, tasks that regroup matches by session and step texts held up to 193 MB, and each scan task sorted its whole split to collect sets of seconds.
Fix: Number sessions and funnels, collect the seconds in the bounded join tasks, and note each type's previous second, so that a step has one match and needs no regrouping; the longest funnels are only counted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2728 -> 1625 s, shuffle 9.61 -> 6.79 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 3.99 GB, longest task 25 -> 8 s, peak JVM execution memory of a task 940 -> 369 MB; at 6 GB of input CPU 13848 -> 7402 s, shuffle 59.10 -> 42.37 GB, spill 12.20 -> 0.00 GB, read 25.65 -> 24.16 GB, longest task 38 -> 14 s, peak JVM execution memory of a task 1074 -> 772 MB; with hot keys, at 1 GB of input CPU 2076 -> 1273 s, shuffle 7.68 -> 5.95 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 3.48 GB, longest task 53 -> 6 s, peak JVM execution memory of a task 638 -> 268 MB.

@@ -4,35 +4,80 @@ import math
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.functions.times import epoch_seconds
 from clicktide.operators.sessions import SESSION_GAP, session_fragments, slot_no
-from clicktide.operators.skew import in_bounded_tasks, join_salted, shuffles_sized_for
+from clicktide.operators.skew import in_bounded_tasks, is_hot, join_salted, shuffles_sized_for
 from clicktide.storage import materialize
 
 _SESSION = ["user_id", "session_id"]
+# A funnel is known by the number of the one that it extends, and by its last step.
+_FUNNEL = ["parent", "event_type"]
 
 
 def _sightings(events: DataFrame, gap_seconds: int) -> tuple[DataFrame, int]:
-    """The ``seconds`` of each type in each slot of each ``session``, and the number of sessions."""
-    place = F.struct("user_id", "slot").alias("place")
-    slots = session_fragments(events, gap_seconds).select(place, F.struct(*_SESSION).alias("session"), "events")
-    slots = materialize(slots, "slots")
+    """The ``seconds`` of each type in each slot of each ``session``, and the number of sessions.
+
+    ``last_sec`` is the latest of those seconds, and ``prev_sec`` the type's latest in the session's earlier slots.
+    """
+    place = F.struct("slot", "user_id").alias("place")
+    session = F.min("row_no").over(Window.partitionBy(*_SESSION)).alias("session")
+    slots = session_fragments(events, gap_seconds).withColumn("row_no", F.monotonically_increasing_id())
+    slots = materialize(slots.select(place, session, "events"), "slots")
     typed = (
         events.where(F.col("event_type").isNotNull())
         .withColumn("slot", slot_no(gap_seconds))
-        .groupBy(place, "event_type")
-        .agg(F.collect_set(epoch_seconds("event_time")).alias("seconds"))
+        .select(place, "event_type", epoch_seconds("event_time").alias("second"))
+    )
+    # A slot that is flooded, by a retry loop for instance, would fill a task of the join with equal events.
+    flooded = is_hot(slots, ["place"], "events")
+    typed = typed.where(~flooded).unionByName(typed.where(flooded).distinct())
+    # Spark sorts all of a task's rows to collect sets. The join's tasks are bounded, while those of a scan are not.
+    sightings = (
+        join_salted(typed, slots, "place", "events")
+        .groupBy("session", "event_type", "place.slot")
+        .agg(F.collect_set("second").alias("seconds"))
+        .select("session", "event_type", "seconds", F.array_max("seconds").alias("last_sec"))
+        .withColumn("prev_sec", F.lag("last_sec").over(Window.partitionBy("session", "event_type").orderBy("last_sec")))
+    )
+    return materialize(sightings, "sightings"), slots.select("session").distinct().count()
+
+
+def _first_steps(sightings: DataFrame) -> DataFrame:
+    """The second at which each session has ``reached`` each of its types."""
+    firsts = sightings.where(F.col("prev_sec").isNull())
+    return firsts.select("session", F.lit(0).alias("parent"), "event_type", F.array_min("seconds").alias("reached"))
+
+
+def _next_steps(reached: DataFrame, funnels: DataFrame, sightings: DataFrame, row_count: int) -> DataFrame:
+    """The second at which each session that completes one of ``funnels`` has ``reached`` each further type.
+
+    At most one of a type's sightings is the next after a funnel's end, so the matches need no grouping.
+    """
+    end = F.col("reached")
+    is_next = (end <= F.col("last_sec")) & (F.col("prev_sec").isNull() | (F.col("prev_sec") < end))
+    begun = reached.join(funnels, _FUNNEL).select("session", F.col("funnel").alias("parent"), "reached")
+    taken = funnels.select(F.col("funnel").alias("parent"), F.explode("steps").alias("event_type"))
+    return (
+        in_bounded_tasks(begun, row_count, "session")
+        .join(in_bounded_tasks(sightings, row_count, "session"), "session")
+        .where(is_next)
+        .join(taken, _FUNNEL, "left_anti")
+        .select("session", *_FUNNEL, F.array_min(F.filter("seconds", lambda second: second >= end)).alias("reached"))
     )
-    sightings = materialize(join_salted(typed, slots, "place", "events").drop("place"), "sightings")
-    return sightings, slots.select("session").distinct().count()
 
 
-def _frequent(reached: DataFrame, min_sessions: int) -> DataFrame:
-    counted = reached.groupBy("steps", "before").agg(F.count("*").alias("sessions"))
-    return materialize(counted.where(F.col("sessions") >= min_sessions), "funnels")
+def _frequent(reached: DataFrame, min_sessions: int, parents: DataFrame | None = None) -> DataFrame:
+    """The funnels that enough ``sessions`` complete, numbered in ``funnel``, with their ``steps`` spelled out."""
+    counted = reached.groupBy(*_FUNNEL).agg(F.count("*").alias("sessions")).where(F.col("sessions") >= min_sessions)
+    if parents is None:
+        funnels = counted.withColumns({"steps": F.array("event_type"), "before": F.lit(None).cast("long")})
+    else:
+        beginnings = parents.select(F.col("funnel").alias("parent"), "steps", F.col("sessions").alias("before"))
+        funnels = counted.join(beginnings, "parent").withColumn("steps", F.array_append("steps", F.col("event_type")))
+    return materialize(funnels.withColumn("funnel", F.monotonically_increasing_id()), "funnels")
 
 
 def discover_funnels(
@@ -46,30 +91,19 @@ def discover_funnels(
     Funnels grow a step at a time. Only frequent ones are extended, and only by frequent types, from the earliest
     second at which each session has ``reached`` their end. No session's events are gathered in one place.
     """
-
-    def earliest(rows: DataFrame, steps: Column, seconds: Column, before: Column) -> DataFrame:
-        found = rows.select("session", steps.alias("steps"), before.alias("before"), F.array_min(seconds).alias("at"))
-        completed = found.where(F.col("at").isNotNull()).groupBy("session", "steps", "before")
-        return materialize(completed.agg(F.min("at").alias("reached")), "reached")
-
     with shuffles_sized_for(events):
         sightings, session_count = _sightings(events, gap_seconds)
-        reached = earliest(sightings, F.array("event_type"), F.col("seconds"), F.lit(None).cast("long"))
     sighting_count = sightings.count()
+    reached = materialize(in_bounded_tasks(_first_steps(sightings), sighting_count, "session"), "reached")
     min_sessions = math.ceil(Fraction(str(min_share)) * session_count)
     levels = [_frequent(reached, min_sessions)]
-    onward = sightings.join(levels[0].select(F.col("steps")[0].alias("event_type")), "event_type", "left_semi")
+    onward = sightings.join(levels[0].select("event_type"), "event_type", "left_semi")
     while len(levels) < max_steps and not levels[-1].isEmpty():
-        row_count = sighting_count + reached.count()
-        begun = in_bounded_tasks(reached.join(levels[-1].select("steps", "sessions"), "steps"), row_count, "session")
-        extended = begun.join(in_bounded_tasks(onward, row_count, "session"), "session")
-        reached = earliest(
-            extended.where(~F.array_contains("steps", F.col("event_type"))),
-            F.array_append("steps", F.col("event_type")),
-            F.filter("seconds", lambda second: second >= F.col("reached")),
-            F.col("sessions"),
-        )
-        levels.append(_frequent(reached, min_sessions))
+        reached = _next_steps(reached, levels[-1], onward, sighting_count + reached.count())
+        # The longest funnels are only counted.
+        if len(levels) + 1 < max_steps:
+            reached = materialize(reached, "reached")
+        levels.append(_frequent(reached, min_sessions, levels[-1]))
     return reduce(DataFrame.unionByName, levels).select(
         *(F.get("steps", place).alias(f"step_{place + 1}") for place in range(max_steps)),
         "sessions",

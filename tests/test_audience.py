@@ -191,6 +191,19 @@ def test_discovered_funnels_match_brute_force(events):
     assert_rows(discover_funnels(events, min_share=0.05, max_steps=3), expected)
 
 
+def test_a_session_completes_a_funnel_once_however_often_its_steps_recur(spark):
+    rows = [(None, kind, second) for second in range(0, 9000, 1500) for kind in ("x", "")] * 2
+    rows += [("", "", 0), ("", None, 1800), ("", "x", 3600), ("", "x", 5400), ("untyped", None, 0)]
+    rows += [("", "x", 9000)]
+    expected = [("x", None, 3, 0.75, None), ("", None, 2, 0.5, None), ("x", "", 1, 0.25, 1 / 3), ("", "x", 2, 0.5, 1.0)]
+    assert_rows(discover_funnels(make_events(spark, rows), max_steps=3).drop("step_3"), expected)
+
+
+@pytest.mark.parametrize("rows", [[], [(None, None, 0)]], ids=["no events", "no types"])
+def test_there_are_no_funnels_without_typed_events(spark, rows):
+    assert discover_funnels(make_events(spark, rows)).isEmpty()
+
+
 def test_outcomes_by_entry_match_brute_force(events):
     outcomes = defaultdict(list)
     for s in SESSIONS:

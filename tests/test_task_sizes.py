@@ -1,13 +1,18 @@
 """More events make more tasks, not larger ones."""
 
+import re
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
+from clicktide.functions.columns import each_of
 from clicktide.jobs import dashboards
 from clicktide.models import automation
 from clicktide.operators import funnel_discovery, skew
 from clicktide.runtime import session_settings
 from clicktide.storage import materialize
+from tests.support import plan_of
 
 USERS = 8000
 ROWS_PER_TASK = 400
@@ -55,6 +60,34 @@ def test_funnels_begin_in_bounded_tasks(events, monkeypatch):
     assert max(largest_task(tables[name]) for name in ("slots", "sightings", "reached")) < 2 * ROWS_PER_TASK
 
 
+def test_funnels_fold_a_flood_of_equal_events_before_joining_them(spark, events, monkeypatch):
+    joined = []
+
+    def counting(rows, *args):
+        joined.append(rows.count())
+        return skew.join_salted(rows, *args)
+
+    monkeypatch.setattr(funnel_discovery, "join_salted", counting)
+    flood = spark.range(USERS).select(F.lit(None), F.lit("view"), F.timestamp_seconds(F.col("id") % 3))
+    assert funnel_discovery.discover_funnels(events.union(flood), max_steps=1).first().sessions == USERS + 1
+    assert joined == [USERS + 3]
+
+
+def test_funnels_collect_no_sets_while_scanning_and_grow_without_grouping(events, monkeypatch):
+    plans = defaultdict(list)
+
+    def recording(rows, purpose):
+        plans[purpose].append(plan_of(rows))
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(funnel_discovery, "materialize", recording)
+    both_types = materialize(events.withColumn("event_type", each_of(["view", "click"])), "events")
+    assert funnel_discovery.discover_funnels(both_types, max_steps=3).select("sessions").collect() == [(USERS,)] * 4
+    steps = re.findall(r"Exchange|partial_collect_set|FileScan", plans["sightings"][0])
+    assert {above for above, step in zip(steps, steps[1:]) if step == "FileScan"} == {"Exchange"}
+    assert len(plans["reached"]) == 2 and not any("Aggregate" in plan for plan in plans["reached"])
+
+
 def test_the_dashboard_builds_its_sessions_in_bounded_tasks(events, monkeypatch, tmp_path):
     sizes, summarise = [], dashboards.daily_summary
 
