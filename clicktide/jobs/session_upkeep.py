Read each load's events once in session_incremental_load

Symptom: session_incremental_load read 46.2 million rows to load 5 million events.
Evidence: Each load scanned its events three times, for users, fragments and rare types, and built the rare-type rows twice, once to count them and once to store them.
Fix: Fold a load's events in one pass and store the fragments and the rare-type rows as working tables for the later steps; merge_sessions now takes fragments, and row_changes the type rows.
Effect: at 1 GB of input CPU 1250 -> 884 s, shuffle 2.19 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 2.96 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3578 -> 2281 s, shuffle 12.80 -> 10.01 GB, spill 0.00 -> 0.00 GB, read 26.17 -> 17.42 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1138 -> 808 s, shuffle 2.12 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 2.88 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -14,15 +14,18 @@ from clicktide.jobs.session_export import upsert_sessions
 from clicktide.operators.session_merge import (
     SESSION_MEASURES_SCHEMA,
     continue_numbers,
+    fold_events,
     is_session,
     merge_sessions,
     row_changes,
+    type_rows,
 )
-from clicktide.operators.sessions import SESSION_GAP, session_date, with_session_key
+from clicktide.operators.sessions import SESSION_GAP, fragments, session_date, type_measures, with_session_key
 from clicktide.runtime import kept
 from clicktide.sinks.relational import RelationalTable
 from clicktide.sinks.session_files import SessionFiles
 from clicktide.sources.archive import read_archive
+from clicktide.storage import materialize
 from clicktide.streaming.aggregates import CLOSED_SPAN_SCHEMA, DEFAULT_LATENESS, closed_sessions, closed_spans
 from clicktide.streaming.runner import DEFAULT_PERIOD, start_appends, start_handler
 
@@ -61,11 +64,13 @@ def load_sessions(events: DataFrame, table: SessionFiles, load_no: int, gap_seco
         raise ValueError(f"load {load_no} is out of turn; the table is waiting for load {expected}")
     if load_no == expected:
         latest = table.rows.read(folders=[LATEST_FOLDER])
-        numbered = continue_numbers(merge_sessions(_of_users_in(latest, events), events, gap_seconds), load_no)
+        fresh, rare_events = fold_events(events, gap_seconds)
+        numbered = continue_numbers(merge_sessions(_of_users_in(latest, fresh), fresh, gap_seconds), load_no)
         with kept(_in_folders(numbered, F.col("is_latest"), LATEST_FOLDER)) as merged:
             # A faulty load fails here, once, and not in each of the steps that use its sessions.
             merged.count()
-            table.apply(row_changes(merged, latest, events, gap_seconds), load_no)
+            types = materialize(type_rows(merged, latest, rare_events, gap_seconds), "types")
+            table.apply(row_changes(merged, latest, types), load_no)
     return load_no == expected
 
 
@@ -101,9 +106,10 @@ def merge_events(events: DataFrame, table: SessionFiles, version: int, gap_secon
     is_long = F.datediff(utc_date("session_end"), session_date()) > 1
     with kept(events.select("user_id", "event_type", "event_time")) as new:
         stored = within_reach(table, new, gap_seconds)
-        changed = merge_sessions(stored, new, gap_seconds).where("changed")
+        fresh = fragments(new, gap_seconds, measures=type_measures())
+        changed = merge_sessions(stored, fresh, gap_seconds).where("changed")
         with kept(_in_folders(changed, is_long, LONG_FOLDER)) as merged:
-            table.apply(row_changes(merged, stored, new, gap_seconds), version)
+            table.apply(row_changes(merged, stored, type_rows(merged, stored, new, gap_seconds)), version)
 
 
 def start_sessions(

@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 from clicktide.functions.times import epoch_seconds
 from clicktide.operators.sessions import (
     SESSION_GAP,
+    SITE_TYPES,
     fragments,
     is_bounce,
     number_sessions,
     rare_sightings,
+    rare_type,
     slot_no,
     span_measures,
     type_measures,
     with_rare_types,
 )
+from clicktide.storage import materialize
 
 SESSION_MEASURES_SCHEMA = (
     "session_start timestamp, session_end timestamp, total_events bigint, unique_event_types bigint, "
@@ -32,8 +35,28 @@ def is_session() -> Column:
     return F.col("rare_type").isNull()
 
 
-def merge_sessions(stored: DataFrame, events: DataFrame, gap_seconds: int = SESSION_GAP) -> DataFrame:
-    """Sessions of both inputs. ``absorbed`` lists the stored sessions in each; ``changed`` marks new events."""
+def fold_events(events: DataFrame, gap_seconds: int = SESSION_GAP) -> tuple[DataFrame, DataFrame]:
+    """Read ``events`` once, now, and store what a merge needs of them.
+
+    Returns their fragments with :func:`type_measures`, and the first event of each rare type in each fragment.
+    """
+    # Every event counts in its fragment, and one of a rare type once more under that type. A usual type's name marks
+    # the fragments, since it is never rare and Spark groups by it more cheaply than by null.
+    whole, kind = F.lit(SITE_TYPES[0]), F.col("kind")
+    kinds = F.when(rare_type().isNull(), F.array(whole)).otherwise(F.array(whole, "event_type"))
+    folded = fragments(events.withColumn("kind", F.explode(kinds)), gap_seconds, [kind], type_measures())
+    folded = materialize(folded, "fragments")
+    rare_events = folded.where(kind != whole).select(
+        "user_id", kind.alias("event_type"), F.timestamp_seconds("first_sec").alias("event_time")
+    )
+    return folded.where(kind == whole).drop("kind"), rare_events
+
+
+def merge_sessions(stored: DataFrame, fresh: DataFrame, gap_seconds: int = SESSION_GAP) -> DataFrame:
+    """Sessions of the ``stored`` ones and of ``fresh`` fragments with :func:`type_measures`.
+
+    ``absorbed`` lists the stored sessions in each; ``changed`` marks new events.
+    """
     old = stored.where(is_session()).select(
         "user_id",
         slot_no(gap_seconds, "session_start").alias("slot"),
@@ -44,7 +67,6 @@ def merge_sessions(stored: DataFrame, events: DataFrame, gap_seconds: int = SESS
         "rare_lanes",
         F.struct(*stored.columns).alias("stored"),
     )
-    fresh = fragments(events, gap_seconds, measures=type_measures())
     rare_slot = F.when(F.col("rare_lanes").isNotNull(), F.struct("slot", "rare_lanes"))
     return (
         number_sessions(old.unionByName(fresh, allowMissingColumns=True), gap_seconds)
@@ -79,18 +101,22 @@ def continue_numbers(merged: DataFrame, load_no: int) -> DataFrame:
     )
 
 
-def _with_type_rows(merged: DataFrame, stored: DataFrame, events: DataFrame, gap_seconds: int) -> DataFrame:
-    """Count the types of the merged sessions, and add a row for each rare one, with the stored rows it ``absorbed``."""
+def type_rows(merged: DataFrame, stored: DataFrame, events: DataFrame, gap_seconds: int = SESSION_GAP) -> DataFrame:
+    """A row for each rare type of each ``merged`` session, with the stored rows it ``absorbed``."""
     old = stored.where(~is_session()).select(
         "user_id", slot_no(gap_seconds, "session_start").alias("slot"), "rare_type", F.struct("*").alias("stored")
     )
     sightings = old.unionByName(rare_sightings(events, gap_seconds), allowMissingColumns=True)
-    types = (
+    return (
         with_rare_types(merged.select("user_id", "session_start", "folder", F.inline("rare_slots")), sightings)
         .where(~is_session())
         .groupBy("user_id", "session_start", "folder", "rare_type")
         .agg(F.collect_set("stored").alias("absorbed"))
     )
+
+
+def _with_type_rows(merged: DataFrame, types: DataFrame) -> DataFrame:
+    """Count the types of the merged sessions, and add the rows of the rare ones."""
     session = F.struct("user_id", "session_start").alias("session")
     usual_types = F.coalesce(F.bit_count("type_bits"), F.lit(0))
     return (
@@ -102,8 +128,8 @@ def _with_type_rows(merged: DataFrame, stored: DataFrame, events: DataFrame, gap
     )
 
 
-def row_changes(merged: DataFrame, stored: DataFrame, events: DataFrame, gap_seconds: int = SESSION_GAP) -> DataFrame:
-    """The rows that put ``merged`` sessions, each given a ``folder``, in the place of what they absorbed.
+def row_changes(merged: DataFrame, stored: DataFrame, types: DataFrame) -> DataFrame:
+    """The rows that put ``merged`` sessions, each given a ``folder``, and their ``types`` where the absorbed ones were.
 
     They have the columns of ``stored``, among which ``change_type`` is ``update`` for a start that was stored and
     ``insert`` for a new one. An absorbed row comes with its old values, as a ``delete`` if its start is gone and as a
@@ -123,5 +149,5 @@ def row_changes(merged: DataFrame, stored: DataFrame, events: DataFrame, gap_sec
         lambda old: change(F.when(old["session_start"] == F.col("session_start"), "move").otherwise("delete"), old),
     )
     changes = F.when(is_session() | ~F.exists("absorbed", stays), F.array_append(vanished, written)).otherwise(vanished)
-    rows = _with_type_rows(merged, stored, events, gap_seconds).withColumn("change_type", F.lit(None).cast("string"))
+    rows = _with_type_rows(merged, types).withColumn("change_type", F.lit(None).cast("string"))
     return rows.select(F.inline(changes))

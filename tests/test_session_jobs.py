@@ -3,6 +3,7 @@ from datetime import date
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from clicktide.jobs.dashboards import refresh_session_dashboard
 from clicktide.jobs.session_export import ExportReport, export_sessions, keyed_sessions, rival_keys
@@ -112,6 +113,33 @@ def test_loads_that_cut_through_sessions_equal_one_run(spark, tmp_path):
     assert_rows(table.read().drop("first_load", "last_load"), expected)
 
 
+def test_a_load_reads_each_of_its_events_once(spark, tmp_path):
+    table, reads = numbered_session_table(spark, str(tmp_path)), spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_):
+        reads.add(1)
+        return True
+
+    loads = [[("a", "view", 0), ("a", "rare", 1), ("b", "view", 2)], [("a", "rare", 3), ("a", "rarer", 4)]]
+    for load_no, rows in enumerate(loads, start=1):
+        load_sessions(make_events(spark, rows).where(counted.asNondeterministic()("user_id")), table, load_no)
+    assert reads.value == 5
+    assert_rows(table.read().select("user_id", "total_events", "unique_event_types"), [("a", 4, 3), ("b", 1, 1)])
+
+
+def test_loads_keep_null_users_untyped_events_and_copies_across_an_empty_load(spark, tmp_path):
+    first = [(None, "rare", 0), (None, "rare", 0), (None, None, 1), ("", None, 5), ("idle", "", 5)]
+    third = [(None, "rare", 1801), (None, "", 1801), (None, "view", 1801), ("", None, 9000), ("", None, 9000)]
+    table = numbered_session_table(spark, str(tmp_path))
+    for load_no, rows in enumerate((first, [], third), start=1):
+        assert load_sessions(make_events(spark, rows), table, load_no)
+    assert_rows(
+        table.read().select("user_id", "session_id", "total_events", "unique_event_types", "first_load", "last_load"),
+        [(None, 1, 6, 3, 1, 3), ("", 1, 1, 0, 1, 1), ("", 2, 2, 0, 3, 3), ("idle", 1, 1, 1, 1, 1)],
+    )
+
+
 def test_a_session_that_goes_on_past_midnight_replaces_its_served_row(spark, table, tmp_path):
     loaded = numbered_session_table(spark, f"{tmp_path}/loads")
     monday = [("a", "view", 86_399), (None, "view", 0), (LONG_USER, "view", 0)]
