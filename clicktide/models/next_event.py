@@ -25,7 +25,7 @@ def predict_next_events(events: DataFrame, cutoff: datetime, gap_seconds: int =
     broadcasts it only if it really is small. Otherwise the events of frequent types are spread over many tasks.
     """
     linked = link_typed_events(events, gap_seconds)
-    # The conditions on slots add nothing to those on seconds, except that Spark can apply them before it sorts.
+    # The conditions on slots add nothing to those on seconds, but Spark can apply them before it sorts busy users.
     cutoff_slot, cutoff_sec = slot_no(gap_seconds, F.lit(cutoff)), epoch_seconds(F.lit(cutoff))
     learning = linked.as_ticks().where((F.col("slot") <= cutoff_slot) & (F.col("second") < cutoff_sec))
     counts = materialize(transitions_among(learning).dropna(), "transitions")

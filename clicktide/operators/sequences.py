Shuffle ordinary users' events once in event_transitions

Symptom: event_transitions wrote and read 245 MB of shuffle for 22 MB of input.
Evidence: Three shuffles of 58, 67 and 28 MB only prepared a row to open each user's half hour, which is needed just where a history is too long for one task.
Fix: Count each user's events first, cut only busy users into half hours, and link all other histories whole in one narrow shuffle; nothing is broadcast.
Effect: at 1 GB of input CPU 628 -> 468 s, shuffle 2.50 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.75 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 537 -> 76 MB; at 6 GB of input CPU 2506 -> 1589 s, shuffle 15.40 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 4.50 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 738 -> 537 MB; with hot keys, at 1 GB of input CPU 567 -> 468 s, shuffle 2.34 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.83 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 537 -> 76 MB.

@@ -6,6 +6,9 @@ user is spread over as many tasks as they have slots.
 
 A single slot can still be flooded, by a retry loop for instance. There, equal events are first folded into one
 *tick* with a count, of which a slot has no more than its seconds times the event types.
+
+Opening rows that also carry a type take several shuffles to make. So for typed events only busy users are cut into
+slots, and the short histories of all others are ordered whole.
 """
 
 from typing import NamedTuple
@@ -16,9 +19,11 @@ from pyspark.sql import functions as F
 from clicktide.functions.columns import flag, total
 from clicktide.functions.times import MINUTE, epoch_seconds
 from clicktide.operators.sessions import SESSION_GAP, session_fragments, session_slots, slot_no
-from clicktide.operators.skew import in_bounded_tasks, is_hot, join_salted, repeat_rows
+from clicktide.operators.skew import in_bounded_tasks, is_hot, is_large, join_salted, repeat_rows
 from clicktide.storage import materialize
 
+_EVENT = ["user_id", "event_type", "event_time"]
+
 
 class LinkedEvents(NamedTuple):
     """Events with ``user_id``, ``slot``, ``second`` and ``event_type``, each placed in its user's history.
@@ -103,8 +108,7 @@ def link_events(events: DataFrame, gap_seconds: int = SESSION_GAP) -> LinkedEven
     return LinkedEvents(*(part.drop("prev_type") for part in _link(events, slots, gap_seconds)))
 
 
-def link_typed_events(events: DataFrame, gap_seconds: int = SESSION_GAP) -> LinkedEvents:
-    """As :func:`link_events`, plus ``prev_type``. Events without a type only hold their session together."""
+def _link_typed_slots(events: DataFrame, gap_seconds: int) -> LinkedEvents:
     typed = F.col("event_type").isNotNull()
     last_typed = F.max(F.when(typed, F.struct("last_sec", "event_type"))).alias("last")
     typed_events = F.sum(F.when(typed, F.col("events"))).alias("events")
@@ -116,6 +120,39 @@ def link_typed_events(events: DataFrame, gap_seconds: int = SESSION_GAP) -> Link
     return _link(events.where(typed), slots, gap_seconds)
 
 
+def _link_typed_histories(events: DataFrame, most_rows: int, gap_seconds: int) -> DataFrame:
+    """Find the sessions and link the typed events in one shuffle, with each user's whole history in one task."""
+    history = Window.partitionBy("user_id").orderBy("second", "event_type")
+    so_far = history.rowsBetween(Window.unboundedPreceding, 0)
+    timed = events.select("user_id", epoch_seconds("event_time").alias("second"), "event_type")
+    return (
+        in_bounded_tasks(timed, most_rows, "user_id")
+        .withColumn("pause", F.col("second") - F.lag("second").over(history))
+        .withColumn("session_id", 1 + F.sum(flag(F.col("pause") > gap_seconds)).over(so_far))
+        .where(F.col("event_type").isNotNull())
+        .withColumns(
+            {
+                "events_before": F.row_number().over(history).cast("long") - 1,
+                "prev_second": F.lag("second").over(history),
+                "prev_type": F.lag("event_type").over(history),
+                "continues": F.lag("session_id").over(history).eqNullSafe(F.col("session_id")),
+                "slot": slot_no(gap_seconds, F.timestamp_seconds("second")),
+                "copies": F.lit(1),
+            }
+        )
+        .drop("pause")
+    )
+
+
+def link_typed_events(events: DataFrame, gap_seconds: int = SESSION_GAP) -> LinkedEvents:
+    """As :func:`link_events`, plus ``prev_type``. Events without a type only hold their session together."""
+    users = materialize(events.groupBy("user_id").agg(F.count("*").alias("events")), "users")
+    busy = is_large(users, ["user_id"], "events")
+    in_slots = _link_typed_slots(materialize(events.where(busy).select(_EVENT), "busy"), gap_seconds)
+    whole = _link_typed_histories(events.where(~busy), users.where(~busy).agg(total("events")).first()[0], gap_seconds)
+    return LinkedEvents(in_slots.ordinary.unionByName(whole), in_slots.flooded)
+
+
 def label_events(events: DataFrame, gap_seconds: int = SESSION_GAP) -> DataFrame:
     """Every event with the pause before it, whether it starts a session, and that session's number.
 

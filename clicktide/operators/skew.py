@@ -20,6 +20,7 @@ from clicktide.storage import materialize
 LANES_PER_TASK = 10
 COPIES_PER_CHUNK = 10_000
 ROWS_PER_TASK = 250_000
+MAX_LARGE_KEYS = 10_000
 
 
 def in_bounded_tasks(rows: DataFrame, row_count: int, *key: ColumnOrName) -> DataFrame:
@@ -66,6 +67,17 @@ def is_hot(keys: DataFrame, key: Sequence[str], weight: str) -> Column:
     return fingerprint.isin([row[0] for row in hot])
 
 
+def is_large(keys: DataFrame, key: Sequence[str], weight: str) -> Column:
+    """As :func:`is_hot`, and also true for keys that would fill more than a lane of :func:`in_bounded_tasks`.
+
+    If there are too many of them to list, it holds for every key.
+    """
+    fingerprint = F.xxhash64(*key)
+    fills_a_lane = (_lanes_filled(keys, weight) > 1) | (F.col(weight) > ROWS_PER_TASK // LANES_PER_TASK)
+    large = keys.where(fills_a_lane).select(fingerprint).take(MAX_LARGE_KEYS + 1)
+    return F.lit(True) if len(large) > MAX_LARGE_KEYS else fingerprint.isin([row[0] for row in large])
+
+
 def join_salted(rows: DataFrame, facts: DataFrame, key: str, weight: str) -> DataFrame:
     """Add to each row the columns of ``facts``, which has one row per ``key``. Null is a key like any other.
 

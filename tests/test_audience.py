@@ -6,13 +6,14 @@ from statistics import fmean
 
 import pytest
 
-from clicktide.operators import anomalies, audience, conversion, paths, retention
+from clicktide.operators import anomalies, audience, conversion, paths, retention, skew
 from clicktide.operators.funnel_discovery import discover_funnels
+from clicktide.operators.sequences import link_typed_events
 from clicktide.operators.sessions import session_spans
 from clicktide.plans.audience import conversion_likelihood
 from clicktide.plans.audience_sql import EVENT_TRANSITIONS
 from tests import brute_force
-from tests.support import assert_rows, at, make_events, rows_of, run_sql, tables_at
+from tests.support import assert_rows, assert_same, at, make_events, rows_of, run_sql, tables_at
 
 ROWS = brute_force.random_events(seed=2)
 SESSIONS = list(brute_force.sessions(ROWS))
@@ -117,6 +118,24 @@ def test_transitions_match_brute_force(events):
     assert_rows(paths.count_transitions(events), [(*move, count) for move, count in moves.items()])
 
 
+@pytest.mark.parametrize("busy_user", ["crawler", None])
+def test_short_histories_are_linked_like_those_of_busy_users(spark, monkeypatch, busy_user):
+    rows = ROWS + [(busy_user, ("view", None, "click")[step % 3], 7 * step) for step in range(30_000)]
+    rows += [("bridged", "x", 0), ("bridged", None, 1800), ("bridged", "y", 3600), ("untyped", None, 0)]
+    events = make_events(spark, rows)
+    moves = Counter(move for s in brute_force.sessions(rows) if s.types for move in pairwise([None, *s.types, None]))
+    linked = link_typed_events(events)
+    assert_rows(paths.transitions_among(linked.as_ticks()), [(*move, count) for move, count in moves.items()])
+    # Without room to list the busy users, every user counts as busy.
+    monkeypatch.setattr(skew, "MAX_LARGE_KEYS", 0)
+    assert_same(linked.one_by_one(), link_typed_events(events).one_by_one())
+
+
+@pytest.mark.parametrize("rows", [[], [(None, None, 0)]], ids=["no events", "no types"])
+def test_there_are_no_transitions_without_typed_events(spark, rows):
+    assert paths.count_transitions(make_events(spark, rows)).isEmpty()
+
+
 def test_events_without_a_type_hold_a_session_together(spark):
     rows = [("a", "x", 0), ("a", None, 1800), ("a", None, 3600), ("a", "y", 5400)]
     assert_rows(paths.count_transitions(make_events(spark, rows)), [(None, "x", 1), ("x", "y", 1), ("y", None, 1)])

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from clicktide.functions.columns import each_of
 from clicktide.jobs import dashboards
 from clicktide.models import automation
-from clicktide.operators import funnel_discovery, skew
+from clicktide.operators import funnel_discovery, paths, sequences, skew
 from clicktide.runtime import session_settings
 from clicktide.storage import materialize
-from tests.support import plan_of
+from tests.support import assert_rows, make_events, plan_of
 
 USERS = 8000
 ROWS_PER_TASK = 400
@@ -88,6 +88,14 @@ def test_funnels_collect_no_sets_while_scanning_and_grow_without_grouping(events
     assert len(plans["reached"]) == 2 and not any("Aggregate" in plan for plan in plans["reached"])
 
 
+def test_transitions_cut_only_long_histories_into_slots(spark, events, monkeypatch):
+    tables, length = tables_stored_by(sequences, monkeypatch), ROWS_PER_TASK // 4
+    crawler = make_events(spark, [("crawler", "view", 600 * step) for step in range(length)])
+    expected = [(None, "view", USERS + 1), ("view", "view", length - 1), ("view", None, USERS + 1)]
+    assert_rows(paths.count_transitions(events.unionByName(crawler)), expected)
+    assert_rows(tables["slots"].select("user_id").distinct(), [("crawler",)])
+
+
 def test_the_dashboard_builds_its_sessions_in_bounded_tasks(events, monkeypatch, tmp_path):
     sizes, summarise = [], dashboards.daily_summary
 
